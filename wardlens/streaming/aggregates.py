@@ -1,0 +1,57 @@
+"""Streaming aggregations. Rows are combined before each shuffle, and a batch stores only the keys it changed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.functions.columns import named
+from wardlens.operators.cohorts import build_cohort
+from wardlens.operators.concepts import group_readings, group_records
+from wardlens.records import Records
+from wardlens.streaming.job import StreamJob
+
+
+class HourlyVitals(StreamJob):
+    """Count, mean, lowest and highest value per patient, concept and clock hour.
+
+    Rows with the same ``row_id`` are one reading, however far apart they arrive.
+    """
+
+    keys = ("patient_id", "concept", "hour_ts")
+
+    def prepare(self, chart: DataFrame) -> DataFrame:
+        readings = group_readings(chart, self.rules.chart_concepts)
+        return (
+            readings.select("row_id", "patient_id", "concept", "ts", "value")
+            .dropDuplicates(["row_id"])
+            .groupBy("patient_id", "concept", F.window("ts", "1 hour"))
+            .agg(*named(readings="count(*)", mean_value="avg(value)", lowest="min(value)", highest="max(value)"))
+            .selectExpr("patient_id", "concept", "window.start AS hour_ts", "* EXCEPT (patient_id, concept, window)")
+        )
+
+
+class WindowMeans(StreamJob):
+    """The mean per patient and concept over the look-back before each ``window_end``, renewed every six hours."""
+
+    keys = ("patient_id", "concept", "window_end")
+    renewal_hours = 6
+
+    def prepare(self, chart: DataFrame) -> DataFrame:
+        window = F.window("ts", f"{self.rules.lookback_hours} hours", f"{self.renewal_hours} hours")
+        return (
+            group_readings(chart, self.rules.chart_concepts)
+            .groupBy("patient_id", "concept", window)
+            .agg(*named(readings="count(*)", value="avg(value)"))
+            .selectExpr("patient_id", "concept", "window.end AS window_end", "readings", "value")
+        )
+
+
+class IndexTimes(StreamJob):
+    """Each patient's label and index time, from three feeds in any order. The state is one small row per patient."""
+
+    keys = ("patient_id",)
+
+    def prepare(self, chart: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
+        if self.rules.hypotension_is_outcome:
+            raise ValueError("labels that depend on episodes cannot be kept by a running aggregate")
+        cohort = build_cohort(group_records(Records(chart, labs, diagnoses), self.rules), self.rules)
+        return cohort.select("patient_id", "label", "first_low_ts", "last_ts", "index_ts")
