@@ -13,6 +13,11 @@ def quoted(text: str) -> str:
     return f"'{text}'" if text.replace(" ", "").replace("_", "").isalnum() else f"string(X'{text.encode().hex()}')"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """``texts`` as a SQL array literal."""
+    return f"CAST(array({', '.join(map(quoted, texts))}) AS ARRAY<STRING>)"
+
+
 def _membership(expression: str, codes: Iterable[str | int]) -> str:
     listed = ", ".join(quoted(code) if isinstance(code, str) else f"{code:d}L" for code in codes)
     return f"{expression} IN ({listed})" if listed else "false"

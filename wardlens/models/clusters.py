@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.models.risk import with_points
+from wardlens.operators.vectors import with_points
 from wardlens.runtime import collect_bounded, materialize, run_concurrently, small_frame
 
 PATIENTS_PER_TASK = 100_000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.vectors import dot
 from wardlens.models.reduction import Scaling, fit_scaling
-from wardlens.models.risk import with_points
+from wardlens.operators.vectors import with_points
 from wardlens.rules import ModelSettings
 
 TOLERANCE = 1e-8

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.vectors import dot
 from wardlens.models.reduction import Reduction, fit_reduction
 from wardlens.models.svm import fit_svm
-from wardlens.operators.vectors import PatientFeatures
+from wardlens.operators.vectors import PatientFeatures, with_points
 from wardlens.rules import ModelSettings
 from wardlens.sinks.files import read_text, write_text
 from wardlens.sinks.versions import VersionedFolder
@@ -21,11 +21,6 @@ MODEL_FILE = "model.json"
 ARRAYS = ("means", "deviations", "loadings", "weights")
 
 
-def with_points(vectors: DataFrame) -> DataFrame:
-    """Replace the vector ``features`` by the array ``point``, which :meth:`RiskModel.margin` reads."""
-    return vectors.withColumn("point", vector_to_array(F.col("features"))).drop("features")
-
-
 @dataclass(frozen=True, eq=False)
 class RiskModel:
     """All three stages are linear, so scoring folds them into one dot product on the unscaled features.
@@ -80,10 +75,9 @@ class RiskModel:
         """Replace unscaled ``features``, positioned as in ``names``, by their margin ``score``."""
         return with_points(vectors).withColumn("score", self.margin()).drop("point")
 
-    def score_by_name(self, patients: DataFrame) -> DataFrame:
-        """Replace ``feature_map`` by ``score`` and the number of ``known_features``. Unknown features are ignored."""
-        known = F.size(F.array_intersect(F.map_keys("feature_map"), F.lit(list(self.names))))
-        return self.score(PatientFeatures(patients.withColumn("known_features", known), self.names).dense())
+    def score_by_name(self, patients: PatientFeatures) -> DataFrame:
+        """Each patient's ``score`` and number of ``known_features``. Features that the model lacks are ignored."""
+        return self.score(patients.aligned(self.names).counted("known_features").dense())
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the model as one JSON file, which holds every number exactly."""

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.sampling import uniform
 from wardlens.models.reduction import fit_reduction
-from wardlens.models.risk import RiskModel, fit_risk_model, with_points
+from wardlens.models.risk import RiskModel, fit_risk_model
 from wardlens.models.svm import fit_svm
 from wardlens.operators.evaluation import area_under_roc
+from wardlens.operators.vectors import with_points
 from wardlens.rules import ModelSettings
 from wardlens.runtime import collect_bounded, materialize, run_concurrently, small_frame
 
@@ -57,6 +58,13 @@ def auc_by_variant(scores: DataFrame, variant: str, variants: int) -> dict[int,
     return {row[variant]: row.auc for row in collect_bounded(area_under_roc(scores, [variant]), variants, "variants")}
 
 
+def compare_models(examples: DataFrame, models: Sequence[RiskModel]) -> list[float | None]:
+    """The area under ROC of each model on the same examples."""
+    margins = F.posexplode(F.array(*(model.margin() for model in models))).alias("model", "score")
+    areas = auc_by_variant(with_points(examples).select("label", margins), "model", len(models))
+    return [areas.get(place) for place in range(len(models))]
+
+
 def hold_out(
     examples: DataFrame, names: Sequence[str], settings: ModelSettings, fit_on_training_only: bool = True
 ) -> HoldOutResult:
@@ -112,10 +120,8 @@ def grid_search(
     areas = {}
     if feasible:
         models = _fit_grid(split.where("split = 'train'"), names, feasible)
-        margins = F.posexplode(F.array(*(model.margin() for model in models))).alias("choice", "score")
-        scores = with_points(split.where("split = 'test'")).select("label", margins)
-        found = auc_by_variant(scores, "choice", len(models))
-        areas = {feasible[place]: area for place, area in found.items() if area is not None}
+        found = compare_models(split.where("split = 'test'"), models)
+        areas = {choice: area for choice, area in zip(feasible, found) if area is not None}
 
     best = max(areas, key=lambda choice: (areas[choice], -choice.components, choice.regularization), default=None)
     sizes = split.selectExpr("count(*)", "count_if(split = 'test')").first()

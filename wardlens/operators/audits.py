@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.codes import group_name, quoted
+from wardlens.functions.codes import group_name, text_array
 from wardlens.functions.columns import named
 from wardlens.functions.text import is_finite
 from wardlens.operators.concepts import is_reading
 from wardlens.operators.features import RECORD_BLOCK_HOURS
-from wardlens.operators.joins import period_join
+from wardlens.operators.joins import Lookup
 from wardlens.records import Records, union_all
 from wardlens.rules import CodeGroup
 
@@ -84,10 +84,10 @@ def record_quality(entries: DataFrame, late_hours: int = 24) -> DataFrame:
     )
 
 
-def post_index_leakage(labs: DataFrame, cohort: DataFrame) -> DataFrame:
+def post_index_leakage(labs: DataFrame, cohort: Lookup) -> DataFrame:
     """Per label and concept, how many results come after the index time and how far they shift a patient's mean."""
     return (
-        period_join(labs, cohort, "first_ts", "last_ts", RECORD_BLOCK_HOURS)
+        cohort.join_between(labs, "first_ts", "last_ts", RECORD_BLOCK_HOURS)
         .groupBy("label", "concept", "patient_id")
         .agg(
             *named(
@@ -134,7 +134,6 @@ def compare_feature_tables(old: DataFrame, new: DataFrame, tolerance: float = 1e
 def profile_text_columns(table: DataFrame) -> DataFrame:
     """Per ``column_name`` of a table of text: its ``records``, how many are ``filled``, and its ``distinct_values``."""
     aliases = [f"field_{place}" for place in range(len(table.columns))]
-    names = f"CAST(array({', '.join(map(quoted, table.columns))}) AS ARRAY<STRING>)"
     texts = f"CAST(array({', '.join(aliases)}) AS ARRAY<STRING>)"
     cells = table.toDF(*aliases).selectExpr(f"posexplode({texts}) AS (place, text)", "1 AS records")
     placeholders = table.sparkSession.range(len(aliases), numPartitions=1).selectExpr("id AS place", "0 AS records")
@@ -148,5 +147,5 @@ def profile_text_columns(table: DataFrame) -> DataFrame:
                 records="sum(records)", filled="sum(IF(text != '', records, 0))", distinct_values="count_if(text != '')"
             )
         )
-        .selectExpr(f"{names}[place] AS column_name", "records", "filled", "distinct_values")
+        .selectExpr(f"{text_array(table.columns)}[place] AS column_name", "records", "filled", "distinct_values")
     )

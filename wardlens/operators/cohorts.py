@@ -10,7 +10,7 @@ from wardlens.functions.codes import is_one_of, quoted
 from wardlens.functions.columns import named
 from wardlens.operators.concepts import pressure_readings
 from wardlens.operators.episodes import low_episodes, pressure_runs
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import Lookup
 from wardlens.records import Records, union_all
 from wardlens.rules import StudyRules
 
@@ -27,7 +27,7 @@ def patients_with_codes(diagnoses: DataFrame, codes: Sequence[str]) -> DataFrame
 
 def restrict_to_cohort(records: DataFrame, cohort: DataFrame) -> DataFrame:
     """Keep the records of the patients in ``cohort``."""
-    return salted_join(records, cohort.select("patient_id"), ["patient_id"], "left_semi")
+    return Lookup.store(cohort.select("patient_id")).join(records, how="left_semi")
 
 
 def _precursor_episodes(grouped: Records, rules: StudyRules) -> DataFrame:
@@ -75,6 +75,11 @@ def build_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
     return with_index_time(union_all(evidence).groupBy("patient_id").agg(*summaries), rules.lead_hours)
 
 
+def store_cohort(grouped: Records, rules: StudyRules) -> Lookup:
+    """The result of :func:`build_cohort`, ready to be joined with records."""
+    return Lookup.store(build_cohort(grouped, rules).drop("reason"))
+
+
 def positive_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
     """The patients with label 1. Readings are only read if hypotension counts as the outcome."""
     grounds = [grouped.diagnoses.where(is_one_of("code", [rules.outcome_code]))]
@@ -90,8 +95,7 @@ def negative_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
 
 def label_records(records: DataFrame, positives: DataFrame) -> DataFrame:
     """Add ``label``: 1 for the records of ``positives``, which has one row per patient, and 0 for all others."""
-    marked = salted_join(records, positives.selectExpr("patient_id", "1 AS label"), ["patient_id"], "left")
-    return marked.fillna(0, ["label"])
+    return Lookup.store(positives.selectExpr("patient_id", "1 AS label")).join(records, how="left").fillna(0, ["label"])
 
 
 def sweep_episode_rule(

@@ -1,19 +1,21 @@
 """Named features per patient: diagnosis counts, lab means, and chart means over the hours before the index time.
 
-All functions take grouped records, and a cohort as :func:`wardlens.operators.cohorts.build_cohort` makes it.
+All functions take grouped records, and a cohort as :func:`wardlens.operators.cohorts.store_cohort` makes it.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.codes import is_one_of
+from wardlens.functions.codes import is_one_of, quoted
 from wardlens.functions.columns import named
 from wardlens.functions.times import hours_between
 from wardlens.operators.cohorts import with_index_time
-from wardlens.operators.joins import period_join
+from wardlens.operators.joins import Lookup
+from wardlens.operators.vectors import PatientFeatures
 from wardlens.records import Records, union_all
 from wardlens.rules import StudyRules
 
@@ -21,21 +23,14 @@ from wardlens.rules import StudyRules
 RECORD_BLOCK_HOURS = 7 * 24
 
 
-def observation_window(readings: DataFrame, cohort: DataFrame, lookback_hours: int) -> DataFrame:
+def observation_window(readings: DataFrame, cohort: Lookup, lookback_hours: int) -> DataFrame:
     """The readings from ``lookback_hours`` before their patient's index time up to it, with the cohort's columns."""
-    return period_join(readings, cohort, f"index_ts - INTERVAL {lookback_hours} HOURS", "index_ts", lookback_hours)
+    return cohort.join_between(readings, f"index_ts - INTERVAL {lookback_hours} HOURS", "index_ts", lookback_hours)
 
 
-def readings_until_index(readings: DataFrame, cohort: DataFrame) -> DataFrame:
+def readings_until_index(readings: DataFrame, cohort: Lookup) -> DataFrame:
     """The readings at or before their patient's index time, however old, with the cohort's columns."""
-    return period_join(readings, cohort, "first_ts", "index_ts", RECORD_BLOCK_HOURS)
-
-
-def feature_diagnoses(diagnoses: DataFrame, rules: StudyRules) -> DataFrame:
-    """The diagnoses that may become features."""
-    if rules.label_codes_are_features:
-        return diagnoses
-    return diagnoses.where(~is_one_of("code", [rules.outcome_code, rules.precursor_code]))
+    return cohort.join_between(readings, "first_ts", "index_ts", RECORD_BLOCK_HOURS)
 
 
 def diagnosis_counts(diagnoses: DataFrame) -> DataFrame:
@@ -49,26 +44,50 @@ def concept_means(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return by_feature.agg(*named(value="avg(value)", readings="count(*)"))
 
 
-def feature_table(grouped: Records, cohort: DataFrame, rules: StudyRules, carry: Sequence[str] = ()) -> DataFrame:
-    """All features in long form: ``patient_id``, ``feature`` and ``value``. An absent feature has no row.
-
-    The cohort columns in ``carry`` are kept with each row. The cohort may hold a patient several times, with
-    different index times, if ``carry`` tells the rows apart; all variants then share one pass over the records.
-    """
-    whole_record = diagnosis_counts(feature_diagnoses(grouped.diagnoses, rules))
-    before_index = observation_window(grouped.chart, cohort, rules.lookback_hours)
+def _observations(grouped: Records, cohort: Lookup, rules: StudyRules) -> list[DataFrame]:
+    """The chart readings, lab results and diagnoses that the rules let into the features."""
+    chart, labs, diagnoses = grouped
     if rules.labs_end_at_index:
-        before_index = union_all([before_index, readings_until_index(grouped.labs, cohort)])
-    else:
-        whole_record = union_all([whole_record, concept_means(grouped.labs)])
-
+        labs = readings_until_index(labs, cohort)
+    if not rules.label_codes_are_features:
+        diagnoses = diagnoses.where(~is_one_of("code", [rules.outcome_code, rules.precursor_code]))
+    return [observation_window(chart, cohort, rules.lookback_hours), labs, diagnoses.selectExpr("*", "1D AS value")]
+
+
+def _aggregate(
+    observations: Sequence[DataFrame], cohort: Lookup, rules: StudyRules, keys: Sequence[str], carry: Sequence[str]
+) -> PatientFeatures:
+    """All features in one aggregation, which each task reduces to a row per patient before the shuffle."""
+    counted = {group.name for group in rules.diagnosis_groups}
+    values = ", ".join(
+        f"{'sum' if name in counted else 'avg'}(value) FILTER (WHERE concept = {quoted(name)})"
+        for name in rules.feature_names
+    )
+    rows = [frame.select(*keys, "concept", "value") for frame in observations]
     if carry:
-        whole_record = whole_record.join(cohort.select("patient_id", *carry), "patient_id")
-    features = union_all([whole_record, concept_means(before_index, carry)])
-    return features.select("patient_id", *carry, "feature", "value")
+        rows.append(cohort.rows.select(*keys, *carry))
+    columns = named(**{name: f"max({name})" for name in carry}, feature_values=f"array({values})", used="count(value)")
+    patients = union_all(rows).groupBy(*keys).agg(*columns)
+    return PatientFeatures(patients.where("used > 0").drop("used"), rules.feature_names)
+
+
+def patient_features(grouped: Records, cohort: Lookup, rules: StudyRules, carry: Sequence[str] = ()) -> PatientFeatures:
+    """The features of every patient who has one, together with the cohort columns named in ``carry``."""
+    return _aggregate(_observations(grouped, cohort, rules), cohort, rules, ["patient_id"], carry)
+
+
+def features_by_lead(grouped: Records, cohort: DataFrame, rules: StudyRules, leads: Sequence[int]) -> PatientFeatures:
+    """Labelled features for each patient and each of several ``lead_hours``, from one pass over the records."""
+
+    def per_lead(rows: DataFrame) -> DataFrame:
+        return rows if "lead_hours" in rows.columns else rows.withColumn("lead_hours", F.explode(F.lit(list(leads))))
+
+    variants = Lookup.store(with_index_time(per_lead(cohort), "lead_hours"))
+    observations = [per_lead(rows) for rows in _observations(grouped, variants, rules)]
+    return _aggregate(observations, variants, rules, ["patient_id", "lead_hours"], ["label"])
 
 
-def last_values(readings: DataFrame, cohort: DataFrame) -> DataFrame:
+def last_values(readings: DataFrame, cohort: Lookup) -> DataFrame:
     """What was last known of each concept at the index time: its ``ts``, ``value`` and ``age_hours``.
 
     Several readings at that very time are averaged.
@@ -80,14 +99,14 @@ def last_values(readings: DataFrame, cohort: DataFrame) -> DataFrame:
     return latest.withColumn("age_hours", hours_between("ts", "index_ts")).drop("index_ts")
 
 
-def sweep_windows(chart: DataFrame, cohort: DataFrame, leads: Sequence[int], lookbacks: Sequence[int]) -> DataFrame:
+def sweep_windows(chart: DataFrame, cohort: Lookup, leads: Sequence[int], lookbacks: Sequence[int]) -> DataFrame:
     """Chart means for every combination of ``lead_hours`` and ``lookback_hours``.
 
     Readings are joined once, with the span that covers all windows, and each window is a filtered aggregate of that
     join. Rows are multiplied only after they have been reduced to one per patient and concept.
     """
     reach = max(leads) + max(lookbacks)
-    nearby = observation_window(chart, with_index_time(cohort, 0), reach).selectExpr(
+    nearby = observation_window(chart, replace(cohort, rows=with_index_time(cohort.rows, 0)), reach).selectExpr(
         "patient_id", "concept AS feature", "label", "value", "index_ts - ts AS age"
     )
 

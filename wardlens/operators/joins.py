@@ -1,22 +1,27 @@
 """Joins of records with per-patient or per-code rows that stay balanced when one key holds most records."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import time_block
 from wardlens.records import union_all
+from wardlens.runtime import materialize
 
 SALTS = 16
 
+# Lookup rows hold an id and a few numbers, so this many make a hash table of about 100 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many records per key to few ``lookup`` rows per key, as an inner or any left join.
 
     A key's records are dealt to several join partitions by the input partition they come from, which also separates
     exact copies. The salt gives ``lookup`` a shuffle of its own, and only then can adaptive execution split a
-    partition that is still too large. Spark broadcasts ``lookup`` instead if its measured size allows.
+    partition that is still too large.
     """
     dealt = records.selectExpr("*", f"spark_partition_id() % {SALTS} AS salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
@@ -36,6 +41,37 @@ def period_join(readings: DataFrame, periods: DataFrame, start: str, end: str, b
     return placed.join(covered, ["patient_id", "block"]).where(f"ts >= {start} AND ts <= {end}")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Narrow rows, a few per key, that records are joined with: a cohort, say. They are computed once and measured.
+
+    If they are ``small`` they are broadcast, and the records are not shuffled at all. Adaptive execution would find
+    that out only after shuffling the records. Otherwise the joins above spread each key over many tasks.
+    """
+
+    rows: DataFrame
+    small: bool
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "Lookup":
+        """Compute ``rows``. They count as small up to ``BROADCAST_ROWS``, unless the session forbids broadcasts."""
+        stored = materialize(rows)
+        forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return cls(stored, not forbidden and stored.select().offset(BROADCAST_ROWS).isEmpty())
+
+    def join(self, records: DataFrame, keys: Sequence[str] = ("patient_id",), how: str = "inner") -> DataFrame:
+        """An inner or any left join of ``records`` with these rows."""
+        if self.small:
+            return records.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(records, self.rows, keys, how)
+
+    def join_between(self, readings: DataFrame, start: str, end: str, block_hours: int) -> DataFrame:
+        """The :func:`period_join` of ``readings`` with these rows. A broadcast needs only one ``block``."""
+        if self.small:
+            return self.join(readings).where(f"ts >= {start} AND ts <= {end}").withColumn("block", F.lit(0))
+        return period_join(readings, self.rows, start, end, block_hours)
+
+
 def as_of_join(moments: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each moment the latest fact of its key at or before it, however old.
 

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
 from wardlens.operators.evaluation import area_under_roc
@@ -15,15 +14,9 @@ from wardlens.operators.vectors import PatientFeatures
 from wardlens.runtime import small_frame
 
 
-def _cells(patients: PatientFeatures) -> DataFrame:
-    """One row per patient and known feature, with a null ``value`` where the patient lacks it."""
-    names = F.explode(F.lit(list(patients.names)).cast("array<string>")).alias("feature")
-    return patients.rows.select("*", names).selectExpr("label", "feature", "feature_map[feature] AS value")
-
-
 def profile_by_label(patients: PatientFeatures) -> DataFrame:
     """Per label and feature: how many have it, the share who lack it, and the mean, deviation and exact median."""
-    cells = _cells(patients)
+    cells = patients.cells()
     moments = cells.groupBy("label", "feature").agg(
         *named(
             patients="count(value)",
@@ -40,7 +33,7 @@ def single_feature_auc(patients: PatientFeatures, decimals: int = 6) -> DataFram
 
     Values are cut to ``decimals`` places, so that means which differ only by summation order count as ties.
     """
-    cells = _cells(patients)
+    cells = patients.cells()
     holders = cells.groupBy("feature").agg(
         *named(
             positives_with="count(value) FILTER (WHERE label = 1)",
@@ -69,11 +62,11 @@ def feature_correlations(patients: PatientFeatures) -> DataFrame:
 
     One pass sums a matrix of the dictionary's size, so the work per patient does not involve any shuffle.
     """
-    rows = patients.rows.selectExpr("map_concat(feature_map, map('label', double(label))) AS feature_map")
-    names = tuple(sorted([*patients.names, "label"]))
+    rows = patients.rows.selectExpr("array_append(feature_values, double(label)) AS feature_values")
+    names = (*patients.names, "label")
     matrix = _correlation_matrix(PatientFeatures(rows, names))
     pairs = [
-        (names[a], names[b], None if np.isnan(matrix[a, b]) else float(matrix[a, b]))
+        (*sorted([names[a], names[b]]), None if np.isnan(matrix[a, b]) else float(matrix[a, b]))
         for a, b in combinations(range(len(names)), 2)
     ]
     return small_frame(rows.sparkSession, pairs, "feature_a string, feature_b string, correlation double")

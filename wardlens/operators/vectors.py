@@ -1,6 +1,7 @@
-"""From the long feature table to one vector per patient.
+"""Patients' features by position, and their conversion to long tables and Spark ML vectors.
 
-A feature's position is its place among the occurring names in code point order, so that all runs agree.
+A feature's position is its place among the names in code point order, so that all runs agree. Names come from a
+study's rules and not from the data, so their number does not grow with it.
 """
 
 from collections.abc import Sequence
@@ -10,99 +11,86 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.codes import quoted
-from wardlens.functions.columns import computed_once, named
+from wardlens.functions.codes import text_array
+from wardlens.functions.columns import computed_once
 from wardlens.functions.vectors import sparse_vector, stored_indices
-from wardlens.runtime import collect_bounded, materialize
-
-# Names come from the study's rules, not from the data. This is the widest vector that Spark ML can decompose.
-FEATURE_LIMIT = 65_535
-
-
-def feature_dictionary(features: DataFrame) -> DataFrame:
-    """One row per occurring ``feature``, with its ``feature_id`` and the vectors' ``dimension``."""
-    return (
-        features.selectExpr("sort_array(collect_set(feature)) AS names")
-        .selectExpr("posexplode(names) AS (feature_id, feature)", "size(names) AS dimension")
-        .select("feature", "feature_id", "dimension")
-    )
-
-
-def feature_names(features: DataFrame) -> tuple[str, ...]:
-    """The occurring feature names in position order."""
-    rows = collect_bounded(features.select("feature").distinct(), FEATURE_LIMIT, "feature names")
-    return tuple(sorted(row.feature for row in rows))
-
-
-def _name_array(names: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(map(quoted, names))}) AS ARRAY<STRING>)"
-
-
-def _position(name: str, names: Sequence[str]) -> str:
-    return f"int(array_position({_name_array(names)}, {name})) - 1"
-
-
-def encode_features(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace ``feature`` by ``feature_id``, dropping the features that ``names`` does not hold."""
-    encoded = features.selectExpr("patient_id", f"{_position('feature', names)} AS feature_id", "value")
-    return encoded.where("feature_id >= 0")
-
-
-def gather_features(features: DataFrame) -> DataFrame:
-    """One row per patient, with a ``feature_map`` from name to value. Other columns are kept as part of the key."""
-    keys = [name for name in features.columns if name not in ("feature", "value")]
-    entries = "sort_array(collect_list(struct(feature, value)))"
-    return features.groupBy(*keys).agg(*named(feature_map=f"map_from_entries({entries})"))
+from wardlens.runtime import materialize
 
 
 @dataclass(frozen=True)
 class PatientFeatures:
-    """Patients with their ``feature_map``, and the ``names`` that give vector positions.
-
-    Features that ``names`` does not hold are left out of the vectors, and absent ones read as 0.
-    """
+    """One row per patient, whose array ``feature_values`` has an entry for each of ``names``: null if absent."""
 
     rows: DataFrame
     names: tuple[str, ...]
 
-    @classmethod
-    def from_table(cls, features: DataFrame) -> "PatientFeatures":
-        """Compute a long feature table once, so that the many passes of a model fit never reread the records."""
-        return cls.from_maps(materialize(gather_features(features)))
+    def occurring_names(self) -> tuple[str, ...]:
+        """The names that at least one patient has."""
+        counts = (f"count(feature_values[{place}])" for place in range(len(self.names)))
+        return tuple(name for name, count in zip(self.names, self.rows.selectExpr(*counts).first()) if count)
+
+    def stored(self) -> "PatientFeatures":
+        """Compute the features once, so that a model's passes never reread the records, and drop unused names."""
+        computed = PatientFeatures(materialize(self.rows), self.names)
+        return computed.aligned(computed.occurring_names())
+
+    def aligned(self, names: Sequence[str]) -> "PatientFeatures":
+        """Rearrange the values by other ``names``. New names are absent, and names left out are dropped."""
+        if tuple(names) == self.names:
+            return self
+        places = {name: f"feature_values[{place}]" for place, name in enumerate(self.names)}
+        values = F.expr(f"CAST(array({', '.join(places.get(name, 'NULL') for name in names)}) AS ARRAY<DOUBLE>)")
+        return PatientFeatures(self.rows.withColumn("feature_values", values), tuple(names))
 
-    @classmethod
-    def from_maps(cls, rows: DataFrame) -> "PatientFeatures":
-        return cls(rows, feature_names(rows.selectExpr("explode(map_keys(feature_map)) AS feature")))
+    def where(self, condition: str) -> "PatientFeatures":
+        return PatientFeatures(self.rows.where(condition), self.names)
+
+    def counted(self, column: str) -> "PatientFeatures":
+        """Add ``column``, the number of features that a patient has."""
+        return PatientFeatures(self.rows.withColumn(column, F.expr("size(array_compact(feature_values))")), self.names)
 
     def preview(self, patients: int = 2) -> "PatientFeatures":
         """The patients with the lowest ids, for a quick look that is the same in every run."""
         return PatientFeatures(self.rows.orderBy("patient_id").limit(patients), self.names)
 
+    def cells(self) -> DataFrame:
+        """One row per patient and name, with ``feature_id``, ``feature`` and a ``value`` that is null if absent."""
+        cells = self.rows.selectExpr("* EXCEPT (feature_values)", "posexplode(feature_values) AS (feature_id, value)")
+        return cells.selectExpr("*", f"{text_array(self.names)}[feature_id] AS feature")
+
     def long(self) -> DataFrame:
-        """One row per patient and feature they have, with ``feature``, ``value`` and ``feature_id``."""
-        entries = self.rows.selectExpr("* EXCEPT (feature_map)", "explode(feature_map) AS (feature, value)")
-        return entries.selectExpr("*", f"{_position('feature', self.names)} AS feature_id").where("feature_id >= 0")
+        """The cells of the features that a patient has."""
+        return self.cells().where("value IS NOT NULL")
+
+    def by_name(self) -> DataFrame:
+        """The patients with a ``feature_map`` from name to value, which can be stored and read without ``names``."""
+        entries = f"map_from_arrays({text_array(self.names)}, feature_values)"
+        present = f"map_filter({entries}, (name, value) -> value IS NOT NULL)"
+        return self.rows.selectExpr("* EXCEPT (feature_values)", f"{present} AS feature_map")
 
     def sparse(self) -> DataFrame:
         """The patients with a sparse vector ``features`` that stores exactly the features they have."""
-        entries = f"transform({_name_array(self.names)}, (name, id) -> struct(id, feature_map[name] AS value))"
+        entries = "transform(feature_values, (value, id) -> IF(value IS NULL, NULL, struct(id, value)))"
         return (
-            self.rows.selectExpr("*", f"filter({entries}, entry -> entry.value IS NOT NULL) AS entries")
+            self.rows.selectExpr("* EXCEPT (feature_values)", f"array_compact({entries}) AS entries")
             .withColumn("features", sparse_vector(len(self.names), "entries.id", "entries.value"))
-            .drop("entries", "feature_map")
+            .drop("entries")
         )
 
     def dense(self) -> DataFrame:
-        """The patients with a dense vector ``features``, the cheaper form for models that centre their input."""
-        values = ", ".join(f"coalesce(feature_map[{quoted(name)}], 0D)" for name in self.names)
-        vector = array_to_vector(F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)"))
-        return self.rows.withColumn("features", vector).drop("feature_map")
+        """The patients with a dense vector ``features``, absent ones being 0: the cheaper form for a model."""
+        vector = array_to_vector(F.expr("transform(feature_values, value -> coalesce(value, 0D))"))
+        return self.rows.withColumn("features", vector).drop("feature_values")
+
+
+def with_points(vectors: DataFrame) -> DataFrame:
+    """Replace the vector ``features`` by the plain array ``point``, which SQL expressions can read."""
+    return vectors.withColumn("point", vector_to_array(F.col("features"))).drop("features")
 
 
 def spell_out(vectors: DataFrame, position: str = "feature_id") -> DataFrame:
-    """One row per vector and position, from 0, with its ``value``. The vector column is dropped."""
-    values = F.posexplode(vector_to_array(F.col("features"))).alias(position, "value")
-    return vectors.select("*", values).drop("features")
+    """One row per vector and position, from 0, with its ``value``."""
+    return with_points(vectors).selectExpr("* EXCEPT (point)", f"posexplode(point) AS ({position}, value)")
 
 
 def with_stored_positions(vectors: DataFrame) -> DataFrame:

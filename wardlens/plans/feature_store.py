@@ -5,16 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.cohorts import build_cohort
-from wardlens.operators.concepts import group_records
-from wardlens.operators.features import feature_table
-from wardlens.operators.vectors import gather_features
+from wardlens.operators.cohorts import store_cohort
+from wardlens.operators.features import patient_features
+from wardlens.plans.history import history_rows, open_history
 from wardlens.records import Records
 from wardlens.rules import ORIGINAL, StudyRules
-from wardlens.runtime import materialize
-from wardlens.sinks.batches import AppendTable, KeyedTable
-
-HISTORY_COLUMNS = ("kind", "patient_id", "code", "concept", "ts", "value")
+from wardlens.sinks.batches import KeyedTable
 
 
 def split_deliveries(entries: Records, cutoffs: Sequence[datetime]) -> list[Records]:
@@ -35,7 +31,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
         self.rules = rules
-        self.history = AppendTable(spark, f"{root}/records", ["patient_id"])
+        self.history = open_history(spark, root)
         self.features = KeyedTable(spark, f"{root}/features", ["patient_id"])
 
     @property
@@ -50,11 +46,11 @@ class FeatureStore:
         if delivery != len(self.applied) + 1:
             raise ValueError(f"expected delivery {len(self.applied) + 1}, not {delivery}")
 
-        self.history.append(delivery, group_records(entries, self.rules).stacked().select(*HISTORY_COLUMNS))
-        known = Records.from_stacked(materialize(self.history.touched()))
-        features = gather_features(feature_table(known, build_cohort(known, self.rules), self.rules))
-        touched = self.history.latest_batch().select("patient_id").distinct()
-        self.features.upsert(delivery, touched.join(features, "patient_id", "left"))
+        self.history.append(delivery, history_rows(entries, self.rules))
+        known = Records.from_stacked(self.history.touched())
+        touched = store_cohort(known, self.rules)
+        features = patient_features(known, touched, self.rules).by_name()
+        self.features.upsert(delivery, touched.rows.select("patient_id").join(features, "patient_id", "left"))
 
     def read(self) -> DataFrame:
         """``patient_id``, ``feature``, ``value``, and the ``last_delivery`` with a grouped record of the patient."""

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardlens.models.risk import RiskModel, fit_risk_model
-from wardlens.operators.vectors import gather_features
-from wardlens.plans.study import labelled_features, prepare_study
+from wardlens.plans.study import features_of, prepare_study
 from wardlens.records import Records
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings, StudyRules
 from wardlens.sinks.versions import write_table
@@ -27,4 +26,4 @@ def score_records(records: Records, model_dir: str, scores_dir: str, rules: Stud
     ``label``, ``known_features`` and ``score``.
     """
     model = RiskModel.load(records.chart.sparkSession, model_dir)
-    return write_table(model.score_by_name(gather_features(labelled_features(records, rules))), scores_dir)
+    return write_table(model.score_by_name(features_of(records, rules)), scores_dir)

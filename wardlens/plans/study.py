@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
 from wardlens.models.risk import RiskModel, fit_risk_model
 from wardlens.models.validation import HoldOutResult, auc_by_variant, hold_out, score_by_variant, with_split
-from wardlens.operators.cohorts import build_cohort, with_index_time
+from wardlens.operators.cohorts import build_cohort, store_cohort
 from wardlens.operators.concepts import group_records
-from wardlens.operators.features import feature_table
+from wardlens.operators.features import features_by_lead, patient_features
 from wardlens.operators.vectors import PatientFeatures, attach_labels
 from wardlens.records import Records
 from wardlens.rules import DEFAULT_SETTINGS, ORIGINAL, ModelSettings, StudyRules
@@ -45,15 +44,15 @@ class PreparedStudy:
         self.patients.preview(patients).sparse().select("patient_id", "features").show(truncate=False)
 
 
-def labelled_features(records: Records, rules: StudyRules, carry: Sequence[str] = ("label",)) -> DataFrame:
-    """The long feature table of ungrouped records, with the cohort columns in ``carry``."""
+def features_of(records: Records, rules: StudyRules, carry: Sequence[str] = ("label",)) -> PatientFeatures:
+    """Group the records, label and index the patients, and derive their features and the cohort columns ``carry``."""
     grouped = group_records(records, rules)
-    return feature_table(grouped, materialize(build_cohort(grouped, rules)), rules, carry)
+    return patient_features(grouped, store_cohort(grouped, rules), rules, carry)
 
 
 def prepare_study(records: Records, rules: StudyRules = ORIGINAL) -> PreparedStudy:
-    """Group the records, label and index the patients, and compute their features."""
-    return PreparedStudy(PatientFeatures.from_table(labelled_features(records, rules, ("label", "index_ts"))))
+    """Compute the labelled vectors of a study and their dictionary."""
+    return PreparedStudy(features_of(records, rules, ("label", "index_ts")).stored())
 
 
 def train_and_evaluate(
@@ -108,21 +107,19 @@ def sweep_lead_times(
     """
     spark = records.chart.sparkSession
     grouped = group_records(records, rules)
-    per_lead = materialize(build_cohort(grouped, rules)).withColumn("lead_hours", F.explode(F.lit(list(leads))))
-    features = feature_table(grouped, with_index_time(per_lead, "lead_hours"), rules, ("lead_hours", "label"))
-    patients = PatientFeatures.from_table(features)
+    patients = features_by_lead(grouped, build_cohort(grouped, rules), rules, leads).stored()
     examples = with_split(patients.dense(), settings)
 
     def fit(lead: int) -> RiskModel:
-        everyone = materialize(examples.where(f"lead_hours = {lead}"))
+        everyone = examples.where(f"lead_hours = {lead}")
         reduce_on = None if rules.fit_on_training_only else everyone
         return fit_risk_model(everyone.where("split = 'train'"), patients.names, settings, reduce_on)
 
     models = dict(zip(leads, run_concurrently(spark, fit, leads)))
     scores = score_by_variant(examples.where("split = 'test'"), "lead_hours", models)
     areas = auc_by_variant(scores, "lead_hours", len(leads))
-    sizes = patients.rows.groupBy("lead_hours").agg(
-        *named(patients="count(*)", positives="count_if(label = 1)", feature_rows="sum(size(feature_map))")
+    sizes = patients.counted("present").rows.groupBy("lead_hours").agg(
+        *named(patients="count(*)", positives="count_if(label = 1)", feature_rows="sum(present)")
     )
     rows = [(*row, areas.get(row.lead_hours)) for row in collect_bounded(sizes, len(leads), "lead times")]
     return small_frame(spark, sorted(rows), SWEEP_SCHEMA)

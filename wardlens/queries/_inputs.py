@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.cohorts import build_cohort
+from wardlens.operators.cohorts import build_cohort, store_cohort
 from wardlens.operators.concepts import group_codes, group_readings, group_records, pressure_readings
-from wardlens.operators.features import feature_table, observation_window
+from wardlens.operators.features import observation_window
+from wardlens.operators.joins import Lookup
 from wardlens.operators.vectors import PatientFeatures
-from wardlens.plans.study import labelled_features
+from wardlens.plans.study import features_of
 from wardlens.records import Records, union_all
 from wardlens.rules import ORIGINAL, StudyRules
 from wardlens.sources.code_lists import read_code_list
@@ -47,9 +48,9 @@ def grouped_records(spark: SparkSession, data_dir: str, rules: StudyRules = ORIG
     return group_records(read_entries(spark, data_dir), rules)
 
 
-def records_and_cohort(spark: SparkSession, data_dir: str) -> tuple[Records, DataFrame]:
+def records_and_cohort(spark: SparkSession, data_dir: str) -> tuple[Records, Lookup]:
     grouped = grouped_records(spark, data_dir)
-    return grouped, build_cohort(grouped, ORIGINAL)
+    return grouped, store_cohort(grouped, ORIGINAL)
 
 
 def cohort(spark: SparkSession, data_dir: str, rules: StudyRules = ORIGINAL) -> DataFrame:
@@ -61,9 +62,9 @@ def observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return observation_window(grouped.chart, patients, ORIGINAL.lookback_hours)
 
 
-def long_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(*records_and_cohort(spark, data_dir), ORIGINAL)
+def unlabelled_features(spark: SparkSession, data_dir: str, rules: StudyRules = ORIGINAL) -> PatientFeatures:
+    return features_of(read_entries(spark, data_dir), rules, carry=())
 
 
-def labelled_patients(spark: SparkSession, data_dir: str, rules: StudyRules = ORIGINAL) -> PatientFeatures:
-    return PatientFeatures.from_table(labelled_features(read_entries(spark, data_dir), rules))
+def labelled_features(spark: SparkSession, data_dir: str, rules: StudyRules = ORIGINAL) -> PatientFeatures:
+    return features_of(read_entries(spark, data_dir), rules)

@@ -2,24 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.models.risk import with_points
 from wardlens.operators import features, vectors
 from wardlens.operators.trailing import rolling_means
 from wardlens.operators.vectors import PatientFeatures
-from wardlens.plans.study import labelled_features
 from wardlens.queries._inputs import (
     by_subject,
     chart_readings,
     grouped_diagnoses,
     lab_readings,
-    labelled_patients,
-    long_features,
+    labelled_features,
     observed,
     records_and_cohort,
+    unlabelled_features,
 )
 from wardlens.rules import CORRECTED, ORIGINAL
-from wardlens.runtime import materialize
-from wardlens.sources.tables import read_entries
+from wardlens.runtime import small_frame
 
 SWEPT_LEADS = (0, 6, 12, 22)
 SWEPT_LOOKBACKS = (6, 30, 48)
@@ -52,12 +49,12 @@ def chart_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis counts, lab means and windowed chart means, one row per patient and feature."""
-    return by_subject(long_features(spark, data_dir))
+    return by_subject(unlabelled_features(spark, data_dir).long(), "subject_id", "feature", "value")
 
 
 def corrected_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled features without leaks: no label codes, no labs after the index time, and urine output included."""
-    return by_subject(labelled_features(read_entries(spark, data_dir), CORRECTED))
+    return by_subject(labelled_features(spark, data_dir, CORRECTED).long(), "subject_id", "label", "feature", "value")
 
 
 def last_values_at_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,28 +76,30 @@ def rolling_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector position of every feature that occurs, and the size of the vectors."""
-    return vectors.feature_dictionary(long_features(spark, data_dir))
+    names = unlabelled_features(spark, data_dir).occurring_names()
+    rows = [(name, position, len(names)) for position, name in enumerate(names)]
+    return small_frame(spark, rows, "feature string, feature_id int, dimension int")
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with positions in place of names."""
-    table = materialize(long_features(spark, data_dir))
-    return by_subject(vectors.encode_features(table, vectors.feature_names(table)))
+    return by_subject(unlabelled_features(spark, data_dir).stored().long(), "subject_id", "feature_id", "value")
 
 
 def build_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's sparse vector, spelled out position by position; ``present`` marks the stored ones."""
-    return _spelled_out(PatientFeatures.from_table(long_features(spark, data_dir)))
+    return _spelled_out(unlabelled_features(spark, data_dir).stored())
 
 
 def preview_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values in the vectors of the two patients with the lowest ids, for a quick look."""
-    first = PatientFeatures.from_table(long_features(spark, data_dir)).preview()
+    first = unlabelled_features(spark, data_dir).stored().preview()
     return _spelled_out(first).where("present").drop("present")
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples for learning: each patient's label, with the number of features and the length of their vector."""
-    examples = with_points(vectors.with_stored_positions(labelled_patients(spark, data_dir).sparse()))
+    examples = labelled_features(spark, data_dir).stored().sparse()
+    described = vectors.with_points(vectors.with_stored_positions(examples))
     norm = "sqrt(aggregate(point, 0D, (squares, value) -> squares + value * value))"
-    return by_subject(examples, "subject_id", "label", "size(stored) AS features_present", f"{norm} AS vector_norm")
+    return by_subject(described, "subject_id", "label", "size(stored) AS features_present", f"{norm} AS vector_norm")

@@ -4,8 +4,8 @@ import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wardlens.functions.codes import text_array
 from wardlens.models.clusters import cluster_patients, mixture_memberships
 from wardlens.models.descent import descend, step_sizes
 from wardlens.models.logistic import fit_logistic
@@ -15,30 +15,27 @@ from wardlens.models.svm import fit_svm
 from wardlens.models.validation import with_split
 from wardlens.operators.evaluation import rank_by_risk
 from wardlens.operators.vectors import spell_out
-from wardlens.plans.study import labelled_features
-from wardlens.queries._inputs import by_subject, labelled_patients
-from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ORIGINAL, ModelSettings
+from wardlens.queries._inputs import by_subject, labelled_features
+from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings
 from wardlens.runtime import small_frame
-from wardlens.sources.tables import read_entries
 
 
 def _projected(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = labelled_patients(spark, data_dir).dense()
+    examples = labelled_features(spark, data_dir).stored().dense()
     return fit_reduction(examples, DEFAULT_SETTINGS.components).transform(examples)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of every patient, centred and scaled over all patients; an absent feature counts as 0."""
-    patients = labelled_patients(spark, data_dir)
+    patients = labelled_features(spark, data_dir).stored()
     examples = patients.dense()
     cells = spell_out(fit_scaling(examples).transform(examples) if patients.names else examples)
-    names = F.lit(list(patients.names)).cast("array<string>")
-    return by_subject(cells.withColumn("feature", names[F.col("feature_id")]), "subject_id", "feature", "value")
+    return by_subject(cells, "subject_id", f"{text_array(patients.names)}[feature_id] AS feature", "value")
 
 
 def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadings and variances of the ten leading principal components of the standardized vectors."""
-    patients = labelled_patients(spark, data_dir)
+    patients = labelled_features(spark, data_dir).stored()
     reduction = fit_reduction(patients.dense(), DEFAULT_SETTINGS.components)
     components = zip(reduction.components.loadings.T, reduction.variances, reduction.components.variance_shares)
     rows = [
@@ -58,7 +55,7 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients who have a feature, divided at random but repeatably into 60% train and 40% test."""
-    patients = labelled_features(read_entries(spark, data_dir), ORIGINAL).select("patient_id", "label").distinct()
+    patients = labelled_features(spark, data_dir).rows.select("patient_id", "label")
     return by_subject(with_split(patients, DEFAULT_SETTINGS))
 
 
@@ -84,7 +81,7 @@ def svm_descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's raw SVM margin, and their rank by it."""
-    patients = labelled_patients(spark, data_dir)
+    patients = labelled_features(spark, data_dir).stored()
     examples = patients.dense()
     scores = fit_risk_model(examples, patients.names, DEFAULT_SETTINGS).score(examples)
     return by_subject(rank_by_risk(scores), "subject_id", "label", "score", "rank AS risk_rank")
@@ -92,7 +89,7 @@ def svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each named feature adds to the margin of the SVM fitted by descent, per deviation and per unit."""
-    patients = labelled_patients(spark, data_dir)
+    patients = labelled_features(spark, data_dir).stored()
     model = fit_risk_model(patients.dense(), patients.names, ModelSettings(solver="descent"))
     rows = zip(model.names, model.feature_weights, model.weights_per_unit)
     return small_frame(spark, rows, "feature string, weight double, weight_per_unit double")
@@ -100,7 +97,7 @@ def feature_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and odds ratios per standard deviation of a logistic regression on the corrected features."""
-    patients = labelled_patients(spark, data_dir, CORRECTED)
+    patients = labelled_features(spark, data_dir, CORRECTED).stored()
     model = fit_logistic(patients.dense(), DEFAULT_SETTINGS)
     terms = [] if model is None else [*zip(patients.names, model.coefficients), ("intercept", model.intercept)]
     rows = [(term, coefficient, math.exp(coefficient)) for term, coefficient in terms]

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import audits, diagnoses, profiles, sketches
 from wardlens.operators.features import hourly_trajectory, observation_window
-from wardlens.plans.study import labelled_features
 from wardlens.queries._inputs import (
     all_readings,
     allow_list,
     cohort,
     grouped_diagnoses,
-    labelled_patients,
-    long_features,
+    labelled_features,
     observed,
     records_and_cohort,
+    unlabelled_features,
 )
 from wardlens.records import union_all
 from wardlens.rules import CORRECTED, ORIGINAL
-from wardlens.runtime import materialize
 from wardlens.sources.tables import CHART_EVENTS, DIAGNOSES, LAB_EVENTS, read_entries
 
 ENTRY_TABLES = {"chart": CHART_EVENTS, "lab": LAB_EVENTS}
@@ -46,9 +44,8 @@ def code_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients, and how many with shock, are recorded, mapped, indexed and observed."""
     grouped, patients = records_and_cohort(spark, data_dir)
-    patients = materialize(patients)
     window = observation_window(grouped.chart, patients, ORIGINAL.lookback_hours)
-    return audits.cohort_attrition(read_entries(spark, data_dir), patients, window)
+    return audits.cohort_attrition(read_entries(spark, data_dir), patients.rows, window)
 
 
 def post_index_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +56,8 @@ def post_index_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes, feature by feature, from the original rules to the corrected ones."""
-    corrected = labelled_features(read_entries(spark, data_dir), CORRECTED, carry=())
-    return audits.compare_feature_tables(long_features(spark, data_dir), corrected)
+    old, new = (unlabelled_features(spark, data_dir, rules).long() for rules in (ORIGINAL, CORRECTED))
+    return audits.compare_feature_tables(old, new)
 
 
 def pre_index_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +67,17 @@ def pre_index_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature is present in each cohort, and how its values are spread."""
-    return profiles.profile_by_label(labelled_patients(spark, data_dir))
+    return profiles.profile_by_label(labelled_features(spark, data_dir).stored())
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of all features with each other and with the label, for finding redundant ones."""
-    return profiles.feature_correlations(labelled_patients(spark, data_dir))
+    return profiles.feature_correlations(labelled_features(spark, data_dir).stored())
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature rated alone as a predictor of shock, which exposes those that give the label away."""
-    return profiles.single_feature_auc(labelled_patients(spark, data_dir))
+    return profiles.single_feature_auc(labelled_features(spark, data_dir).stored())
 
 
 def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

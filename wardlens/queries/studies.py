@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.models.validation import cross_validate, grid_search
 from wardlens.plans import study
 from wardlens.plans.scoring import fit_and_save, score_records
-from wardlens.queries._inputs import by_subject, labelled_patients
+from wardlens.queries._inputs import by_subject, labelled_features
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings
 from wardlens.runtime import scratch_folder
 from wardlens.sources.extracts import ExtractPaths, load_extracts
@@ -42,7 +42,7 @@ def extracts_to_patient_vectors(spark: SparkSession, data_dir: str) -> DataFrame
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling half of the study: from labels and vectors to scores and the hold-out area under ROC."""
-    patients = labelled_patients(spark, data_dir)
+    patients = labelled_features(spark, data_dir).stored()
     return by_subject(study.train_and_evaluate(patients.rows, patients.dense(), names=patients.names).report())
 
 
@@ -60,13 +60,13 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of the corrected study: everyone is scored by a model that never saw them."""
-    patients = labelled_patients(spark, data_dir, CORRECTED)
+    patients = labelled_features(spark, data_dir, CORRECTED).stored()
     return by_subject(cross_validate(patients.dense(), patients.names, DEFAULT_SETTINGS))
 
 
 def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out area under ROC of the corrected study for nine choices of components and regularization."""
-    patients = labelled_patients(spark, data_dir, CORRECTED)
+    patients = labelled_features(spark, data_dir, CORRECTED).stored()
     grid = grid_search(patients.dense(), patients.names, DEFAULT_SETTINGS, GRID_COMPONENTS, GRID_REGULARIZATIONS)
     percent = "int(round(regularization * 100)) AS reg_percent"
     return grid.selectExpr("components", percent, "patients", "test_patients", "auc", "best")

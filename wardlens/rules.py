@@ -116,6 +116,12 @@ class StudyRules:
         if self.lookback_hours < 1 or self.lead_hours < 0 or self.sustained_minutes < 0:
             raise ValueError("the look-back must be positive, and lead time and episode duration not negative")
 
+    @property
+    def feature_names(self) -> tuple[str, ...]:
+        """All names that a feature can have, in code point order."""
+        groups = (*self.chart_concepts, *self.lab_concepts, *self.diagnosis_groups)
+        return tuple(sorted({group.name for group in groups}))
+
 
 @dataclass(frozen=True)
 class ModelSettings:

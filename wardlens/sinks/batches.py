@@ -6,30 +6,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import is_one_of
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import Lookup
 from wardlens.records import union_all
 from wardlens.sinks.versions import Version, VersionedFolder
 
 MERGE_EVERY = 16
 PUSHDOWN_KEY_LIMIT = 500
+SIZED_FILTERS = {"parquet.bloom.filter.adaptive.enabled": True}
 
 
 def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Semi join on the columns of ``wanted``. Few values of the first become a filter that skips row groups."""
     leading, *others = wanted.columns
-    values = wanted.select(leading).distinct().take(PUSHDOWN_KEY_LIMIT + 1)
+    keys = Lookup.store(wanted.distinct())
+    values = (keys.rows.select(leading).distinct() if others else keys.rows).take(PUSHDOWN_KEY_LIMIT + 1)
     if len(values) <= PUSHDOWN_KEY_LIMIT:
         rows = rows.where(is_one_of(leading, [value for (value,) in values]))
         if not others:
             return rows
-    return salted_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+    return keys.join(rows, wanted.columns, "left_semi")
 
 
 class AppendTable:
-    """A table that keeps the rows of all batches, in files sorted and indexed by ``keys``.
+    """A table that keeps the rows of all batches, with a Bloom filter on the first of its ``keys``.
 
-    A batch writes only its own rows. Every ``merge_every`` batches are merged into one folder, every
-    ``merge_every`` of those again, and so on; the number of folders to read and the number of times a row is
+    A batch writes only its own rows. Every ``merge_every`` batches are merged into one folder of sorted files,
+    every ``merge_every`` of those again, and so on; the number of folders to read and the number of times a row is
     rewritten both grow with the logarithm of the number of batches. ``condense`` may shrink rows as they merge.
     """
 
@@ -62,7 +64,7 @@ class AppendTable:
         recent = [version for version in self.folder.live() if version.first > batch_id - span]
         if len(recent) > 1:
             merged = self._condense(self._scan(recent)).hint("rebalance", *self.keys[:1])
-            self._publish(recent[0].first, batch_id, merged)
+            self._publish(recent[0].first, batch_id, merged.sortWithinPartitions(*self.keys) if self.keys else merged)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match a row of ``wanted``, whose columns are the leading keys."""
@@ -82,11 +84,8 @@ class AppendTable:
         return (reader.schema(self._schema) if self._schema else reader).parquet(*map(self.folder.path, versions))
 
     def _publish(self, first: int, last: int, rows: DataFrame) -> None:
-        writer = rows.write
-        if self.keys:
-            index = f"parquet.bloom.filter.enabled#{self.keys[0]}"
-            writer = rows.sortWithinPartitions(*self.keys).write.option(index, True)
-        self.folder.publish(first, last, writer.parquet)
+        index = {f"parquet.bloom.filter.enabled#{key}": True for key in self.keys[:1]}
+        self.folder.publish(first, last, rows.write.options(**index, **SIZED_FILTERS).parquet)
 
 
 class KeyedTable:

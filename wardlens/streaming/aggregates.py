@@ -7,10 +7,10 @@ from wardlens.functions.columns import named
 from wardlens.operators.cohorts import build_cohort
 from wardlens.operators.concepts import group_readings, group_records
 from wardlens.records import Records
-from wardlens.streaming.job import StreamJob
+from wardlens.streaming.job import UpsertJob
 
 
-class HourlyVitals(StreamJob):
+class HourlyVitals(UpsertJob):
     """Count, mean, lowest and highest value per patient, concept and clock hour.
 
     Rows with the same ``row_id`` are one reading, however far apart they arrive.
@@ -29,7 +29,7 @@ class HourlyVitals(StreamJob):
         )
 
 
-class WindowMeans(StreamJob):
+class WindowMeans(UpsertJob):
     """The mean per patient and concept over the look-back before each ``window_end``, renewed every six hours."""
 
     keys = ("patient_id", "concept", "window_end")
@@ -45,7 +45,7 @@ class WindowMeans(StreamJob):
         )
 
 
-class IndexTimes(StreamJob):
+class IndexTimes(UpsertJob):
     """Each patient's label and index time, from three feeds in any order. The state is one small row per patient."""
 
     keys = ("patient_id",)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.concepts import group_codes
-from wardlens.rules import StudyRules
+from wardlens.rules import ORIGINAL, StudyRules
 from wardlens.sinks.batches import AppendTable
 from wardlens.sources.extracts import parse_extract
 from wardlens.streaming.job import StreamJob
@@ -16,7 +16,7 @@ class ExtractIngest(StreamJob):
     kept in both tables. The job has no state and no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, codes: DataFrame, rules: StudyRules | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, codes: DataFrame, rules: StudyRules = ORIGINAL) -> None:
         super().__init__(spark, root, rules)
         self.codes = codes
         self.result = AppendTable(spark, f"{root}/result")
@@ -34,3 +34,6 @@ class ExtractIngest(StreamJob):
             self.result.append(batch_id, readings.drop("kind", "line", "code", "reason"))
         finally:
             batch.unpersist()
+
+    def read(self) -> DataFrame:
+        return self.result.read()

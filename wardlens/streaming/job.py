@@ -34,32 +34,28 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 class StreamJob(ABC):
-    """A job that maintains the table ``result`` below ``root``. Starting it on the same root resumes it.
+    """A job that keeps its progress and its tables below ``root``. Starting it on the same root resumes it.
 
     After a stop, Spark repeats the last batch with the same id and rows. Every table skips a batch that it already
-    holds, and ``result`` is written last, so no row is lost or doubled wherever the stop fell.
+    holds, and a job writes its result last, so no row is lost or doubled wherever the stop fell.
     """
 
-    keys: tuple[str, ...] = ()
-    default_rules = ORIGINAL
-
-    def __init__(self, spark: SparkSession, root: str, rules: StudyRules | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
         self.spark = spark
         self.root = root
-        self.rules = rules or self.default_rules
-        self.result = KeyedTable(spark, f"{root}/result", self.keys)
+        self.rules = rules
 
     @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         """The streaming part of the job, whose new and updated rows go to :meth:`apply_batch`."""
 
+    @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the rows that a streaming aggregation updated."""
-        if self.result.has(batch_id):
-            # Spark commits an aggregation's state only as its output is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.result.upsert(batch_id, batch)
+        """Bring the stored tables up to date. Repeating a call must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored result as of the last finished batch."""
 
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``, or else process what has arrived and stop."""
@@ -73,5 +69,22 @@ class StreamJob(ABC):
         self.start(*feeds).awaitTermination()
         return self.read()
 
+
+class UpsertJob(StreamJob):
+    """A job whose ``result`` has one row per ``keys``. By default, that is the output of a streaming aggregation."""
+
+    keys: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
+        super().__init__(spark, root, rules)
+        self.result = KeyedTable(spark, f"{root}/result", self.keys)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.result.has(batch_id):
+            # Spark commits an aggregation's state only as its output is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.result.upsert(batch_id, batch)
+
     def read(self) -> DataFrame:
         return self.result.read().drop("batch_id")

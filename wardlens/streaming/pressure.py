@@ -6,12 +6,12 @@ from wardlens.operators.concepts import group_readings, pressure_readings
 from wardlens.operators.episodes import episode_alerts
 from wardlens.operators.trailing import lab_and_low_blocks, labs_after_lows
 from wardlens.records import union_all
-from wardlens.rules import StudyRules
+from wardlens.rules import ORIGINAL, StudyRules
 from wardlens.sinks.batches import AppendTable
-from wardlens.streaming.job import StreamJob
+from wardlens.streaming.job import UpsertJob
 
 
-class HypotensionAlerts(StreamJob):
+class HypotensionAlerts(UpsertJob):
     """One alert per sustained episode of low pressure.
 
     A late reading can open, extend or split an episode anywhere in a patient's past. So the alerts of the patients
@@ -20,7 +20,7 @@ class HypotensionAlerts(StreamJob):
 
     keys = ("patient_id", "start_ts")
 
-    def __init__(self, spark: SparkSession, root: str, rules: StudyRules | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
         super().__init__(spark, root, rules)
         self.pressures = AppendTable(spark, f"{root}/pressures", ["patient_id"])
 
@@ -34,7 +34,7 @@ class HypotensionAlerts(StreamJob):
         self.result.upsert(batch_id, alerts, replacing=self.pressures.latest_batch().select("patient_id"))
 
 
-class LabsAfterLowPressure(StreamJob):
+class LabsAfterLowPressure(UpsertJob):
     """The lab results drawn within ``window_hours`` of a low pressure, whichever of the two arrives first.
 
     A stream-to-stream join would emit every pair of a result and a low reading. Here both feeds are stored in
@@ -44,7 +44,7 @@ class LabsAfterLowPressure(StreamJob):
     keys = ("row_id",)
     window_hours = 6
 
-    def __init__(self, spark: SparkSession, root: str, rules: StudyRules | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
         super().__init__(spark, root, rules)
         self.blocks = AppendTable(spark, f"{root}/blocks", ["block", "patient_id"])
 

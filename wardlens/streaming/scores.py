@@ -1,65 +1,48 @@
 """A current risk score for every patient, from a saved model and the live feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
 from wardlens.models.risk import RiskModel
-from wardlens.operators.concepts import group_records
-from wardlens.operators.features import feature_diagnoses
-from wardlens.operators.joins import salted_join
-from wardlens.operators.vectors import gather_features
-from wardlens.records import Records, union_all
+from wardlens.operators.features import observation_window, patient_features
+from wardlens.operators.joins import Lookup
+from wardlens.plans.history import history_rows, open_history
+from wardlens.records import Records
 from wardlens.rules import CORRECTED, StudyRules
-from wardlens.sinks.batches import AppendTable
-from wardlens.streaming.job import StreamJob
+from wardlens.streaming.job import UpsertJob
 
 
-def _add_up(sums: DataFrame) -> DataFrame:
-    """Merge partial sums. Only chart readings keep their ``ts``, so a lab concept or diagnosis group is one row."""
-    totals = named(records="sum(records)", total="sum(total)", last_ts="max(last_ts)")
-    return sums.groupBy("patient_id", "feature", "ts").agg(*totals)
+def _indexed_at_latest(known: Records) -> Lookup:
+    """The cohort of all patients with a reading, each indexed at their latest one."""
+    return Lookup.store(known.readings.groupBy("patient_id").agg(*named(first_ts="min(ts)", index_ts="max(ts)")))
 
 
-class RiskScores(StreamJob):
+class RiskScores(UpsertJob):
     """Scores each patient as of their latest reading, with the model that ``model_dir`` holds when the job is made.
 
-    The job stores partial sums and not records. A patient's latest time only moves forward, so chart readings that
-    have left the look-back never matter again and are dropped whenever stored batches are merged.
+    The patients in a batch get their features from the same code as in a batch study. A patient's latest time only
+    moves forward, so chart readings that have left the look-back are dropped whenever stored batches are merged.
     """
 
     keys = ("patient_id",)
-    default_rules = CORRECTED
 
-    def __init__(self, spark: SparkSession, root: str, model_dir: str, rules: StudyRules | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, model_dir: str, rules: StudyRules = CORRECTED) -> None:
         super().__init__(spark, root, rules)
         self.model = RiskModel.load(spark, model_dir)
-        self.sums = AppendTable(spark, f"{root}/sums", ["patient_id"], lambda sums: _add_up(self._current(sums)))
+        self.history = open_history(spark, root, self.drop_expired)
 
     def prepare(self, chart: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
-        grouped = group_records(Records(chart, labs, diagnoses), self.rules)
-        one_record = ("patient_id", "concept AS feature", "1L AS records")
-        return union_all(
-            [
-                grouped.chart.selectExpr(*one_record, "value AS total", "ts AS last_ts", "ts"),
-                grouped.labs.selectExpr(*one_record, "value AS total", "ts AS last_ts"),
-                feature_diagnoses(grouped.diagnoses, self.rules).selectExpr(*one_record),
-            ]
-        )
-
-    def _current(self, sums: DataFrame) -> DataFrame:
-        """The sums that count at their patient's latest time, ``as_of_ts``."""
-        latest = sums.groupBy("patient_id").agg(*named(as_of_ts="max(last_ts)"))
-        in_window = f"ts IS NULL OR ts >= as_of_ts - INTERVAL {self.rules.lookback_hours} HOURS"
-        return salted_join(sums, latest, ["patient_id"]).where(in_window)
+        return history_rows(Records(chart, labs, diagnoses), self.rules)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.sums.append(batch_id, _add_up(batch))
-        features = (
-            self._current(self.sums.touched())
-            .where("as_of_ts IS NOT NULL")
-            .groupBy("patient_id", "as_of_ts", "feature")
-            .agg(*named(value="coalesce(sum(total) / sum(records), sum(records))"))
-        )
-        patients = gather_features(features).withColumn("features_present", F.size("feature_map"))
-        self.result.upsert(batch_id, self.model.score_by_name(patients).drop("known_features"))
+        self.history.append(batch_id, batch)
+        known = Records.from_stacked(self.history.touched())
+        patients = patient_features(known, _indexed_at_latest(known), self.rules, carry=["index_ts"])
+        scores = self.model.score_by_name(patients.where("index_ts IS NOT NULL").counted("features_present"))
+        self.result.upsert(batch_id, scores.selectExpr("patient_id", "index_ts AS as_of_ts", "features_present", "score"))
+
+    def drop_expired(self, rows: DataFrame) -> DataFrame:
+        """History rows without the chart readings that can never count again."""
+        known = Records.from_stacked(rows)
+        recent = observation_window(known.chart, _indexed_at_latest(known), self.rules.lookback_hours)
+        return Records(recent, known.labs, known.diagnoses).stacked().select(*rows.columns)

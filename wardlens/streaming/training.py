@@ -1,92 +1,94 @@
 """A risk model that keeps learning from newly labelled patients, with every version saved."""
 
 import json
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.models.descent import descend, step_sizes
-from wardlens.models.risk import RiskModel, fit_risk_model, with_points
-from wardlens.models.svm import assess
-from wardlens.models.validation import auc_by_variant, with_split
+from wardlens.models.reduction import fit_reduction
+from wardlens.models.risk import RiskModel
+from wardlens.models.svm import fit_svm
+from wardlens.models.validation import compare_models, with_split
 from wardlens.operators.cohorts import build_cohort
-from wardlens.operators.concepts import group_records
-from wardlens.operators.features import feature_table
-from wardlens.operators.vectors import PatientFeatures, gather_features
-from wardlens.plans.feature_store import HISTORY_COLUMNS
+from wardlens.operators.features import patient_features
+from wardlens.operators.joins import Lookup
+from wardlens.operators.vectors import PatientFeatures
+from wardlens.plans.history import history_rows, open_history
 from wardlens.records import Records, union_all
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings, StudyRules
 from wardlens.runtime import materialize, small_frame
-from wardlens.sinks.batches import AppendTable
 from wardlens.sinks.files import read_text, write_text
 from wardlens.sinks.versions import VersionedFolder
 from wardlens.streaming.job import StreamJob
 
+STEPS_PER_UPDATE = 20
 REPORT_FILE = "report.json"
 REPORT_SCHEMA = (
-    "version int, train_patients bigint, train_positives bigint, examples_seen bigint, test_patients bigint, "
+    "version int, train_patients bigint, train_positives bigint, test_patients bigint, examples_seen bigint, "
     "objective_before double, objective double, auc_before double, auc double"
 )
 
 
+@dataclass
+class VersionReport:
+    """What a model version learned from, and how it and the version before it do on the patients of its batch."""
+
+    version: int
+    train_patients: int
+    train_positives: int
+    test_patients: int
+    examples_seen: int = 0
+    objective_before: float | None = None
+    objective: float | None = None
+    auc_before: float | None = None
+    auc: float | None = None
+
+
 class ModelUpdates(StreamJob):
-    """Trains on the labelled patients that each batch touches, and publishes the model in ``model_dir``.
+    """Trains on the labelled patients that each batch touches, and publishes every version in ``model_dir``.
 
     A patient is labelled once any diagnosis of theirs has arrived, since stays are coded after discharge, and is
     learned from again whenever more of their records follow. The first version is a full fit, made as soon as both
     classes and enough features are there. It fixes the features, scaling and components, so that the weights of
     all versions are comparable. Later versions continue gradient descent from the previous weights, with steps
     scaled by the batch's share of all examples seen, so that a handful of patients cannot undo what many taught.
-
-    Patients of the test split are never trained on. Each version's report measures it, and the version before it,
-    on the test patients of its batch.
+    Patients of the test split are never trained on.
     """
 
-    default_rules = CORRECTED
-    steps_per_update = 20
-
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        rules: StudyRules | None = None,
-        settings: ModelSettings = DEFAULT_SETTINGS,
+        self, spark: SparkSession, root: str, rules: StudyRules = CORRECTED, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> None:
         super().__init__(spark, root, rules)
         self.settings = settings
         self.model_dir = f"{root}/models"
         self.models = VersionedFolder(spark, self.model_dir)
-        self.history = AppendTable(spark, f"{root}/records", ["patient_id"])
+        self.history = open_history(spark, root)
 
     def prepare(self, chart: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
-        grouped = group_records(Records(chart, labs, diagnoses), self.rules).stacked().select(*HISTORY_COLUMNS)
-        return union_all([grouped, diagnoses.selectExpr("'coded' AS kind", "patient_id")])
+        coded = diagnoses.selectExpr("'coded' AS kind", "patient_id")
+        return union_all([history_rows(Records(chart, labs, diagnoses), self.rules), coded])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.models.last:
             return
         self.history.append(batch_id, batch)
         patients = self._labelled_patients()
-        report = patients.selectExpr(
-            f"{len(self.models.published) + 1} AS version",
-            "count_if(split = 'train') AS train_patients",
-            "count_if(split = 'train' AND label = 1) AS train_positives",
-            "count_if(split = 'test') AS test_patients",
-        ).first().asDict()
+        counts = patients.rows.selectExpr(
+            "count_if(split = 'train')", "count_if(split = 'train' AND label = 1)", "count_if(split = 'test')"
+        ).first()
+        report = VersionReport(1, *counts)
         train = self._continue if self.models.published else self._begin
         versions = train(patients.where("split = 'train'"), report)
         if not versions:
             return
-
-        held_out = with_points(PatientFeatures(patients.where("split = 'test'"), versions[0].names).dense())
-        margins = F.posexplode(F.array(*(model.margin() for model in versions))).alias("age", "score")
-        areas = auc_by_variant(held_out.select("label", margins), "age", len(versions))
-        report.update(auc=areas.get(0), auc_before=areas.get(1))
+        model = versions[0]
+        areas = compare_models(patients.where("split = 'test'").aligned(model.names).dense(), versions)
+        report.auc, report.auc_before, *_ = *areas, None
 
         def write(folder: str) -> None:
-            versions[0].write(self.spark, folder)
-            write_text(self.spark, f"{folder}/{REPORT_FILE}", json.dumps(report))
+            model.write(self.spark, folder)
+            write_text(self.spark, f"{folder}/{REPORT_FILE}", json.dumps(asdict(report)))
 
         self.models.publish(0, batch_id, write)
 
@@ -97,33 +99,36 @@ class ModelUpdates(StreamJob):
             return small_frame(self.spark, [], REPORT_SCHEMA)
         return self.spark.read.schema(REPORT_SCHEMA).json(reports)
 
-    def _labelled_patients(self) -> DataFrame:
+    def _labelled_patients(self) -> PatientFeatures:
         """The features and split of the labelled patients whom no version has seen in their present state."""
-        rows = materialize(self.history.touched() if self.models.published else self.history.read())
+        rows = self.history.touched() if self.models.published else self.history.read()
         known = Records.from_stacked(rows)
         coded = rows.where("kind = 'coded'").select("patient_id").distinct()
-        cohort = materialize(build_cohort(known, self.rules).join(coded, "patient_id"))
-        features = gather_features(feature_table(known, cohort, self.rules, ["label"]))
-        return with_split(materialize(features), self.settings)
-
-    def _begin(self, training: DataFrame, report: dict) -> list[RiskModel]:
-        patients = PatientFeatures.from_maps(training)
-        if not 0 < report["train_positives"] < report["train_patients"] or len(patients.names) < self.settings.components:
+        cohort = Lookup.store(build_cohort(known, self.rules).join(coded, "patient_id"))
+        patients = patient_features(known, cohort, self.rules, carry=["label"]).where("label IS NOT NULL")
+        return PatientFeatures(materialize(with_split(patients.rows, self.settings)), patients.names)
+
+    def _begin(self, training: PatientFeatures, report: VersionReport) -> list[RiskModel]:
+        """The first model, if these patients allow one."""
+        names = training.occurring_names()
+        if not 0 < report.train_positives < report.train_patients or len(names) < self.settings.components:
             return []
-        model = fit_risk_model(patients.dense(), patients.names, self.settings)
-        objective, _ = assess(model.project(patients.dense()), model.weights, self.settings.regularization)
-        report.update(examples_seen=report["train_patients"], objective=objective)
-        return [model]
-
-    def _continue(self, training: DataFrame, report: dict) -> list[RiskModel]:
-        if not report["train_patients"]:
+        examples = training.aligned(names).dense()
+        reduction = fit_reduction(examples, self.settings.components)
+        svm = fit_svm(reduction.transform(examples), self.settings)
+        report.examples_seen, report.objective = report.train_patients, svm.objective
+        return [RiskModel.of(names, reduction, svm.weights)]
+
+    def _continue(self, training: PatientFeatures, report: VersionReport) -> list[RiskModel]:
+        """The next model and the current one, if there is anyone to learn from."""
+        if not report.train_patients:
             return []
-        folder = self.models.current()
-        previous = RiskModel.read(self.spark, folder)
-        seen = json.loads(read_text(self.spark, f"{folder}/{REPORT_FILE}"))["examples_seen"] + report["train_patients"]
-        schedule = step_sizes(replace(self.settings, iterations=self.steps_per_update), self.settings.iterations + 1)
-        steps = [step * report["train_patients"] / seen for step in schedule]
-        examples = previous.project(PatientFeatures(training, previous.names).dense())
-        before, *_, after = descend(examples, previous.weights, steps, self.settings.regularization)
-        report.update(examples_seen=seen, objective_before=before.objective, objective=after.objective)
-        return [replace(previous, weights=after.weights), previous]
+        current = RiskModel.read(self.spark, self.models.current())
+        earlier = VersionReport(**json.loads(read_text(self.spark, f"{self.models.current()}/{REPORT_FILE}")))
+        report.version, report.examples_seen = earlier.version + 1, earlier.examples_seen + report.train_patients
+        schedule = step_sizes(replace(self.settings, iterations=STEPS_PER_UPDATE), self.settings.iterations + 1)
+        steps = [step * report.train_patients / report.examples_seen for step in schedule]
+        examples = current.project(training.aligned(current.names).dense())
+        before, *_, after = descend(examples, current.weights, steps, self.settings.regularization)
+        report.objective_before, report.objective = before.objective, after.objective
+        return [replace(current, weights=after.weights), current]
