@@ -1,8 +1,10 @@
 """Small rows for tests, DuckDB over a data folder, and comparisons of results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.records import Records
 from wardlens.runtime import small_frame
+from wardlens.sinks import versions
+from wardlens.sinks.files import write_text
 
 READING_SCHEMA = "patient_id bigint, code string, ts timestamp_ntz, value double"
 DIAGNOSIS_SCHEMA = "patient_id bigint, code string"
@@ -21,6 +25,38 @@ def at(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
     return START + timedelta(hours=hours, minutes=minutes, seconds=seconds)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_before_publishing(table: str, number: int) -> Iterator[None]:
+    """Stop a job when it has written the files of batch ``number`` of ``table``, but not made them visible."""
+
+    def write_marker(spark: SparkSession, path: str, text: str) -> None:
+        *_, folder, _, name = path.split("/")
+        if folder == table and versions.Version.parse(name).last == number:
+            raise InterruptedError
+        write_text(spark, path, text)
+
+    with patch.object(versions, "write_text", write_marker):
+        yield
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan that a frame was run with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def make_records(
     spark: SparkSession, chart: Iterable[tuple] = (), labs: Iterable[tuple] = (), diagnoses: Iterable[tuple] = ()
 ) -> Records:

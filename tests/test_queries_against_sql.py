@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with DuckDB, on the regular and on the irregular tables."""
+"""Every query whose result SQL can state is compared with DuckDB, on the sample tables and on a ward of odd rows."""
 
 import pytest
 

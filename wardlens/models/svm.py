@@ -11,7 +11,7 @@ from wardlens.models.descent import LinearSvm, descend, step_sizes
 from wardlens.rules import ModelSettings
 
 FIRST_TRY_ITERATIONS = 10
-ACCEPTED_GAP = 1e-3
+ACCEPTED_GAP = 0.005
 
 # Declaring both classes lets the solver accept a training set in which only one of them occurs.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -38,7 +38,7 @@ def fit_svm(examples: DataFrame, settings: ModelSettings) -> LinearSvm:
     """Minimize hinge loss plus an L2 penalty, with no intercept, on vectors of ``settings.components`` values.
 
     The hinge has a kink, at which the optimizer spends most of its passes over the data on line searches that gain
-    next to nothing. So a short fit is tried first and kept if it is provably within 0.1% of the minimum. Only
+    next to nothing. So a short fit is tried first and kept if it is provably within 0.5% of the minimum. Only
     otherwise is the whole budget of iterations spent.
     """
     if settings.solver == "descent":

@@ -91,8 +91,8 @@ def cross_validate(examples: DataFrame, names: Sequence[str], settings: ModelSet
     return scores.select("patient_id", "label", "fold", "score", fold_auc.alias("fold_auc"))
 
 
-def _fit_grid(training: DataFrame, names: Sequence[str], grid: Sequence[ModelSettings]) -> list[RiskModel]:
-    """Fewer components are the start of more, so one decomposition and one projection serve the whole grid."""
+def fit_grid(training: DataFrame, names: Sequence[str], grid: Sequence[ModelSettings]) -> list[RiskModel]:
+    """One model per settings. Fewer components are the start of more, so one projection serves the whole grid."""
     reduction = fit_reduction(training, max(settings.components for settings in grid))
     projected = materialize(with_points(reduction.transform(training)).select("label", "point"))
 
@@ -119,7 +119,7 @@ def grid_search(
     feasible = [choice for choice in grid if choice.components <= len(names)]
     areas = {}
     if feasible:
-        models = _fit_grid(split.where("split = 'train'"), names, feasible)
+        models = fit_grid(split.where("split = 'train'"), names, feasible)
         found = compare_models(split.where("split = 'test'"), models)
         areas = {choice: area for choice, area in zip(feasible, found) if area is not None}
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One patient can hold a third of all rows, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A study compiles more than the default 100 classes, and a streaming job compiles the same ones for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark drops the checkpoints of this run once their DataFrames are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
