@@ -14,14 +14,14 @@ WITH entries AS (
            count(DISTINCT valuenum) FILTER (complete) OVER (PARTITION BY kind, subject_id, itemid, charttime) AS numbers
     FROM ({ENTRIES})
 )
-SELECT kind, count(*) AS entries, count(*) FILTER (coalesce(itemid, '') = '') AS no_item,
-       count(*) FILTER (charttime IS NULL) AS no_time,
-       count(*) FILTER (valuenum IS NULL OR NOT isfinite(valuenum)) AS no_number,
+SELECT kind, count(row_id) AS entries, count(row_id) FILTER (coalesce(itemid, '') = '') AS no_item,
+       count(row_id) FILTER (charttime IS NULL) AS no_time,
+       count(row_id) FILTER (valuenum IS NULL OR NOT isfinite(valuenum)) AS no_number,
        count(*) FILTER (storetime > charttime + INTERVAL 24 HOUR) AS late,
        count(*) FILTER (complete)
        - count(DISTINCT (subject_id, itemid, charttime, valuenum)) FILTER (complete) AS repeats,
        count(DISTINCT (subject_id, itemid, charttime)) FILTER (numbers > 1) AS conflicts
-FROM entries GROUP BY kind
+FROM (VALUES ('chart'), ('lab')) AS kinds (kind) LEFT JOIN entries USING (kind) GROUP BY kind
 """
 
 CODE_COVERAGE = f"""

@@ -17,6 +17,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def set_modified(spark: SparkSession, path: str, epoch_seconds: float) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, int(epoch_seconds * 1000), -1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It is an error if the file exists."""
     system, location = _locate(spark, path)

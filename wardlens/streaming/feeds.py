@@ -1,11 +1,13 @@
 """Streams of arriving files, and stored tables replayed as such, to back-fill a streaming job from history."""
 
 import math
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.runtime import run_concurrently, scratch_folder
+from wardlens.sinks.files import list_names, set_modified
 from wardlens.sources.tables import SourceTable
 
 REPLAY_BATCHES = 3
@@ -24,6 +26,16 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
     return files.selectExpr("_metadata.file_path AS file_path", "value AS line")
 
 
+def _copy_in_pieces(rows: DataFrame, folder: str, pieces: int) -> int:
+    """Copy rows into about ``pieces`` files, dated so that a file source takes them in table order. Counts them."""
+    spark = rows.sparkSession
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+    names, now = list_names(spark, folder), time.time()
+    for age, name in enumerate(reversed(names)):
+        set_modified(spark, f"{folder}/{name}", now - age)
+    return len(names)
+
+
 def replay_table(spark: SparkSession, table: SourceTable, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table as a stream of about ``batches`` batches.
 
@@ -32,12 +44,11 @@ def replay_table(spark: SparkSession, table: SourceTable, data_dir: str, batches
     """
     folder = table.path(data_dir)
     stored = spark.read.schema(table.schema).parquet(folder)
-    if len(stored.inputFiles()) < batches:
+    files = len(stored.inputFiles())
+    if files < batches:
         folder = scratch_folder(spark, table.name)
-        rows_per_file = math.ceil(stored.count() / (batches * FILES_PER_REPLAY_BATCH))
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        stored = spark.read.schema(table.schema).parquet(folder)
-    return watch_table(spark, table, folder, math.ceil(len(stored.inputFiles()) / batches))
+        files = _copy_in_pieces(stored, folder, batches * FILES_PER_REPLAY_BATCH)
+    return watch_table(spark, table, folder, math.ceil(files / batches))
 
 
 def replay_tables(

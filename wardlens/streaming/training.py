@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models.descent import descend, step_sizes
-from wardlens.models.reduction import fit_reduction
+from wardlens.models.reduction import fit_reduction, fit_scaling
 from wardlens.models.risk import RiskModel
 from wardlens.models.svm import fit_svm
 from wardlens.models.validation import compare_models, with_split
@@ -50,7 +50,7 @@ class ModelUpdates(StreamJob):
 
     A patient is labelled once any diagnosis of theirs has arrived, since stays are coded after discharge, and is
     learned from again whenever more of their records follow. The first version is a full fit, made as soon as both
-    classes and enough features are there. It fixes the features, scaling and components, so that the weights of
+    classes and enough features are there. It fixes the features, deviations and components, so that the weights of
     all versions are comparable. Later versions continue gradient descent from the previous weights, with steps
     scaled by the batch's share of all examples seen, so that a handful of patients cannot undo what many taught.
     Patients of the test split are never trained on.
@@ -97,7 +97,7 @@ class ModelUpdates(StreamJob):
         reports = [f"{self.models.path(version)}/{REPORT_FILE}" for version in self.models.published]
         if not reports:
             return small_frame(self.spark, [], REPORT_SCHEMA)
-        return self.spark.read.schema(REPORT_SCHEMA).json(reports)
+        return self.spark.read.schema(REPORT_SCHEMA).json(reports).orderBy("version")
 
     def _labelled_patients(self) -> PatientFeatures:
         """The features and split of the labelled patients whom no version has seen in their present state."""
@@ -127,8 +127,14 @@ class ModelUpdates(StreamJob):
         earlier = VersionReport(**json.loads(read_text(self.spark, f"{self.models.current()}/{REPORT_FILE}")))
         report.version, report.examples_seen = earlier.version + 1, earlier.examples_seen + report.train_patients
         schedule = step_sizes(replace(self.settings, iterations=STEPS_PER_UPDATE), self.settings.iterations + 1)
-        steps = [step * report.train_patients / report.examples_seen for step in schedule]
-        examples = current.project(training.aligned(current.names).dense())
+        share = report.train_patients / report.examples_seen
+        vectors = training.aligned(current.names).dense()
+        # The SVM has no intercept. On a batch whose means have drifted, it would learn the drift as a stand-in for
+        # one, which lowers its loss but ranks patients worse. So each batch is centred on its own means.
+        batch_means = fit_scaling(vectors).means
+        examples = replace(current, means=batch_means).project(vectors)
+        steps = [share * step for step in schedule]
         before, *_, after = descend(examples, current.weights, steps, self.settings.regularization)
         report.objective_before, report.objective = before.objective, after.objective
-        return [replace(current, weights=after.weights), current]
+        means = current.means + share * (batch_means - current.means)
+        return [replace(current, means=means, weights=after.weights), current]
