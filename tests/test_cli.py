@@ -22,7 +22,7 @@ def test_extract_study_and_score(spark, sample_dir, tmp_path, capsys):
     inputs = [*capsys.readouterr().out.split(), *code_lists(sample_dir), "--strict", f"--model={tmp_path}/model"]
     main(["study", *inputs, "--solver=descent"])
     assert capsys.readouterr().out.startswith("Test area under ROC: ")
-    main(["score", *inputs, "--preset=original", f"--output={tmp_path}/scores"])
+    main(["score", *inputs, f"--output={tmp_path}/scores"])
 
     means = dict(read_table(spark, f"{tmp_path}/scores").groupBy("label").avg("score").collect())
     assert means[1] > 0 > means[0]

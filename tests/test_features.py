@@ -31,7 +31,8 @@ CHART = [
     (6, "211", at(1), float("nan")),
 ]
 LABS = [(1, "50912", at(0), 1), (1, "50912", at(72), 3), (3, "51006", at(30), 20), (3, "51067", at(192), 5)]
-DIAGNOSES = [(1, "78552"), (1, "4280"), (1, "42822"), (2, "99592"), (3, "25000"), (4, "78552"), (5, "2080"), (6, "4019")]
+CODES = {1: ["78552", "4280", "42822"], 2: ["99592"], 3: ["25000"], 4: ["78552"], 5: ["2080"], 6: ["4019"]}
+DIAGNOSES = [(patient, code) for patient, codes in CODES.items() for code in codes]
 
 ORIGINAL_PATIENTS = [
     (1, 1, at(38), {"78552": 1, "CREATININE": 2, "ChroHF": 2, "HR": 90}),

@@ -201,8 +201,8 @@ def test_svm_grid_search(run, corrected, corrected_study):
     train = (corrected_study["split"] == "train").to_numpy()
     assert list(zip(result["components"], result["reg_percent"])) == list(product((5, 10, 15), (1, 10, 100)))
     for row, model in zip(result.itertuples(), compared.call_args.args[1], strict=True):
-        points, penalty = plain.project(corrected.points, corrected.points[train], row.components), row.reg_percent / 100
-        fitted = (points[train], corrected.labels[train])
+        points = plain.project(corrected.points, corrected.points[train], row.components)
+        fitted, penalty = (points[train], corrected.labels[train]), row.reg_percent / 100
         smallest = plain.objective(*fitted, plain.best_weights(*fitted, penalty), penalty)
         assert plain.objective(*fitted, model.weights, penalty) <= 1.005 * smallest
         assert row.auc == pytest.approx(pairwise_auc(points[~train] @ model.weights, corrected.labels[~train]))

@@ -9,12 +9,13 @@ from tests import plain_models as plain
 from tests.support import at, make_records, rows_of
 from wardlens.models.logistic import fit_logistic
 from wardlens.models.reduction import fit_components, fit_reduction, fit_scaling
-from wardlens.models.risk import RiskModel, fit_risk_model
+from wardlens.models.risk import fit_risk_model
+from wardlens.models.saved import SavedModel
 from wardlens.models.svm import assess, fit_svm
 from wardlens.models.validation import grid_search, hold_out, with_fold, with_split
 from wardlens.operators.vectors import PatientFeatures
 from wardlens.plans.study import study_records, train_and_evaluate
-from wardlens.rules import DEFAULT_SETTINGS, ModelSettings
+from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings
 from wardlens.runtime import materialize, small_frame
 
 SMALL = ModelSettings(components=3, iterations=10)
@@ -23,7 +24,8 @@ NAMES = ("a", "b", "c", "d")
 
 def patients_of(spark, points, labels=None):
     rows = zip(range(len(points)), [0] * len(points) if labels is None else labels, map(list, points))
-    return materialize(small_frame(spark, rows, "patient_id bigint, label int, feature_values array<double>").coalesce(2))
+    patients = small_frame(spark, rows, "patient_id bigint, label int, feature_values array<double>")
+    return materialize(patients.coalesce(2))
 
 
 def examples_of(spark, points, labels=None):
@@ -123,8 +125,8 @@ def test_a_test_patient_cannot_change_other_scores(spark, sample):
 
 
 def test_the_grid_leaves_impossible_choices_null(spark, sample):
-    grid = rows_of(grid_search(examples_of(spark, *sample), NAMES, SMALL, [1, 5], [0.1, 1.0]), "components", "auc", "best")
-    assert [(count, auc is None, best) for count, auc, best in grid] == [
+    grid = grid_search(examples_of(spark, *sample), NAMES, SMALL, [1, 5], [0.1, 1.0])
+    assert [(count, auc is None, best) for count, auc, best in rows_of(grid, "components", "auc", "best")] == [
         (1, False, False),
         (1, False, True),
         (5, True, False),
@@ -148,8 +150,10 @@ def test_splits_and_folds_are_even_and_depend_on_id_and_seed_alone(spark):
 
 def test_a_saved_model_scores_the_same_and_matches_features_by_name(spark, sample, tmp_path):
     model = fit_risk_model(examples_of(spark, *sample), NAMES, SMALL)
-    model.save(spark, str(tmp_path))
+    SavedModel(model, CORRECTED).save(spark, str(tmp_path))
+    loaded = SavedModel.load(spark, str(tmp_path))
+    assert loaded.rules == CORRECTED
     others = PatientFeatures(patients_of(spark, [[7.0, 2.0, 1.0], [7.0, None, None]]), ("unknown", "d", "a"))
-    scores = rows_of(RiskModel.load(spark, str(tmp_path)).score_by_name(others), "patient_id", "known_features", "score")
+    scores = rows_of(loaded.model.score_by_name(others), "patient_id", "known_features", "score")
     expected = rows_of(model.score(examples_of(spark, [[1, 0, 0, 2], [0, 0, 0, 0]])), "patient_id", "score")
     assert scores == [(0, 2, expected[0][1]), (1, 0, expected[1][1])]

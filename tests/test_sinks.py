@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import at, in_order, make_records, plan_of, rows_of
+from wardlens.operators import joins
+from wardlens.operators.joins import Lookup
 from wardlens.plans.extraction import cut_extracts
 from wardlens.runtime import small_frame
-from wardlens.sinks import batches
 from wardlens.sinks.batches import AppendTable, KeyedTable
 from wardlens.sinks.concept_store import ConceptStore
 from wardlens.sinks.extracts import find_extract, write_extracts
@@ -45,7 +46,7 @@ def test_a_stopped_write_stays_invisible_and_a_finished_one_replaces_without_del
 
 def test_an_extract_reads_back_without_loss_and_merges_into_one_file(spark, tmp_path):
     skipped_hour = datetime(2101, 3, 13, 2, 30)
-    kept = [(1, " 051 ", skipped_hour, 0.1 + 0.2), (-2, "a\\b", at(), 1e-300), (3, "#é", at(), 2e22), (3, "#é", at(), 2e22)]
+    kept = [(1, " 051 ", skipped_hour, 0.1 + 0.2), (-2, "a\\b", at(), 1e-300), (3, "#é", at(), 2e22)] * 2
     unfit = [(4, code, at(), 1) for code in (None, "", "a,b", 'a"b', "a\n", "a\rb")]
     unfit += [(4, "6", None, 1), (4, "6", at(), math.nan), (4, "6", at(), math.inf)]
     chart = make_records(spark, [*kept, *unfit, (5, "6", at(seconds=1.9), 1)]).chart.repartition(3)
@@ -57,6 +58,12 @@ def test_an_extract_reads_back_without_loss_and_merges_into_one_file(spark, tmp_
     assert sorted(Path(written.merged_file).read_text().splitlines()) == sorted(parts)
 
 
+def test_ids_are_written_exactly_as_they_are(spark, tmp_path):
+    diagnoses = small_frame(spark, [("#1", "042"), (" 07", "V58 ")], "patient_id string, code string")
+    written = write_extracts({"diagnosis": diagnoses}, str(tmp_path))["diagnosis"]
+    assert rows_of(load_extract(spark, "diagnosis", written.folder)) == rows_of(diagnoses)
+
+
 def test_cutting_extracts_twice_gives_the_same_rows(spark, tmp_path):
     readings = [(1, "211", at(), 80), (1, "51006", at(), 20)]
     records = make_records(spark, readings, readings, [(1, "4280"), (1, "4019")])
@@ -95,7 +102,7 @@ def test_batches_are_appended_once_and_merged_in_tiers(spark, tmp_path):
     for batch_id in [0, 1, 1, 2, 3, 3, 4, 5, 6]:
         table = AppendTable(spark, str(tmp_path), ["key"], merge_every=2)
         table.append(batch_id, small_frame(spark, [(batch_id % 3, str(batch_id))], PAIRS))
-        assert rows_of(table.latest_batch(), "value") == [(str(batch_id),)]
+        assert rows_of(table.newest_rows(), "value") == [(str(batch_id),)]
     assert [version[:2] for version in table.folder.live()] == [(0, 3), (4, 5), (6, 6)]
     assert rows_of(table.read(), "value") == [(str(number),) for number in range(7)]
     assert rows_of(table.touched()) == [(0, "0"), (0, "3"), (0, "6")]
@@ -103,7 +110,7 @@ def test_batches_are_appended_once_and_merged_in_tiers(spark, tmp_path):
 
 @pytest.mark.parametrize("pushdown_limit", [0, 100], ids=["joined", "pushed down"])
 def test_upserts_insert_update_and_remove(cluster_like, tmp_path, monkeypatch, pushdown_limit):
-    monkeypatch.setattr(batches, "PUSHDOWN_KEY_LIMIT", pushdown_limit)
+    monkeypatch.setattr(joins, "PUSHDOWN_KEYS", pushdown_limit)
     table = KeyedTable(cluster_like, str(tmp_path), ["key"], merge_every=2)
     steps = [
         ([(1, "a"), (2, "a"), (3, "a")], [], {1: "a", 2: "a", 3: "a"}),
@@ -113,6 +120,6 @@ def test_upserts_insert_update_and_remove(cluster_like, tmp_path, monkeypatch, p
         ([(3, "e")], [], {1: "b", 2: "c", 3: "e"}),
     ]
     for batch_id, (rows, replacing, expected) in enumerate(steps):
-        scope = small_frame(cluster_like, [(key,) for key in replacing], "key bigint")
-        table.upsert(batch_id, small_frame(cluster_like, rows, PAIRS), scope)
+        wanted = Lookup.store(small_frame(cluster_like, [(key,) for key in replacing], "key bigint"))
+        table.upsert(batch_id, small_frame(cluster_like, rows, PAIRS), table.read(wanted) if replacing else None)
         assert rows_of(table.read(), "key", "value") == list(expected.items())

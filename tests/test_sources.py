@@ -29,7 +29,8 @@ def write(path: Path, text: str) -> str:
 
 
 def extracts_with(folder: Path, chart: str) -> ExtractPaths:
-    texts = {"chart": chart, "lab": f"1,51006,{TIME},20", "diagnosis": "1,042\r\n", "items": "211\r\n", "tests": "51006"}
+    lists = {"chart_codes": "211\r\n", "lab_codes": "51006"}
+    texts = {"chart": chart, "lab": f"1,51006,{TIME},20", "diagnosis": "1,042\r\n", **lists}
     return ExtractPaths(*(write(folder / f"{name}.csv", text) for name, text in texts.items()))
 
 
@@ -85,11 +86,12 @@ def test_split_export_files_give_the_same_records_as_their_table(spark, ward_dir
         records = load_exports(read_export_lines(spark, *(str(tmp_path / kind) for kind in KINDS))).stacked().toArrow()
         profile = rows_of(profile_text_columns(spark.table("Diagnostics")))
     assert_same_table(records, loading.raw_export_load(spark, ward_dir).toArrow())
-    assert profile == rows_of(loading.csv_as_table(spark, ward_dir).where("table_name = 'Diagnostics'").drop("table_name"))
+    from_table = loading.csv_as_table(spark, ward_dir).where("table_name = 'Diagnostics'")
+    assert profile == rows_of(from_table.drop("table_name"))
 
 
 def test_files_with_different_headers_form_one_table(spark, tmp_path):
-    write(tmp_path / "visits" / "a.csv", '﻿"ID",NOTE\r\n042,"a ""b"", c"\r\n\r\n"ID",NOTE\r\n7\r\n')
+    write(tmp_path / "visits" / "a.csv", '\ufeff"ID",NOTE\r\n042,"a ""b"", c"\r\n\r\n"ID",NOTE\r\n7\r\n')
     write(tmp_path / "visits" / "b.csv", '\nWARD,ID\n,8,extra\n5" tube,9')
     register_csv(spark, str(tmp_path / "visits"))
     assert rows_of(spark.sql("SELECT ID, NOTE, WARD FROM visits")) == [

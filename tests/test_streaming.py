@@ -1,7 +1,9 @@
 """Streaming jobs fed by hand, with late rows, and with a restart before every batch."""
 
+import random
 import uuid
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +13,19 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, make_records, rows_of, stop_before_publishing
 from tests.ward import write_rows
 from wardlens.models.risk import RiskModel
+from wardlens.models.saved import SavedModel
+from wardlens.operators.episodes import episode_alerts
 from wardlens.plans.history import history_rows
-from wardlens.rules import CORRECTED, DEFAULT_SETTINGS
+from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ORIGINAL
 from wardlens.runtime import small_frame
+from wardlens.sinks.batches import MERGE_EVERY
 from wardlens.sources.tables import CHART_EVENTS, DIAGNOSES, LAB_EVENTS, RECORD_TABLES
-from wardlens.streaming.aggregates import HourlyVitals, IndexTimes, WindowMeans
 from wardlens.streaming.feeds import replay_table, watch_lines, watch_table
 from wardlens.streaming.ingest import ExtractIngest
 from wardlens.streaming.job import STATE_SETTINGS
 from wardlens.streaming.pressure import HypotensionAlerts, LabsAfterLowPressure
 from wardlens.streaming.scores import RiskScores
+from wardlens.streaming.summaries import HourlyVitals, IndexTimes, WindowMeans
 from wardlens.streaming.training import ModelUpdates
 
 
@@ -102,13 +107,26 @@ def test_late_pressures_create_move_and_withdraw_alerts(spark, tmp_path):
     assert hospital.deliver(pressures((1, 20, 120), (1, 65, 120))) == [bystander]
 
 
+def test_alerts_stay_equal_to_a_batch_run_in_any_arrival_order_and_across_a_merge(spark, tmp_path):
+    dice = random.Random(4)
+    job, arrived = HypotensionAlerts(spark, str(tmp_path)), []
+    schema = "patient_id bigint, ts timestamp_ntz, value double"
+    for batch_id in range(MERGE_EVERY - 4, MERGE_EVERY + 1):
+        rows = [(dice.randrange(40), at(22, 15 * dice.randrange(16)), dice.choice([70, 89, 90, 95])) for _ in range(90)]
+        arrived += rows
+        job.apply_batch(small_frame(spark, rows, schema), batch_id)
+        assert rows_of(job.read()) == rows_of(episode_alerts(small_frame(spark, arrived, schema), ORIGINAL))
+    assert len(job.pressures.folder.live()) == 2
+
+
 def test_labs_match_lows_whichever_arrives_first(spark, tmp_path):
     hospital = Hospital(spark, tmp_path, LabsAfterLowPressure, CHART_EVENTS, LAB_EVENTS)
     assert hospital.deliver(labs=[(1, 1, "51006", at(7), 20), (2, 1, "51006", at(7, seconds=1), 21)]) == []
     assert hospital.deliver(chart=[(1, 1, "51", at(1), 70), (2, 1, "51", at(2), 90)]) == [
         (1, 1, "BUN", at(7), 20, 70, at(1))
     ]
-    assert hospital.deliver_with_a_stop("result", 2, chart=[(3, 1, "51", at(7), 80)], labs=[(3, 1, "50912", at(1), 2)]) == [
+    late = {"chart": [(3, 1, "51", at(7), 80)], "labs": [(3, 1, "50912", at(1), 2)]}
+    assert hospital.deliver_with_a_stop("result", 2, **late) == [
         (1, 1, "BUN", at(7), 20, 70, at(7)),
         (2, 1, "BUN", at(7, seconds=1), 21, 80, at(7)),
         (3, 1, "CREATININE", at(1), 2, 70, at(1)),
@@ -136,13 +154,14 @@ def test_ingest_resumes_between_its_two_tables(spark, tmp_path):
 def model_dir(spark, tmp_path):
     """A model whose score is 1000 per heart failure diagnosis, plus the mean urea, plus a tenth of the heart rate."""
     model = RiskModel(("BUN", "ChroHF", "HR"), np.zeros(3), np.ones(3), np.eye(3), np.array([1, 1000, 0.1]))
-    model.save(spark, str(tmp_path / "model"))
+    SavedModel(model, CORRECTED).save(spark, str(tmp_path / "model"))
     return str(tmp_path / "model")
 
 
 def test_risk_scores_follow_the_latest_reading(spark, tmp_path, model_dir):
-    hospital = Hospital(spark, tmp_path, lambda spark, root: RiskScores(spark, root, model_dir), *RECORD_TABLES)
-    assert hospital.deliver([(1, 1, "211", at(0), 80)], diagnoses=[(1, 2, "4280"), (2, 1, "78552")]) == [(1, at(0), 1, 8)]
+    hospital = Hospital(spark, tmp_path, partial(RiskScores, model_dir=model_dir), *RECORD_TABLES)
+    diagnoses = [(1, 2, "4280"), (2, 1, "78552")]
+    assert hospital.deliver([(1, 1, "211", at(0), 80)], diagnoses=diagnoses) == [(1, at(0), 1, 8)]
     chart = [(2, 1, "211", at(1), 60), (3, 2, "618", at(5), 18)]
     assert hospital.deliver_with_a_stop("result", 1, chart=chart, labs=[(1, 1, "51006", at(31), 20)]) == [
         (1, at(31), 2, 26),
@@ -166,17 +185,17 @@ def test_model_updates_wait_for_both_classes_and_continue_after_a_stop(spark, tm
         return {"chart": chart, "diagnoses": [(0, n, ["4019", "78552"][n % 2]) for n in patients if coded]}
 
     settings = replace(DEFAULT_SETTINGS, components=2, iterations=10)
-    hospital = Hospital(spark, tmp_path, lambda spark, root: ModelUpdates(spark, root, settings=settings), *RECORD_TABLES)
+    hospital = Hospital(spark, tmp_path, partial(ModelUpdates, settings=settings), *RECORD_TABLES)
     assert hospital.deliver(**admissions(range(0, 40, 2))) == []
     hospital.deliver(**admissions(range(1, 40, 2)))
-    first = RiskModel.load(spark, hospital.job().model_dir)
+    first = SavedModel.load(spark, hospital.job().model_dir).model
     later = admissions(range(40, 70))
     later["chart"] += admissions(range(70, 80), coded=False)["chart"]
     hospital.deliver_with_a_stop("models", 2, **later)
 
     reports = hospital.job().read().selectExpr("version", "train_patients + test_patients", "auc")
     assert rows_of(reports) == [(1, 40, 1.0), (2, 30, 1.0)]
-    second = RiskModel.load(spark, hospital.job().model_dir)
+    second = SavedModel.load(spark, hospital.job().model_dir).model
     assert np.array_equal(first.loadings, second.loadings) and not np.array_equal(first.weights, second.weights)
 
 

@@ -32,7 +32,12 @@ def readings():
 
 def test_period_join_includes_both_ends(cluster_like, readings):
     periods = [(place % 4, *span) for place, span in enumerate(zip(some_times(2, 20), some_times(3, 20)))]
-    expected = [(*row, *span) for row in readings for key, *span in periods if key == row[0] and span[0] <= row[1] <= span[1]]
+    expected = [
+        (patient, ts, value, since, until)
+        for patient, ts, value in readings
+        for owner, since, until in periods
+        if owner == patient and since <= ts <= until
+    ]
     spans = small_frame(cluster_like, [*periods, (1, None, None)], PERIODS)
     joined = period_join(small_frame(cluster_like, readings, READINGS), spans, "since", "until", 30)
     assert rows_of(joined.drop("block")) == in_order(expected)
@@ -63,7 +68,8 @@ def test_rolling_means_equal_a_loop_and_forget_an_outlier(cluster_like, readings
 def test_salting_does_not_change_a_join(cluster_like, readings, how):
     records = small_frame(cluster_like, readings, READINGS)
     lookup = small_frame(cluster_like, [(0, "a"), (0, "b"), (2, "c"), (9, "d")], "patient_id bigint, note string")
-    assert rows_of(salted_join(records, lookup, ["patient_id"], how)) == rows_of(records.join(lookup, "patient_id", how))
+    salted = salted_join(records, lookup, ["patient_id"], how)
+    assert rows_of(salted) == rows_of(records.join(lookup, "patient_id", how))
 
 
 def test_a_single_patient_is_spread_over_tasks(cluster_like):

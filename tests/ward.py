@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 TIME = pa.timestamp("us")
-ENTRY = {"subject_id": pa.int64(), "itemid": pa.string(), "charttime": TIME, "valuenum": pa.float64(), "storetime": TIME}
+ENTRY = dict(subject_id=pa.int64(), itemid=pa.string(), charttime=TIME, valuenum=pa.float64(), storetime=TIME)
 LAYOUTS = {
     "chart_events": ("row_id", ENTRY),
     "lab_events": ("row_id", ENTRY),
@@ -112,8 +112,8 @@ def _exports(dice: random.Random, kind: str, names: Sequence[str], rows: Sequenc
     for part in range(3):
         text = io.StringIO()
         columns = dice.sample([*names, "NOTE"], len(names) + 1) if part else names
-        quoting = csv.QUOTE_ALL if part == 1 else csv.QUOTE_MINIMAL
-        writer = csv.DictWriter(text, columns, extrasaction="ignore", quoting=quoting, lineterminator="\r\n"[part % 2 :])
+        dialect = "unix" if part == 1 else "excel"
+        writer = csv.DictWriter(text, columns, extrasaction="ignore", dialect=dialect)
         writer.writeheader()
         writer.writerows(records[part:900:3])
         yield kind, f"{kind}/{part}.csv", text.getvalue() + '\n\r\n7\n,7,\n""\n1,2,3,4,5,6,7,8'

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from wardlens.models.saved import SavedModel
 from wardlens.plans.extraction import cut_extracts
 from wardlens.plans.scoring import score_records
 from wardlens.plans.study import run_study
@@ -40,12 +41,12 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = replace(DEFAULT_SETTINGS, components=options.components, solver=options.solver, seed=options.seed)
     result = run_study(spark, _paths(options), PRESETS[options.preset], settings, options.strict, options.quarantine)
     if options.model:
-        result.model.save(spark, options.model)
+        SavedModel(result.model, PRESETS[options.preset]).save(spark, options.model)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     records = load_extracts(spark, _paths(options), options.strict, options.quarantine)
-    scores = score_records(records, options.model, options.output, PRESETS[options.preset])
+    scores = score_records(records, options.model, options.output)
     print(f"Scored {scores.count()} patients into {options.output}")
 
 
@@ -88,7 +89,6 @@ def _parser() -> argparse.ArgumentParser:
     study.set_defaults(run=_study)
 
     score = commands.add_parser("score", parents=inputs, help="score the patients of extracts with a saved model")
-    score.add_argument("--preset", choices=PRESETS, required=True, help="the rules that the model was fitted under")
     score.add_argument("--model", required=True, help="the folder of the model")
     score.add_argument("--output", required=True, help="the folder for the scores")
     score.set_defaults(run=_score)

@@ -41,5 +41,9 @@ def in_any_group(column: str, groups: Sequence[CodeGroup]) -> Column:
 
 def group_name(column: str, groups: Sequence[CodeGroup]) -> Column:
     """The name of the first group that matches the code, or null."""
-    branches = " ".join(f"WHEN {_match(column, [group])} THEN {quoted(group.name)}" for group in groups)
-    return F.expr(f"CASE {branches} END" if groups else "CAST(NULL AS STRING)")
+    if any(group.prefixes for group in groups):
+        branches = " ".join(f"WHEN {_match(column, [group])} THEN {quoted(group.name)}" for group in groups)
+        return F.expr(f"CASE {branches} END")
+    codes = text_array(code for group in groups for code in group.codes)
+    names = text_array(group.name for group in groups for _ in group.codes)
+    return F.expr(f"get({names}, int(array_position({codes}, {column})) - 1)")

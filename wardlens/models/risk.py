@@ -1,12 +1,11 @@
-"""The risk model: scaling, principal components and a linear SVM, as one small value that can be saved."""
+"""The risk model: scaling, principal components and a linear SVM, as a few small arrays."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.vectors import dot
@@ -14,11 +13,6 @@ from wardlens.models.reduction import Reduction, fit_reduction
 from wardlens.models.svm import fit_svm
 from wardlens.operators.vectors import PatientFeatures, with_points
 from wardlens.rules import ModelSettings
-from wardlens.sinks.files import read_text, write_text
-from wardlens.sinks.versions import VersionedFolder
-
-MODEL_FILE = "model.json"
-ARRAYS = ("means", "deviations", "loadings", "weights")
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,25 +73,6 @@ class RiskModel:
         """Each patient's ``score`` and number of ``known_features``. Features that the model lacks are ignored."""
         return self.score(patients.aligned(self.names).counted("known_features").dense())
 
-    def write(self, spark: SparkSession, folder: str) -> None:
-        """Write the model as one JSON file, which holds every number exactly."""
-        document = {"names": self.names, **{name: getattr(self, name).tolist() for name in ARRAYS}}
-        write_text(spark, f"{folder}/{MODEL_FILE}", json.dumps(document, indent=1))
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "RiskModel":
-        document = json.loads(read_text(spark, f"{folder}/{MODEL_FILE}"))
-        return cls(tuple(document["names"]), *(np.array(document[name], dtype=float) for name in ARRAYS))
-
-    def save(self, spark: SparkSession, root: str) -> None:
-        """Make this the current model of the folder ``root``. Earlier models stay beside it."""
-        VersionedFolder(spark, root).replace(lambda folder: self.write(spark, folder))
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "RiskModel":
-        """The current model of the folder ``root``."""
-        return cls.read(spark, VersionedFolder(spark, root).current())
-
 
 def fit_risk_model(
     training: DataFrame, names: Sequence[str], settings: ModelSettings, reduce_on: DataFrame | None = None

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.codes import is_one_of
 from wardlens.functions.times import time_block
 from wardlens.records import union_all
 from wardlens.runtime import materialize
@@ -14,6 +15,7 @@ SALTS = 16
 
 # Lookup rows hold an id and a few numbers, so this many make a hash table of about 100 MB.
 BROADCAST_ROWS = 1_000_000
+PUSHDOWN_KEYS = 500
 
 
 def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,6 +67,16 @@ class Lookup:
             return records.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(records, self.rows, keys, how)
 
+    def restrict(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A semi join. If the first key has few values, they also become a filter that skips Parquet row groups."""
+        leading, *others = keys
+        values = self.rows.select(leading)
+        head = (values.distinct() if others else values).take(PUSHDOWN_KEYS + 1)
+        if len(head) > PUSHDOWN_KEYS:
+            return self.join(records, keys, "left_semi")
+        nearby = records.where(is_one_of(leading, [value for (value,) in head]))
+        return self.join(nearby, keys, "left_semi") if others else nearby
+
     def join_between(self, readings: DataFrame, start: str, end: str, block_hours: int) -> DataFrame:
         """The :func:`period_join` of ``readings`` with these rows. A broadcast needs only one ``block``."""
         if self.small:

@@ -37,7 +37,7 @@ class FeatureStore:
     @property
     def applied(self) -> range:
         """The numbers of the deliveries that are fully applied."""
-        return range(1, self.features.changes.folder.last + 1)
+        return range(1, self.features.last_batch + 1)
 
     def apply(self, delivery: int, entries: Records) -> None:
         """Apply the delivery with the next number, counting from 1. Applying an earlier one again changes nothing."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardlens.models.risk import RiskModel, fit_risk_model
+from wardlens.models.saved import SavedModel
 from wardlens.plans.study import features_of, prepare_study
 from wardlens.records import Records
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings, StudyRules
@@ -12,18 +13,18 @@ from wardlens.sinks.versions import write_table
 def fit_and_save(
     records: Records, model_dir: str, rules: StudyRules = CORRECTED, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> RiskModel:
-    """Fit on all patients, and save feature names, scaling, components and weights in ``model_dir``."""
+    """Fit on all patients, and save the rules, feature names, scaling, components and weights in ``model_dir``."""
     patients = prepare_study(records, rules).patients
     model = fit_risk_model(patients.dense(), patients.names, settings)
-    model.save(records.chart.sparkSession, model_dir)
+    SavedModel(model, rules).save(records.chart.sparkSession, model_dir)
     return model
 
 
-def score_records(records: Records, model_dir: str, scores_dir: str, rules: StudyRules = CORRECTED) -> DataFrame:
+def score_records(records: Records, model_dir: str, scores_dir: str) -> DataFrame:
     """Score every patient who has a feature with the model in ``model_dir``, and store the result in ``scores_dir``.
 
     Nothing is refitted, so no score depends on another patient. Returns the stored table: ``patient_id``,
     ``label``, ``known_features`` and ``score``.
     """
-    model = RiskModel.load(records.chart.sparkSession, model_dir)
-    return write_table(model.score_by_name(features_of(records, rules)), scores_dir)
+    saved = SavedModel.load(records.chart.sparkSession, model_dir)
+    return write_table(saved.model.score_by_name(features_of(records, saved.rules)), scores_dir)

@@ -97,5 +97,5 @@ def approx_concept_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_patients_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many patients each chart item covers per quarter and overall, for choosing codes and noticing retired ones."""
+    """How many patients each chart item covers per quarter and overall, to choose codes and notice retired ones."""
     return sketches.patients_per_item(CHART_EVENTS.read(spark, data_dir)).withColumnRenamed("code", "itemid")

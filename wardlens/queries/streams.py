@@ -6,11 +6,11 @@ from wardlens.plans.scoring import fit_and_save
 from wardlens.queries._inputs import allow_list, by_subject
 from wardlens.runtime import scratch_folder
 from wardlens.sources.tables import CHART_EVENTS, CHART_EXTRACT, LAB_EVENTS, RECORD_TABLES, read_entries
-from wardlens.streaming.aggregates import HourlyVitals, IndexTimes, WindowMeans
 from wardlens.streaming.feeds import replay_table, replay_tables
 from wardlens.streaming.ingest import ExtractIngest
 from wardlens.streaming.pressure import HypotensionAlerts, LabsAfterLowPressure
 from wardlens.streaming.scores import RiskScores
+from wardlens.streaming.summaries import HourlyVitals, IndexTimes, WindowMeans
 from wardlens.streaming.training import ModelUpdates
 
 

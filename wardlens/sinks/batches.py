@@ -5,26 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.codes import is_one_of
 from wardlens.operators.joins import Lookup
 from wardlens.records import union_all
 from wardlens.sinks.versions import Version, VersionedFolder
 
 MERGE_EVERY = 16
-PUSHDOWN_KEY_LIMIT = 500
-SIZED_FILTERS = {"parquet.bloom.filter.adaptive.enabled": True}
-
-
-def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Semi join on the columns of ``wanted``. Few values of the first become a filter that skips row groups."""
-    leading, *others = wanted.columns
-    keys = Lookup.store(wanted.distinct())
-    values = (keys.rows.select(leading).distinct() if others else keys.rows).take(PUSHDOWN_KEY_LIMIT + 1)
-    if len(values) <= PUSHDOWN_KEY_LIMIT:
-        rows = rows.where(is_one_of(leading, [value for (value,) in values]))
-        if not others:
-            return rows
-    return keys.join(rows, wanted.columns, "left_semi")
 
 
 class AppendTable:
@@ -43,49 +28,61 @@ class AppendTable:
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         merge_every: int = MERGE_EVERY,
     ) -> None:
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two batches")
         self.folder = VersionedFolder(spark, root)
         self.keys = tuple(keys)
         self._condense = condense
         self._merge_every = merge_every
         self._schema = None
 
-    def has(self, batch_id: int) -> bool:
-        return batch_id <= self.folder.last
+    @property
+    def last_batch(self) -> int:
+        """The id of the newest stored batch, or -1."""
+        return self.folder.last
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already. Batch ids must rise."""
-        if self.has(batch_id):
-            return
-        self._schema = rows.schema
-        self._publish(batch_id, batch_id, rows)
-        span = 1
-        while (batch_id + 1) % (span * self._merge_every) == 0:
-            span *= self._merge_every
-        recent = [version for version in self.folder.live() if version.first > batch_id - span]
-        if len(recent) > 1:
-            merged = self._condense(self._scan(recent)).hint("rebalance", *self.keys[:1])
-            self._publish(recent[0].first, batch_id, merged.sortWithinPartitions(*self.keys) if self.keys else merged)
+        if batch_id > self.last_batch:
+            self._schema = rows.schema
+            self._publish(batch_id, batch_id, rows)
+            self._merge_if_due(batch_id)
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a row of ``wanted``, whose columns are the leading keys."""
+    def read(self, wanted: Lookup | None = None) -> DataFrame:
+        """All rows, or those that match a row of ``wanted`` in the keys that it has."""
         rows = self._scan(self.folder.live())
-        return rows if wanted is None else _matching(rows, wanted)
+        if wanted is None:
+            return rows
+        return wanted.restrict(rows, [key for key in self.keys if key in wanted.rows.columns])
 
-    def latest_batch(self) -> DataFrame:
+    def newest_rows(self) -> DataFrame:
         """The rows of the newest batch."""
         return self._scan([max(self.folder.published)])
 
     def touched(self) -> DataFrame:
         """The rows of all batches that share their keys with a row of the newest batch."""
-        return self.read(self.latest_batch().select(*self.keys) if len(self.folder.published) > 1 else None)
+        if len(self.folder.published) == 1:
+            return self.read()
+        return self.read(Lookup.store(self.newest_rows().select(*self.keys).distinct()))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.folder.spark.read
         return (reader.schema(self._schema) if self._schema else reader).parquet(*map(self.folder.path, versions))
 
     def _publish(self, first: int, last: int, rows: DataFrame) -> None:
-        index = {f"parquet.bloom.filter.enabled#{key}": True for key in self.keys[:1]}
-        self.folder.publish(first, last, rows.write.options(**index, **SIZED_FILTERS).parquet)
+        writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
+        if self.keys:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{self.keys[0]}", True)
+        self.folder.publish(first, last, writer.parquet)
+
+    def _merge_if_due(self, batch_id: int) -> None:
+        span = 1
+        while (batch_id + 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        recent = [version for version in self.folder.live() if version.first > batch_id - span]
+        if len(recent) > 1:
+            merged = self._condense(self._scan(recent)).hint("rebalance", *self.keys[:1])
+            self._publish(recent[0].first, batch_id, merged.sortWithinPartitions(*self.keys) if self.keys else merged)
 
 
 class KeyedTable:
@@ -94,19 +91,19 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], merge_every: int = MERGE_EVERY) -> None:
         self.changes = AppendTable(spark, root, keys, self._newest, merge_every)
 
-    def has(self, batch_id: int) -> bool:
-        return self.changes.has(batch_id)
+    @property
+    def last_batch(self) -> int:
+        return self.changes.last_batch
 
-    def upsert(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or update ``rows``. Stored rows that match ``replacing`` and are not among them are removed."""
+    def upsert(self, batch_id: int, rows: DataFrame, stale: DataFrame | None = None) -> None:
+        """Insert or update ``rows``, and remove those keys of ``stale`` that are not among them."""
         changes = [rows.selectExpr("*", "false AS removed")]
-        if replacing is not None and self.changes.folder.published:
-            keys = list(self.changes.keys)
-            changes.append(self.read(replacing).selectExpr(*keys, "true AS removed"))
+        if stale is not None:
+            changes.append(stale.selectExpr(*self.changes.keys, "true AS removed"))
         self.changes.append(batch_id, union_all(changes).selectExpr("*", f"{batch_id}L AS batch_id"))
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, each with the ``batch_id`` that last wrote it."""
+    def read(self, wanted: Lookup | None = None) -> DataFrame:
+        """The current rows, or those that match ``wanted``, each with the ``batch_id`` that last wrote it."""
         return self._newest(self.changes.read(wanted)).where("NOT removed").drop("removed")
 
     def _newest(self, changes: DataFrame) -> DataFrame:

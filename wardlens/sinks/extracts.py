@@ -1,21 +1,22 @@
 """Writing records as headerless, unquoted extracts that :mod:`wardlens.sources.extracts` reads back unchanged."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.functions.text import format_time
 from wardlens.operators.concepts import is_reading
+from wardlens.runtime import run_concurrently
 from wardlens.sinks.files import list_names
 from wardlens.sinks.versions import VersionedFolder
 
 # What an id or a code may look like in a format that has no quoting.
 PLAIN_FIELD = r'\A[^,"\r\n]++\z'
 
-# Spaces belong to the codes, so the writer must not trim them.
-CSV_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+# Left to its defaults, the writer trims spaces that belong to a code, and quotes an id that starts like a comment.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "comment": "\n", "lineSep": "\n"}
 
 
 class WrittenExtract(NamedTuple):
@@ -42,13 +43,12 @@ def write_extracts(extracts: Mapping[str, DataFrame], root: str, merge: bool = F
     """
     spark = next(iter(extracts.values())).sparkSession
 
-    def write(version: str) -> None:
-        for name, records in extracts.items():
-            _extract_fields(records).write.options(**CSV_OPTIONS).csv(f"{version}/{name}")
-            if merge:
-                spark.read.text(f"{version}/{name}", lineSep="\n").coalesce(1).write.text(f"{version}/{name}.merged")
+    def write_one(version: str, name: str) -> None:
+        _extract_fields(extracts[name]).write.options(**CSV_OPTIONS).csv(f"{version}/{name}")
+        if merge:
+            spark.read.text(f"{version}/{name}", lineSep="\n").coalesce(1).write.text(f"{version}/{name}.merged")
 
-    VersionedFolder(spark, root).replace(write)
+    VersionedFolder(spark, root).replace(lambda version: run_concurrently(spark, partial(write_one, version), extracts))
     return {name: find_extract(spark, root, name) for name in extracts}
 
 

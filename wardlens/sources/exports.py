@@ -47,15 +47,16 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = read_lines(spark, path).where("line NOT IN ('', char(13))")
     opening = "first(opening) OVER (PARTITION BY file_path ORDER BY split_start)"
+    split = ["file_path", "split_start"]
     headers = materialize(
-        lines.groupBy("file_path", "split_start")
+        lines.groupBy(*split)
         .agg(*named(opening="min(struct(line_id, line))"))
-        .selectExpr("file_path", "split_start", f"{opening} AS opening")
+        .selectExpr(*split, f"{opening} AS opening")
         .withColumn("first_line", without_carriage_return("opening.line"))
-        .select("file_path", "split_start", *named(header_id="opening.line_id"), csv_header("first_line").alias("header"))
+        .select(*split, F.expr("opening.line_id AS header_id"), csv_header("first_line").alias("header"))
     )
     size = headers.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    joined = lines.join(F.broadcast(headers) if size <= BROADCAST_HEADER_BYTES else headers, ["file_path", "split_start"])
+    joined = lines.join(F.broadcast(headers) if size <= BROADCAST_HEADER_BYTES else headers, split)
     return joined.selectExpr("file_path", "header", "IF(line_id != header_id, line, NULL) AS line")
 
 

@@ -80,7 +80,7 @@ class UpsertJob(StreamJob):
         self.result = KeyedTable(spark, f"{root}/result", self.keys)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.result.has(batch_id):
+        if batch_id <= self.result.last_batch:
             # Spark commits an aggregation's state only as its output is read.
             batch.write.format("noop").mode("append").save()
         else:

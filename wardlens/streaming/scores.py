@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.columns import named
-from wardlens.models.risk import RiskModel
+from wardlens.models.saved import SavedModel
 from wardlens.operators.features import observation_window, patient_features
 from wardlens.operators.joins import Lookup
 from wardlens.plans.history import history_rows, open_history
 from wardlens.records import Records
-from wardlens.rules import CORRECTED, StudyRules
 from wardlens.streaming.job import UpsertJob
 
 
@@ -26,9 +25,10 @@ class RiskScores(UpsertJob):
 
     keys = ("patient_id",)
 
-    def __init__(self, spark: SparkSession, root: str, model_dir: str, rules: StudyRules = CORRECTED) -> None:
-        super().__init__(spark, root, rules)
-        self.model = RiskModel.load(spark, model_dir)
+    def __init__(self, spark: SparkSession, root: str, model_dir: str) -> None:
+        saved = SavedModel.load(spark, model_dir)
+        super().__init__(spark, root, saved.rules)
+        self.model = saved.model
         self.history = open_history(spark, root, self.drop_expired)
 
     def prepare(self, chart: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ class RiskScores(UpsertJob):
         known = Records.from_stacked(self.history.touched())
         patients = patient_features(known, _indexed_at_latest(known), self.rules, carry=["index_ts"])
         scores = self.model.score_by_name(patients.where("index_ts IS NOT NULL").counted("features_present"))
-        self.result.upsert(batch_id, scores.selectExpr("patient_id", "index_ts AS as_of_ts", "features_present", "score"))
+        current = scores.selectExpr("patient_id", "index_ts AS as_of_ts", "features_present", "score")
+        self.result.upsert(batch_id, current)
 
     def drop_expired(self, rows: DataFrame) -> DataFrame:
         """History rows without the chart readings that can never count again."""

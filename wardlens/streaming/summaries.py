@@ -1,33 +1,44 @@
-"""Streaming aggregations. Rows are combined before each shuffle, and a batch stores only the keys it changed."""
+"""Running summaries. Rows are combined before each shuffle, and a batch stores only the keys it changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
+from wardlens.functions.times import time_block
 from wardlens.operators.cohorts import build_cohort
 from wardlens.operators.concepts import group_readings, group_records
 from wardlens.records import Records
+from wardlens.rules import ORIGINAL, StudyRules
+from wardlens.sinks.batches import AppendTable
 from wardlens.streaming.job import UpsertJob
 
 
 class HourlyVitals(UpsertJob):
     """Count, mean, lowest and highest value per patient, concept and clock hour.
 
-    Rows with the same ``row_id`` are one reading, however far apart they arrive.
+    Rows with the same ``row_id`` are one reading, however far apart they arrive. A streaming ``dropDuplicates``
+    would hold every id in its state for ever, and send all copies of a row to one task. But copies share their hour,
+    so the job stores the readings and summarizes again, without repeats, just the hours that a batch adds to.
     """
 
     keys = ("patient_id", "concept", "hour_ts")
 
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
+        super().__init__(spark, root, rules)
+        self.readings = AppendTable(spark, f"{root}/readings", ["day", "hour_ts", "patient_id"])
+
     def prepare(self, chart: DataFrame) -> DataFrame:
-        readings = group_readings(chart, self.rules.chart_concepts)
         return (
-            readings.select("row_id", "patient_id", "concept", "ts", "value")
-            .dropDuplicates(["row_id"])
-            .groupBy("patient_id", "concept", F.window("ts", "1 hour"))
-            .agg(*named(readings="count(*)", mean_value="avg(value)", lowest="min(value)", highest="max(value)"))
-            .selectExpr("patient_id", "concept", "window.start AS hour_ts", "* EXCEPT (patient_id, concept, window)")
+            group_readings(chart, self.rules.chart_concepts)
+            .select(F.window("ts", "1 hour")["start"].alias("hour_ts"), "patient_id", "concept", "row_id", "value")
+            .withColumn("day", time_block("hour_ts", 24))
         )
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.readings.append(batch_id, batch)
+        summaries = named(readings="count(*)", mean_value="avg(value)", lowest="min(value)", highest="max(value)")
+        self.result.upsert(batch_id, self.readings.touched().drop("day").distinct().groupBy(*self.keys).agg(*summaries))
+
 
 class WindowMeans(UpsertJob):
     """The mean per patient and concept over the look-back before each ``window_end``, renewed every six hours."""

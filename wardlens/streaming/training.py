@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.models.descent import descend, step_sizes
 from wardlens.models.reduction import fit_reduction, fit_scaling
 from wardlens.models.risk import RiskModel
+from wardlens.models.saved import SavedModel
 from wardlens.models.svm import fit_svm
 from wardlens.models.validation import compare_models, with_split
 from wardlens.operators.cohorts import build_cohort
@@ -87,7 +88,7 @@ class ModelUpdates(StreamJob):
         report.auc, report.auc_before, *_ = *areas, None
 
         def write(folder: str) -> None:
-            model.write(self.spark, folder)
+            SavedModel(model, self.rules).write(self.spark, folder)
             write_text(self.spark, f"{folder}/{REPORT_FILE}", json.dumps(asdict(report)))
 
         self.models.publish(0, batch_id, write)
@@ -123,7 +124,7 @@ class ModelUpdates(StreamJob):
         """The next model and the current one, if there is anyone to learn from."""
         if not report.train_patients:
             return []
-        current = RiskModel.read(self.spark, self.models.current())
+        current = SavedModel.read(self.spark, self.models.current()).model
         earlier = VersionReport(**json.loads(read_text(self.spark, f"{self.models.current()}/{REPORT_FILE}")))
         report.version, report.examples_seen = earlier.version + 1, earlier.examples_seen + report.train_patients
         schedule = step_sizes(replace(self.settings, iterations=STEPS_PER_UPDATE), self.settings.iterations + 1)
