@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from tests.support import at, in_order, plan_of, rows_of
+from tests.support import assert_same_table, at, in_order, plan_of, rows_of
 from wardlens.operators import joins
 from wardlens.operators.joins import Lookup, as_of_join, period_join, salted_join
 from wardlens.operators.trailing import rolling_means
@@ -65,25 +65,26 @@ def test_rolling_means_equal_a_loop_and_forget_an_outlier(cluster_like, readings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(cluster_like, readings, how):
-    records = small_frame(cluster_like, readings, READINGS)
-    lookup = small_frame(cluster_like, [(0, "a"), (0, "b"), (2, "c"), (9, "d")], "patient_id bigint, note string")
+def test_salting_does_not_change_a_join(cluster_like, how):
+    records = cluster_like.range(90_000).selectExpr("IF(id % 3 = 2, nullif(id % 500, 5), id % 3) AS patient_id", "id")
+    lookup = small_frame(cluster_like, [(0, "a"), (0, "b"), (2, "c"), (999, "d")], "patient_id int, note string")
     salted = salted_join(records, lookup, ["patient_id"], how)
-    assert rows_of(salted) == rows_of(records.join(lookup, "patient_id", how))
+    assert_same_table(salted.toArrow(), records.join(lookup, "patient_id", how).toArrow())
 
 
 def test_a_single_patient_is_spread_over_tasks(cluster_like):
-    hourly = "TIMESTAMP_NTZ '2101-01-01' + make_dt_interval(0, id) AS ts"
-    stay = cluster_like.range(8000, numPartitions=16).selectExpr("1L AS patient_id", hourly)
+    every_six_minutes = "TIMESTAMP_NTZ '2101-01-01' + make_dt_interval(0, 0, 6 * id) AS ts"
+    stay = cluster_like.range(80_000, numPartitions=64).selectExpr("1L AS patient_id", every_six_minutes)
     cohort = Lookup.store(small_frame(cluster_like, [(1, at(0), at(8000))], PERIODS))
-    for joined in (cohort.join(stay), cohort.join_between(stay, "since", "until", 30)):
-        loads = Counter(task for (task,) in joined.selectExpr("spark_partition_id()").collect())
-        assert sum(loads.values()) == 8000 and max(loads.values()) < 8000 / 3
+    for joined in (cohort.join(stay), cohort.join(stay.drop("ts")), cohort.join_between(stay, "since", "until", 30)):
+        loads = Counter(joined.selectExpr("spark_partition_id() AS task").toArrow()["task"].to_pylist())
+        assert sum(loads.values()) == 80_000 and max(loads.values()) < 80_000 / 3
 
 
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     fitting, too_large = (Lookup.store(spark.range(size).toDF("patient_id")) for size in (10, 11))
     assert fitting.small and not too_large.small
-    assert "salt" not in plan_of(fitting.join(spark.range(5).toDF("patient_id")))
-    assert "salt" in plan_of(too_large.join(spark.range(5).toDF("patient_id")))
+    records = spark.range(2_000_000).selectExpr("id % 2 AS patient_id")
+    assert "salt" not in plan_of(fitting.join(records).groupBy().count())
+    assert "salt" in plan_of(too_large.join(records).groupBy().count())

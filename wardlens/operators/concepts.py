@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.codes import group_name, in_any_group, is_one_of
 from wardlens.functions.text import is_finite
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import Lookup
 from wardlens.records import Records
 from wardlens.rules import CodeGroup, StudyRules
 
@@ -27,8 +27,8 @@ def mark_listed(rows: DataFrame, codes: DataFrame, inline_limit: int = INLINE_CO
     head = codes.select("code").take(inline_limit + 1)
     if len(head) <= inline_limit:
         return rows.withColumn("listed", is_one_of("code", sorted({row.code for row in head} - {None})))
-    members = codes.selectExpr("code", "true AS listed").distinct()
-    return salted_join(rows, members, ["code"], "left").select(*rows.columns, F.expr("listed IS NOT NULL AS listed"))
+    members = Lookup.store(codes.selectExpr("code", "true AS listed").distinct())
+    return members.join(rows, ["code"], "left").select(*rows.columns, F.expr("listed IS NOT NULL AS listed"))
 
 
 def keep_listed(rows: DataFrame, codes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.codes import in_any_group, quoted
 from wardlens.functions.columns import named
+from wardlens.operators.joins import Lookup
 from wardlens.rules import StudyRules
 from wardlens.runtime import materialize
 
@@ -41,17 +42,15 @@ def screen_unmapped_codes(diagnoses: DataFrame, labels: DataFrame, rules: StudyR
 
     Half a patient is added to each cell of the two-by-two table, which keeps the ratio of a rare code finite.
     """
-    population = materialize(labels.select("patient_id", "label"))
-    positives, negatives = population.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    population = Lookup.store(labels.select("patient_id", "label"))
+    positives, negatives = population.rows.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     odds_ratio = (
         f"(positives_with + 0.5D) * ({negatives} - negatives_with + 0.5D)"
         f" / ((negatives_with + 0.5D) * ({positives} - positives_with + 0.5D))"
     )
+    unmapped = diagnoses.where(F.expr("code != ''") & ~in_any_group("code", rules.diagnosis_groups))
     return (
-        diagnoses.where(F.expr("code != ''") & ~in_any_group("code", rules.diagnosis_groups))
-        .select("patient_id", "code")
-        .distinct()
-        .join(population, "patient_id")
+        population.join(unmapped.select("patient_id", "code").distinct())
         .groupBy("code")
         .agg(*named(positives_with="count_if(label = 1)", negatives_with="count_if(label = 0)"))
         .selectExpr("*", f"{odds_ratio} AS odds_ratio")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import named
 from wardlens.functions.sampling import poisson
 from wardlens.operators.ordering import sliced, with_rank, with_running_counts
+from wardlens.runtime import shuffle_width
 
 
 def shock_index(observed: DataFrame) -> DataFrame:
@@ -123,10 +124,9 @@ def bootstrap_auc(scores: DataFrame, resamples: int = 200, seed: int = 42) -> Da
     unweighted whole. Patients are spread over the tasks by score before they are copied, so that copies with equal
     scores are added up before the shuffle. Resamples that lack a class are ignored.
     """
-    tasks = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = poisson("bootstrap", seed, "patient_id", "resample")
     weighted = (
-        scores.repartitionByRange(tasks, "score", "patient_id")
+        scores.repartitionByRange(shuffle_width(scores.sparkSession), "score", "patient_id")
         .selectExpr("patient_id", "label", "score", f"explode(sequence(0, {resamples})) AS resample")
         .withColumn("weight", F.when(F.expr("resample = 0"), 1).otherwise(draws))
     )

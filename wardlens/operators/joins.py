@@ -3,30 +3,47 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import is_one_of
 from wardlens.functions.times import time_block
 from wardlens.records import union_all
-from wardlens.runtime import materialize
+from wardlens.runtime import materialize, shuffle_width
 
-SALTS = 16
+# A key is hot if it is among the heaviest in a sample of the records, and is seen there often enough to be no fluke.
+HOT_KEYS = 200
+HOT_SAMPLE = 0.001
+HOT_SIGHTINGS = 10
+SALTS_PER_TASK = 4
 
 # Lookup rows hold an id and a few numbers, so this many make a hash table of about 100 MB.
 BROADCAST_ROWS = 1_000_000
 PUSHDOWN_KEYS = 500
 
 
+def _is_hot(records: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the hot keys of ``records``. A stream cannot be sampled, but its batches are bounded anyway."""
+    if records.isStreaming:
+        return F.lit(False)
+    typed_keys = ", ".join(f"try_cast({key} AS {kind})" for key, kind in records.select(*keys).dtypes)
+    digest = f"xxhash64({typed_keys})"
+    sightings = records.selectExpr(f"{digest} AS digest").sample(HOT_SAMPLE, seed=0).groupBy("digest").count()
+    heaviest = sightings.where(f"count >= {HOT_SIGHTINGS}").orderBy(F.desc("count")).take(HOT_KEYS)
+    return is_one_of(digest, [row.digest for row in heaviest])
+
+
 def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many records per key to few ``lookup`` rows per key, as an inner or any left join.
 
-    A key's records are dealt to several join partitions by the input partition they come from, which also separates
-    exact copies. The salt gives ``lookup`` a shuffle of its own, and only then can adaptive execution split a
-    partition that is still too large.
+    The records of a hot key are dealt over all tasks by their time and by the input partition they come from, which
+    also separates exact copies. Only the lookup rows of hot keys are copied. The sample decides nothing but the
+    balance: every record is joined.
     """
-    dealt = records.selectExpr("*", f"spark_partition_id() % {SALTS} AS salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    is_hot, salts = _is_hot(records, keys), SALTS_PER_TASK * shuffle_width(records.sparkSession)
+    origin = "spark_partition_id(), ts" if "ts" in records.columns else "spark_partition_id()"
+    dealt = records.withColumn("salt", F.when(is_hot, F.expr(f"pmod(hash({origin}), {salts})")).otherwise(0))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
