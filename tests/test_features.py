@@ -13,6 +13,7 @@ from wardlens.operators.vectors import attach_labels
 from wardlens.plans.study import features_of, prepare_study
 from wardlens.rules import CORRECTED, ORIGINAL
 from wardlens.runtime import small_frame
+from wardlens.sinks.concept_store import ConceptStore
 
 CHART = [
     (1, "211", at(8, seconds=-1), 200),
@@ -74,6 +75,13 @@ def test_the_two_cohorts_divide_the_population(records, rules, positives):
     assert rows_of(negative_cohort(grouped, rules)) == [(patient,) for patient in sorted({1, 2, 3, 4, 5} - positives)]
 
 
+def test_a_study_can_read_its_readings_from_the_concept_store(spark, records, tmp_path):
+    store = ConceptStore(spark, str(tmp_path))
+    store.write(group_records(records, CORRECTED).readings)
+    stored = store.records(records.diagnoses, ORIGINAL)
+    assert rows_of(features_of(stored, ORIGINAL, ["label", "index_ts"]).by_name()) == ORIGINAL_PATIENTS
+
+
 def test_the_dictionary_holds_only_occurring_names(prepared):
     assert prepared.dimension == 11
     assert list(prepared.dictionary.items())[:4] == [("78552", 0), ("99592", 1), ("BUN", 2), ("CREATININE", 3)]

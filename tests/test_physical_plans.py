@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of, session_settings
+from wardlens.operators import joins
 from wardlens.queries import cohorts, episodes, evaluation, features, grouping, loading
 
 
@@ -42,8 +43,9 @@ def test_readings_are_not_shuffled_to_meet_a_small_cohort(plan):
     assert shuffle_keys(plan(features.observation_window)) == []
 
 
-def test_readings_meet_a_large_cohort_by_time_block(cluster_like, plan):
-    assert shuffle_keys(plan(features.observation_window)) == ["patient_id, block"] * 2
+def test_readings_meet_a_large_cohort_in_one_salted_shuffle(cluster_like, plan, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_RECORDS", 1_000)
+    assert shuffle_keys(plan(features.observation_window)) == ["patient_id, salt"] * 2
 
 
 def test_readings_are_sorted_within_time_blocks_only(plan):
@@ -51,5 +53,9 @@ def test_readings_are_sorted_within_time_blocks_only(plan):
     assert "patient_id" not in shuffle_keys(plan(episodes.hypotension_episodes))
 
 
+def test_older_readings_are_dropped_before_the_shuffle_for_last_values(plan):
+    assert re.search("WindowGroupLimit .*Partial", plan(features.last_values_at_index))
+
+
 def test_a_curve_is_not_accumulated_in_one_task(plan):
     assert "SinglePartition" not in plan(evaluation.roc_curve)

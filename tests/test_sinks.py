@@ -40,7 +40,7 @@ def test_a_stopped_write_stays_invisible_and_a_finished_one_replaces_without_del
     assert read_table(spark, root).count() == 1
     write_table(spark.range(3), root)
     assert read_table(spark, root).count() == 3
-    assert VersionedFolder(spark, root).superseded() == [first]
+    assert VersionedFolder(spark, root).superseded() == [first, f"{root}/_published/{Path(first).name}"]
     assert earlier_files.items() <= files_below(tmp_path).items()
 
 

@@ -40,7 +40,7 @@ def test_period_join_includes_both_ends(cluster_like, readings):
     ]
     spans = small_frame(cluster_like, [*periods, (1, None, None)], PERIODS)
     joined = period_join(small_frame(cluster_like, readings, READINGS), spans, "since", "until", 30)
-    assert rows_of(joined.drop("block")) == in_order(expected)
+    assert rows_of(joined) == in_order(expected)
 
 
 def test_as_of_join_finds_the_latest_fact_across_empty_days(cluster_like, readings):
@@ -75,8 +75,10 @@ def test_salting_does_not_change_a_join(cluster_like, how):
 def test_a_single_patient_is_spread_over_tasks(cluster_like):
     every_six_minutes = "TIMESTAMP_NTZ '2101-01-01' + make_dt_interval(0, 0, 6 * id) AS ts"
     stay = cluster_like.range(80_000, numPartitions=64).selectExpr("1L AS patient_id", every_six_minutes)
-    cohort = Lookup.store(small_frame(cluster_like, [(1, at(0), at(8000))], PERIODS))
-    for joined in (cohort.join(stay), cohort.join(stay.drop("ts")), cohort.join_between(stay, "since", "until", 30)):
+    periods = small_frame(cluster_like, [(1, at(0), at(8000))], PERIODS)
+    sampled, counted = Lookup.store(periods), Lookup.store(periods.selectExpr("*", "80000 AS record_count"))
+    copies = stay.drop("ts")
+    for joined in (sampled.join(stay), counted.join(copies), period_join(stay, periods, "since", "until", 30)):
         loads = Counter(joined.selectExpr("spark_partition_id() AS task").toArrow()["task"].to_pylist())
         assert sum(loads.values()) == 80_000 and max(loads.values()) < 80_000 / 3
 

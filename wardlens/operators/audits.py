@@ -9,7 +9,6 @@ from wardlens.functions.codes import group_name, text_array
 from wardlens.functions.columns import named
 from wardlens.functions.text import is_finite
 from wardlens.operators.concepts import is_reading
-from wardlens.operators.features import RECORD_BLOCK_HOURS
 from wardlens.operators.joins import Lookup
 from wardlens.records import Records, union_all
 from wardlens.rules import CodeGroup
@@ -87,7 +86,7 @@ def record_quality(entries: DataFrame, late_hours: int = 24) -> DataFrame:
 def post_index_leakage(labs: DataFrame, cohort: Lookup) -> DataFrame:
     """Per label and concept, how many results come after the index time and how far they shift a patient's mean."""
     return (
-        cohort.join_between(labs, "first_ts", "last_ts", RECORD_BLOCK_HOURS)
+        cohort.join(labs)
         .groupBy("label", "concept", "patient_id")
         .agg(
             *named(

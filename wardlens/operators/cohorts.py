@@ -51,11 +51,11 @@ def build_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
     """One row per patient with a grouped record.
 
     The columns are ``patient_id``, ``label``, ``reason`` (``shock_code``, ``hypotension`` or null), the times
-    ``first_ts``, ``last_ts`` and ``first_low_ts``, and ``index_ts``. The times are null for a patient who has only
-    diagnoses. All of it comes from one aggregation that is combined before the shuffle, so the size of a patient's
-    record does not matter. Unless hypotension counts as the outcome, the records may be streams.
+    ``last_ts``, ``first_low_ts`` and ``index_ts``, which are null for a patient who has only diagnoses, and a
+    ``record_count`` that tells later joins whom to salt. All of it comes from one aggregation that is combined before
+    the shuffle. Unless hypotension counts as the outcome, the records may be streams.
     """
-    is_low = f"concept = {quoted(rules.pressure_concept)} AND value < {float(rules.low_pressure)!r}D"
+    is_low = f"value < {float(rules.low_pressure)!r}D AND concept = {quoted(rules.pressure_concept)}"
     evidence = [
         grouped.chart.selectExpr("patient_id", "ts", f"IF({is_low}, ts, NULL) AS low_ts"),
         grouped.labs.select("patient_id", "ts"),
@@ -68,7 +68,7 @@ def build_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
     summaries = named(
         label="IF(bool_or(coded) OR bool_or(hypotensive), 1, 0)",
         reason="CASE WHEN bool_or(coded) THEN 'shock_code' WHEN bool_or(hypotensive) THEN 'hypotension' END",
-        first_ts="min(ts)",
+        record_count="count(*)",
         last_ts="max(ts)",
         first_low_ts="min(low_ts)",
     )

@@ -56,15 +56,17 @@ def _merge_runs(pieces: DataFrame, order: str) -> DataFrame:
 def pressure_runs(pressures: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """The runs of every patient under each ``threshold``. Those with a ``start_ts`` are episodes.
 
-    Every patient has at least one run. Readings are copied per threshold only after they have been shuffled.
+    Every patient has at least one run. Readings at one time that lie on the same side of every threshold are merged
+    before the first shuffle, and copied per threshold only after they have been brought together by day.
     """
-    levels = ", ".join(f"{float(threshold)!r}D" for threshold in sorted(set(thresholds)))
+    levels = [f"{float(threshold)!r}D" for threshold in sorted(set(thresholds))]
+    band = " + ".join(f"sign(value - {level})" for level in levels)
     pieces = (
-        pressures.groupBy("patient_id", "ts", "value")
-        .agg(*named(copies="count(*)"))
+        pressures.groupBy("patient_id", "ts", F.expr(f"{band} AS band"))
+        .agg(*named(value="min(value)", copies="count(*)"))
         .selectExpr("*", "CAST(ts AS DATE) AS day")
         .repartition("patient_id", "day")
-        .selectExpr("*", f"explode(array({levels})) AS threshold")
+        .selectExpr("*", f"explode(array({', '.join(levels)})) AS threshold")
         .selectExpr(
             "patient_id",
             "day",
@@ -115,18 +117,20 @@ def episode_alerts(pressures: DataFrame, rules: StudyRules) -> DataFrame:
     Sustained episodes do not overlap, so a reading meets only the few that fit into its six-hour block.
     """
     episodes = low_episodes(pressures, rules).where("sustained").select("patient_id", "start_ts", "end_ts")
-    held = pressures.where(F.col("value") <= rules.low_pressure).select("patient_id", "ts", "value")
+    held = pressures.where(F.col("value") <= rules.low_pressure)
+    instants = held.groupBy("patient_id", "ts").agg(*named(value="min(value)"))
     overdue = f"ts > start_ts + INTERVAL {rules.sustained_minutes} MINUTES"
     return (
-        period_join(held, episodes, "start_ts", "end_ts", block_hours=6)
+        period_join(instants, episodes, "start_ts", "end_ts", block_hours=6)
         .groupBy("patient_id", "start_ts")
         .agg(
             *named(
-                alert=f"min(struct(ts, value)) FILTER (WHERE {overdue})",
+                alert_ts=f"min(ts) FILTER (WHERE {overdue})",
+                at_alert=f"min_by(value, ts) FILTER (WHERE {overdue})",
                 lowest_before=f"min(value) FILTER (WHERE NOT {overdue})",
             )
         )
-        .selectExpr("patient_id", "start_ts", "alert.ts AS alert_ts", "least(lowest_before, alert.value) AS lowest")
+        .selectExpr("patient_id", "start_ts", "alert_ts", "least(lowest_before, at_alert) AS lowest")
     )
 
 

@@ -19,18 +19,15 @@ from wardlens.operators.vectors import PatientFeatures
 from wardlens.records import Records, union_all
 from wardlens.rules import StudyRules
 
-# Most stays fit in one or two such blocks, while a record of years is spread over many tasks.
-RECORD_BLOCK_HOURS = 7 * 24
-
 
 def observation_window(readings: DataFrame, cohort: Lookup, lookback_hours: int) -> DataFrame:
     """The readings from ``lookback_hours`` before their patient's index time up to it, with the cohort's columns."""
-    return cohort.join_between(readings, f"index_ts - INTERVAL {lookback_hours} HOURS", "index_ts", lookback_hours)
+    return readings_until_index(readings, cohort).where(f"ts >= index_ts - INTERVAL {lookback_hours} HOURS")
 
 
 def readings_until_index(readings: DataFrame, cohort: Lookup) -> DataFrame:
     """The readings at or before their patient's index time, however old, with the cohort's columns."""
-    return cohort.join_between(readings, "first_ts", "index_ts", RECORD_BLOCK_HOURS)
+    return cohort.join(readings).where("ts <= index_ts")
 
 
 def diagnosis_counts(diagnoses: DataFrame) -> DataFrame:
@@ -78,9 +75,10 @@ def patient_features(grouped: Records, cohort: Lookup, rules: StudyRules, carry:
 
 def features_by_lead(grouped: Records, cohort: DataFrame, rules: StudyRules, leads: Sequence[int]) -> PatientFeatures:
     """Labelled features for each patient and each of several ``lead_hours``, from one pass over the records."""
+    each_lead = F.explode(F.lit(sorted(set(leads))))
 
     def per_lead(rows: DataFrame) -> DataFrame:
-        return rows if "lead_hours" in rows.columns else rows.withColumn("lead_hours", F.explode(F.lit(list(leads))))
+        return rows if "lead_hours" in rows.columns else rows.withColumn("lead_hours", each_lead)
 
     variants = Lookup.store(with_index_time(per_lead(cohort), "lead_hours"))
     observations = [per_lead(rows) for rows in _observations(grouped, variants, rules)]
@@ -90,11 +88,18 @@ def features_by_lead(grouped: Records, cohort: DataFrame, rules: StudyRules, lea
 def last_values(readings: DataFrame, cohort: Lookup) -> DataFrame:
     """What was last known of each concept at the index time: its ``ts``, ``value`` and ``age_hours``.
 
-    Several readings at that very time are averaged.
+    Several readings at that very time are averaged. Spark applies a filter on a rank before the shuffle, so each
+    task passes on only its own latest readings.
     """
     keys = ("patient_id", "label", "index_ts", "concept")
-    # Grouping by the join's block too lets the first aggregation run where the join left the rows.
-    instants = readings_until_index(readings, cohort).groupBy(*keys, "block", "ts").agg(*named(value="avg(value)"))
+    instants = (
+        readings_until_index(readings, cohort)
+        .selectExpr(*keys, "ts", "value", "spark_partition_id() AS task")
+        .selectExpr("*", "rank() OVER (PARTITION BY patient_id, concept, task ORDER BY ts DESC) AS recency")
+        .where("recency = 1")
+        .groupBy(*keys, "ts")
+        .agg(*named(value="avg(value)"))
+    )
     latest = instants.groupBy(*keys).agg(*named(ts="max(ts)", value="max_by(value, ts)"))
     return latest.withColumn("age_hours", hours_between("ts", "index_ts")).drop("index_ts")
 

@@ -11,61 +11,52 @@ from wardlens.functions.times import time_block
 from wardlens.records import union_all
 from wardlens.runtime import materialize, shuffle_width
 
-# A key is hot if it is among the heaviest in a sample of the records, and is seen there often enough to be no fluke.
-HOT_KEYS = 200
-HOT_SAMPLE = 0.001
-HOT_SIGHTINGS = 10
-SALTS_PER_TASK = 4
-
 # Lookup rows hold an id and a few numbers, so this many make a hash table of about 100 MB.
 BROADCAST_ROWS = 1_000_000
 PUSHDOWN_KEYS = 500
 
+# The heaviest keys above a minimum size are salted. Any other key then holds under 0.1% of a large table.
+HOT_KEYS = 1_000
+HOT_RECORDS = 10_000
+SAMPLE_SHARE = 0.001
+SALTS_PER_TASK = 4
 
-def _is_hot(records: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the hot keys of ``records``. A stream cannot be sampled, but its batches are bounded anyway."""
-    if records.isStreaming:
+
+def _is_hot(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the hot keys, by the lookup's ``record_count`` if it has one and otherwise by a sample."""
+    if "record_count" in lookup.columns:
+        sizes = lookup
+    elif records.isStreaming:
         return F.lit(False)
+    else:
+        sample = records.select(*keys).sample(SAMPLE_SHARE, seed=0)
+        sizes = sample.groupBy(*keys).agg(F.expr(f"count(*) / {SAMPLE_SHARE}D AS record_count"))
     typed_keys = ", ".join(f"try_cast({key} AS {kind})" for key, kind in records.select(*keys).dtypes)
     digest = f"xxhash64({typed_keys})"
-    sightings = records.selectExpr(f"{digest} AS digest").sample(HOT_SAMPLE, seed=0).groupBy("digest").count()
-    heaviest = sightings.where(f"count >= {HOT_SIGHTINGS}").orderBy(F.desc("count")).take(HOT_KEYS)
-    return is_one_of(digest, [row.digest for row in heaviest])
+    heaviest = sizes.where(f"record_count >= {HOT_RECORDS}").orderBy(F.desc("record_count")).limit(HOT_KEYS)
+    return is_one_of(digest, [value for (value,) in heaviest.selectExpr(digest).collect()])
 
 
 def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many records per key to few ``lookup`` rows per key, as an inner or any left join.
 
     The records of a hot key are dealt over all tasks by their time and by the input partition they come from, which
-    also separates exact copies. Only the lookup rows of hot keys are copied. The sample decides nothing but the
-    balance: every record is joined.
+    also separates exact copies. Only the lookup rows of hot keys are copied. Which keys count as hot decides nothing
+    but the balance: every record is joined.
     """
-    is_hot, salts = _is_hot(records, keys), SALTS_PER_TASK * shuffle_width(records.sparkSession)
+    is_hot, salts = _is_hot(records, lookup, keys), SALTS_PER_TASK * shuffle_width(records.sparkSession)
     origin = "spark_partition_id(), ts" if "ts" in records.columns else "spark_partition_id()"
     dealt = records.withColumn("salt", F.when(is_hot, F.expr(f"pmod(hash({origin}), {salts})")).otherwise(0))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def period_join(readings: DataFrame, periods: DataFrame, start: str, end: str, block_hours: int) -> DataFrame:
-    """Pair each reading with its patient's periods that contain it, both ends included.
-
-    ``start`` and ``end`` are SQL expressions over ``periods``. The join runs on patient and time ``block``, which
-    stays in the result: a long stay is spread over as many tasks as it has blocks, and a reading only meets the
-    periods that touch its block. Choose ``block_hours`` near the usual length of a period.
-    """
-    blocks = F.sequence(time_block(start, block_hours), time_block(end, block_hours))
-    covered = periods.where(f"{start} <= {end}").withColumn("block", F.explode(blocks))
-    placed = readings.withColumn("block", time_block("ts", block_hours))
-    return placed.join(covered, ["patient_id", "block"]).where(f"ts >= {start} AND ts <= {end}")
-
-
 @dataclass(frozen=True)
 class Lookup:
     """Narrow rows, a few per key, that records are joined with: a cohort, say. They are computed once and measured.
 
     If they are ``small`` they are broadcast, and the records are not shuffled at all. Adaptive execution would find
-    that out only after shuffling the records. Otherwise the joins above spread each key over many tasks.
+    that out only after shuffling the records. Otherwise the join is a :func:`salted_join`.
     """
 
     rows: DataFrame
@@ -94,11 +85,17 @@ class Lookup:
         nearby = records.where(is_one_of(leading, [value for (value,) in head]))
         return self.join(nearby, keys, "left_semi") if others else nearby
 
-    def join_between(self, readings: DataFrame, start: str, end: str, block_hours: int) -> DataFrame:
-        """The :func:`period_join` of ``readings`` with these rows. A broadcast needs only one ``block``."""
-        if self.small:
-            return self.join(readings).where(f"ts >= {start} AND ts <= {end}").withColumn("block", F.lit(0))
-        return period_join(readings, self.rows, start, end, block_hours)
+
+def period_join(readings: DataFrame, periods: DataFrame, start: str, end: str, block_hours: int) -> DataFrame:
+    """Pair each reading with those of its patient's periods that contain it, ``start`` and ``end`` included.
+
+    The join runs on patient and time block. A long stay is thus spread over as many tasks as it has blocks, and a
+    reading meets only the periods that touch its block, however many the patient has.
+    """
+    blocks = F.sequence(time_block(start, block_hours), time_block(end, block_hours))
+    covered = periods.where(f"{start} <= {end}").withColumn("block", F.explode(blocks))
+    placed = readings.withColumn("block", time_block("ts", block_hours))
+    return placed.join(covered, ["patient_id", "block"]).where(f"ts >= {start} AND ts <= {end}").drop("block")
 
 
 def as_of_join(moments: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.codes import is_one_of
 from wardlens.functions.columns import named
-from wardlens.records import union_all
+from wardlens.records import Records, union_all
+from wardlens.rules import StudyRules
 from wardlens.sinks.files import read_text, write_text
 from wardlens.sinks.versions import VersionedFolder
 
@@ -59,6 +61,15 @@ class ConceptStore:
                 replaced |= months
         return union_all(parts)
 
+    def records(self, diagnoses: DataFrame, rules: StudyRules) -> Records:
+        """The input of a study, whose readings come from just the folders of the concepts that ``rules`` name."""
+        stored = self.read()
+        chart, labs = (
+            stored.where(is_one_of("concept", [group.name for group in groups]))
+            for groups in (rules.chart_concepts, rules.lab_concepts)
+        )
+        return Records(chart, labs, diagnoses)
+
     def summary(self) -> DataFrame:
         """Per concept and month, the stored ``readings``, their distinct ``patients``, and the first and last time."""
         totals = named(

@@ -7,7 +7,7 @@ or deleted, which also suits object stores. Old folders stay until their owner's
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,15 @@ class Version(NamedTuple):
         return f"{self.first:08d}-{self.last:08d}-{self.token}"
 
 
+def _uncovered(versions: Iterable[Version]) -> list[Version]:
+    """The versions that no other stands for, oldest first."""
+    kept = []
+    for version in sorted(versions, key=lambda version: (version.first, -version.last, version.token)):
+        if not kept or version.last > kept[-1].last:
+            kept.append(version)
+    return kept
+
+
 class VersionedFolder:
     """The versions below ``root`` when it was opened, plus those published through it. It expects one writer."""
 
@@ -41,31 +50,29 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self.published = [Version.parse(name) for name in list_names(spark, f"{self.root}/{MARKERS}")]
+        self._live = _uncovered(self.published)
 
     @property
     def last(self) -> int:
         """The highest number published, or -1."""
-        return max((version.last for version in self.published), default=-1)
+        return self._live[-1].last if self._live else -1
 
     def path(self, version: Version) -> str:
         return f"{self.root}/{version.name}"
 
     def live(self) -> list[Version]:
-        """The versions that no other stands for, oldest first. There must be one."""
-        if not self.published:
+        """The versions that make up the current content, oldest first. There must be one."""
+        if not self._live:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
-        versions = []
-        for version in sorted(self.published, key=lambda version: (version.first, -version.last, version.token)):
-            if not versions or version.last > versions[-1].last:
-                versions.append(version)
-        return versions
+        return self._live
 
     def publish(self, first: int, last: int, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, make that folder visible, and return its path."""
         version = Version(first, last, uuid.uuid4().hex)
         write(self.path(version))
-        write_text(self.spark, f"{self.root}/{MARKERS}/{version.name}", "")
+        write_text(self.spark, self._marker(version), "")
         self.published.append(version)
+        self._live = _uncovered([*self._live, version])
         return self.path(version)
 
     def replace(self, write: Callable[[str], None]) -> str:
@@ -77,9 +84,12 @@ class VersionedFolder:
         return self.path(self.live()[-1])
 
     def superseded(self) -> list[str]:
-        """The published folders that neither a new reader nor a restarted writer needs."""
-        live, last = set(self.live()), self.last
-        return [self.path(version) for version in self.published if version not in live and version.last < last]
+        """The folders and markers that neither a new reader nor a restarted writer needs."""
+        old = sorted(version for version in set(self.published) - set(self._live) if version.last < self.last)
+        return [path for version in old for path in (self.path(version), self._marker(version))]
+
+    def _marker(self, version: Version) -> str:
+        return f"{self.root}/{MARKERS}/{version.name}"
 
 
 def write_table(rows: DataFrame, root: str) -> DataFrame:

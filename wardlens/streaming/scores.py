@@ -13,7 +13,7 @@ from wardlens.streaming.job import UpsertJob
 
 def _indexed_at_latest(known: Records) -> Lookup:
     """The cohort of all patients with a reading, each indexed at their latest one."""
-    return Lookup.store(known.readings.groupBy("patient_id").agg(*named(first_ts="min(ts)", index_ts="max(ts)")))
+    return Lookup.store(known.readings.groupBy("patient_id").agg(*named(index_ts="max(ts)", record_count="count(*)")))
 
 
 class RiskScores(UpsertJob):

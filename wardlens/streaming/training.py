@@ -91,7 +91,7 @@ class ModelUpdates(StreamJob):
             SavedModel(model, self.rules).write(self.spark, folder)
             write_text(self.spark, f"{folder}/{REPORT_FILE}", json.dumps(asdict(report)))
 
-        self.models.publish(0, batch_id, write)
+        self.models.publish(batch_id, batch_id, write)
 
     def read(self) -> DataFrame:
         """One report per model version."""
