@@ -5,6 +5,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wardlens.models.saved import SavedModel
@@ -111,5 +112,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         options.run(get_session(options.master), options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         sys.exit(f"wardlens: {type(error).__name__}: {error}")
