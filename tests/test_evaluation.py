@@ -6,7 +6,8 @@ from statistics import median
 import numpy as np
 import pytest
 
-from tests.support import pairwise_auc, rows_of, run_sql
+from tests.support import pairwise_auc, rows_of, run_sql, session_settings
+from wardlens.operators import evaluation
 from wardlens.operators.evaluation import area_under_roc, bootstrap_auc, rank_by_risk, risk_deciles, roc_curve
 from wardlens.operators.ordering import exact_medians
 from wardlens.queries.evaluation import bootstrap_auc_interval
@@ -79,12 +80,17 @@ def test_medians_of_odd_and_even_groups(cluster_like, sample):
     assert dict(medians.collect()) == {name: median(values) for name, values in groups.items()}
 
 
-def test_the_bootstrap_does_not_depend_on_partitioning(spark, sample):
+def test_the_bootstrap_does_not_depend_on_partitioning(spark, sample, monkeypatch):
+    monkeypatch.setattr(evaluation, "SCORES_PER_CHUNK", 7)
     scores = scored(spark, *sample)
-    assert bootstrap_auc(scores, 20).first() == pytest.approx(bootstrap_auc(scores.repartition(3), 20).first())
+    expected = bootstrap_auc(scores, 20).first()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert bootstrap_auc(scores.repartition(3), 20).first() == pytest.approx(expected)
 
 
-def test_the_bootstrap_interval_agrees_with_delong(spark, data_dir):
+@pytest.mark.parametrize("chunk_size", [25, 10_000])
+def test_the_bootstrap_interval_agrees_with_delong(spark, data_dir, monkeypatch, chunk_size):
+    monkeypatch.setattr(evaluation, "SCORES_PER_CHUNK", chunk_size)
     patients = run_sql(SHOCK_INDEX, data_dir)
     scores, labels = patients["score"].to_numpy(), patients["label"].to_numpy()
     wins = (np.sign(scores[labels == 1, None] - scores[None, labels == 0]) + 1) / 2

@@ -4,9 +4,6 @@ Unlike ``rand`` and ``randomSplit``, they do not depend on row order or partitio
 on rearranged files draw the same numbers.
 """
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,22 +11,8 @@ from wardlens.functions.codes import quoted
 
 FRACTION_BITS = 53
 
-# P(X <= k) for a Poisson variable with mean 1, as far as a 53-bit fraction can tell it from 1.
-POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
-
-
-def _uniform(purpose: str, seed: int, keys: tuple[str, ...]) -> str:
-    digest = f"xxhash64({quoted(purpose)}, {seed}L, {', '.join(keys)})"
-    return f"shiftrightunsigned({digest}, {64 - FRACTION_BITS}) / {2**FRACTION_BITS}D"
 
-
-def uniform(purpose: str, seed: int, *keys: str) -> Column:
+def uniform(purpose: str, seed: int, key: str) -> Column:
     """A number in [0, 1) for each key. Draws for different purposes are independent."""
-    return F.expr(_uniform(purpose, seed, keys))
-
-
-def poisson(purpose: str, seed: int, *keys: str) -> Column:
-    """How often each key is drawn in a resample with replacement that is about as large as the whole."""
-    draw = _uniform(purpose, seed, keys)
-    branches = " ".join(f"WHEN {draw} < {bound!r}D THEN {count}" for count, bound in enumerate(POISSON_CDF))
-    return F.expr(f"CASE {branches} ELSE {len(POISSON_CDF)} END")
+    digest = f"xxhash64({quoted(purpose)}, {seed}L, {key})"
+    return F.expr(f"shiftrightunsigned({digest}, {64 - FRACTION_BITS}) / {2**FRACTION_BITS}D")

@@ -6,13 +6,16 @@ are exact: nothing is binned or sampled, equal scores are tallied before any sor
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
-from wardlens.functions.sampling import poisson
 from wardlens.operators.ordering import sliced, with_rank, with_running_counts
-from wardlens.runtime import shuffle_width
+from wardlens.runtime import materialize, shuffle_width
+
+SCORES_PER_CHUNK = 10_000
 
 
 def shock_index(observed: DataFrame) -> DataFrame:
@@ -34,25 +37,24 @@ def _usable(scores: DataFrame) -> DataFrame:
     return scores.where("score IS NOT NULL AND NOT isnan(score) AND label IN (0, 1)")
 
 
-def _tally(scores: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    counts = named(positives=f"sum(IF(label = 1, {weight}, 0))", negatives=f"sum(IF(label = 0, {weight}, 0))")
+def _tally(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    counts = named(positives="count_if(label = 1)", negatives="count_if(label = 0)")
     return _usable(scores).groupBy(*by, "score").agg(*counts)
 
 
-def area_under_roc(scores: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    """Per group, the ``positives``, the ``negatives`` and ``auc``; without ``by``, exactly one row.
+def _areas(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """The area under ROC of parts whose scores rise with ``order``, each with its counts and its internal ``wins``.
 
-    ``auc`` is the share of positive-negative pairs that the positive wins, ties counting half, and null if a class
-    is empty. A row counts ``weight`` times. Wins are counted within each slice of the sorted scores, and then
-    between slices from their totals, of which a group has at most one per shuffle partition.
+    A positive also beats every negative of a lower part. Those wins are counted within each slice of the parts, and
+    then between slices from their totals, of which a group has at most one per shuffle partition.
     """
     keys = [*by, "slice"]
-    through = f"sum(negatives) OVER (PARTITION BY {', '.join(keys)} ORDER BY score ROWS UNBOUNDED PRECEDING)"
+    through = f"sum(negatives) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     slices = (
-        sliced(_tally(scores, by, weight), *by, "score")
-        .selectExpr("*", f"positives * ({through} - negatives / 2) AS wins")
+        sliced(parts, *by, order)
+        .selectExpr("*", f"double(positives) * ({through} - negatives) AS beaten_below")
         .groupBy(*keys)
-        .agg(*named(positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins)"))
+        .agg(*named(positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins + beaten_below)"))
     )
     all_wins = """aggregate(
         slices,
@@ -72,6 +74,15 @@ def area_under_roc(scores: DataFrame, by: Sequence[str] = (), weight: str = "1")
     return totals.selectExpr(*by, "positives", "negatives", area)
 
 
+def area_under_roc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the ``positives``, the ``negatives`` and ``auc``; without ``by``, exactly one row.
+
+    ``auc`` is the share of positive-negative pairs that the positive wins, ties counting half, and null if a class
+    is empty.
+    """
+    return _areas(_tally(scores, by).selectExpr("*", "positives / 2 * negatives AS wins"), by, "score")
+
+
 def roc_curve(scores: DataFrame) -> DataFrame:
     """Sensitivity, false alarm rate and precision when each distinct score, highest first, is the threshold."""
     thresholds = _tally(scores).withColumn("points", F.lit(1))
@@ -120,18 +131,32 @@ def risk_deciles(scores: DataFrame) -> DataFrame:
 def bootstrap_auc(scores: DataFrame, resamples: int = 200, seed: int = 42) -> DataFrame:
     """One row with the exact ``auc``, its ``std_error`` and the 95% limits ``auc_low`` and ``auc_high``.
 
-    Each resample weighs every patient by a Poisson draw, so all resamples are evaluated in one job; number 0 is the
-    unweighted whole. Patients are spread over the tasks by score before they are copied, so that copies with equal
-    scores are added up before the shuffle. Resamples that lack a class are ignored.
+    A resample takes each patient a Poisson number of times, so the patients who share a score and a label need only
+    one draw. Every chunk of neighbouring scores draws all its resamples from a seed of its own and passes on just
+    their totals; no patient is ever copied. Resample 0 is the whole, and those that lack a class are ignored.
     """
-    draws = poisson("bootstrap", seed, "patient_id", "resample")
-    weighted = (
-        scores.repartitionByRange(shuffle_width(scores.sparkSession), "score", "patient_id")
-        .selectExpr("patient_id", "label", "score", f"explode(sequence(0, {resamples})) AS resample")
-        .withColumn("weight", F.when(F.expr("resample = 0"), 1).otherwise(draws))
+
+    def resample(key: tuple[pa.Scalar], chunk: pa.Table) -> pa.Table:
+        number, tallies = key[0].as_py(), chunk.sort_by("rank")
+        dice = np.random.default_rng([seed, number])
+        positives, negatives = (
+            np.vstack([counts, dice.poisson(counts, (resamples, len(counts)))])
+            for counts in (tallies["positives"].to_numpy(), tallies["negatives"].to_numpy())
+        )
+        wins = positives * (negatives.cumsum(axis=1) - negatives / 2)
+        totals = {"positives": positives.sum(axis=1), "negatives": negatives.sum(axis=1), "wins": wins.sum(axis=1)}
+        return pa.table({"chunk": [number] * (resamples + 1), "resample": range(resamples + 1), **totals})
+
+    # Chunks are small in bytes but costly to resample, so adaptive execution must not merge their tasks.
+    chunks = materialize(
+        with_rank(_tally(scores), ["score"])
+        .selectExpr("rank", "positives", "negatives", f"rank DIV {SCORES_PER_CHUNK} AS chunk")
+        .repartition(shuffle_width(scores.sparkSession), "chunk")
+        .groupBy("chunk")
+        .applyInArrow(resample, "chunk bigint, resample bigint, positives bigint, negatives bigint, wins double")
     )
     resampled = "IF(resample > 0, auc, NULL)"
-    return area_under_roc(weighted, ["resample"], "weight").selectExpr(
+    return _areas(chunks, ["resample"], "chunk").selectExpr(
         "coalesce(max(IF(resample = 0, positives + negatives, NULL)), 0) AS patients",
         "max(IF(resample = 0, auc, NULL)) AS auc",
         f"stddev_samp({resampled}) AS std_error",
