@@ -1,9 +1,13 @@
 """The command line, from CSV exports to stored scores."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from wardlens.cli import main
+from wardlens.queries.catalog import all_queries
 from wardlens.records import KINDS
 from wardlens.sinks.versions import read_table
 
@@ -39,3 +43,8 @@ def test_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys)
     assert "\ncohort_attrition: How many patients" in capsys.readouterr().out
     main(["query", "cohort_attrition", sample_dir, f"--output={tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 4
+
+
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.M)
+    assert documented == list(all_queries())

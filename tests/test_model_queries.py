@@ -166,12 +166,12 @@ def test_shock_risk_study(extract_study, ward_dir):
     assert {"7", "07"} <= set(extract_study["patient_id"]) and extract_study["auc"][0] > 0.9
 
 
-def test_risk_pipeline(run, extract_study, ward_dir):
+def test_shock_risk_study_by_descent(run, extract_study, ward_dir):
     cohort, train = cohort_of(EXTRACT_PATIENT_FEATURES, ward_dir), (extract_study["split"] == "train").to_numpy()
     points = plain.project(cohort.points, cohort.points)
     auc = pairwise_auc(points[~train] @ plain.descent(points[train], cohort.labels[train])[-1], cohort.labels[~train])
     expected = [len(points), cohort.labels.sum(), (~train).sum(), cohort.table.shape[1], auc]
-    assert_allclose(run(studies.risk_pipeline).to_numpy(), [expected])
+    assert_allclose(run(studies.shock_risk_study_by_descent).to_numpy(), [expected])
 
 
 def test_train_and_evaluate(run, original, split):

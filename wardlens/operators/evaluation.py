@@ -77,8 +77,8 @@ def _areas(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
 def area_under_roc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the ``positives``, the ``negatives`` and ``auc``; without ``by``, exactly one row.
 
-    ``auc`` is the share of positive-negative pairs that the positive wins, ties counting half, and null if a class
-    is empty.
+    ``auc`` is the chance that a random positive outscores a random negative, a tie being worth half. Without both
+    classes it is null.
     """
     return _areas(_tally(scores, by).selectExpr("*", "positives / 2 * negatives AS wins"), by, "score")
 

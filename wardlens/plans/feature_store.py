@@ -22,11 +22,10 @@ def split_deliveries(entries: Records, cutoffs: Sequence[datetime]) -> list[Reco
 class FeatureStore:
     """The features of all records delivered so far, under one set of rules.
 
-    A new reading can move a patient's index time and a new diagnosis can turn their label, so features cannot be
-    adjusted by the new rows alone. The store therefore keeps the grouped records too, and recomputes the patients
-    that a delivery touches. A patient's features are one stored row, so replacing it inserts, updates and deletes
-    features at once. A delivery counts as applied when its features are published; one that stopped before that
-    is simply applied again.
+    One late row may shift a patient's whole observation window, so stored features cannot be adjusted by the new
+    rows alone. The store therefore keeps the grouped records too, and recomputes the patients that a delivery
+    touches. A patient's features are one stored row, so replacing it inserts, updates and deletes features at once.
+    A delivery counts as applied when its features are published; one that stopped before that is applied again.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:

@@ -21,7 +21,7 @@ def patients_with_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restrict_to_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All systolic pressures of the patients with severe sepsis."""
+    """The severe sepsis cohort's blood pressure record: every systolic reading of anyone coded 99592."""
     severe = cohorts.patients_with_codes(DIAGNOSES.read(spark, data_dir), [ORIGINAL.precursor_code])
     readings = cohorts.restrict_to_cohort(pressures(spark, data_dir), severe)
     return by_subject(readings, "row_id", "subject_id", "ts", "value")
@@ -58,5 +58,5 @@ def negative_index_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels and index times when severe sepsis with sustained hypotension is shock too, and urine output counts."""
+    """Labels, their reasons and index times under the corrected rules, which also find shock that was not coded."""
     return by_subject(cohort(spark, data_dir, CORRECTED), "subject_id", "label", "reason", "index_ts")

@@ -28,7 +28,7 @@ def _spelled_out(patients: PatientFeatures) -> DataFrame:
 
 
 def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart readings of the 30 hours up to each patient's index time."""
+    """What a prediction may see of the chart: the readings within the 30-hour look-back from the index time."""
     return by_subject(observed(spark, data_dir), "row_id", "subject_id", "concept", "ts", "value", "index_ts")
 
 
@@ -43,7 +43,7 @@ def lab_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each patient developed shock, and their mean vital signs in the 30 hours up to the index time."""
+    """Each labelled patient's mean and number of readings per chart concept, over their observation window."""
     return by_subject(features.concept_means(observed(spark, data_dir), ["label"]))
 
 
@@ -58,7 +58,7 @@ def corrected_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_values_at_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was last known of each vital sign and lab at the moment of prediction, and how old it was."""
+    """A snapshot at prediction time: the newest value of every chart and lab concept, and its age in hours."""
     grouped, cohort = records_and_cohort(spark, data_dir)
     return by_subject(features.last_values(grouped.readings, cohort))
 

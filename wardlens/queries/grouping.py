@@ -10,7 +10,7 @@ from wardlens.sources.tables import CHART_EVENTS, DIAGNOSES, LAB_EVENTS
 
 
 def filter_by_code_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart and lab readings whose item is on the allow-list of their kind."""
+    """Apply the two allow-lists to the typed tables, keeping only entries with a time and a number."""
     listed = union_all(
         keep_listed(table.read(spark, data_dir), allow_list(spark, data_dir, kind)).selectExpr(f"'{kind}' AS kind", "*")
         for kind, table in (("chart", CHART_EVENTS), ("lab", LAB_EVENTS))

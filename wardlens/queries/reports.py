@@ -49,7 +49,7 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_index_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the lab features draw on results from after the moment of prediction."""
+    """Lab results that a real prediction could not have seen yet: how many there are and how far they move means."""
     grouped, patients = records_and_cohort(spark, data_dir)
     return audits.post_index_leakage(grouped.labs, patients)
 
@@ -71,7 +71,7 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of all features with each other and with the label, for finding redundant ones."""
+    """Pearson's coefficient for every pair of variables, the label included; high ones mark redundant features."""
     return profiles.feature_correlations(labelled_features(spark, data_dir).stored())
 
 
@@ -97,5 +97,5 @@ def approx_concept_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_patients_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many patients each chart item covers per quarter and overall, to choose codes and notice retired ones."""
+    """The estimated reach of each chart item in patients, by quarter and in total; it shows when codes retire."""
     return sketches.patients_per_item(CHART_EVENTS.read(spark, data_dir)).withColumnRenamed("code", "itemid")

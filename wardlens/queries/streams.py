@@ -22,7 +22,7 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly vital sign summaries from a bedside feed that sometimes delivers a row twice."""
+    """Count, mean and range of each vital sign per patient and hour, with redelivered rows counted once."""
     job = HourlyVitals(spark, scratch_folder(spark, "hourly-vitals"))
     return by_subject(job.catch_up(replay_table(spark, CHART_EVENTS, data_dir)))
 

@@ -21,7 +21,7 @@ def shock_risk_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.run_study(spark, ExtractPaths.of_tables(data_dir)).report()
 
 
-def risk_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_risk_study_by_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same study with the SVM fitted by 100 steps of plain gradient descent, summed up in one row."""
     result = study.run_study(spark, ExtractPaths.of_tables(data_dir), settings=ModelSettings(solver="descent"))
     return result.report().selectExpr(
@@ -41,13 +41,13 @@ def extracts_to_patient_vectors(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling half of the study: from labels and vectors to scores and the hold-out area under ROC."""
+    """Scale, reduce and classify the vectors of the typed records; every score, and the hold-out area under ROC."""
     patients = labelled_features(spark, data_dir).stored()
     return by_subject(study.train_and_evaluate(patients.rows, patients.dense(), names=patients.names).report())
 
 
 def shock_risk_study_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study without its leaks: neither label codes, later labs nor test patients reach the model."""
+    """The study under the corrected rules, which keep the label and the test patients out of the fit."""
     return by_subject(study.study_records(read_entries(spark, data_dir), CORRECTED).report())
 
 

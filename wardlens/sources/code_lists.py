@@ -8,7 +8,7 @@ from wardlens.sources.tables import CODE_LISTS, is_table
 
 
 def parse_code_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``code`` and drop blank lines. Spaces, case and leading zeros belong to the code."""
+    """Replace ``line`` by ``code`` and drop blank lines. Nothing but the line end is trimmed."""
     return lines.withColumn("code", without_carriage_return("line")).where("code != ''").drop("line")
 
 

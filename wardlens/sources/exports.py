@@ -82,7 +82,7 @@ def _with_fields(lines: DataFrame, sources: Mapping[str, str]) -> DataFrame:
 
 
 def text_table(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record and one text column per name. A field that a record or its file lacks is empty."""
+    """One row per record and one text column per name. Missing fields read as empty text."""
     sources = {f"field_{place}": quoted(name) for place, name in enumerate(columns)}
     texts = _with_fields(lines, sources).selectExpr(*(f"coalesce({column}, '')" for column in sources))
     return texts.toDF(*columns)

@@ -16,9 +16,9 @@ from wardlens.streaming.job import UpsertJob
 class HourlyVitals(UpsertJob):
     """Count, mean, lowest and highest value per patient, concept and clock hour.
 
-    Rows with the same ``row_id`` are one reading, however far apart they arrive. A streaming ``dropDuplicates``
-    would hold every id in its state for ever, and send all copies of a row to one task. But copies share their hour,
-    so the job stores the readings and summarizes again, without repeats, just the hours that a batch adds to.
+    A redelivered row, known by its ``row_id``, counts once even if it comes months later. A streaming
+    ``dropDuplicates`` would hold every id in its state for ever, and send all copies of a row to one task. But copies
+    share their hour, so the job stores the readings and summarizes again just the hours that a batch adds to.
     """
 
     keys = ("patient_id", "concept", "hour_ts")
