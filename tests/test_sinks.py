@@ -94,8 +94,8 @@ def test_rewriting_a_month_replaces_it_and_nothing_else(spark, tmp_path):
     assert stored() == [(4, "042", 3), (5, "HR", 2)]
     assert earlier_files.items() <= files_below(tmp_path).items()
     assert "PartitionFilters: [isnotnull(concept" in plan_of(store.read().where("concept = 'HR'"))
-    store.write(readings((7, "RR", 4)))
-    assert stored() == [(7, "RR", 4)]
+    store.write(readings((7, "RR", 3), (8, "RR", 4)))
+    assert stored() == [(5, "HR", 2), (7, "RR", 3), (8, "RR", 4)]
 
 
 def test_batches_are_appended_once_and_merged_in_tiers(spark, tmp_path):

@@ -14,6 +14,7 @@ from tests.support import at, make_records, rows_of, stop_before_publishing
 from tests.ward import write_rows
 from wardlens.models.risk import RiskModel
 from wardlens.models.saved import SavedModel
+from wardlens.models.validation import with_split
 from wardlens.operators.episodes import episode_alerts
 from wardlens.plans.history import history_rows
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ORIGINAL
@@ -198,6 +199,13 @@ def test_model_updates_wait_for_both_classes_and_continue_after_a_stop(spark, tm
     second = SavedModel.load(spark, hospital.job().model_dir).model
     assert np.array_equal(first.loadings, second.loadings) and not np.array_equal(first.weights, second.weights)
 
+    newcomers = with_split(spark.range(100, 120).toDF("patient_id"), settings).where("split = 'train'")
+    patient = newcomers.first().patient_id
+    racing = [(0, patient, "211", at(), 120), (0, patient, "618", at(), 30)]
+    hospital.deliver(chart=racing, diagnoses=[(0, patient, "4019")])
+    third = SavedModel.load(spark, hospital.job().model_dir).model
+    assert np.ptp(third.weights / second.weights) > 1e-3, "one surprising patient must turn the weights a little"
+
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path, files):

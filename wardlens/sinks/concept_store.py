@@ -1,22 +1,21 @@
 """Grouped readings stored in folders by concept and month, so that a study reads only what it needs."""
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlens.functions.codes import is_one_of
 from wardlens.functions.columns import named
 from wardlens.records import Records, union_all
 from wardlens.rules import StudyRules
-from wardlens.sinks.files import read_text, write_text
+from wardlens.sinks.files import list_names, read_text, write_text
 from wardlens.sinks.versions import VersionedFolder
 
 FOLDER_COLUMNS = ("concept", "chart_month")
-SCHEMA_FILE = "_schema"
-MONTHS_FILE = "_months"
+CONTENTS_FILE = "_contents.json"
 
 
 class ConceptStore:
@@ -27,38 +26,41 @@ class ConceptStore:
         self.root = root
 
     def write(self, readings: DataFrame, months: Iterable[date] | None = None) -> None:
-        """Replace the given calendar months, or else the whole store, by the ``readings`` that fall in them.
+        """Replace the given calendar months, or else those that occur in ``readings``, by the readings in them.
 
         A month is replaced for all concepts, also those that no longer have a reading in it. The files of other
         months are not touched. Adaptive execution splits a busy concept and month over several writers.
         """
-        folder = VersionedFolder(self.spark, self.root)
         rows = readings.withColumn("chart_month", F.expr("trunc(CAST(ts AS DATE), 'MONTH')"))
-        starts = None if months is None else sorted({date(month.year, month.month, 1) for month in months})
-        if starts is not None:
-            rows = rows.where(F.col("chart_month").isin(starts))
+        chosen = [date(month.year, month.month, 1).isoformat() for month in months or ()]
+        if months is not None:
+            rows = rows.where(is_one_of("string(chart_month)", chosen))
 
         def write(path: str) -> None:
             arranged = rows.hint("rebalance", *FOLDER_COLUMNS).sortWithinPartitions(*FOLDER_COLUMNS, "patient_id", "ts")
             arranged.write.partitionBy(*FOLDER_COLUMNS).parquet(path)
-            write_text(self.spark, f"{path}/{SCHEMA_FILE}", rows.schema.toDDL())
-            write_text(self.spark, f"{path}/{MONTHS_FILE}", " ".join(map(date.isoformat, starts or ())))
+            contents = {"schema": rows.schema.toDDL(), "months": chosen or self._month_folders(path)}
+            write_text(self.spark, f"{path}/{CONTENTS_FILE}", json.dumps(contents))
+
+        folder = VersionedFolder(self.spark, self.root)
+        folder.publish(folder.last + 1, folder.last + 1, write)
 
-        number = folder.last + 1
-        folder.publish(0 if starts is None else number, number, write)
+    def _month_folders(self, path: str) -> list[str]:
+        concepts = list_names(self.spark, path)
+        names = {name for concept in concepts for name in list_names(self.spark, f"{path}/{concept}")}
+        return sorted(name.removeprefix("chart_month=") for name in names)
 
     def read(self) -> DataFrame:
-        """All stored readings. Filters on ``concept`` and ``chart_month`` skip whole folders."""
+        """Every month as it was last written. Filters on ``concept`` and ``chart_month`` skip whole folders."""
         folder = VersionedFolder(self.spark, self.root)
-        replaced: set[date] = set()
+        replaced: set[str] = set()
         parts = []
-        for version in reversed(folder.live()):
-            path = folder.path(version)
-            months = set(map(date.fromisoformat, read_text(self.spark, f"{path}/{MONTHS_FILE}").split()))
-            if not months or months - replaced:
-                schema = StructType.fromDDL(read_text(self.spark, f"{path}/{SCHEMA_FILE}"))
-                parts.append(self.spark.read.schema(schema).parquet(path).where(~F.col("chart_month").isin(replaced)))
-                replaced |= months
+        for path in map(folder.path, reversed(folder.live())):
+            contents = json.loads(read_text(self.spark, f"{path}/{CONTENTS_FILE}"))
+            if not parts or not replaced.issuperset(contents["months"]):
+                stored = self.spark.read.schema(contents["schema"]).parquet(path)
+                parts.append(stored.where(~is_one_of("string(chart_month)", sorted(replaced))))
+                replaced.update(contents["months"])
         return union_all(parts)
 
     def records(self, diagnoses: DataFrame, rules: StudyRules) -> Records:

@@ -24,6 +24,10 @@ from wardlens.sinks.versions import VersionedFolder
 from wardlens.streaming.job import StreamJob
 
 STEPS_PER_UPDATE = 20
+
+# The number of patients at which a batch's own means are trusted as much as the model's.
+TRUSTED_BATCH = 20
+
 REPORT_FILE = "report.json"
 REPORT_SCHEMA = (
     "version int, train_patients bigint, train_positives bigint, test_patients bigint, examples_seen bigint, "
@@ -51,10 +55,10 @@ class ModelUpdates(StreamJob):
 
     A patient is labelled once any diagnosis of theirs has arrived, since stays are coded after discharge, and is
     learned from again whenever more of their records follow. The first version is a full fit, made as soon as both
-    classes and enough features are there. It fixes the features, deviations and components, so that the weights of
-    all versions are comparable. Later versions continue gradient descent from the previous weights, with steps
-    scaled by the batch's share of all examples seen, so that a handful of patients cannot undo what many taught.
-    Patients of the test split are never trained on.
+    classes and enough features are there. It fixes the features, deviations and components for all versions, so the
+    first batch should be a back-fill of history. Later versions continue gradient descent from the previous weights,
+    with steps scaled by the batch's share of all examples seen, so that a handful of patients cannot undo what many
+    taught. Patients of the test split are never trained on.
     """
 
     def __init__(
@@ -79,13 +83,17 @@ class ModelUpdates(StreamJob):
             "count_if(split = 'train')", "count_if(split = 'train' AND label = 1)", "count_if(split = 'test')"
         ).first()
         report = VersionReport(1, *counts)
-        train = self._continue if self.models.published else self._begin
-        versions = train(patients.where("split = 'train'"), report)
-        if not versions:
+        training = patients.where("split = 'train'")
+        current = SavedModel.read(self.spark, self.models.current()).model if self.models.published else None
+        model = self._continue(current, training, report) if current else self._begin(training, report)
+        if model is None:
             return
-        model = versions[0]
-        areas = compare_models(patients.where("split = 'test'").aligned(model.names).dense(), versions)
-        report.auc, report.auc_before, *_ = *areas, None
+
+        held_out = patients.where("split = 'test'").aligned(model.names).dense()
+        if current:
+            report.auc_before, report.auc = compare_models(held_out, [current, model])
+        else:
+            (report.auc,) = compare_models(held_out, [model])
 
         def write(folder: str) -> None:
             SavedModel(model, self.rules).write(self.spark, folder)
@@ -109,33 +117,32 @@ class ModelUpdates(StreamJob):
         patients = patient_features(known, cohort, self.rules, carry=["label"]).where("label IS NOT NULL")
         return PatientFeatures(materialize(with_split(patients.rows, self.settings)), patients.names)
 
-    def _begin(self, training: PatientFeatures, report: VersionReport) -> list[RiskModel]:
+    def _begin(self, training: PatientFeatures, report: VersionReport) -> RiskModel | None:
         """The first model, if these patients allow one."""
         names = training.occurring_names()
         if not 0 < report.train_positives < report.train_patients or len(names) < self.settings.components:
-            return []
+            return None
         examples = training.aligned(names).dense()
         reduction = fit_reduction(examples, self.settings.components)
         svm = fit_svm(reduction.transform(examples), self.settings)
         report.examples_seen, report.objective = report.train_patients, svm.objective
-        return [RiskModel.of(names, reduction, svm.weights)]
+        return RiskModel.of(names, reduction, svm.weights)
 
-    def _continue(self, training: PatientFeatures, report: VersionReport) -> list[RiskModel]:
-        """The next model and the current one, if there is anyone to learn from."""
+    def _continue(self, current: RiskModel, training: PatientFeatures, report: VersionReport) -> RiskModel | None:
+        """The next model, if there is anyone to learn from."""
         if not report.train_patients:
-            return []
-        current = SavedModel.read(self.spark, self.models.current()).model
+            return None
         earlier = VersionReport(**json.loads(read_text(self.spark, f"{self.models.current()}/{REPORT_FILE}")))
         report.version, report.examples_seen = earlier.version + 1, earlier.examples_seen + report.train_patients
         schedule = step_sizes(replace(self.settings, iterations=STEPS_PER_UPDATE), self.settings.iterations + 1)
         share = report.train_patients / report.examples_seen
         vectors = training.aligned(current.names).dense()
         # The SVM has no intercept. On a batch whose means have drifted, it would learn the drift as a stand-in for
-        # one, which lowers its loss but ranks patients worse. So each batch is centred on its own means.
-        batch_means = fit_scaling(vectors).means
-        examples = replace(current, means=batch_means).project(vectors)
+        # one, which lowers its loss but ranks patients worse. So a batch is centred anew, as far as its size allows.
+        drift = fit_scaling(vectors).means - current.means
+        trust = report.train_patients / (report.train_patients + TRUSTED_BATCH)
+        examples = replace(current, means=current.means + trust * drift).project(vectors)
         steps = [share * step for step in schedule]
         before, *_, after = descend(examples, current.weights, steps, self.settings.regularization)
         report.objective_before, report.objective = before.objective, after.objective
-        means = current.means + share * (batch_means - current.means)
-        return [replace(current, means=means, weights=after.weights), current]
+        return replace(current, means=current.means + share * drift, weights=after.weights)
