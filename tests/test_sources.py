@@ -1,6 +1,7 @@
 """Reading real text files. All records and all damaged lines here are made up for the tests."""
 
 import gzip
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from tests.support import assert_same_table, rows_of, session_settings
 from wardlens.operators.audits import profile_text_columns
 from wardlens.queries import loading
 from wardlens.records import KINDS
+from wardlens.runtime import small_frame
 from wardlens.sinks.versions import read_table
 from wardlens.sources import exports
 from wardlens.sources.code_lists import read_code_list
@@ -90,6 +92,15 @@ def test_split_export_files_give_the_same_records_as_their_table(spark, ward_dir
     assert profile == rows_of(from_table.drop("table_name"))
 
 
+def test_an_oversized_text_in_a_table_is_parsed_by_many_tasks(spark):
+    huge = "ICD9_CODE,SUBJECT_ID\n" + "".join(f"4280,{patient}\n" for patient in range(120_000))
+    texts = [("diagnosis", "a.csv", text) for text in (huge, "SUBJECT_ID,ICD9_CODE\n-1,4280", "", None)]
+    lines = exports.lines_of_texts(small_frame(spark, texts, "kind string, file_path string, csv_text string"))
+    records = exports.export_records(lines).selectExpr("int(patient_id)", "spark_partition_id() AS task").toArrow()
+    assert sorted(records["patient_id"].to_pylist()) == list(range(-1, 120_000))
+    assert max(Counter(records["task"].to_pylist()).values()) < 120_000 / 3
+
+
 def test_files_with_different_headers_form_one_table(spark, tmp_path):
     write(tmp_path / "visits" / "a.csv", '\ufeff"ID",NOTE\r\n042,"a ""b"", c"\r\n\r\n"ID",NOTE\r\n7\r\n')
     write(tmp_path / "visits" / "b.csv", '\nWARD,ID\n,8,extra\n5" tube,9')

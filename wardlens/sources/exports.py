@@ -7,20 +7,40 @@ orders differ. Here every line travels with its own file's ``header``, and field
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import is_one_of, quoted
 from wardlens.functions.columns import computed_once, named
 from wardlens.functions.text import csv_fields, csv_header, unquoted, without_carriage_return
 from wardlens.records import KINDS, Records, union_all
-from wardlens.runtime import collect_bounded, materialize
+from wardlens.runtime import collect_bounded, materialize, shuffle_width
 from wardlens.sources.fields import accepted, convert_fields, handle_rejects
 from wardlens.sources.lines import read_lines
 
 VIEW_NAMES = {"chart": "CHART", "lab": "LAB", "diagnosis": "Diagnostics"}
 COLUMN_LIMIT = 10_000
 BROADCAST_HEADER_BYTES = 64 * 2**20
+OVERSIZED_BYTES = 2**20
+LINES_PER_PIECE = 2_000
+
+
+def _has_oversized_text(files: DataFrame) -> bool:
+    """Whether one text is more than a task's share. A value holds at most 2 GB, so a large table needs no look."""
+    tasks = shuffle_width(files.sparkSession)
+    if len(files.inputFiles()) > 16 * tasks:
+        return False
+    share = f"greatest({OVERSIZED_BYTES}, sum(octet_length(csv_text)) / {tasks})"
+    return bool(files.selectExpr(f"max(octet_length(csv_text)) > {share}").first()[0])
+
+
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Cut each file's ``lines`` into pieces that begin at line ``start``, and deal the pieces over all tasks."""
+    return (
+        files.withColumn("start", F.expr(f"explode(sequence(0, greatest(size(lines) - 1, 0), {LINES_PER_PIECE}))"))
+        .withColumn("lines", F.expr(f"slice(lines, start + 1, {LINES_PER_PIECE})"))
+        .repartition(shuffle_width(files.sparkSession), "file_path", "start")
+    )
 
 
 def lines_of_texts(files: DataFrame) -> DataFrame:
@@ -30,13 +50,14 @@ def lines_of_texts(files: DataFrame) -> DataFrame:
     without records still contributes its column names.
     """
     filled = "array_remove(array_remove(split(csv_text, char(10)), ''), char(13))"
-    return (
+    whole = (
         files.select("kind", "file_path", computed_once(lines=F.expr(filled)))
         .select("*", computed_once(first_line=without_carriage_return("get(lines, 0)")))
-        .select("*", computed_once(header=csv_header("first_line")))
-        .selectExpr("kind", "file_path", "header", "posexplode(lines) AS (place, line)")
-        .selectExpr("kind", "file_path", "header", "IF(place > 0, line, NULL) AS line")
+        .select("*", computed_once(header=csv_header("first_line")), F.expr("0 AS start"))
     )
+    pieces = _in_pieces(whole) if _has_oversized_text(files) else whole
+    lines = pieces.selectExpr("*", "posexplode(lines) AS (place, line)")
+    return lines.selectExpr("kind", "file_path", "header", "IF(start + place > 0, line, NULL) AS line")
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +109,7 @@ def text_table(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return texts.toDF(*columns)
 
 
-def _column_names(lines: DataFrame, *by: str) -> list:
+def _column_names(lines: DataFrame, *by: str) -> list[Row]:
     names = lines.where("line IS NULL").selectExpr(*by, "posexplode(header) AS (place, name)")
     rows = collect_bounded(names.groupBy(*by, "name").agg(*named(place="min(place)")), COLUMN_LIMIT, "CSV columns")
     return sorted(rows, key=lambda row: (row.place, row.name))
