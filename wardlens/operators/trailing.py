@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
 from wardlens.functions.times import MICROS_PER_HOUR, epoch_micros
+from wardlens.operators.joins import Lookup
 from wardlens.records import union_all
 from wardlens.rules import StudyRules
 
@@ -72,8 +73,14 @@ def lab_and_low_blocks(labs: DataFrame, pressures: DataFrame, rules: StudyRules,
 
 
 def labs_after_lows(blocks: DataFrame) -> DataFrame:
-    """The lab results with a low pressure in their window, each with ``lowest_sbp`` and ``last_low_ts``."""
-    matched = trailing_aggregates(blocks, ["patient_id"], {"lowest_sbp": "min", "last_low_ts": "max"})
-    return matched.where("concept IS NOT NULL AND last_low_ts IS NOT NULL").select(
-        "row_id", "patient_id", "concept", "ts", "value", "lowest_sbp", "last_low_ts"
+    """The lab results with a low pressure in their window, each with ``lowest_sbp`` and ``last_low_ts``.
+
+    A window is computed once per time and joined back, so any number of results may share that time.
+    """
+    instants = blocks.groupBy("patient_id", "block", "position", "carried", "ts").agg(
+        *named(results="count(concept)", lowest_sbp="min(lowest_sbp)", last_low_ts="max(last_low_ts)")
     )
+    windows = trailing_aggregates(instants, ["patient_id"], {"lowest_sbp": "min", "last_low_ts": "max"})
+    matches = Lookup.store(windows.where("results > 0 AND last_low_ts IS NOT NULL"))
+    results = blocks.where("concept IS NOT NULL").select("row_id", "patient_id", "concept", "ts", "value")
+    return matches.join(results, ["patient_id", "ts"]).select(*results.columns, "lowest_sbp", "last_low_ts")
