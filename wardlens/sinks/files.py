@@ -3,14 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
-    system, location = _locate(spark, folder)
+    system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -18,13 +19,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def set_modified(spark: SparkSession, path: str, epoch_seconds: float) -> None:
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     system.setTimes(location, int(epoch_seconds * 1000), -1)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It is an error if the file exists."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -33,7 +34,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
