@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from tests.support import assert_same_table, at, in_order, plan_of, rows_of
+from tests.support import assert_same_table, at, in_order, plan_of, rows_of, session_settings
 from wardlens.operators import joins
 from wardlens.operators.joins import Lookup, as_of_join, period_join, salted_join
 from wardlens.operators.trailing import rolling_means
@@ -90,3 +90,12 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, monkeypatch):
     records = spark.range(2_000_000).selectExpr("id % 2 AS patient_id")
     assert "salt" not in plan_of(fitting.join(records).groupBy().count())
     assert "salt" in plan_of(too_large.join(records).groupBy().count())
+
+
+@pytest.mark.parametrize("wide", ["repeat('x', 2000)", "sequence(1, 300)", "map(1, array(repeat('x', 2000)))"])
+def test_a_short_but_wide_lookup_is_not_broadcast(spark, monkeypatch, wide):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    rows = spark.range(10).selectExpr("id AS patient_id", f"{wide} AS note")
+    assert Lookup.store(rows.drop("note")).small and not Lookup.store(rows).small
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert Lookup.store(rows).small

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
 
 from wardlens.functions.codes import is_one_of
 from wardlens.functions.times import time_block
 from wardlens.records import union_all
 from wardlens.runtime import materialize, shuffle_width
 
-# Lookup rows hold an id and a few numbers, so this many make a hash table of about 100 MB.
+# Both limits make a hash table of about 100 MB. A session that sets its own broadcast threshold replaces the second.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
 PUSHDOWN_KEYS = 500
 
 # The heaviest keys above a minimum size are salted. Any other key then holds under 0.1% of a large table.
@@ -51,6 +53,27 @@ def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def _byte_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_BYTES
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a hash table: a slot of eight bytes, and whatever that points to."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, kind.elementType)), slot)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    return _bytes_of(F.unwrap_udt(value), kind.sqlType()) if isinstance(kind, UserDefinedType) else slot
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Narrow rows, a few per key, that records are joined with: a cohort, say. They are computed once and measured.
@@ -64,10 +87,10 @@ class Lookup:
 
     @classmethod
     def store(cls, rows: DataFrame) -> "Lookup":
-        """Compute ``rows``. They count as small up to ``BROADCAST_ROWS``, unless the session forbids broadcasts."""
+        """Compute ``rows``. They count as small if both their number and their bytes are within the limits."""
         stored = materialize(rows)
-        forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return cls(stored, not forbidden and stored.select().offset(BROADCAST_ROWS).isEmpty())
+        count, size = stored.agg(F.count("*"), F.sum(_bytes_of(F.struct(*stored.columns), stored.schema))).first()
+        return cls(stored, count <= BROADCAST_ROWS and (size or 0) <= _byte_limit(rows.sparkSession))
 
     def join(self, records: DataFrame, keys: Sequence[str] = ("patient_id",), how: str = "inner") -> DataFrame:
         """An inner or any left join of ``records`` with these rows."""
