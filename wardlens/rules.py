@@ -43,9 +43,10 @@ CHART_CONCEPTS = (
 # Bedside item ids under which urine output is charted.
 URINE_OUTPUT = CodeGroup(
     "UO",
-    tuple(
-        "55 56 57 61 65 69 85 94 96 288 405 428 473 651 715 1922 2042 2068 2111 2119 2130 2366 2463 2507 2510 "
-        "2592 2676 2810 2859 3053 3175 3462 3519 3966 3987 4132 4253 5927".split()
+    (
+        "55", "56", "57", "61", "65", "69", "85", "94", "96", "288", "405", "428", "473", "651", "715", "1922", "2042",
+        "2068", "2111", "2119", "2130", "2366", "2463", "2507", "2510", "2592", "2676", "2810", "2859", "3053", "3175",
+        "3462", "3519", "3966", "3987", "4132", "4253", "5927",
     ),
 )
 
