@@ -7,11 +7,12 @@ from pyspark.ml.functions import array_to_vector
 
 from tests import plain_models as plain
 from tests.support import at, make_records, rows_of
+from wardlens.models.clusters import BUCKETS, fit_mixture, in_buckets
 from wardlens.models.logistic import fit_logistic
 from wardlens.models.reduction import fit_components, fit_reduction, fit_scaling
 from wardlens.models.risk import fit_risk_model
 from wardlens.models.saved import SavedModel
-from wardlens.models.svm import assess, fit_svm
+from wardlens.models.svm import assess, fit_svm, iteration_budgets
 from wardlens.models.validation import grid_search, hold_out, with_fold, with_split
 from wardlens.operators.vectors import PatientFeatures
 from wardlens.plans.study import study_records, train_and_evaluate
@@ -157,3 +158,33 @@ def test_a_saved_model_scores_the_same_and_matches_features_by_name(spark, sampl
     scores = rows_of(loaded.model.score_by_name(others), "patient_id", "known_features", "score")
     expected = rows_of(model.score(examples_of(spark, [[1, 0, 0, 2], [0, 0, 0, 0]])), "patient_id", "score")
     assert scores == [(0, 2, expected[0][1]), (1, 0, expected[1][1])]
+
+
+def test_all_fits_together_keep_to_the_budget_and_an_unproven_one_warns(spark, sample):
+    assert all(sum(iteration_budgets(budget)) == budget for budget in range(1, 101))
+    with pytest.warns(UserWarning, match="above its minimum"):
+        fit_svm(examples_of(spark, *sample), ModelSettings(components=4, iterations=1))
+
+
+def test_even_a_small_cohort_is_clustered_by_many_tasks(spark, sample):
+    tasks = in_buckets(examples_of(spark, *sample), BUCKETS).selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == BUCKETS
+
+
+def test_memberships_equal_the_posterior_also_for_an_outlier(spark):
+    dice = np.random.default_rng(2)
+    points = np.concatenate([dice.normal(centre, spread, (150, 3)) for centre, spread in ((0, 1), (3, 1.5))])
+    mixture = fit_mixture(examples_of(spark, points), profiles=2, buckets=2)
+    points = np.concatenate([points, [[90, -70, 80]]])
+    logs = np.column_stack(
+        [
+            np.log(weight) - np.linalg.slogdet(spread)[1] / 2
+            - ((points - mean) @ np.linalg.inv(spread) * (points - mean)).sum(axis=1) / 2
+            for weight, mean, spread in zip(mixture.weights, mixture.means, mixture.covariances)
+        ]
+    )
+    posterior = np.exp(logs - np.logaddexp.reduce(logs, axis=1, keepdims=True))
+    memberships = mixture.memberships(examples_of(spark, points))
+    rows = rows_of(memberships, "patient_id", "profile", "membership", "most_likely")
+    assert [row[2] for row in rows] == pytest.approx(posterior.ravel(), abs=1e-9) and posterior[-1].max() == 1
+    assert [row[3] for row in rows] == (posterior > 0.5).ravel().tolist()

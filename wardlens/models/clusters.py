@@ -1,34 +1,40 @@
-"""Clinical profiles found without labels, from patients' vectors ``features``."""
+"""Clinical profiles found without labels, from patients' vectors ``features``.
 
-import math
+Spark ML draws its starting points by the position of rows. So both fits first deal the patients into ``buckets`` hash
+buckets, each sorted and each a task. Equal patients, seed and number of buckets then give the same fit from any files
+and on any cluster. Raise ``buckets`` to use more cores; like the seed, it may lead to another local optimum.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import computed_once
+from wardlens.functions.vectors import dot
 from wardlens.operators.vectors import with_points
 from wardlens.runtime import collect_bounded, materialize, run_concurrently, small_frame
 
-PATIENTS_PER_TASK = 100_000
+BUCKETS = 32
 
 
-def _in_fixed_order(patients: DataFrame) -> DataFrame:
-    """Spark ML draws starting points by position, so a seed only fixes them if the rows always lie the same way."""
-    tasks = max(1, math.ceil(patients.count() / PATIENTS_PER_TASK))
-    return materialize(patients.repartition(tasks, "patient_id").sortWithinPartitions("patient_id"))
+def in_buckets(patients: DataFrame, buckets: int) -> DataFrame:
+    return materialize(patients.repartition(buckets, "patient_id").sortWithinPartitions("patient_id"))
 
 
-def cluster_patients(patients: DataFrame, clusters: int = 4, seed: int = 42, starts: int = 3) -> DataFrame:
+def cluster_patients(
+    patients: DataFrame, clusters: int = 4, seed: int = 42, starts: int = 3, buckets: int = BUCKETS
+) -> DataFrame:
     """Replace ``features`` by a k-means ``cluster`` and the ``distance`` to the mean of that cluster.
 
     Of ``starts`` seeded fits the tightest is kept, since a single one can spend a centre on a few outliers.
     Clusters are numbered from 1 by their lowest patient id.
     """
     spark = patients.sparkSession
-    points = _in_fixed_order(patients)
+    points = in_buckets(patients, buckets)
     fits = run_concurrently(
         spark, lambda start: KMeans(k=clusters, seed=seed + start, maxIter=100).fit(points), range(starts)
     )
@@ -47,15 +53,49 @@ def cluster_patients(patients: DataFrame, clusters: int = 4, seed: int = 42, sta
     return placed.selectExpr("* EXCEPT (prediction, point, centre)", f"{distance} AS distance")
 
 
-def mixture_memberships(patients: DataFrame, profiles: int = 4, seed: int = 42) -> DataFrame:
-    """One row per patient and ``profile`` of a Gaussian mixture, with the patient's ``membership`` in it."""
-    points = _in_fixed_order(patients)
-    mixture = GaussianMixture(k=profiles, seed=seed, tol=1e-3 * points.count()).fit(points)
-    numbers = (np.argsort(np.argsort(-np.array(mixture.weights), kind="stable")) + 1).tolist()
-    shares = F.posexplode(vector_to_array(F.col("probability"))).alias("place", "membership")
-    return (
-        mixture.transform(points)
-        .select("*", shares)
-        .withColumns({"profile": F.lit(numbers)[F.col("place")], "most_likely": F.expr("place = prediction")})
-        .drop("features", "probability", "prediction", "place")
-    )
+@dataclass(frozen=True, eq=False)
+class Mixture:
+    """The weight, mean and covariance of each Gaussian profile, heaviest first."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    def _log_joint(self, profile: int) -> Column:
+        """The logarithm of weight times density at ``point``, up to a constant that all profiles share.
+
+        As in the fit, directions in which a profile does not vary are left out.
+        """
+        variances, axes = np.linalg.eigh(self.covariances[profile])
+        varies = variances > np.finfo(float).eps * variances.max() * len(variances)
+        whitening = (axes[:, varies] / np.sqrt(variances[varies])).T
+        squares = (F.pow(dot("point", row, -row @ self.means[profile]), 2) for row in whitening)
+        return float(np.log(self.weights[profile]) - np.log(variances[varies]).sum() / 2) - sum(squares, F.lit(0.0)) / 2
+
+    def memberships(self, patients: DataFrame) -> DataFrame:
+        """One row per patient and ``profile``, from 1, with its posterior ``membership`` and ``most_likely``.
+
+        Posteriors are taken in log space. Spark's own put a floor under the densities, which gives a patient far from
+        all profiles an equal share in each.
+        """
+        logs = F.array(*map(self._log_joint, range(len(self.weights))))
+        return (
+            with_points(patients)
+            .select("*", computed_once(logs=logs))
+            .selectExpr("* EXCEPT (point, logs)", "transform(logs, log -> exp(log - array_max(logs))) AS odds")
+            .selectExpr("*", "posexplode(odds) AS (place, share)")
+            .selectExpr(
+                "* EXCEPT (odds, place, share)",
+                "place + 1 AS profile",
+                "share / aggregate(odds, 0D, (sum, term) -> sum + term) AS membership",
+                "place + 1 = array_position(odds, 1D) AS most_likely",
+            )
+        )
+
+
+def fit_mixture(patients: DataFrame, profiles: int = 4, seed: int = 42, buckets: int = BUCKETS) -> Mixture:
+    points = in_buckets(patients, buckets)
+    fitted = GaussianMixture(k=profiles, seed=seed, tol=1e-3 * points.count()).fit(points)
+    means, covariances = zip(*((gaussian.mean.toArray(), gaussian.cov.toArray()) for gaussian in fitted.gaussians))
+    order = np.argsort(-np.array(fitted.weights), kind="stable")
+    return Mixture(*(np.array(values)[order] for values in (fitted.weights, means, covariances)))

@@ -1,5 +1,7 @@
 """Fitting a linear support vector machine on examples with a ``label`` and a vector ``features``."""
 
+import warnings
+
 import numpy as np
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import vector_to_array
@@ -9,9 +11,12 @@ from pyspark.sql import functions as F
 from wardlens.functions.vectors import dot
 from wardlens.models.descent import LinearSvm, descend, step_sizes
 from wardlens.rules import ModelSettings
+from wardlens.runtime import materialize
 
-FIRST_TRY_ITERATIONS = 10
+SHORT_FITS = (7, 18)
 ACCEPTED_GAP = 0.005
+# Half-widths of the band around a margin of 1 in which an example counts in part when a fit is assessed.
+MARGIN_BANDS = (0.01, 0.1)
 
 # Declaring both classes lets the solver accept a training set in which only one of them occurs.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -20,35 +25,53 @@ BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def assess(examples: DataFrame, weights: np.ndarray, regularization: float) -> tuple[float, float]:
     """The objective at ``weights``, and a bound on how far it lies above the smallest possible value.
 
-    The objective is strongly convex, so the bound is the squared length of a subgradient over twice the
-    regularization.
+    Any shares from 0 to 1 for the examples give a value of the dual problem, which no objective can fall below. Here
+    a share falls from 1 to 0 as the example's margin passes 1.
     """
-    pulls = ", ".join(f"avg(IF(margin < 1, sign * point[{place}], 0D))" for place in range(len(weights)))
-    hinge, pull = (
+
+    def dual_terms(band: float) -> str:
+        share = f"least(1D, greatest(0D, 0.5 + (1 - margin) / {2 * band}D))"
+        pulls = ", ".join(f"avg({share} * sign * point[{place}])" for place in range(len(weights)))
+        return f"array(avg({share}), {pulls})"
+
+    hinge, *duals = (
         examples.select(F.expr("2 * label - 1 AS sign"), vector_to_array(F.col("features")).alias("point"))
         .withColumn("margin", F.col("sign") * dot("point", weights))
-        .selectExpr("avg(greatest(0D, 1 - margin))", f"array({pulls})")
+        .selectExpr("avg(greatest(0D, 1 - margin))", *map(dual_terms, MARGIN_BANDS))
         .first()
     )
-    gradient = regularization * weights - np.array(pull)
-    return float(hinge + regularization / 2 * weights @ weights), float(gradient @ gradient / (2 * regularization))
+    objective = float(hinge + regularization / 2 * weights @ weights)
+    floor = max(share - float(np.dot(pull, pull)) / (2 * regularization) for share, *pull in duals)
+    return objective, objective - floor
+
+
+def iteration_budgets(iterations: int) -> list[int]:
+    """Lengths of fits that rise and add up to ``iterations``."""
+    budgets = []
+    for short in SHORT_FITS:
+        if iterations - sum(budgets) > 2 * short:
+            budgets.append(short)
+    return [*budgets, iterations - sum(budgets)]
 
 
 def fit_svm(examples: DataFrame, settings: ModelSettings) -> LinearSvm:
     """Minimize hinge loss plus an L2 penalty, with no intercept, on vectors of ``settings.components`` values.
 
     The hinge has a kink, at which the optimizer spends most of its passes over the data on line searches that gain
-    next to nothing. So a short fit is tried first and kept if it is provably within 0.5% of the minimum. Only
-    otherwise is the whole budget of iterations spent.
+    next to nothing, and it cannot resume a fit. So short fits are tried first, and one is kept as soon as it is
+    provably within 0.5% of the minimum. All fits together take at most ``settings.iterations``. If those run out
+    without such a proof, the last fit is returned with a warning.
     """
     if settings.solver == "descent":
         return descend(examples, np.zeros(settings.components), step_sizes(settings), settings.regularization)[-1]
 
-    training = examples.select(F.expr("double(label)").alias("label", metadata=BINARY_LABEL), "features")
+    training = materialize(examples.select(F.expr("double(label)").alias("label", metadata=BINARY_LABEL), "features"))
     solver = LinearSVC(regParam=settings.regularization, fitIntercept=False, standardization=False)
-    for iterations in sorted({min(FIRST_TRY_ITERATIONS, settings.iterations), settings.iterations}):
+    for iterations in iteration_budgets(settings.iterations):
         weights = solver.setMaxIter(iterations).fit(training).coefficients.toArray()
         objective, gap = assess(training, weights, settings.regularization)
         if gap <= ACCEPTED_GAP * (objective - gap):
             break
+    else:
+        warnings.warn(f"the SVM's objective of {objective:.4g} may lie up to {gap:.2g} above its minimum", stacklevel=2)
     return LinearSvm(weights, objective)

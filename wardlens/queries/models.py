@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.codes import text_array
-from wardlens.models.clusters import cluster_patients, mixture_memberships
+from wardlens.models.clusters import cluster_patients, fit_mixture
 from wardlens.models.descent import descend, step_sizes
 from wardlens.models.logistic import fit_logistic
 from wardlens.models.reduction import fit_reduction, fit_scaling
@@ -111,5 +111,6 @@ def patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_mixture_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's soft membership in the four profiles of a Gaussian mixture on the principal components."""
-    memberships = mixture_memberships(_projected(spark, data_dir))
+    patients = _projected(spark, data_dir)
+    memberships = fit_mixture(patients).memberships(patients)
     return by_subject(memberships, "subject_id", "label", "profile", "membership", "most_likely")
