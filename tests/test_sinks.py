@@ -96,6 +96,8 @@ def test_rewriting_a_month_replaces_it_and_nothing_else(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(concept" in plan_of(store.read().where("concept = 'HR'"))
     store.write(readings((7, "RR", 3), (8, "RR", 4)))
     assert stored() == [(5, "HR", 2), (7, "RR", 3), (8, "RR", 4)]
+    store.register("live_readings")
+    assert rows_of(spark.sql("SELECT patient_id FROM live_readings WHERE concept = 'RR'")) == [(7,), (8,)]
 
 
 def test_batches_are_appended_once_and_merged_in_tiers(spark, tmp_path):

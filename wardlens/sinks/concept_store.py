@@ -63,6 +63,10 @@ class ConceptStore:
                 replaced.update(contents["months"])
         return union_all(parts)
 
+    def register(self, name: str) -> None:
+        """Offer the months that are live now as a SQL view. The root folder itself also holds replaced months."""
+        self.read().createOrReplaceTempView(name)
+
     def records(self, diagnoses: DataFrame, rules: StudyRules) -> Records:
         """The input of a study, whose readings come from just the folders of the concepts that ``rules`` name."""
         stored = self.read()
