@@ -1,16 +1,14 @@
 """Held-out accuracy on the largest sample tables, where there are enough patients for it to be stable."""
 
-import os
-
 import pytest
 
 from tests.support import pairwise_auc
-from wardlens.queries import streams, studies
+from wardlens.queries import stores, streams, studies
 
 
 @pytest.fixture(scope="module")
-def run(spark):
-    return lambda query: query(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).toArrow().to_pandas()
+def run(spark, data_root):
+    return lambda query: query(spark, f"{data_root}/sf0.1").toArrow().to_pandas()
 
 
 def test_the_leaking_label_makes_the_original_study_look_nearly_perfect(run):
@@ -30,3 +28,7 @@ def test_a_saved_model_carries_over_to_other_patients(run):
 def test_model_updates_gain_more_than_they_lose(run):
     versions = run(streams.stream_model_update)
     assert (versions["auc"] > 0.65).all() and (versions["auc"] - versions["auc_before"]).mean() > 0
+
+
+def test_a_model_of_the_feature_store_predicts_without_the_label_codes(run):
+    assert 0.75 < run(stores.feature_store_to_model)["auc"][0] < 0.9

@@ -4,18 +4,21 @@ from itertools import product
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from tests import plain_models as plain
-from tests.support import pairwise_auc, run_sql, session_settings
+from tests.support import assert_same_table, pairwise_auc, run_sql, session_settings
 from wardlens.models import validation
-from wardlens.queries import models, streams, studies
-from wardlens.queries.cohorts_sql import INDEX_TIME, LABELS
-from wardlens.queries.features_sql import CORRECTED_FEATURE_TABLE, FEATURE_TABLE
+from wardlens.models.saved import SavedModel
+from wardlens.queries import models, stores, streams, studies
+from wardlens.queries.cohorts_sql import CORRECTED_COHORT, INDEX_TIME, LABELS
+from wardlens.queries.features_sql import CORRECTED_FEATURE_TABLE, DIAGNOSIS_COUNTS, FEATURE_TABLE, LAST_VALUES
 from wardlens.queries.grouping_sql import CHART_READINGS_WITH_URINE, LAB_READINGS
-from wardlens.queries.loading_sql import EXTRACT_RECORDS
-from wardlens.queries.studies_sql import EXTRACT_PATIENT_FEATURES
+from wardlens.queries.studies_sql import EXTRACT_PATIENT_FEATURES, EXTRACTS_AS_TABLES
+from wardlens.sinks.versions import read_table
+from wardlens.sources.tables import RECORD_TABLES
 
 
 def cohort_of(sql, data_dir):
@@ -230,15 +233,7 @@ def assert_scored_by_corrected_model(scores, scored, corrected):
 
 
 def test_score_with_saved_model(run, corrected, ward_dir):
-    extracts_as_tables = f"""
-        WITH renamed AS (
-            SELECT kind, 0 AS row_id, patient_id AS subject_id, code AS itemid, code AS icd9_code, ts AS charttime,
-                   value AS valuenum
-            FROM ({EXTRACT_RECORDS})
-        ), chart_events AS (FROM renamed WHERE kind = 'chart'), lab_events AS (FROM renamed WHERE kind = 'lab'),
-        diagnoses AS (FROM renamed WHERE kind = 'diagnosis')
-    """
-    scored = cohort_of(f"{extracts_as_tables} SELECT * FROM ({CORRECTED_FEATURE_TABLE})", ward_dir)
+    scored = cohort_of(f"{EXTRACTS_AS_TABLES} SELECT * FROM ({CORRECTED_FEATURE_TABLE})", ward_dir)
     result = run(studies.score_with_saved_model)
     assert result["patient_id"].tolist() == scored.table.index.tolist()
     assert result["label"].tolist() == scored.labels.tolist()
@@ -257,9 +252,68 @@ def test_stream_risk_scores(run, corrected, ward_dir):
     assert_scored_by_corrected_model(result["score"], scored, corrected)
 
 
-def test_stream_model_update_learns_in_every_batch(run):
-    result = run(streams.stream_model_update)
+@pytest.fixture(scope="module")
+def model_versions(run):
+    return run(streams.stream_model_update)
+
+
+def test_stream_model_update_learns_from_every_delivery(model_versions):
+    result = model_versions
     assert result["version"].tolist() == [1, 2, 3]
     assert result["examples_seen"].equals(result["train_patients"].cumsum())
     assert (result["objective"][1:] < result["objective_before"][1:]).all()
     assert result["auc"].iloc[-1] > 0.65
+
+
+@pytest.mark.parametrize("files", [4, 7])
+def test_model_versions_do_not_depend_on_how_rows_lie_in_files(spark, model_versions, ward_dir, tmp_path, files):
+    for table in RECORD_TABLES:
+        rows, folder = pq.read_table(table.path(ward_dir)), tmp_path / f"{table.name}.parquet"
+        folder.mkdir()
+        for number in range(files):
+            pq.write_table(rows.take(np.arange(number, len(rows), files)), folder / f"{number}.parquet")
+    assert_allclose(streams.stream_model_update(spark, str(tmp_path)).toPandas(), model_versions, rtol=1e-7)
+
+
+def test_feature_store_to_model(run, ward_dir):
+    features = f"""
+        SELECT * FROM ({FEATURE_TABLE}) WHERE feature NOT IN ('78552', '99592')
+        UNION ALL SELECT subject_id, 'last_' || concept, value FROM ({LAST_VALUES})
+    """
+    cohort = cohort_of(f"SELECT * FROM ({features}) JOIN ({LABELS}) USING (subject_id)", ward_dir)
+    result = run(stores.feature_store_to_model)
+    assert_hold_out(result, cohort, fit_on_training_only=True)
+    assert result["features_present"].tolist() == cohort.table.count(axis=1).tolist()
+    assert set(result["dimension"]) == {cohort.table.shape[1]}
+
+
+def test_early_warning_backtest_equals_scoring_each_moment_on_its_own(spark, ward_dir, tmp_path, capsys):
+    result = studies.early_warning_backtest(spark, ward_dir, str(tmp_path)).toArrow()
+    model = SavedModel.load(spark, f"{tmp_path}/model").model
+    weights = ", ".join(f"('{name}', {weight:.17e})" for name, weight in zip(model.names, model.weights_per_unit))
+    expected = run_sql(
+        f"""{EXTRACTS_AS_TABLES}, readings AS MATERIALIZED (
+            SELECT *, true AS windowed FROM ({CHART_READINGS_WITH_URINE})
+            UNION ALL SELECT *, false FROM ({LAB_READINGS})
+        ), times AS (SELECT DISTINCT subject_id, ts AS moment FROM readings), cells AS (
+            SELECT subject_id, moment, concept AS feature, avg(value) AS value
+            FROM times JOIN readings USING (subject_id)
+            WHERE ts <= moment AND (NOT windowed OR ts >= moment - INTERVAL 30 HOUR) GROUP BY ALL
+            UNION ALL SELECT subject_id, moment, feature, value FROM times JOIN ({DIAGNOSIS_COUNTS}) USING (subject_id)
+        ), scores AS (
+            SELECT subject_id, moment, sum(value * weight) - ({model.weights_per_unit @ model.means:.17e}) AS score
+            FROM cells JOIN (VALUES {weights}) AS model(feature, weight) USING (feature) GROUP BY ALL
+        ), onsets AS (SELECT *, if(label = 1, index_ts + INTERVAL 22 HOUR, NULL) AS onset_ts FROM ({CORRECTED_COHORT}))
+        SELECT subject_id AS patient_id, label, count(*) AS moments, count(*) FILTER (score > 0) AS alarms,
+               min(moment) FILTER (score > 0) AS first_alarm_ts, onset_ts,
+               epoch_us(onset_ts - first_alarm_ts) / 3600e6 AS warning_hours,
+               max(score) FILTER (label = 0 OR moment < onset_ts) AS peak_score, arg_max(score, moment) AS last_score
+        FROM scores JOIN onsets USING (subject_id) GROUP BY subject_id, label, onset_ts""",
+        ward_dir,
+    )
+    assert_same_table(result, expected)
+    patients = expected.to_pandas()
+    assert read_table(spark, f"{tmp_path}/scores").count() == patients["moments"].sum()
+    warned = (patients.query("label == 1")["warning_hours"] > 0).mean()
+    alarmed = (patients.query("label == 0")["alarms"] > 0).mean()
+    assert f"before onset: {warned:.1%}. Negatives ever alarmed: {alarmed:.1%}." in capsys.readouterr().out

@@ -7,6 +7,9 @@ import pytest
 from tests.support import plan_of, session_settings
 from wardlens.operators import joins
 from wardlens.queries import cohorts, episodes, evaluation, features, grouping, loading
+from wardlens.sources.exports import lines_of_texts
+from wardlens.sources.extracts import ExtractPaths, load_extracts
+from wardlens.sources.tables import EXPORT_FILES
 
 
 @pytest.fixture
@@ -25,11 +28,24 @@ def test_item_filters_reach_the_scan_and_unused_columns_are_not_read(plan):
     assert "ReadSchema: struct<subject_id:bigint,itemid:string,charttime:timestamp_ntz,valuenum:double>" in scan
 
 
-@pytest.mark.parametrize("query", [grouping.filter_by_code_list, loading.load_extracts, loading.raw_export_load])
+@pytest.mark.parametrize("query", [grouping.filter_by_code_list, loading.load_extracts])
 def test_loading_neither_shuffles_nor_calls_python(plan, query):
     assert not re.search("Exchange|Python|Arrow", plan(query))
 
 
+def test_only_oversized_exports_are_shuffled_and_headers_need_no_split(spark, sample_dir, plan):
+    parsing = plan(loading.ingest_raw_chart)
+    assert not re.search("Python|Arrow", parsing) and shuffle_keys(parsing) == []
+    lines = lines_of_texts(EXPORT_FILES.read(spark, sample_dir))
+    headers = plan_of(lines.where("line IS NULL"))
+    assert headers.count("FileScan") == 1 and "split(" not in headers
+
+
+def test_a_study_reads_parsed_records_and_not_the_text_again(spark, sample_dir):
+    records = load_extracts(spark, ExtractPaths.of_tables(sample_dir))
+    assert not re.search("split|RLIKE|_extract.parquet", plan_of(records.stacked()))
+
+
 def test_a_line_is_split_and_parsed_once(plan):
     parsing = plan(loading.load_chart_extract)
     assert (parsing.count("split("), parsing.count("RLIKE")) == (1, 2)

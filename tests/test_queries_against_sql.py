@@ -30,6 +30,7 @@ from wardlens.queries import (
 
 STATED = [
     (studies.extracts_to_patient_vectors, studies_sql.EXTRACT_PATIENT_FEATURES),
+    (studies.feature_drift_report, studies_sql.FEATURE_DRIFT),
     (loading.load_code_lists, loading_sql.CODE_LISTS),
     (loading.load_extracts, loading_sql.EXTRACT_RECORDS),
     (loading.load_chart_extract, loading_sql.EXTRACT_CHART),
@@ -76,6 +77,7 @@ STATED = [
     (features.feature_dictionary, features_sql.FEATURE_DICTIONARY),
     (features.encode_features, features_sql.ENCODED_FEATURES),
     (features.build_vectors, features_sql.VECTOR_CELLS),
+    (features.long_features_to_vectors, features_sql.CODE_FEATURES),
     (features.preview_vectors, features_sql.VECTOR_PREVIEW),
     (features.attach_labels, features_sql.EXAMPLE_SUMMARIES),
     (models.standardize_features, models_sql.STANDARDIZED_FEATURES),

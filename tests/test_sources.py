@@ -1,6 +1,7 @@
 """Reading real text files. All records and all damaged lines here are made up for the tests."""
 
 import gzip
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 
 from tests.support import assert_same_table, rows_of, session_settings
 from wardlens.operators.audits import profile_text_columns
-from wardlens.queries import loading
+from wardlens.queries import loading, studies
 from wardlens.records import KINDS
 from wardlens.runtime import small_frame
 from wardlens.sinks.versions import read_table
@@ -133,3 +134,53 @@ def test_an_empty_export_field_is_dropped_but_a_malformed_one_is_set_aside(spark
     with pytest.raises(MalformedRecordError, match="yesterday"):
         load_exports(read_export_lines(spark, clean, damaged, diagnoses), True, str(tmp_path / "quarantine"))
     assert rows_of(read_table(spark, str(tmp_path / "quarantine")), "kind", "reason") == [("lab", "bad_time")]
+
+
+@pytest.mark.parametrize(
+    "query", [studies.shock_risk_study, studies.extracts_to_patient_vectors, loading.raw_export_load]
+)
+def test_rejects_are_set_aside_and_reported_by_default(spark, ward_dir, caplog, query):
+    query(spark, ward_dir)
+    count, path = re.search(r"Set aside (\d+) malformed lines in (\S+)", caplog.text).groups()
+    rejects = spark.read.parquet(path)
+    assert rejects.where("line != '' AND reason IS NOT NULL").count() == int(count) > 0
+    if "line_id" in rejects.columns:
+        listed = loading.extract_rejects(spark, ward_dir)
+        assert rows_of(rejects, *listed.columns) == rows_of(listed)
+
+
+def test_a_table_is_known_by_its_content_and_a_mismatch_is_refused(spark, tmp_path):
+    table = str(tmp_path / "diagnosis lines")
+    small_frame(spark, [(1, "7,4280")], "line_id bigint, line string").write.parquet(table)
+    assert rows_of(load_extract(spark, "diagnosis", table)) == [("7", "4280")]
+    assert rows_of(load_extract(spark, "diagnosis", write(tmp_path / "text", "PAR1,4280"))) == [("PAR1", "4280")]
+    with pytest.raises(ValueError, match="should hold text files"):
+        load_extract(spark, "diagnosis", table, file_format="text")
+    with pytest.raises(ValueError, match="should hold parquet files"):
+        load_extract(spark, "diagnosis", write(tmp_path / "misnamed.parquet", "7,4280"))
+    spark.range(1).write.parquet(str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="lacks the columns line_id, line"):
+        load_extract(spark, "diagnosis", str(tmp_path / "other"))
+
+
+@pytest.fixture(params=["file", "table"])
+def diagnosis_export(request, spark, tmp_path):
+    """Gives the lines of one diagnosis export, read as a file or as a text in a table."""
+
+    def lines(text):
+        if request.param == "file":
+            return exports.lines_of_files(spark, write(tmp_path / "a.csv", text)).selectExpr("'diagnosis' AS kind", "*")
+        files = small_frame(spark, [("diagnosis", "a.csv", text)], "kind string, file_path string, csv_text string")
+        return exports.lines_of_texts(files)
+
+    return lines
+
+
+def test_a_byte_order_mark_is_no_part_of_the_header(diagnosis_export):
+    records = load_exports(diagnosis_export("\ufeffSUBJECT_ID,ICD9_CODE\r\n1,042"), strict=True)
+    assert rows_of(records.diagnoses) == [("1", "042")]
+
+
+def test_a_header_without_a_needed_column_is_reported(diagnosis_export):
+    with pytest.raises(MalformedRecordError, match=r"reason='missing_column', file_path='.*a\.csv'"):
+        load_exports(diagnosis_export("PATIENT,ICD9_CODE\n1,042"), strict=True)

@@ -21,7 +21,7 @@ from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ORIGINAL
 from wardlens.runtime import small_frame
 from wardlens.sinks.batches import MERGE_EVERY
 from wardlens.sources.tables import CHART_EVENTS, DIAGNOSES, LAB_EVENTS, RECORD_TABLES
-from wardlens.streaming.feeds import replay_table, watch_lines, watch_table
+from wardlens.streaming.feeds import BATCH_BYTES, replay_table, watch_lines, watch_table
 from wardlens.streaming.ingest import ExtractIngest
 from wardlens.streaming.job import STATE_SETTINGS
 from wardlens.streaming.pressure import HypotensionAlerts, LabsAfterLowPressure
@@ -108,16 +108,18 @@ def test_late_pressures_create_move_and_withdraw_alerts(spark, tmp_path):
     assert hospital.deliver(pressures((1, 20, 120), (1, 65, 120))) == [bystander]
 
 
-def test_alerts_stay_equal_to_a_batch_run_in_any_arrival_order_and_across_a_merge(spark, tmp_path):
+@pytest.mark.parametrize("step", [15, 700], ids=["within hours", "over days"])
+def test_alerts_stay_equal_to_a_batch_run_in_any_arrival_order_and_across_a_merge(spark, tmp_path, step):
     dice = random.Random(4)
     job, arrived = HypotensionAlerts(spark, str(tmp_path)), []
     schema = "patient_id bigint, ts timestamp_ntz, value double"
     for batch_id in range(MERGE_EVERY - 4, MERGE_EVERY + 1):
-        rows = [(dice.randrange(40), at(22, 15 * dice.randrange(16)), dice.choice([70, 89, 90, 95])) for _ in range(90)]
+        times = [at(22, step * dice.randrange(16)) for _ in range(90)]
+        rows = [(dice.randrange(40), time, dice.choice([70, 89, 90, 95])) for time in times]
         arrived += rows
         job.apply_batch(small_frame(spark, rows, schema), batch_id)
         assert rows_of(job.read()) == rows_of(episode_alerts(small_frame(spark, arrived, schema), ORIGINAL))
-    assert len(job.pressures.folder.live()) == 2
+    assert len(job.log.pressures.records.folder.live()) == 2
 
 
 def test_labs_match_lows_whichever_arrives_first(spark, tmp_path):
@@ -137,7 +139,7 @@ def test_labs_match_lows_whichever_arrives_first(spark, tmp_path):
 def test_ingest_resumes_between_its_two_tables(spark, tmp_path):
     def run():
         job = ExtractIngest(spark, str(tmp_path / "job"), small_frame(spark, [("211",), ("7102",)], "code string"))
-        return job, job.catch_up(watch_lines(spark, str(tmp_path / "lines"), files_per_batch=1))
+        return job, job.catch_up(watch_lines(spark, str(tmp_path / "lines"), batch_bytes=1))
 
     (tmp_path / "lines").mkdir()
     # Made-up lines: two equal good ones, a malformed one, an unlisted one and one without a concept.
@@ -170,11 +172,17 @@ def test_risk_scores_follow_the_latest_reading(spark, tmp_path, model_dir):
     ]
 
 
-def test_merging_the_history_drops_only_expired_chart_readings(spark, tmp_path, model_dir):
-    chart = [(1, "211", at(0), 1), (1, "211", at(1), 2), (1, "211", at(31), 3), (2, "211", at(0), 4)]
-    rows = history_rows(make_records(spark, chart, [(1, "51006", at(-99), 5)], [(3, "4280")]), CORRECTED)
-    kept = RiskScores(spark, str(tmp_path / "job"), model_dir).drop_expired(rows)
-    assert rows_of(kept) == rows_of(rows.where("value IS DISTINCT FROM 1"))
+def test_risk_scores_keep_old_lab_results_but_not_old_chart_readings_across_a_merge(spark, tmp_path, model_dir):
+    job = RiskScores(spark, str(tmp_path / "job"), model_dir)
+    batches = [
+        {"chart": [(1, "211", at(0), 500)], "labs": [(1, "51006", at(-9000), 5)], "diagnoses": [(1, "4280")]},
+        {"chart": [(1, "211", at(1), 20), (2, "211", at(0), 40)]},
+        {"chart": [(1, "211", at(31), 40)], "labs": [(1, "51006", at(2), 7)]},
+    ]
+    for batch_id, records in enumerate(batches, MERGE_EVERY - 2):
+        job.apply_batch(history_rows(make_records(spark, **records), CORRECTED), batch_id)
+    assert len(job.history.summaries.folder.live()) == 2
+    assert rows_of(job.read()) == [(1, at(31), 3, 1009), (2, at(0), 1, 4)]
 
 
 def test_model_updates_wait_for_both_classes_and_continue_after_a_stop(spark, tmp_path):
@@ -207,11 +215,11 @@ def test_model_updates_wait_for_both_classes_and_continue_after_a_stop(spark, tm
     assert np.ptp(third.weights / second.weights) > 1e-3, "one surprising patient must turn the weights a little"
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path, files):
+@pytest.mark.parametrize(("files", "batch_bytes", "expected"), [(1, BATCH_BYTES, 3), (6, BATCH_BYTES, 3), (6, 1, 6)])
+def test_a_replay_delivers_every_row_once_in_bounded_batches(spark, tmp_path, files, batch_bytes, expected):
     spark.range(100, numPartitions=files).toDF("row_id").write.parquet(DIAGNOSES.path(str(tmp_path)))
     batches = []
-    writer = replay_table(spark, DIAGNOSES, str(tmp_path)).writeStream.trigger(availableNow=True)
+    writer = replay_table(spark, DIAGNOSES, str(tmp_path), batch_bytes).writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: batches.append([row.row_id for row in batch.collect()]))
     writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == list(range(100))
+    assert len(batches) == expected and sorted(row for batch in batches for row in batch) == list(range(100))

@@ -1,6 +1,7 @@
 """The command line: ``python -m wardlens --help``."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
@@ -22,7 +23,8 @@ from wardlens.sources.extracts import ExtractPaths, load_extracts
 
 
 def _paths(options: argparse.Namespace) -> ExtractPaths:
-    return ExtractPaths(options.chart, options.lab, options.diagnosis, options.chart_codes, options.lab_codes)
+    lists = (options.chart_codes, options.lab_codes)
+    return ExtractPaths(options.chart, options.lab, options.diagnosis, *lists, options.format)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -52,7 +54,10 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data_dir)
+    query = all_queries()[options.name]
+    if options.files and "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} writes no files of its own")
+    result = query(spark, options.data_dir, output=options.files) if options.files else query(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -65,8 +70,8 @@ def _text_inputs() -> argparse.ArgumentParser:
         inputs.add_argument(f"--{kind}", required=True, help=f"the {kind} file, or a folder of them")
     for kind in ("chart", "lab"):
         inputs.add_argument(f"--{kind}-codes", required=True, help=f"the allow-list of {kind} items")
-    inputs.add_argument("--strict", action="store_true", help="stop at a malformed line instead of leaving it out")
-    inputs.add_argument("--quarantine", help="a folder in which to store malformed lines")
+    inputs.add_argument("--strict", action="store_true", help="stop at a malformed line instead of setting it aside")
+    inputs.add_argument("--quarantine", help="the folder for malformed lines, instead of a new one that is logged")
     return inputs
 
 
@@ -94,10 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--output", required=True, help="the folder for the scores")
     score.set_defaults(run=_score)
 
+    for command in (study, score):
+        command.add_argument("--format", choices=("text", "parquet"), help="refuse extracts in the other format")
+
     query = commands.add_parser("query", help="run a ready-made query on a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    query.add_argument("--files", help="the folder for the models, stores or rejects that the query writes")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries")

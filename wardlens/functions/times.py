@@ -4,6 +4,9 @@
 expressions use intervals alone, so their results are the same in every session.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ def time_block(time: str, hours: int) -> Column:
     return F.expr(f"(({time}) - {EPOCH}) DIV INTERVAL {hours} HOURS")
 
 
+def interval_number(time: str, cutoffs: Sequence[datetime]) -> Column:
+    """How many of the ``cutoffs`` a time has reached; none if it is null."""
+    return F.expr(" + ".join(f"IF({time} >= TIMESTAMP_NTZ '{cutoff}', 1, 0)" for cutoff in cutoffs) or "0")
+
+
 def hours_between(start: str, end: str) -> Column:
     """Hours from ``start`` to ``end``, with their fraction."""
     return F.expr(f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND) / {MICROS_PER_HOUR}")

@@ -66,15 +66,20 @@ def compare_models(examples: DataFrame, models: Sequence[RiskModel]) -> list[flo
 
 
 def hold_out(
-    examples: DataFrame, names: Sequence[str], settings: ModelSettings, fit_on_training_only: bool = True
+    examples: DataFrame,
+    names: Sequence[str],
+    settings: ModelSettings,
+    fit_on_training_only: bool = True,
+    carry: Sequence[str] = (),
 ) -> HoldOutResult:
     """Fit on the train split, score everyone, and measure the area under ROC on the test split.
 
-    Without ``fit_on_training_only``, scaling and components are learned before the split, on all patients.
+    Without ``fit_on_training_only``, scaling and components are learned before the split, on all patients. The
+    scores keep the columns ``carry``.
     """
     split = with_split(examples, settings)
     model = fit_risk_model(split.where("split = 'train'"), names, settings, None if fit_on_training_only else examples)
-    scores = model.score(split).select("patient_id", "label", "split", "score")
+    scores = model.score(split).select("patient_id", "label", *carry, "split", "score")
     return HoldOutResult(model, scores, area_under_roc(scores.where("split = 'test'")).first().auc)
 
 

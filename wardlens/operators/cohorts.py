@@ -37,6 +37,11 @@ def _precursor_episodes(grouped: Records, rules: StudyRules) -> DataFrame:
     return low_episodes(pressures, rules).where("sustained")
 
 
+def is_low_pressure(rules: StudyRules) -> str:
+    """The SQL condition for a grouped reading that is a low pressure."""
+    return f"value < {float(rules.low_pressure)!r}D AND concept = {quoted(rules.pressure_concept)}"
+
+
 def with_index_time(cohort: DataFrame, lead_hours: int | str) -> DataFrame:
     """Set ``index_ts``; ``lead_hours`` is a number or the name of a column.
 
@@ -55,9 +60,8 @@ def build_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
     ``record_count`` that tells later joins whom to salt. All of it comes from one aggregation that is combined before
     the shuffle. Unless hypotension counts as the outcome, the records may be streams.
     """
-    is_low = f"value < {float(rules.low_pressure)!r}D AND concept = {quoted(rules.pressure_concept)}"
     evidence = [
-        grouped.chart.selectExpr("patient_id", "ts", f"IF({is_low}, ts, NULL) AS low_ts"),
+        grouped.chart.selectExpr("patient_id", "ts", f"IF({is_low_pressure(rules)}, ts, NULL) AS low_ts"),
         grouped.labs.select("patient_id", "ts"),
         grouped.diagnoses.selectExpr(
             "patient_id", f"code = {quoted(rules.outcome_code)} AS coded", "false AS hypotensive"

@@ -14,10 +14,13 @@ from wardlens.functions.codes import is_one_of, quoted
 from wardlens.functions.columns import named
 from wardlens.functions.times import hours_between
 from wardlens.operators.cohorts import with_index_time
+from wardlens.operators.concepts import is_reading
 from wardlens.operators.joins import Lookup
+from wardlens.operators.trailing import running_sums, spread_over_blocks, trailing_aggregates
 from wardlens.operators.vectors import PatientFeatures
 from wardlens.records import Records, union_all
-from wardlens.rules import StudyRules
+from wardlens.rules import CodeGroup, StudyRules
+from wardlens.runtime import materialize
 
 
 def observation_window(readings: DataFrame, cohort: Lookup, lookback_hours: int) -> DataFrame:
@@ -41,17 +44,32 @@ def concept_means(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return by_feature.agg(*named(value="avg(value)", readings="count(*)"))
 
 
+def code_features(entries: Records, cohort: Lookup, lookback_hours: int) -> DataFrame:
+    """A long table with a ``feature`` for every code of the ungrouped ``entries``, named like ``lab:51006``."""
+
+    def by_code(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where("code != ''").selectExpr("*", f"'{kind}:' || code AS concept")
+
+    chart = observation_window(by_code(entries.chart, "chart").where(is_reading()), cohort, lookback_hours)
+    means = concept_means(union_all([chart, by_code(entries.labs, "lab").where(is_reading())]))
+    return union_all([means.drop("readings"), diagnosis_counts(by_code(entries.diagnoses, "diagnosis"))])
+
+
+def _counted_diagnoses(diagnoses: DataFrame, rules: StudyRules) -> DataFrame:
+    label_codes = () if rules.label_codes_are_features else (rules.outcome_code, rules.precursor_code)
+    return diagnoses.where(~is_one_of("code", label_codes))
+
+
 def _observations(grouped: Records, cohort: Lookup, rules: StudyRules) -> list[DataFrame]:
     """The chart readings, lab results and diagnoses that the rules let into the features."""
     chart, labs, diagnoses = grouped
     if rules.labs_end_at_index:
         labs = readings_until_index(labs, cohort)
-    if not rules.label_codes_are_features:
-        diagnoses = diagnoses.where(~is_one_of("code", [rules.outcome_code, rules.precursor_code]))
+    diagnoses = _counted_diagnoses(diagnoses, rules)
     return [observation_window(chart, cohort, rules.lookback_hours), labs, diagnoses.selectExpr("*", "1D AS value")]
 
 
-def _aggregate(
+def aggregate_features(
     observations: Sequence[DataFrame], cohort: Lookup, rules: StudyRules, keys: Sequence[str], carry: Sequence[str]
 ) -> PatientFeatures:
     """All features in one aggregation, which each task reduces to a row per patient before the shuffle."""
@@ -70,7 +88,7 @@ def _aggregate(
 
 def patient_features(grouped: Records, cohort: Lookup, rules: StudyRules, carry: Sequence[str] = ()) -> PatientFeatures:
     """The features of every patient who has one, together with the cohort columns named in ``carry``."""
-    return _aggregate(_observations(grouped, cohort, rules), cohort, rules, ["patient_id"], carry)
+    return aggregate_features(_observations(grouped, cohort, rules), cohort, rules, ["patient_id"], carry)
 
 
 def features_by_lead(grouped: Records, cohort: DataFrame, rules: StudyRules, leads: Sequence[int]) -> PatientFeatures:
@@ -82,7 +100,40 @@ def features_by_lead(grouped: Records, cohort: DataFrame, rules: StudyRules, lea
 
     variants = Lookup.store(with_index_time(per_lead(cohort), "lead_hours"))
     observations = [per_lead(rows) for rows in _observations(grouped, variants, rules)]
-    return _aggregate(observations, variants, rules, ["patient_id", "lead_hours"], ["label"])
+    return aggregate_features(observations, variants, rules, ["patient_id", "lead_hours"], ["label"])
+
+
+def features_at_every_moment(
+    grouped: Records, cohort: Lookup, rules: StudyRules, carry: Sequence[str] = ()
+) -> PatientFeatures:
+    """A patient's features at each time ``ts`` at which they were measured, from no later reading.
+
+    Chart means cover the look-back and lab means all that came before. Diagnoses have no time, so they always count.
+    Both kinds of mean are running sums within time blocks, so the cost is linear and a long stay is spread out.
+    """
+    places = {name: place for place, name in enumerate(rules.feature_names)}
+
+    def sums(groups: Sequence[CodeGroup]) -> dict[str, str]:
+        return {
+            f"{function}_{places[group.name]}": f"{function}(value) FILTER (WHERE concept = {quoted(group.name)})"
+            for group, function in product(groups, ("sum", "count"))
+        }
+
+    def value(name: str) -> str:
+        is_diagnosis = any(group.name == name for group in rules.diagnosis_groups)
+        return f"coded[{quoted(name)}]" if is_diagnosis else f"try_divide(sum_{places[name]}, count_{places[name]})"
+
+    windowed, cumulative = sums(rules.chart_concepts), sums(rules.lab_concepts)
+    instants = materialize(grouped.readings.groupBy("patient_id", "ts").agg(*named(**windowed, **cumulative)))
+    so_far = running_sums(instants, ["patient_id"], list(cumulative), rules.lookback_hours)
+    moments = trailing_aggregates(
+        spread_over_blocks(so_far, rules.lookback_hours), ["patient_id"], dict.fromkeys(windowed, "sum")
+    )
+    counts = diagnosis_counts(_counted_diagnoses(grouped.diagnoses, rules)).groupBy("patient_id")
+    coded = counts.agg(*named(coded="map_from_entries(collect_list(struct(feature, value)))"))
+    rows = Lookup.store(cohort.rows.join(coded, "patient_id", "left")).join(moments)
+    values = f"array({', '.join(map(value, places))}) AS feature_values"
+    return PatientFeatures(rows.selectExpr("patient_id", *carry, "ts", values), rules.feature_names)
 
 
 def last_values(readings: DataFrame, cohort: Lookup) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
-from wardlens.functions.times import MICROS_PER_HOUR, epoch_micros
+from wardlens.functions.times import MICROS_PER_HOUR, epoch_micros, time_block
 from wardlens.operators.joins import Lookup
 from wardlens.records import union_all
 from wardlens.rules import StudyRules
@@ -52,6 +52,21 @@ def trailing_aggregates(blocks: DataFrame, keys: Sequence[str], aggregates: Mapp
     return blocks.withColumns(totals).where("NOT carried").drop("block", "position", "carried")
 
 
+def running_sums(points: DataFrame, keys: Sequence[str], columns: Sequence[str], block_hours: int) -> DataFrame:
+    """Replace ``columns`` by their sums over all points of a key up to each ``ts``, which the key has only once.
+
+    Points are summed within time blocks, and only one subtotal per block meets the key's others.
+    """
+    by_key = ", ".join(keys)
+    blocks = points.withColumn("block", time_block("ts", block_hours))
+    before = f"OVER (PARTITION BY {by_key} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    within = f"OVER (PARTITION BY {by_key}, block ORDER BY ts ROWS UNBOUNDED PRECEDING)"
+    subtotals = blocks.groupBy(*keys, "block").agg(F.count("*"), *named(**{name: f"sum({name})" for name in columns}))
+    earlier = subtotals.selectExpr(*keys, "block", *(f"sum({name}) {before} AS earlier_{name}" for name in columns))
+    totals = {name: F.expr(COMBINED["sum"].format(f"earlier_{name}", f"sum({name}) {within}")) for name in columns}
+    return blocks.join(earlier, [*keys, "block"]).withColumns(totals).select(*points.columns)
+
+
 def rolling_means(readings: DataFrame, hours: int) -> DataFrame:
     """The number and mean of a patient's readings of a concept in the ``hours`` up to each time it was measured."""
     instants = readings.groupBy("patient_id", "concept", "ts").agg(*named(readings="count(*)", total="sum(value)"))

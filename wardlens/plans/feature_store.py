@@ -5,9 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.cohorts import store_cohort
-from wardlens.operators.features import patient_features
-from wardlens.plans.history import history_rows, open_history
+from wardlens.functions.times import interval_number
+from wardlens.plans.history import FeatureHistory, history_rows
 from wardlens.records import Records
 from wardlens.rules import ORIGINAL, StudyRules
 from wardlens.sinks.batches import KeyedTable
@@ -15,22 +14,22 @@ from wardlens.sinks.batches import KeyedTable
 
 def split_deliveries(entries: Records, cutoffs: Sequence[datetime]) -> list[Records]:
     """Divide entries at the rising ``cutoffs`` of their ``stored_at``. Those without one go first."""
-    place = " + ".join(f"IF(stored_at >= TIMESTAMP_NTZ '{cutoff}', 1, 0)" for cutoff in cutoffs) or "0"
-    return [Records(*(frame.where(f"{place} = {number}") for frame in entries)) for number in range(len(cutoffs) + 1)]
+    place = interval_number("stored_at", cutoffs)
+    return [Records(*(frame.where(place == number) for frame in entries)) for number in range(len(cutoffs) + 1)]
 
 
 class FeatureStore:
     """The features of all records delivered so far, under one set of rules.
 
     One late row may shift a patient's whole observation window, so stored features cannot be adjusted by the new
-    rows alone. The store therefore keeps the grouped records too, and recomputes the patients that a delivery
-    touches. A patient's features are one stored row, so replacing it inserts, updates and deletes features at once.
+    rows alone. The store therefore keeps a history, from which a delivery rereads only the days of its patients'
+    windows. A patient's features are one stored row, so replacing it inserts, updates and deletes features at once.
     A delivery counts as applied when its features are published; one that stopped before that is applied again.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
         self.rules = rules
-        self.history = open_history(spark, root)
+        self.history = FeatureHistory(spark, root, rules)
         self.features = KeyedTable(spark, f"{root}/features", ["patient_id"])
 
     @property
@@ -46,10 +45,10 @@ class FeatureStore:
             raise ValueError(f"expected delivery {len(self.applied) + 1}, not {delivery}")
 
         self.history.append(delivery, history_rows(entries, self.rules))
-        known = Records.from_stacked(self.history.touched())
-        touched = store_cohort(known, self.rules)
-        features = patient_features(known, touched, self.rules).by_name()
-        self.features.upsert(delivery, touched.rows.select("patient_id").join(features, "patient_id", "left"))
+        touched = self.history.touched()
+        cohort = self.history.cohort(touched)
+        features = self.history.features(touched, cohort).by_name()
+        self.features.upsert(delivery, cohort.rows.select("patient_id").join(features, "patient_id", "left"))
 
     def read(self) -> DataFrame:
         """``patient_id``, ``feature``, ``value``, and the ``last_delivery`` with a grouped record of the patient."""

@@ -1,22 +1,208 @@
-"""The grouped records received so far, for jobs that must revisit a patient whenever more of their records arrive."""
+"""What incremental jobs remember, stored so that a batch rereads only the readings that it can affect.
 
-from collections.abc import Callable
+Readings lie in folders by time. Beside them, a narrow table holds mergeable summaries per patient, which also tell
+on which days and in which batches a patient has readings. A batch scans those summaries, and opens only the folders
+and days that its own patients' windows or episodes reach into.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.operators.concepts import group_records
+from wardlens.functions.codes import is_one_of, quoted
+from wardlens.functions.columns import named
+from wardlens.functions.times import time_block
+from wardlens.operators.cohorts import is_low_pressure, with_index_time
+from wardlens.operators.concepts import group_records, pressure_readings
+from wardlens.operators.episodes import episode_alerts
+from wardlens.operators.features import aggregate_features, readings_until_index
+from wardlens.operators.joins import Lookup
+from wardlens.operators.vectors import PatientFeatures
 from wardlens.records import Records
 from wardlens.rules import StudyRules
-from wardlens.sinks.batches import AppendTable
+from wardlens.runtime import collect_bounded, materialize
+from wardlens.sinks.batches import AppendTable, KeyedTable
+
+DAYS_PER_FOLDER = 32
+# The number of folders follows the calendar and the logarithm of the number of batches, but not the rows.
+FOLDER_LIMIT = 1_000_000
 
 
 def history_rows(entries: Records, rules: StudyRules) -> DataFrame:
-    """What a history keeps of batch or streaming entries. :meth:`Records.from_stacked` takes it apart again."""
+    """What a :class:`FeatureHistory` takes of batch or streaming entries."""
     return group_records(entries, rules).stacked().select("kind", "patient_id", "code", "concept", "ts", "value")
 
 
-def open_history(
-    spark: SparkSession, root: str, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> AppendTable:
-    """The history below a job's ``root``, indexed by patient."""
-    return AppendTable(spark, f"{root}/records", ["patient_id"], condense)
+class History:
+    """Rows with a ``patient_id`` and a time ``ts``, appended in numbered batches, and their summaries per patient.
+
+    Each of the ``measures`` is ``sum``, ``min``, ``max`` or ``collect_set``, with the SQL expression it is taken of.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **measures: tuple[str, str]) -> None:
+        self.spark = spark
+        self.measures = {
+            "record_count": ("sum", "1"),
+            "days": ("collect_set", "day"),
+            "first_batch": ("min", "batch_id"),
+            "last_batch": ("max", "batch_id"),
+            **measures,
+        }
+        self.records = AppendTable(spark, f"{root}/records", ["day", "patient_id"], period=f"day DIV {DAYS_PER_FOLDER}")
+        self.summaries = AppendTable(spark, f"{root}/summaries", ["patient_id"], self.merged)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch and its summaries, as far as they are not stored yet."""
+        self.records.append(batch_id, rows.withColumn("day", time_block("ts", 24)))
+        stored = self.records.newest_rows().selectExpr("*", f"{batch_id}L AS batch_id")
+        measured = named(**{name: f"{function}({of})" for name, (function, of) in self.measures.items()})
+        self.summaries.append(batch_id, stored.groupBy("patient_id").agg(*measured))
+
+    def touched(self) -> DataFrame:
+        """All summaries of the patients in the newest batch."""
+        return materialize(self.summaries.touched())
+
+    def merged(self, summaries: DataFrame) -> DataFrame:
+        """One summary per patient."""
+        merges = {
+            name: f"array_distinct(flatten(collect_list({name})))" if how == "collect_set" else f"{how}({name})"
+            for name, (how, _) in self.measures.items()
+        }
+        return summaries.groupBy("patient_id").agg(*named(**merges))
+
+    def read_days(self, summaries: DataFrame, spans: DataFrame) -> DataFrame:
+        """Stored rows that include each patient's own from their ``first_day`` to their ``last_day`` in ``spans``.
+
+        A null bound is no bound. Rows of other patients come along if they share a folder and a day.
+        """
+        versions = self.records.folder.live()
+        holds = ", ".join(f"first_batch <= {version.last} AND last_batch >= {version.first}" for version in versions)
+        needed = (
+            summaries.join(spans.select("patient_id", "first_day", "last_day"), "patient_id")
+            .selectExpr("first_day", "last_day", "explode(days) AS day", f"posexplode(array({holds})) AS (place, held)")
+            .where("held AND day BETWEEN coalesce(first_day, day) AND coalesce(last_day, day)")
+            .groupBy("place", F.expr(f"day DIV {DAYS_PER_FOLDER} AS period"))
+            .agg(*named(days="collect_set(day)"))
+        )
+        folders = collect_bounded(needed, FOLDER_LIMIT, "folders of readings")
+        paths = (f"{self.records.folder.path(versions[folder.place])}/period={folder.period}" for folder in folders)
+        rows = self.spark.read.schema(self.records.newest_rows().schema).parquet(*paths)
+        return rows.where(is_one_of("day", sorted({day for folder in folders for day in folder.days})))
+
+
+class AlertLog:
+    """The ``alerts`` for all sustained episodes among the pressures appended so far.
+
+    A late reading can open, extend or split an episode anywhere in a patient's past, but no episode spans a
+    recovery. So alerts are derived again only between the last recovery before a patient's new readings and the
+    first one after them, and those that no longer hold there are withdrawn.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules) -> None:
+        self.rules = rules
+        self.is_recovery = f"value > {float(rules.low_pressure)!r}D"
+        self.pressures = History(spark, root, recovery_days=("collect_set", f"IF({self.is_recovery}, day, NULL)"))
+        self.alerts = KeyedTable(spark, f"{root}/result", ["patient_id", "start_ts"])
+
+    def append(self, batch_id: int, pressures: DataFrame) -> None:
+        if batch_id <= self.alerts.last_batch:
+            return
+        self.pressures.append(batch_id, pressures.select("patient_id", "ts", "value"))
+        if self.alerts.last_batch < 0:
+            self.alerts.upsert(batch_id, episode_alerts(self.pressures.records.read(), self.rules))
+            return
+        nearby, bounds = self._around_new_readings()
+
+        def unsettled(rows: DataFrame, time: str) -> DataFrame:
+            return bounds.join(rows).where(f"({time} <= settled_ts OR {time} > resumed_ts) IS NOT TRUE")
+
+        alerts = episode_alerts(unsettled(nearby, "ts"), self.rules)
+        self.alerts.upsert(batch_id, alerts, stale=unsettled(self.alerts.read(bounds), "start_ts"))
+
+    def _around_new_readings(self) -> tuple[DataFrame, Lookup]:
+        """The pressures near the newest batch; and per patient, the recoveries just before and after it, if any."""
+        summaries = self.pressures.touched()
+        extent = named(first_new="min(ts)", last_new="max(ts)", first_new_day="min(day)", last_new_day="max(day)")
+        new = self.pressures.records.newest_rows().groupBy("patient_id").agg(*extent)
+        reach = named(
+            first_day="array_max(filter(recovery_days, day -> day < first_new_day))",
+            last_day="array_min(filter(recovery_days, day -> day > last_new_day))",
+        )
+        patients = self.pressures.merged(summaries).join(new, "patient_id")
+        spans = Lookup.store(patients.select("patient_id", "record_count", "first_new", "last_new", *reach))
+        within = spans.join(self.pressures.read_days(summaries, spans.rows))
+        within = within.where("day BETWEEN coalesce(first_day, day) AND coalesce(last_day, day)")
+        nearby = materialize(
+            within.selectExpr("patient_id", "ts", "value", "ts < first_new AS earlier", "ts > last_new AS later")
+        )
+        recoveries = named(
+            settled_ts=f"max(ts) FILTER (WHERE earlier AND {self.is_recovery})",
+            resumed_ts=f"min(ts) FILTER (WHERE later AND {self.is_recovery})",
+            record_count="count(*)",
+        )
+        return nearby, Lookup.store(nearby.groupBy("patient_id").agg(*recoveries))
+
+
+class FeatureHistory(History):
+    """A history of :func:`history_rows` from which labels, index times and features follow as in a batch study.
+
+    Diagnosis counts and lab means come from the summaries alone. Readings are needed for the observation window, and
+    for the lab results of a patient who has some after an index time that ends them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules, **measures: tuple[str, str]) -> None:
+        self.rules = rules
+        self.episodes = AlertLog(spark, f"{root}/episodes", rules) if rules.hypotension_is_outcome else None
+        self.lab_names = sorted({group.name for group in rules.lab_concepts})
+        self.summed_names = [*self.lab_names, *sorted({group.name for group in rules.diagnosis_groups})]
+
+        is_outcome = f"kind = 'diagnosis' AND code = {quoted(rules.outcome_code)}"
+        is_precursor = f"kind = 'diagnosis' AND code = {quoted(rules.precursor_code)}"
+        counts = "true" if rules.label_codes_are_features else f"NOT ({is_outcome} OR {is_precursor})"
+        for place, name in enumerate(self.summed_names):
+            measures[f"count_{place}"] = ("sum", f"IF(concept = {quoted(name)} AND {counts}, 1, NULL)")
+            if name in self.lab_names:
+                measures[f"total_{place}"] = ("sum", f"IF(concept = {quoted(name)}, value, NULL)")
+        super().__init__(
+            spark,
+            root,
+            last_ts=("max", "ts"),
+            last_lab_ts=("max", "IF(kind = 'lab', ts, NULL)"),
+            first_low_ts=("min", f"IF({is_low_pressure(rules)}, ts, NULL)"),
+            has_outcome=("max", is_outcome),
+            has_precursor=("max", is_precursor),
+            **measures,
+        )
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        super().append(batch_id, rows)
+        if self.episodes:
+            self.episodes.append(batch_id, pressure_readings(self.records.newest_rows(), self.rules))
+
+    def cohort(self, summaries: DataFrame) -> Lookup:
+        """The merged summaries with each patient's ``label`` and ``index_ts``."""
+        patients, positive = self.merged(summaries), "has_outcome"
+        if self.episodes:
+            alerted = self.episodes.alerts.read().selectExpr("patient_id", "true AS hypotensive").distinct()
+            patients = patients.join(alerted, "patient_id", "left")
+            positive = "has_outcome OR has_precursor AND hypotensive"
+        labelled = patients.withColumn("label", F.expr(f"IF({positive}, 1, 0)"))
+        return Lookup.store(with_index_time(labelled, self.rules.lead_hours))
+
+    def features(self, summaries: DataFrame, cohort: Lookup, carry: Sequence[str] = ()) -> PatientFeatures:
+        """The features of a ``cohort`` of merged summaries with an ``index_ts``, and its columns ``carry``."""
+        labs_cut = "coalesce(last_lab_ts > index_ts, false)" if self.rules.labs_end_at_index else "false"
+        opening = f"index_ts - INTERVAL {self.rules.lookback_hours} HOURS"
+        days = {"first_day": time_block(f"IF({labs_cut}, NULL, {opening})", 24), "last_day": time_block("index_ts", 24)}
+        nearby = self.read_days(summaries, cohort.rows.where("index_ts IS NOT NULL").withColumns(days))
+        reread = readings_until_index(nearby, cohort).where(f"IF(kind = 'chart', ts >= {opening}, {labs_cut})")
+
+        def summed(place: int, name: str) -> str:
+            mean = f"IF({labs_cut}, NULL, total_{place} / count_{place})"
+            value = mean if name in self.lab_names else f"double(count_{place})"
+            return f"struct({quoted(name)} AS concept, {value} AS value)"
+
+        values = ", ".join(summed(place, name) for place, name in enumerate(self.summed_names))
+        known = cohort.rows.selectExpr("patient_id", f"inline(array({values}))").where("value IS NOT NULL")
+        return aggregate_features([reread, known], cohort, self.rules, ["patient_id"], carry)

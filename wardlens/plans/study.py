@@ -4,19 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
+from wardlens.functions.vectors import stored_indices
 from wardlens.models.risk import RiskModel, fit_risk_model
 from wardlens.models.validation import HoldOutResult, auc_by_variant, hold_out, score_by_variant, with_split
 from wardlens.operators.cohorts import build_cohort, store_cohort
 from wardlens.operators.concepts import group_records
 from wardlens.operators.features import features_by_lead, patient_features
+from wardlens.operators.long_features import vectorize
 from wardlens.operators.vectors import PatientFeatures, attach_labels
 from wardlens.records import Records
 from wardlens.rules import DEFAULT_SETTINGS, ORIGINAL, ModelSettings, StudyRules
 from wardlens.runtime import collect_bounded, materialize, run_concurrently, small_frame
 from wardlens.sources.extracts import ExtractPaths, load_extracts
 
+# The most features that Spark ML builds a covariance matrix of.
+MODEL_FEATURE_LIMIT = 65_535
 SWEEP_SCHEMA = "lead_hours int, patients bigint, positives bigint, feature_rows bigint, auc double"
 
 
@@ -56,7 +61,7 @@ def prepare_study(records: Records, rules: StudyRules = ORIGINAL) -> PreparedStu
 
 
 def train_and_evaluate(
-    labels: DataFrame,
+    labels: DataFrame | None,
     vectors: DataFrame,
     settings: ModelSettings = DEFAULT_SETTINGS,
     names: Sequence[str] = (),
@@ -64,9 +69,24 @@ def train_and_evaluate(
 ) -> HoldOutResult:
     """The modelling half on its own, for any ``labels`` and dense or sparse ``vectors`` keyed by ``patient_id``.
 
-    ``names`` are needed only if the model is later to score features by name.
+    Without ``labels``, the vectors must carry their ``label`` and be stored already. ``names`` are needed only if the
+    model is later to score features by name.
     """
-    return hold_out(materialize(attach_labels(vectors, labels)), names, settings, fit_on_training_only)
+    examples = vectors if labels is None else materialize(attach_labels(vectors, labels))
+    return hold_out(examples.select("patient_id", "label", "features"), names, settings, fit_on_training_only)
+
+
+def study_long_features(
+    tables: Sequence[DataFrame], labels: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
+) -> HoldOutResult:
+    """Fit and test a model on any long ``tables`` of ``patient_id``, ``feature`` and ``value``.
+
+    All is learned from the train split. The model's ``names`` are its dictionary, and the scores tell how many
+    features are present for each patient. Fewer features than ``settings.components`` raise a ``ValueError``.
+    """
+    encoded = vectorize(*tables)
+    examples = attach_labels(encoded.vectors, labels).withColumn("features_present", F.size(stored_indices("features")))
+    return hold_out(materialize(examples), encoded.names(MODEL_FEATURE_LIMIT), settings, carry=["features_present"])
 
 
 def study_records(

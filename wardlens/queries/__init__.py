@@ -1,6 +1,6 @@
 """Ready-made jobs over a data folder. Each takes ``(spark, data_dir)`` and returns a flat DataFrame.
 
-They only wire the rest of the library to the folder's tables. Those that write files use a new folder below
-``spark.checkpoint.dir``. Beside each module, a ``*_sql`` module states the same results in DuckDB SQL, written
-apart from the rules and operators so that the tests can compare the two.
+They only wire the rest of the library to the folder's tables. Those that write files also take an ``output`` folder;
+without one, they use a new folder below ``spark.checkpoint.dir`` and log it. Beside each module, a ``*_sql`` module
+states the same results in DuckDB SQL, written apart from the rules and operators so that tests can compare the two.
 """

@@ -1,5 +1,7 @@
 """The inputs that many queries start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.cohorts import build_cohort, store_cohort
@@ -13,6 +15,9 @@ from wardlens.rules import ORIGINAL, StudyRules
 from wardlens.sources.code_lists import read_code_list
 from wardlens.sources.tables import CHART_EVENTS, CODE_LISTS, DIAGNOSES, LAB_EVENTS, read_entries
 
+# Where incremental jobs cut the records into deliveries, by the time at which they were stored.
+DELIVERY_CUTOFFS = (datetime(2102, 7, 1), datetime(2102, 10, 1))
+
 
 def by_subject(rows: DataFrame, *columns: str) -> DataFrame:
     """Give ``patient_id`` the name it has in the typed tables, and keep ``columns`` if any are given."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import features, vectors
+from wardlens.operators.long_features import vectorize
 from wardlens.operators.trailing import rolling_means
 from wardlens.operators.vectors import PatientFeatures
 from wardlens.queries._inputs import (
@@ -17,6 +18,7 @@ from wardlens.queries._inputs import (
 )
 from wardlens.rules import CORRECTED, ORIGINAL
 from wardlens.runtime import small_frame
+from wardlens.sources.tables import read_entries
 
 SWEPT_LEADS = (0, 6, 12, 22)
 SWEPT_LOOKBACKS = (6, 30, 48)
@@ -91,6 +93,13 @@ def build_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spelled_out(unlabelled_features(spark, data_dir).stored())
 
 
+def long_features_to_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse vectors with a feature for every ungrouped code, spelled out through their dictionary."""
+    _, cohort = records_and_cohort(spark, data_dir)
+    encoded = vectorize(features.code_features(read_entries(spark, data_dir), cohort, ORIGINAL.lookback_hours))
+    return by_subject(encoded.long(), "*", f"{encoded.dimension} AS dimension")
+
+
 def preview_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values in the vectors of the two patients with the lowest ids, for a quick look."""
     first = unlabelled_features(spark, data_dir).stored().preview()

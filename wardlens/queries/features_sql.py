@@ -99,3 +99,19 @@ EXAMPLE_SUMMARIES = f"""
 SELECT subject_id, label, count(*)::INT AS features_present, sqrt(sum(value * value)) AS vector_norm
 FROM ({FEATURE_TABLE}) JOIN ({LABELS}) USING (subject_id) GROUP BY ALL
 """
+
+CODE_FEATURES = f"""
+SELECT subject_id, (dense_rank() OVER (ORDER BY feature) - 1)::INT AS feature_id, feature, value,
+       (count(DISTINCT feature) OVER ())::INT AS dimension
+FROM (
+    SELECT subject_id, 'diagnosis:' || icd9_code AS feature, count(*)::DOUBLE AS value
+    FROM diagnoses WHERE icd9_code != '' GROUP BY ALL
+    UNION ALL
+    SELECT subject_id, 'lab:' || itemid, avg(valuenum)
+    FROM lab_events WHERE itemid != '' AND charttime IS NOT NULL AND isfinite(valuenum) GROUP BY ALL
+    UNION ALL
+    SELECT subject_id, 'chart:' || itemid, avg(valuenum) FROM chart_events JOIN ({INDEX_TIMES}) USING (subject_id)
+    WHERE itemid != '' AND isfinite(valuenum) AND charttime BETWEEN index_ts - INTERVAL 30 HOUR AND index_ts
+    GROUP BY ALL
+)
+"""

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.audits import profile_text_columns
 from wardlens.plans.extraction import cut_extracts
 from wardlens.queries._inputs import allow_list
-from wardlens.records import Records, union_all
-from wardlens.runtime import scratch_folder
+from wardlens.records import Records
+from wardlens.runtime import output_folder
 from wardlens.sinks.extracts import write_extracts
 from wardlens.sinks.versions import write_table
 from wardlens.sources import exports, extracts
@@ -30,7 +29,7 @@ def load_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the three extracts as typed records, with listed items only."""
-    return extracts.load_extracts(spark, ExtractPaths.of_tables(data_dir)).stacked()
+    return extracts.read_extracts(spark, ExtractPaths.of_tables(data_dir)).stacked()
 
 
 def load_chart_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +49,15 @@ def load_diagnosis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.load_extract(spark, "diagnosis", ExtractPaths.of_tables(data_dir).diagnosis)
 
 
-def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the extract lines that would stop a strict run, and list them with the reason for repair."""
     rejects = extracts.find_rejects(spark, ExtractPaths.of_tables(data_dir))
-    return write_table(rejects.select("kind", "line_id", "reason", "line"), scratch_folder(spark, "quarantine"))
+    return write_table(rejects.select("kind", "line_id", "reason", "line"), output_folder(spark, output, "quarantine"))
 
 
-def raw_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete records of the CSV exports, bound by header name. The exports are registered for SQL too."""
-    lines = _export_lines(spark, data_dir)
-    exports.register_exports(lines)
-    return exports.export_records(lines)
+def raw_export_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The complete records of the CSV exports, bound by header name. Malformed ones are set aside."""
+    return exports.load_exports(_export_lines(spark, data_dir), quarantine=output).stacked()
 
 
 def ingest_raw_chart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +77,19 @@ def ingest_raw_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the exports as SQL tables of text, and count each column's filled fields and distinct values."""
-    views = exports.register_exports(_export_lines(spark, data_dir))
-    return union_all(
-        profile_text_columns(spark.table(view)).selectExpr(f"'{view}' AS table_name", "*") for view in views
-    )
+    lines = _export_lines(spark, data_dir)
+    exports.register_exports(lines)
+    return exports.profile_exports(lines)
 
 
-def raw_export_to_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_export_to_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the exports down to the three extracts of the study, and return what the written files hold."""
     lists = (allow_list(spark, data_dir, name) for name in ("chart", "lab"))
-    written = cut_extracts(_export_records(spark, data_dir), *lists, scratch_folder(spark, "extracts"))
-    return extracts.load_extracts(spark, written).stacked()
+    written = cut_extracts(_export_records(spark, data_dir), *lists, output_folder(spark, output, "extracts"))
+    return extracts.read_extracts(spark, written).stacked()
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save all usable chart entries as a headerless CSV extract, and return what the written files hold."""
-    written = write_extracts({"chart": CHART_EVENTS.read(spark, data_dir)}, scratch_folder(spark, "export"))
+    written = write_extracts({"chart": CHART_EVENTS.read(spark, data_dir)}, output_folder(spark, output, "export"))
     return extracts.load_extract(spark, "chart", written["chart"].folder)

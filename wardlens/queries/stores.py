@@ -1,28 +1,44 @@
 """Stored tables that later studies read instead of the raw records."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.operators.features import last_values
 from wardlens.plans.feature_store import FeatureStore, split_deliveries
-from wardlens.queries._inputs import all_readings, by_subject
-from wardlens.runtime import scratch_folder
+from wardlens.plans.study import study_long_features
+from wardlens.queries._inputs import DELIVERY_CUTOFFS, all_readings, by_subject, records_and_cohort
+from wardlens.rules import ORIGINAL
+from wardlens.runtime import output_folder
 from wardlens.sinks.concept_store import ConceptStore
 from wardlens.sources.tables import read_entries
 
-DELIVERY_CUTOFFS = (datetime(2102, 7, 1), datetime(2102, 10, 1))
+
+def _delivered_store(spark: SparkSession, data_dir: str, output: str | None) -> FeatureStore:
+    store = FeatureStore(spark, output_folder(spark, output, "feature-store"))
+    for number, delivery in enumerate(split_deliveries(read_entries(spark, data_dir), DELIVERY_CUTOFFS), start=1):
+        store.apply(number, delivery)
+    return store
 
 
-def concept_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def concept_store_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all grouped readings in folders by concept and month, and sum up what each folder holds."""
-    store = ConceptStore(spark, scratch_folder(spark, "concept-store"))
+    store = ConceptStore(spark, output_folder(spark, output, "concept-store"))
     store.write(all_readings(spark, data_dir).drop("stored_at"))
     return store.summary()
 
 
-def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the records to a feature store in three deliveries by the time they were stored, and return the store."""
-    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
-    for number, delivery in enumerate(split_deliveries(read_entries(spark, data_dir), DELIVERY_CUTOFFS), start=1):
-        store.apply(number, delivery)
-    return by_subject(store.read())
+    return by_subject(_delivered_store(spark, data_dir, output).read())
+
+
+def feature_store_to_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and test a model on the feature store, without the label's codes and with each concept's last value."""
+    stored = _delivered_store(spark, data_dir, output).read()
+    grouped, cohort = records_and_cohort(spark, data_dir)
+    tables = [
+        stored.where(~stored["feature"].isin(ORIGINAL.outcome_code, ORIGINAL.precursor_code)),
+        last_values(grouped.readings, cohort).selectExpr("patient_id", "'last_' || concept AS feature", "value"),
+    ]
+    result = study_long_features(tables, cohort.rows)
+    dimension = f"{len(result.model.names)} AS dimension"
+    return by_subject(result.report(), "subject_id", "label", "features_present", dimension, "split", "score", "auc")

@@ -1,12 +1,16 @@
-"""Streaming jobs run over a replay of the stored tables. Each returns its stored table after the last batch."""
+"""Streaming jobs run over a replay of the stored tables. Each returns its stored table after the last batch.
+
+A replay delivers all rows, so its ``output`` must be a new folder. Resuming is for jobs that watch live feeds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.scoring import fit_and_save
-from wardlens.queries._inputs import allow_list, by_subject
-from wardlens.runtime import scratch_folder
+from wardlens.queries._inputs import DELIVERY_CUTOFFS, allow_list, by_subject
+from wardlens.runtime import output_folder
+from wardlens.sinks.files import list_names
 from wardlens.sources.tables import CHART_EVENTS, CHART_EXTRACT, LAB_EVENTS, RECORD_TABLES, read_entries
-from wardlens.streaming.feeds import replay_table, replay_tables
+from wardlens.streaming.feeds import deliver_tables, replay_table, replay_tables
 from wardlens.streaming.ingest import ExtractIngest
 from wardlens.streaming.pressure import HypotensionAlerts, LabsAfterLowPressure
 from wardlens.streaming.scores import RiskScores
@@ -14,52 +18,60 @@ from wardlens.streaming.summaries import HourlyVitals, IndexTimes, WindowMeans
 from wardlens.streaming.training import ModelUpdates
 
 
-def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _new_root(spark: SparkSession, output: str | None, purpose: str) -> str:
+    if output and list_names(spark, output):
+        raise ValueError(f"a replay into {output} would count rows twice, because that folder is not empty")
+    return output_folder(spark, output, purpose)
+
+
+def stream_extract_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed, grouped readings from arriving chart extract lines; malformed lines go to a quarantine table."""
-    job = ExtractIngest(spark, scratch_folder(spark, "ingest"), allow_list(spark, data_dir, "chart"))
+    job = ExtractIngest(spark, _new_root(spark, output, "ingest"), allow_list(spark, data_dir, "chart"))
     readings = job.catch_up(replay_table(spark, CHART_EXTRACT, data_dir))
     return readings.select("line_id", "patient_id", "concept", "ts", "value")
 
 
-def stream_hourly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_vitals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count, mean and range of each vital sign per patient and hour, with redelivered rows counted once."""
-    job = HourlyVitals(spark, scratch_folder(spark, "hourly-vitals"))
+    job = HourlyVitals(spark, _new_root(spark, output, "hourly-vitals"))
     return by_subject(job.catch_up(replay_table(spark, CHART_EVENTS, data_dir)))
 
 
-def stream_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 30-hour chart means, renewed every six hours from the bedside feed."""
-    job = WindowMeans(spark, scratch_folder(spark, "window-means"))
+    job = WindowMeans(spark, _new_root(spark, output, "window-means"))
     return by_subject(job.catch_up(replay_table(spark, CHART_EVENTS, data_dir)))
 
 
-def stream_index_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_times(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each patient's label and index time, kept current while readings and diagnoses arrive."""
-    job = IndexTimes(spark, scratch_folder(spark, "index-times"))
+    job = IndexTimes(spark, _new_root(spark, output, "index-times"))
     return by_subject(job.catch_up(*replay_tables(spark, RECORD_TABLES, data_dir)))
 
 
-def stream_hypotension_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hypotension_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert for each spell of low pressure longer than 30 minutes; late readings move or withdraw alerts."""
-    job = HypotensionAlerts(spark, scratch_folder(spark, "alerts"))
+    job = HypotensionAlerts(spark, _new_root(spark, output, "alerts"))
     return by_subject(job.catch_up(replay_table(spark, CHART_EVENTS, data_dir)))
 
 
-def stream_labs_after_low_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_labs_after_low_pressure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lab results drawn within six hours of a low pressure, matched across the two feeds."""
-    job = LabsAfterLowPressure(spark, scratch_folder(spark, "labs-after-lows"))
+    job = LabsAfterLowPressure(spark, _new_root(spark, output, "labs-after-lows"))
     return by_subject(job.catch_up(*replay_tables(spark, [CHART_EVENTS, LAB_EVENTS], data_dir)))
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the corrected model, then keep each patient's score current as of their latest reading."""
-    model_dir = scratch_folder(spark, "model")
-    fit_and_save(read_entries(spark, data_dir), model_dir)
-    job = RiskScores(spark, scratch_folder(spark, "risk-scores"), model_dir)
+    root = _new_root(spark, output, "risk-scores")
+    fit_and_save(read_entries(spark, data_dir), f"{root}/model")
+    job = RiskScores(spark, root, f"{root}/model")
     return by_subject(job.catch_up(*replay_tables(spark, RECORD_TABLES, data_dir)))
 
 
-def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep training the SVM on newly labelled patients; one row per saved version, with its held-out accuracy."""
-    job = ModelUpdates(spark, scratch_folder(spark, "model-updates"))
-    return job.catch_up(*replay_tables(spark, RECORD_TABLES, data_dir))
+    job = ModelUpdates(spark, _new_root(spark, output, "model-updates"))
+    for feeds in deliver_tables(spark, RECORD_TABLES, data_dir, DELIVERY_CUTOFFS):
+        job.catch_up(*feeds)
+    return job.read()

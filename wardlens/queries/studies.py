@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models.validation import cross_validate, grid_search
+from wardlens.operators.drift import feature_drift
 from wardlens.plans import study
+from wardlens.plans.backtest import run_backtest
 from wardlens.plans.scoring import fit_and_save, score_records
-from wardlens.queries._inputs import by_subject, labelled_features
+from wardlens.queries._inputs import by_subject, labelled_features, unlabelled_features
+from wardlens.records import Records
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings
-from wardlens.runtime import scratch_folder
+from wardlens.runtime import output_folder
 from wardlens.sources.extracts import ExtractPaths, load_extracts
 from wardlens.sources.tables import read_entries
 
@@ -16,14 +19,19 @@ GRID_REGULARIZATIONS = (0.01, 0.1, 1.0)
 SWEPT_LEADS = (0, 6, 12, 22, 36)
 
 
-def shock_risk_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def _extract_records(spark: SparkSession, data_dir: str, quarantine: str | None) -> Records:
+    return load_extracts(spark, ExtractPaths.of_tables(data_dir), quarantine=quarantine)
+
+
+def shock_risk_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From three extracts and two code lists to every patient's shock score and the hold-out area under ROC."""
-    return study.run_study(spark, ExtractPaths.of_tables(data_dir)).report()
+    return study.run_study(spark, ExtractPaths.of_tables(data_dir), quarantine=output).report()
 
 
-def shock_risk_study_by_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_risk_study_by_descent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same study with the SVM fitted by 100 steps of plain gradient descent, summed up in one row."""
-    result = study.run_study(spark, ExtractPaths.of_tables(data_dir), settings=ModelSettings(solver="descent"))
+    paths = ExtractPaths.of_tables(data_dir)
+    result = study.run_study(spark, paths, settings=ModelSettings(solver="descent"), quarantine=output)
     return result.report().selectExpr(
         "count(*) AS patients",
         "count_if(label = 1) AS positives",
@@ -33,9 +41,9 @@ def shock_risk_study_by_descent(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def extracts_to_patient_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def extracts_to_patient_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The data half of the study: each extract patient's label, index time and features. Prints two vectors."""
-    prepared = study.prepare_study(load_extracts(spark, ExtractPaths.of_tables(data_dir)))
+    prepared = study.prepare_study(_extract_records(spark, data_dir, output))
     prepared.show_preview()
     return prepared.patients.long().select("patient_id", "label", "index_ts", "feature_id", "feature", "value")
 
@@ -43,7 +51,7 @@ def extracts_to_patient_vectors(spark: SparkSession, data_dir: str) -> DataFrame
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale, reduce and classify the vectors of the typed records; every score, and the hold-out area under ROC."""
     patients = labelled_features(spark, data_dir).stored()
-    return by_subject(study.train_and_evaluate(patients.rows, patients.dense(), names=patients.names).report())
+    return by_subject(study.train_and_evaluate(None, patients.dense(), names=patients.names).report())
 
 
 def shock_risk_study_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +59,28 @@ def shock_risk_study_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_subject(study.study_records(read_entries(spark, data_dir), CORRECTED).report())
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model fitted on the typed records, and score the patients of the extracts from its folder."""
-    root = scratch_folder(spark, "scoring")
+    root = output_folder(spark, output, "scoring")
     fit_and_save(read_entries(spark, data_dir), f"{root}/model")
-    return score_records(load_extracts(spark, ExtractPaths.of_tables(data_dir)), f"{root}/model", f"{root}/scores")
+    return score_records(_extract_records(spark, data_dir, f"{root}/quarantine"), f"{root}/model", f"{root}/scores")
+
+
+def early_warning_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the extract patients through the saved model: how early it warns each, and how often it alarms."""
+    root = output_folder(spark, output, "backtest")
+    fit_and_save(read_entries(spark, data_dir), f"{root}/model")
+    backtest = run_backtest(_extract_records(spark, data_dir, f"{root}/quarantine"), f"{root}/model", root)
+    warned, alarmed = ("undefined" if share is None else f"{share:.1%}" for share in backtest.shares())
+    print(f"Positives warned before onset: {warned}. Negatives ever alarmed: {alarmed}.")
+    return backtest.patients
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How each corrected feature differs between the extract patients and those that the model is fitted on."""
+    base = unlabelled_features(spark, data_dir, CORRECTED)
+    new = study.features_of(_extract_records(spark, data_dir, output), CORRECTED, carry=())
+    return feature_drift(base.stored(), new.stored())
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:

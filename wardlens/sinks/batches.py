@@ -18,6 +18,7 @@ class AppendTable:
     A batch writes only its own rows. Every ``merge_every`` batches are merged into one folder of sorted files,
     every ``merge_every`` of those again, and so on; the number of folders to read and the number of times a row is
     rewritten both grow with the logarithm of the number of batches. ``condense`` may shrink rows as they merge.
+    With ``period``, each folder is partitioned by the value of that SQL expression.
     """
 
     def __init__(
@@ -27,6 +28,7 @@ class AppendTable:
         keys: Sequence[str] = (),
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         merge_every: int = MERGE_EVERY,
+        period: str | None = None,
     ) -> None:
         if merge_every < 2:
             raise ValueError("a merge takes at least two batches")
@@ -34,6 +36,7 @@ class AppendTable:
         self.keys = tuple(keys)
         self._condense = condense
         self._merge_every = merge_every
+        self._period = period
         self._schema = None
 
     @property
@@ -43,8 +46,8 @@ class AppendTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already. Batch ids must rise."""
+        self._schema = rows.schema
         if batch_id > self.last_batch:
-            self._schema = rows.schema
             self._publish(batch_id, batch_id, rows)
             self._merge_if_due(batch_id)
 
@@ -66,11 +69,15 @@ class AppendTable:
         return self.read(Lookup.store(self.newest_rows().select(*self.keys).distinct()))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.folder.spark.read
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(self._schema) if self._schema else reader).parquet(*map(self.folder.path, versions))
 
     def _publish(self, first: int, last: int, rows: DataFrame) -> None:
-        writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer = rows.write
+        if self._period:
+            dated = rows.withColumn("period", F.expr(self._period)).hint("rebalance", "period")
+            writer = dated.sortWithinPartitions("period", *self.keys).write.partitionBy("period")
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
         if self.keys:
             writer = writer.option(f"parquet.bloom.filter.enabled#{self.keys[0]}", True)
         self.folder.publish(first, last, writer.parquet)

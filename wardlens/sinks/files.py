@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on whichever file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,25 +20,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def set_modified(spark: SparkSession, path: str, epoch_seconds: float) -> None:
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     system, location = hadoop_path(spark, path)
-    system.setTimes(location, int(epoch_seconds * 1000), -1)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the footer of one Parquet file. Unlike schema inference, this starts no job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(hadoop_path(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It is an error if the file exists."""
     system, location = hadoop_path(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = hadoop_path(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import without_carriage_return
-from wardlens.sources.tables import CODE_LISTS, is_table
+from wardlens.sources.lines import is_table
+from wardlens.sources.tables import CODE_LISTS
 
 
 def parse_code_lines(lines: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def parse_code_lines(lines: DataFrame) -> DataFrame:
 
 def read_code_list(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The codes of a text file, or of the list called ``name`` in a table of lists. A code may repeat."""
-    if is_table(path):
+    if is_table(spark, path, CODE_LISTS.schema):
         lines = spark.read.schema(CODE_LISTS.schema).parquet(path).where(F.col("list_name") == name)
     else:
         lines = spark.read.text(path, lineSep="\n").toDF("line")

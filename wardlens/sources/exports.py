@@ -7,7 +7,7 @@ orders differ. Here every line travels with its own file's ``header``, and field
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import is_one_of, quoted
@@ -15,7 +15,7 @@ from wardlens.functions.columns import computed_once, named
 from wardlens.functions.text import csv_fields, csv_header, unquoted, without_carriage_return
 from wardlens.records import KINDS, Records, union_all
 from wardlens.runtime import collect_bounded, materialize, shuffle_width
-from wardlens.sources.fields import accepted, convert_fields, handle_rejects
+from wardlens.sources.fields import accepted, convert_fields, set_aside, store_converted
 from wardlens.sources.lines import read_lines
 
 VIEW_NAMES = {"chart": "CHART", "lab": "LAB", "diagnosis": "Diagnostics"}
@@ -24,18 +24,19 @@ BROADCAST_HEADER_BYTES = 64 * 2**20
 OVERSIZED_BYTES = 2**20
 LINES_PER_PIECE = 2_000
 
-
-def _has_oversized_text(files: DataFrame) -> bool:
-    """Whether one text is more than a task's share. A value holds at most 2 GB, so a large table needs no look."""
-    tasks = shuffle_width(files.sparkSession)
-    if len(files.inputFiles()) > 16 * tasks:
-        return False
-    share = f"greatest({OVERSIZED_BYTES}, sum(octet_length(csv_text)) / {tasks})"
-    return bool(files.selectExpr(f"max(octet_length(csv_text)) > {share}").first()[0])
+# The first line that is not empty, after any byte order mark.
+FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*+)"
+# For each field of a record, the name of its column in the export of each kind.
+SOURCE_COLUMNS = {
+    "patient_id": "'SUBJECT_ID'",
+    "code": "IF(kind = 'diagnosis', 'ICD9_CODE', 'ITEMID')",
+    "time_text": "IF(kind = 'diagnosis', NULL, 'CHARTTIME')",
+    "value_text": "IF(kind = 'diagnosis', NULL, 'VALUENUM')",
+}
 
 
 def _in_pieces(files: DataFrame) -> DataFrame:
-    """Cut each file's ``lines`` into pieces that begin at line ``start``, and deal the pieces over all tasks."""
+    """Cut each file's ``lines`` into pieces, and deal the pieces over all tasks."""
     return (
         files.withColumn("start", F.expr(f"explode(sequence(0, greatest(size(lines) - 1, 0), {LINES_PER_PIECE}))"))
         .withColumn("lines", F.expr(f"slice(lines, start + 1, {LINES_PER_PIECE})"))
@@ -43,21 +44,36 @@ def _in_pieces(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_header(files: DataFrame) -> DataFrame:
+    return (
+        files.select("*", computed_once(opening=F.regexp_extract("csv_text", FIRST_LINE, 1)))
+        .withColumn("first_line", without_carriage_return("opening"))
+        .where("first_line != ''")
+        .select("*", computed_once(header=csv_header("first_line")))
+    )
+
+
+def _with_lines(files: DataFrame) -> DataFrame:
+    """Each file's ``header``, and the ``lines`` after it that are not empty."""
+    split = F.split(F.regexp_replace("csv_text", FIRST_LINE, ""), "\n")
+    lines = computed_once(lines=F.array_remove(F.array_remove(split, ""), "\r"))
+    return _with_header(files).select("kind", "file_path", "header", lines)
+
+
 def lines_of_texts(files: DataFrame) -> DataFrame:
     """The records of whole files held in ``csv_text``, as ``kind``, ``file_path``, ``header`` and ``line``.
 
-    A file's header is its first line that is not empty. It leaves a row with a null ``line``, so that a file
-    without records still contributes its column names.
+    A file's header is its first line that is not empty, without a byte order mark. It leaves a row with a null
+    ``line``, so that a file without records still contributes its column names; asking for just those rows splits no
+    text. Only the lines of oversized texts are shuffled, so that many tasks parse them.
     """
-    filled = "array_remove(array_remove(split(csv_text, char(10)), ''), char(13))"
-    whole = (
-        files.select("kind", "file_path", computed_once(lines=F.expr(filled)))
-        .select("*", computed_once(first_line=without_carriage_return("get(lines, 0)")))
-        .select("*", computed_once(header=csv_header("first_line")), F.expr("0 AS start"))
-    )
-    pieces = _in_pieces(whole) if _has_oversized_text(files) else whole
-    lines = pieces.selectExpr("*", "posexplode(lines) AS (place, line)")
-    return lines.selectExpr("kind", "file_path", "header", "IF(start + place > 0, line, NULL) AS line")
+    oversized = F.octet_length("csv_text") > OVERSIZED_BYTES
+    parts = [
+        _with_header(files).withColumn("line", F.expr("string(NULL)")),
+        _with_lines(files.where(~oversized)).withColumn("line", F.explode("lines")),
+        _in_pieces(_with_lines(files.where(oversized))).withColumn("line", F.explode("lines")),
+    ]
+    return union_all(part.select("kind", "file_path", "header", "line") for part in parts)
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +82,7 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     Large files are split over tasks. A first pass finds the headers and pairs them with the splits of their files.
     They are broadcast if they are small enough, and otherwise joined split by split.
     """
-    lines = read_lines(spark, path).where("line NOT IN ('', char(13))")
+    lines = read_lines(spark, path, "text").where("line NOT IN ('', char(13))")
     opening = "first(opening) OVER (PARTITION BY file_path ORDER BY split_start)"
     split = ["file_path", "split_start"]
     headers = materialize(
@@ -87,8 +103,8 @@ def read_export_lines(spark: SparkSession, chart: str, lab: str, diagnosis: str)
     return union_all(lines_of_files(spark, path).selectExpr(f"'{kind}' AS kind", "*") for kind, path in paths)
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"get(fields, int(array_position(header, {name})) - 1)")
+def _field(name: str) -> str:
+    return f"get(fields, int(array_position(header, {name})) - 1)"
 
 
 def _with_fields(lines: DataFrame, sources: Mapping[str, str]) -> DataFrame:
@@ -97,7 +113,7 @@ def _with_fields(lines: DataFrame, sources: Mapping[str, str]) -> DataFrame:
         lines.where("line IS NOT NULL")
         .select("*", computed_once(record=without_carriage_return("line")))
         .select("*", computed_once(fields=csv_fields("record")))
-        .select("*", computed_once(**{column: _field(name) for column, name in sources.items()}))
+        .select("*", computed_once(**{column: F.expr(_field(name)) for column, name in sources.items()}))
         .select(*lines.columns, *(unquoted(column).alias(column) for column in sources))
     )
 
@@ -137,27 +153,57 @@ def register_exports(lines: DataFrame) -> list[str]:
     return list(VIEW_NAMES.values())
 
 
-def export_records(lines: DataFrame, strict: bool = False, quarantine: str | None = None) -> DataFrame:
-    """The typed records of all three exports in one frame, with their ``kind``.
-
-    A record with an empty field is an ordinary part of an export, such as a note without a number, and is dropped.
-    One whose time or number does not convert is malformed: it is left out, stored in the folder ``quarantine`` if
-    one is given, and with ``strict`` raises :class:`wardlens.sources.fields.MalformedRecordError`.
+def profile_exports(lines: DataFrame) -> DataFrame:
+    """Per ``table_name`` and ``column_name`` of the registered exports, the table's ``records``, how many of them
+    have the field ``filled``, and its ``distinct_values``. One pass serves all three tables.
     """
-    sources = {
-        "patient_id": "'SUBJECT_ID'",
-        "code": "IF(kind = 'diagnosis', 'ICD9_CODE', 'ITEMID')",
-        "time_text": "IF(kind = 'diagnosis', NULL, 'CHARTTIME')",
-        "value_text": "IF(kind = 'diagnosis', NULL, 'VALUENUM')",
-    }
-    converted = convert_fields(_with_fields(lines.where(is_one_of("kind", KINDS)), sources))
-    if strict or quarantine is not None:
-        malformed = converted.where("reason != 'missing_field'").select("kind", "reason", "file_path", "line")
-        handle_rejects(malformed, strict, quarantine)
-    return accepted(converted)
+    # A record counts for its table in a row without a column. Of columns that share a name, the first one counts.
+    names = "array_append(array_distinct(header), string(NULL))"
+    cells = f"transform({names}, name -> named_struct('name', name, 'field', {_field('name')}))"
+    values = (
+        lines.where(is_one_of("kind", KINDS))
+        .select("*", computed_once(record=without_carriage_return("line")))
+        .select("*", computed_once(fields=csv_fields("record")))
+        .selectExpr("kind", "line IS NOT NULL AS is_record", f"inline({cells})")
+        .groupBy("kind", "name", unquoted("field").alias("text"))
+        .agg(*named(rows="count_if(is_record)"))
+    )
+    counts = named(rows="sum(rows)", filled="sum(IF(text != '', rows, 0))", distinct_values="count_if(text != '')")
+    view = F.create_map(*(F.lit(word) for pair in VIEW_NAMES.items() for word in pair))[F.col("kind")]
+    return (
+        values.groupBy("kind", "name")
+        .agg(*counts)
+        .withColumns({"table_name": view, "records": F.expr("max(rows) OVER (PARTITION BY kind)")})
+        .where("name IS NOT NULL")
+        .selectExpr("table_name", "name AS column_name", "records", "filled", "distinct_values")
+    )
+
+
+def _converted(lines: DataFrame) -> DataFrame:
+    """Typed and malformed records. One with an empty field, such as a note without a number, is neither."""
+    needed = f"array_compact(array({', '.join(SOURCE_COLUMNS.values())}))"
+    lacking = f"reason <=> 'missing_field' AND size(array_except({needed}, header)) > 0"
+    return (
+        convert_fields(_with_fields(lines.where(is_one_of("kind", KINDS)), SOURCE_COLUMNS))
+        .withColumn("reason", F.expr(f"IF({lacking}, 'missing_column', reason)"))
+        .where("reason IS DISTINCT FROM 'missing_field'")
+        .drop("header")
+    )
+
+
+def export_records(lines: DataFrame) -> DataFrame:
+    """The complete, well-formed records of all three exports with their ``kind``, for one pass over them."""
+    return accepted(_converted(lines))
 
 
 def load_exports(lines: DataFrame, strict: bool = False, quarantine: str | None = None) -> Records:
-    """Register the exports for SQL and deliver them as three typed record sets."""
+    """Register the exports for SQL, and parse them once into three typed record sets.
+
+    A record is malformed if its time or number does not convert, or if its file's header lacks a needed column. Such
+    records are set aside, by default in the shared folder, and their number and place are logged. With ``strict``,
+    one raises :class:`wardlens.sources.fields.MalformedRecordError`.
+    """
     register_exports(lines)
-    return Records.from_stacked(export_records(lines, strict, quarantine))
+    records, rejects = store_converted(_converted(lines))
+    set_aside(rejects.select("kind", "reason", "file_path", "line"), strict, quarantine)
+    return Records.from_stacked(records)

@@ -10,8 +10,8 @@ from wardlens.functions.text import without_carriage_return
 from wardlens.operators.concepts import mark_listed
 from wardlens.records import KINDS, Records, union_all
 from wardlens.sources.code_lists import read_code_list
-from wardlens.sources.fields import convert_fields, handle_rejects
-from wardlens.sources.lines import read_lines, with_line_numbers
+from wardlens.sources.fields import convert_fields, set_aside, store_converted
+from wardlens.sources.lines import FileFormat, read_lines, with_line_numbers
 from wardlens.sources.tables import CHART_EXTRACT, CODE_LISTS, DIAGNOSIS_EXTRACT, LAB_EXTRACT
 
 READING_FIELDS = ("patient_id", "code", "time_text", "value_text")
@@ -22,7 +22,8 @@ DIAGNOSIS_FIELDS = ("patient_id", "code")
 class ExtractPaths:
     """Where three extracts and two allow-lists lie: text files, folders of them, or Parquet tables of lines.
 
-    Without an allow-list, all items of that extract are kept.
+    Without an allow-list, all items of that extract are kept. With a ``file_format``, extracts in the other format
+    are refused.
     """
 
     chart: str
@@ -30,11 +31,12 @@ class ExtractPaths:
     diagnosis: str
     chart_codes: str | None = None
     lab_codes: str | None = None
+    file_format: FileFormat | None = None
 
     @classmethod
     def of_tables(cls, data_dir: str) -> "ExtractPaths":
         tables = (CHART_EXTRACT, LAB_EXTRACT, DIAGNOSIS_EXTRACT, CODE_LISTS, CODE_LISTS)
-        return cls(*(table.path(data_dir) for table in tables))
+        return cls(*(table.path(data_dir) for table in tables), "parquet")
 
     def by_kind(self) -> list[tuple[str, str, str | None]]:
         """The kind, path and allow-list path of each extract."""
@@ -66,10 +68,30 @@ def _parse(lines: DataFrame, kind: str, code_list: str | None) -> DataFrame:
     return parse_extract(lines, kind, read_code_list(lines.sparkSession, code_list, kind) if code_list else None)
 
 
-def load_extract(spark: SparkSession, kind: str, path: str, code_list: str | None = None) -> DataFrame:
+def load_extract(
+    spark: SparkSession, kind: str, path: str, code_list: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """The well-formed, listed records of one extract."""
     columns = DIAGNOSIS_FIELDS if kind == "diagnosis" else ("patient_id", "code", "ts", "value")
-    return _parse(read_lines(spark, path), kind, code_list).where("reason IS NULL").select(*columns)
+    return _parse(read_lines(spark, path, file_format), kind, code_list).where("reason IS NULL").select(*columns)
+
+
+def read_extracts(spark: SparkSession, paths: ExtractPaths) -> Records:
+    """The well-formed, listed records of all three extracts, for one pass: each use parses the text again."""
+    return Records(*(load_extract(spark, *source, paths.file_format) for source in paths.by_kind()))
+
+
+def _parse_all(spark: SparkSession, paths: ExtractPaths) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The lines of each extract, and what all of them parse to."""
+    lines = {kind: read_lines(spark, path, paths.file_format) for kind, path, _ in paths.by_kind()}
+    return lines, union_all(_parse(lines[kind], kind, code_list) for kind, _, code_list in paths.by_kind())
+
+
+def _numbered(rejects: DataFrame, lines: dict[str, DataFrame]) -> DataFrame:
+    return union_all(
+        with_line_numbers(rejects.where(f"kind = '{kind}'").select("kind", "reason", *source.columns), source)
+        for kind, source in lines.items()
+    )
 
 
 def find_rejects(spark: SparkSession, paths: ExtractPaths) -> DataFrame:
@@ -77,22 +99,19 @@ def find_rejects(spark: SparkSession, paths: ExtractPaths) -> DataFrame:
 
     For text files, ``line_id`` is the line's number in the file ``file_path``.
     """
-    rejects = []
-    for kind, path, code_list in paths.by_kind():
-        lines = read_lines(spark, path)
-        rejected = _parse(lines, kind, code_list).where("reason IS NOT NULL").select("kind", "reason", *lines.columns)
-        rejects.append(with_line_numbers(rejected, lines))
-    return union_all(rejects)
+    lines, parsed = _parse_all(spark, paths)
+    return _numbered(parsed.where("reason IS NOT NULL"), lines)
 
 
 def load_extracts(
     spark: SparkSession, paths: ExtractPaths, strict: bool = False, quarantine: str | None = None
 ) -> Records:
-    """Load all three extracts. Patient ids stay text, so ``07`` and ``7`` are different patients.
+    """Parse all three extracts once, into typed tables. Patient ids stay text, so ``07`` is not ``7``.
 
-    Malformed lines are left out, and stored in the folder ``quarantine`` if one is given. With ``strict``, one
-    such line raises :class:`wardlens.sources.fields.MalformedRecordError`; a line with an unlisted item never does.
+    Malformed lines are set aside, by default in the shared folder, and their number and place are logged. With
+    ``strict``, one raises :class:`wardlens.sources.fields.MalformedRecordError`; one with an unlisted item never does.
     """
-    if strict or quarantine is not None:
-        handle_rejects(find_rejects(spark, paths), strict, quarantine)
-    return Records(*(load_extract(spark, *source) for source in paths.by_kind()))
+    lines, parsed = _parse_all(spark, paths)
+    records, rejects = store_converted(parsed)
+    set_aside(_numbered(rejects, lines), strict, quarantine)
+    return Records.from_stacked(records)

@@ -1,12 +1,18 @@
 """From the text fields of a record to typed values, or to the reason why it has none."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import computed_once
 from wardlens.functions.text import parse_number, parse_time
-from wardlens.sinks.versions import write_table
+from wardlens.runtime import scratch_folder
+from wardlens.sinks.versions import VersionedFolder
+
+log = logging.getLogger(__name__)
 
+RECORD_COLUMNS = ("kind", "patient_id", "code", "ts", "value")
 REASON = """CASE
     WHEN coalesce(patient_id, '') = '' OR coalesce(code, '') = '' THEN 'missing_field'
     WHEN kind = 'diagnosis' THEN NULL
@@ -32,17 +38,35 @@ def convert_fields(rows: DataFrame) -> DataFrame:
 
 def accepted(converted: DataFrame) -> DataFrame:
     """The good records, in the form of :meth:`wardlens.records.Records.stacked`."""
-    return converted.where("reason IS NULL").select("kind", "patient_id", "code", "ts", "value")
+    return converted.where("reason IS NULL").select(*RECORD_COLUMNS)
+
+
+def store_converted(converted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse once, into the shared folder, and return the good records and the rejected rows as stored there.
+
+    Only a rejected row keeps its line and where that came from. Each kind has its own files, and so have the rejects.
+    """
+    spark, origin = converted.sparkSession, [name for name in converted.columns if name not in RECORD_COLUMNS]
+    rejected = F.col("reason").isNotNull()
+    kept = (F.when(rejected, F.col(name)).alias(name) for name in origin)
+    narrow = converted.select(*RECORD_COLUMNS, *kept, rejected.alias("rejected"))
+    folder = scratch_folder(spark, "parsed")
+    narrow.write.partitionBy("rejected", "kind").parquet(folder)
+    stored = spark.read.schema(narrow.schema).parquet(folder)
+    return stored.where("NOT rejected").select(*RECORD_COLUMNS), stored.where("rejected").select("kind", *origin)
 
 
-def handle_rejects(rejects: DataFrame, strict: bool, quarantine: str | None) -> None:
-    """Store rejected lines in the folder ``quarantine``, if given, and then stop at one of them if ``strict``.
+def set_aside(rejects: DataFrame, strict: bool, quarantine: str | None) -> None:
+    """Store rejected lines in ``quarantine``, or else in the shared folder, and log their number and place.
 
-    The check runs now and not when the records are used, because Spark would skip it for any line that a later
-    filter drops, and because a job should fail before it writes results.
+    With ``strict``, one of them then stops the job. That happens now and not when the records are used, because a
+    job should fail before it writes results.
     """
-    if quarantine is not None:
-        rejects = write_table(rejects, quarantine)
-    culprit = rejects.first() if strict else None
-    if culprit is not None:
-        raise MalformedRecordError(", ".join(f"{name}={value!r}" for name, value in culprit.asDict().items()))
+    spark = rejects.sparkSession
+    path = VersionedFolder(spark, quarantine or scratch_folder(spark, "quarantine")).replace(rejects.write.parquet)
+    stored = spark.read.schema(rejects.schema).parquet(path)
+    if count := stored.count():
+        log.warning("Set aside %d malformed lines in %s", count, path)
+        if strict:
+            culprit = stored.first().asDict()
+            raise MalformedRecordError(", ".join(f"{name}={value!r}" for name, value in culprit.items()))

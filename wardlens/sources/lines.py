@@ -1,19 +1,48 @@
 """Lines of text, from files that Spark may split or from a table with one row per line."""
 
+from typing import Literal
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import named
-from wardlens.sources.tables import LINE_SCHEMA, is_table
+from wardlens.sinks.files import first_bytes, parquet_columns
+from wardlens.sources.tables import LINE_SCHEMA
+
+FileFormat = Literal["text", "parquet"]
+# A Parquet file starts with its magic and then the first field of a page header or of the footer.
+PARQUET_START = b"PAR1\x15"
+
+
+def is_table(spark: SparkSession, path: str, schema: str, file_format: FileFormat | None = None) -> bool:
+    """Whether ``path`` holds a Parquet table and not text, going by the content of its first file.
+
+    It is an error if that contradicts ``file_format`` or the name of any file, or if a table lacks a column of
+    ``schema``. Spark would read such files without complaint, as junk lines or as nulls.
+    """
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    if not files:
+        return file_format == "parquet"
+    found = "parquet" if first_bytes(spark, files[0], len(PARQUET_START)) == PARQUET_START else "text"
+    by_name = "parquet" if any(file.endswith(".parquet") for file in files) else None
+    if contradicted := {file_format, by_name} - {None, found}:
+        raise ValueError(f"{path} should hold {contradicted.pop()} files, but {files[0]} is {found}")
+    if found == "parquet":
+        stored = {name.lower() for name in parquet_columns(spark, files[0])}
+        if missing := [name for name in StructType.fromDDL(schema).names if name not in stored]:
+            raise ValueError(f"the table {path} lacks the columns {', '.join(missing)}")
+    return found == "parquet"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, file_format: FileFormat | None = None) -> DataFrame:
     """One row per ``line``, with any carriage return still on it, and a unique ``line_id``.
 
     Lines of text files also have their ``file_path`` and the offset ``split_start`` of the part of the file they
     were read from. Their ids rise within such a part; :func:`with_line_numbers` turns them into line numbers.
     """
-    if is_table(path):
+    if is_table(spark, path, LINE_SCHEMA, file_format):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
     return spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_path",

@@ -51,11 +51,6 @@ CODE_LISTS = SourceTable("code_lists", "list_name string, line string")
 EXPORT_FILES = SourceTable("export_files", "kind string, file_path string, csv_text string")
 
 
-def is_table(path: str) -> bool:
-    """Whether a path names a Parquet table of landed text, which the readers accept in place of text files."""
-    return path.rstrip("/").endswith(".parquet")
-
-
 def read_entries(spark: SparkSession, data_dir: str) -> Records:
     """All typed chart entries, lab results and diagnoses, incomplete ones included."""
     return Records(*(table.read(spark, data_dir) for table in RECORD_TABLES))

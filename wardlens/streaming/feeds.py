@@ -1,58 +1,75 @@
-"""Streams of arriving files, and stored tables replayed as such, to back-fill a streaming job from history."""
+"""Streams of arriving files, and stored tables read as such, to back-fill a streaming job from history."""
 
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from wardlens.functions.times import interval_number
 from wardlens.runtime import run_concurrently, scratch_folder
-from wardlens.sinks.files import list_names, set_modified
 from wardlens.sources.tables import SourceTable
 
+BATCH_BYTES = 32 * 2**30
 REPLAY_BATCHES = 3
 FILES_PER_REPLAY_BATCH = 4
 
 
-def watch_table(spark: SparkSession, table: SourceTable, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``folder``, with the columns that ``table.read`` gives."""
-    files = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return files.selectExpr(*table.columns)
+def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Each ``line`` of the text files that arrive in ``folder``, with its ``file_path``."""
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS line")
+def watch_table(
+    spark: SparkSession, table: SourceTable, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in ``folder``, with the columns that ``table.read`` gives.
 
+    A batch takes files up to ``batch_bytes``, but at least one, and leaves the rest to later batches.
+    """
+    return _reader(spark, batch_bytes).schema(table.schema).parquet(folder).selectExpr(*table.columns)
 
-def _copy_in_pieces(rows: DataFrame, folder: str, pieces: int) -> int:
-    """Copy rows into about ``pieces`` files, dated so that a file source takes them in table order. Counts them."""
-    spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
-    names, now = list_names(spark, folder), time.time()
-    for age, name in enumerate(reversed(names)):
-        set_modified(spark, f"{folder}/{name}", now - age)
-    return len(names)
+
+def watch_lines(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Each ``line`` of the text files that arrive in ``folder``, with its ``file_path``."""
+    files = _reader(spark, batch_bytes).text(folder, lineSep="\n")
+    return files.selectExpr("_metadata.file_path AS file_path", "value AS line")
 
 
-def replay_table(spark: SparkSession, table: SourceTable, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of about ``batches`` batches.
+def replay_table(spark: SparkSession, table: SourceTable, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """All rows of a stored table in about three batches, or in as many as ``batch_bytes`` calls for.
 
-    A file source never divides a file. A table with enough files is streamed where it lies; one with fewer is
-    first copied, row for row, into smaller files in the shared folder.
+    Which rows share a batch depends on the files, so this suits jobs whose result does not. A file source never
+    divides a file, so a table of one or two is first copied, row for row, into smaller ones in the shared folder.
     """
     folder = table.path(data_dir)
     stored = spark.read.schema(table.schema).parquet(folder)
-    files = len(stored.inputFiles())
-    if files < batches:
+    if len(stored.inputFiles()) < REPLAY_BATCHES:
         folder = scratch_folder(spark, table.name)
-        files = _copy_in_pieces(stored, folder, batches * FILES_PER_REPLAY_BATCH)
-    return watch_table(spark, table, folder, math.ceil(files / batches))
+        rows_per_file = math.ceil(stored.count() / (REPLAY_BATCHES * FILES_PER_REPLAY_BATCH))
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = spark.read.format("binaryFile").load(folder)
+    (share,) = files.selectExpr(f"ceil(sum(length) / {REPLAY_BATCHES} + avg(length) / 2)").first()
+    return watch_table(spark, table, folder, min(share, batch_bytes))
 
 
-def replay_tables(
-    spark: SparkSession, tables: Sequence[SourceTable], data_dir: str, batches: int = REPLAY_BATCHES
-) -> list[DataFrame]:
+def replay_tables(spark: SparkSession, tables: Sequence[SourceTable], data_dir: str) -> list[DataFrame]:
     """Replay several tables, so that each batch of a job takes the next part of every one."""
-    return run_concurrently(spark, lambda table: replay_table(spark, table, data_dir, batches), tables)
+    return run_concurrently(spark, lambda table: replay_table(spark, table, data_dir), tables)
+
+
+def deliver_tables(
+    spark: SparkSession, tables: Sequence[SourceTable], data_dir: str, cutoffs: Sequence[datetime]
+) -> Iterator[list[DataFrame]]:
+    """Land the tables' rows in deliveries, cut at the rising ``cutoffs`` of the time at which they were stored.
+
+    The feeds are yielded after each delivery. A job that catches up with them each time gets that delivery as one
+    batch, so its batches depend on the rows alone and not on their files. Rows without such a time come first.
+    """
+    landing = scratch_folder(spark, "deliveries")
+    for number in range(len(cutoffs) + 1):
+        for table in tables:
+            stored = spark.read.schema(table.schema).parquet(table.path(data_dir))
+            delivered = stored.where(interval_number("storetime", cutoffs) == number)
+            delivered.write.mode("append").parquet(table.path(landing))
+        yield [watch_table(spark, table, table.path(landing), batch_bytes=None) for table in tables]

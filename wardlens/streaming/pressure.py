@@ -1,53 +1,32 @@
 """Live views of low blood pressure. Both keep the rows they have seen and redo only what a batch can change."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlens.functions.columns import named
 from wardlens.operators.concepts import group_readings, pressure_readings
-from wardlens.operators.episodes import episode_alerts
-from wardlens.operators.joins import Lookup
 from wardlens.operators.trailing import lab_and_low_blocks, labs_after_lows
+from wardlens.plans.history import AlertLog
 from wardlens.records import union_all
 from wardlens.rules import ORIGINAL, StudyRules
 from wardlens.sinks.batches import AppendTable
-from wardlens.streaming.job import UpsertJob
+from wardlens.streaming.job import StreamJob, UpsertJob
 
 
-class HypotensionAlerts(UpsertJob):
-    """One alert per sustained episode of low pressure.
-
-    A late reading can open, extend or split an episode anywhere in a patient's past, but no episode spans a
-    recovery. So a patient's alerts are derived again from the last recovery before their new readings on, and those
-    that no longer hold are withdrawn. What lies before it is settled, however long the stay.
-    """
-
-    keys = ("patient_id", "start_ts")
+class HypotensionAlerts(StreamJob):
+    """One alert per sustained episode of low pressure. Late readings create, move and withdraw alerts."""
 
     def __init__(self, spark: SparkSession, root: str, rules: StudyRules = ORIGINAL) -> None:
         super().__init__(spark, root, rules)
-        self.pressures = AppendTable(spark, f"{root}/pressures", ["patient_id"])
+        self.log = AlertLog(spark, root, rules)
 
     def prepare(self, chart: DataFrame) -> DataFrame:
         readings = group_readings(chart, self.rules.chart_concepts)
         return pressure_readings(readings, self.rules).select("patient_id", "ts", "value")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.pressures.append(batch_id, batch)
-        if self.result.last_batch < 0:
-            self.result.upsert(batch_id, episode_alerts(self.pressures.read(), self.rules))
-            return
-
-        touched = Lookup.store(self.pressures.newest_rows().groupBy("patient_id").agg(*named(first_new="min(ts)")))
-        known = self.pressures.read(touched)
-        recoveries = touched.join(known.where(F.col("value") > self.rules.low_pressure)).where("ts < first_new")
-        settled = Lookup.store(recoveries.groupBy("patient_id").agg(*named(settled_ts="max(ts)")))
-
-        def unsettled(rows: DataFrame, time: str) -> DataFrame:
-            return settled.join(rows, how="left").where(f"settled_ts IS NULL OR {time} > settled_ts")
+        self.log.append(batch_id, batch)
 
-        alerts = episode_alerts(unsettled(known, "ts"), self.rules)
-        self.result.upsert(batch_id, alerts, stale=unsettled(self.result.read(touched), "start_ts"))
+    def read(self) -> DataFrame:
+        return self.log.alerts.read().drop("batch_id")
 
 
 class LabsAfterLowPressure(UpsertJob):

@@ -1,26 +1,20 @@
 """A current risk score for every patient, from a saved model and the live feeds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.functions.columns import named
 from wardlens.models.saved import SavedModel
-from wardlens.operators.features import observation_window, patient_features
 from wardlens.operators.joins import Lookup
-from wardlens.plans.history import history_rows, open_history
+from wardlens.plans.history import FeatureHistory, history_rows
 from wardlens.records import Records
 from wardlens.streaming.job import UpsertJob
 
 
-def _indexed_at_latest(known: Records) -> Lookup:
-    """The cohort of all patients with a reading, each indexed at their latest one."""
-    return Lookup.store(known.readings.groupBy("patient_id").agg(*named(index_ts="max(ts)", record_count="count(*)")))
-
-
 class RiskScores(UpsertJob):
     """Scores each patient as of their latest reading, with the model that ``model_dir`` holds when the job is made.
 
-    The patients in a batch get their features from the same code as in a batch study. A patient's latest time only
-    moves forward, so chart readings that have left the look-back are dropped whenever stored batches are merged.
+    Diagnoses and lab results count through running sums, so a batch rereads only its patients' last look-back.
     """
 
     keys = ("patient_id",)
@@ -29,21 +23,17 @@ class RiskScores(UpsertJob):
         saved = SavedModel.load(spark, model_dir)
         super().__init__(spark, root, saved.rules)
         self.model = saved.model
-        self.history = open_history(spark, root, self.drop_expired)
+        # Scores need no labels, so no episodes are tracked.
+        self.history = FeatureHistory(spark, root, replace(saved.rules, hypotension_is_outcome=False))
 
     def prepare(self, chart: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
         return history_rows(Records(chart, labs, diagnoses), self.rules)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch_id, batch)
-        known = Records.from_stacked(self.history.touched())
-        patients = patient_features(known, _indexed_at_latest(known), self.rules, carry=["index_ts"])
-        scores = self.model.score_by_name(patients.where("index_ts IS NOT NULL").counted("features_present"))
+        touched = self.history.touched()
+        at_latest = self.history.merged(touched).where("last_ts IS NOT NULL").selectExpr("*", "last_ts AS index_ts")
+        patients = self.history.features(touched, Lookup.store(at_latest), ["index_ts"])
+        scores = self.model.score_by_name(patients.counted("features_present"))
         current = scores.selectExpr("patient_id", "index_ts AS as_of_ts", "features_present", "score")
         self.result.upsert(batch_id, current)
-
-    def drop_expired(self, rows: DataFrame) -> DataFrame:
-        """History rows without the chart readings that can never count again."""
-        known = Records.from_stacked(rows)
-        recent = observation_window(known.chart, _indexed_at_latest(known), self.rules.lookback_hours)
-        return Records(recent, known.labs, known.diagnoses).stacked().select(*rows.columns)

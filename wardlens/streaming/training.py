@@ -11,11 +11,8 @@ from wardlens.models.risk import RiskModel
 from wardlens.models.saved import SavedModel
 from wardlens.models.svm import fit_svm
 from wardlens.models.validation import compare_models, with_split
-from wardlens.operators.cohorts import build_cohort
-from wardlens.operators.features import patient_features
-from wardlens.operators.joins import Lookup
 from wardlens.operators.vectors import PatientFeatures
-from wardlens.plans.history import history_rows, open_history
+from wardlens.plans.history import FeatureHistory, history_rows
 from wardlens.records import Records, union_all
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ModelSettings, StudyRules
 from wardlens.runtime import materialize, small_frame
@@ -23,11 +20,6 @@ from wardlens.sinks.files import read_text, write_text
 from wardlens.sinks.versions import VersionedFolder
 from wardlens.streaming.job import StreamJob
 
-STEPS_PER_UPDATE = 20
-
-# The number of patients at which a batch's own means are trusted as much as the model's.
-TRUSTED_BATCH = 20
-
 REPORT_FILE = "report.json"
 REPORT_SCHEMA = (
     "version int, train_patients bigint, train_positives bigint, test_patients bigint, examples_seen bigint, "
@@ -35,6 +27,19 @@ REPORT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class UpdateSettings:
+    """How far a batch moves the model.
+
+    Attributes:
+        steps: The gradient steps taken on each batch.
+        trusted_patients: The number of patients at which a batch's own means count as much as the model's.
+    """
+
+    steps: int = 20
+    trusted_patients: int = 20
+
+
 @dataclass
 class VersionReport:
     """What a model version learned from, and how it and the version before it do on the patients of its batch."""
@@ -62,13 +67,19 @@ class ModelUpdates(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, rules: StudyRules = CORRECTED, settings: ModelSettings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: StudyRules = CORRECTED,
+        settings: ModelSettings = DEFAULT_SETTINGS,
+        updates: UpdateSettings = UpdateSettings(),
     ) -> None:
         super().__init__(spark, root, rules)
         self.settings = settings
+        self.updates = updates
         self.model_dir = f"{root}/models"
         self.models = VersionedFolder(spark, self.model_dir)
-        self.history = open_history(spark, root)
+        self.history = FeatureHistory(spark, root, rules, labelled=("max", "kind = 'coded'"))
 
     def prepare(self, chart: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
         coded = diagnoses.selectExpr("'coded' AS kind", "patient_id")
@@ -110,11 +121,9 @@ class ModelUpdates(StreamJob):
 
     def _labelled_patients(self) -> PatientFeatures:
         """The features and split of the labelled patients whom no version has seen in their present state."""
-        rows = self.history.touched() if self.models.published else self.history.read()
-        known = Records.from_stacked(rows)
-        coded = rows.where("kind = 'coded'").select("patient_id").distinct()
-        cohort = Lookup.store(build_cohort(known, self.rules).join(coded, "patient_id"))
-        patients = patient_features(known, cohort, self.rules, carry=["label"]).where("label IS NOT NULL")
+        summaries = self.history.touched() if self.models.published else self.history.summaries.read()
+        cohort = self.history.cohort(summaries)
+        patients = self.history.features(summaries, replace(cohort, rows=cohort.rows.where("labelled")), ["label"])
         return PatientFeatures(materialize(with_split(patients.rows, self.settings)), patients.names)
 
     def _begin(self, training: PatientFeatures, report: VersionReport) -> RiskModel | None:
@@ -134,13 +143,13 @@ class ModelUpdates(StreamJob):
             return None
         earlier = VersionReport(**json.loads(read_text(self.spark, f"{self.models.current()}/{REPORT_FILE}")))
         report.version, report.examples_seen = earlier.version + 1, earlier.examples_seen + report.train_patients
-        schedule = step_sizes(replace(self.settings, iterations=STEPS_PER_UPDATE), self.settings.iterations + 1)
+        schedule = step_sizes(replace(self.settings, iterations=self.updates.steps), self.settings.iterations + 1)
         share = report.train_patients / report.examples_seen
         vectors = training.aligned(current.names).dense()
         # The SVM has no intercept. On a batch whose means have drifted, it would learn the drift as a stand-in for
         # one, which lowers its loss but ranks patients worse. So a batch is centred anew, as far as its size allows.
         drift = fit_scaling(vectors).means - current.means
-        trust = report.train_patients / (report.train_patients + TRUSTED_BATCH)
+        trust = report.train_patients / (report.train_patients + self.updates.trusted_patients)
         examples = replace(current, means=current.means + trust * drift).project(vectors)
         steps = [share * step for step in schedule]
         before, *_, after = descend(examples, current.weights, steps, self.settings.regularization)
