@@ -72,8 +72,8 @@ def pack_documents(
     tokenizer: TokenizerFile,
     capacity: int,
     end_id: int,
-    groups: int = 64,
-    small_share: float = 0.2,
+    groups: int = 384,
+    small_share: float = 0.25,
     keep_ids: bool = False,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.

@@ -13,7 +13,7 @@ import numpy as np
 
 # The search for configurations stops within this share of the best fractional packing, or after so many pivots per
 # size. Every step of it covers all pieces, so stopping early can only cost sequences.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-4
 PIVOTS_PER_SIZE = 20
 
 
@@ -55,9 +55,10 @@ def round_up(runs: list[tuple[int, int]], groups: int) -> dict[int, deque]:
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How many pieces of each size give one sequence the highest total price: an unbounded knapsack."""
+    """How many pieces of each of the falling ``sizes`` give one sequence the highest price: an unbounded knapsack."""
     best = np.zeros(capacity + 1)
-    for size, price in zip(sizes[prices > 0].tolist(), prices[prices > 0].tolist()):
+    worthwhile = prices > np.maximum.accumulate(np.append(prices[1:], 0)[::-1])[::-1]
+    for size, price in zip(sizes[worthwhile].tolist(), prices[worthwhile].tolist()):
         while size <= capacity:
             np.maximum(best[size:], best[:-size] + price, out=best[size:])
             size, price = 2 * size, 2 * price
@@ -75,15 +76,17 @@ def optimise_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int
     This is the simplex method with column generation (Gilmore and Gomory, 1961). Its answer is rounded down, which
     leaves out less than one sequence per size.
     """
-    basis = np.diag(capacity // sizes).astype(float)
+    basis, inverse = np.diag(capacity // sizes).astype(float), np.diag(1 / (capacity // sizes))
     for _ in range(PIVOTS_PER_SIZE * len(sizes)):
-        inverse = np.linalg.inv(basis)
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
         if prices @ entering <= 1 + TOLERANCE:
             break
         uses, shift = np.maximum(inverse @ demand, 0), inverse @ entering
-        basis[:, np.where(shift > 1e-7, uses / np.maximum(shift, 1e-7), np.inf).argmin()] = entering
+        leaving = np.where(shift > 1e-7, uses / np.maximum(shift, 1e-7), np.inf).argmin()
+        basis[:, leaving], pivot_row = entering, inverse[leaving] / shift[leaving]
+        inverse -= np.outer(shift, pivot_row)
+        inverse[leaving] = pivot_row
     configurations, left = [], demand.copy()
     for column, uses in zip(basis.T.astype(np.int64), np.linalg.solve(basis, demand)):
         times = min(int(uses + 1e-6), int((left[column > 0] // column[column > 0]).min()))
