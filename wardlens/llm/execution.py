@@ -1,5 +1,6 @@
 """How the operators run Python in tasks, and where they keep what several jobs need."""
 
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -30,7 +31,7 @@ def ship_library(spark: SparkSession) -> None:
     if context not in _supplied:
         package = Path(wardlens.__file__).parent
         if package.is_dir():
-            archive = f"{new_folder(spark, scratch_folder(spark, 'code'))}/{package.name}.zip"
+            archive = f"{new_folder(spark, scratch_folder(spark, 'code'))}/{package.name}-{uuid.uuid4().hex}.zip"
             with publish_file(archive) as stream, zipfile.ZipFile(stream, "w", strict_timestamps=False) as bundle:
                 for source in sorted(package.rglob("*.py")):
                     bundle.write(source, source.relative_to(package.parent))

@@ -3,6 +3,8 @@
 Those that write files or a cache use a new folder below ``spark.checkpoint.dir`` unless they are given one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.llm.decontamination import find_contamination
@@ -19,6 +21,8 @@ from wardlens.llm.warc_reader import read_warc
 from wardlens.llm.warc_writer import write_warc
 from wardlens.runtime import scratch_folder
 
+log = logging.getLogger(__name__)
+
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
@@ -38,7 +42,6 @@ QUALITY_METADATA = ("floor(log2(n_chars))",)
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 
 KEY_SETTING = "spark.wardlens.pseudonym.secret"
-# Anyone can undo pseudonyms made with this key. It serves sample data only.
 SAMPLE_KEY = "public key for sample data"
 
 
@@ -47,7 +50,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, SAMPLE_KEY)
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        log.warning("%s is not set, so pseudonyms use a public key and anyone can undo them", KEY_SETTING)
+    return SAMPLE_KEY if key is None else key
 
 
 def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
