@@ -40,10 +40,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(docs_frame(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("segments", [2, 8, 16, 32])
-@pytest.mark.parametrize("radius", [0, 1, 3, 4, 7])
-def test_points_within_the_radius_share_a_cell(radius, segments):
-    draw, grid, width = random.Random(radius), PopcountGrid(radius, segments), 64 // segments
+@pytest.mark.parametrize("segments, overlapping", [(2, False), (8, True), (16, False), (32, False), (32, True)])
+@pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])
+def test_points_within_the_radius_share_a_cell(radius, segments, overlapping):
+    draw, grid, width = random.Random(radius), PopcountGrid(radius, segments, overlapping), 64 // segments
     ones = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(1500))]
     others = [flipped(draw, value, radius, draw.choice([8, 40, 64])) for value in ones]
     points = [grid.embed(np.array(values, np.uint64)) for values in (ones, others)]

@@ -9,7 +9,7 @@ a point is listed in its own unit cell, for a reach of 1 also one step up each a
 step down. Two points within reach then meet in some cell, and no link is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,10 +29,15 @@ SAMPLES_PER_BLOCK = 16
 
 @dataclass(frozen=True)
 class PopcountGrid:
-    """The embedding with ``segments`` axes, and the grids that find points within ``radius`` of each other."""
+    """The embedding with ``segments`` axes, and the grids that find points within ``radius`` of each other.
+
+    For a radius of up to 4, ``overlapping`` grids each take two thirds of the axes. They find the same links. A point
+    is then listed in more than twice as many cells, but meets others there by chance some twenty times less often.
+    """
 
     radius: int
     segments: int = 32
+    overlapping: bool = False
 
     def __post_init__(self) -> None:
         if self.segments not in (2, 4, 8, 16, 32) or not 0 <= self.radius < 64:
@@ -48,8 +53,13 @@ class PopcountGrid:
             points |= ((np.uint64(1) << count) - 1) << shift
         return points
 
-    def grids(self) -> list[tuple[range, int]]:
-        """The axes and reach of each grid. The reaches, each plus one, sum to just over the radius."""
+    def grids(self) -> list[tuple[Sequence[int], int]]:
+        """The axes and reach of each grid."""
+        if self.overlapping and self.radius <= 4:
+            # Some third of the axes holds at least a third of the distance, and one grid leaves out just that third.
+            others = ([axis for axis in range(self.segments) if axis % 3 != third] for third in range(3))
+            return [(axes, 2 * self.radius // 3) for axes in others]
+        # The reaches, each plus one, sum to just over the radius.
         reaches = [len(share) - 1 for share in np.array_split(range(self.radius + 1), self.radius // 3 + 1)]
         # A wider reach finds more chance neighbours, which more axes make up for.
         ends = np.cumsum([0, *(reach + 3 for reach in reaches)])

@@ -14,6 +14,8 @@ from wardlens.llm.hamming_join import PopcountGrid, hamming_links
 from wardlens.operators.joins import salted_join
 
 SHINGLE_SEED = 42
+# From this many fingerprints on, chance meetings in cells cost more than overlapping grids do.
+OVERLAP_FROM = 400_000_000
 # Row v holds the eight bits of the byte v, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 BYTE_PLACES = 256 * np.arange(8, dtype=np.uint16)
@@ -46,7 +48,7 @@ def _identity() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, grid: PopcountGrid) -> tuple[DataFrame, DataFrame]:
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> tuple[DataFrame, DataFrame]:
     """Each row's ``identity`` and ``fingerprint``; and per fingerprint, its ``first`` row and its group's ``root``.
 
     Copies share a fingerprint and merge before the first shuffle, so the join sees each fingerprint once.
@@ -54,6 +56,7 @@ def _grouped(docs: DataFrame, shingle_words: int, grid: PopcountGrid) -> tuple[D
     bits = fingerprint_of(docs.sparkSession, utf8("text"), shingle_words)
     rows = store(docs.select(_identity().alias("identity"), bits.alias("fingerprint")), "fingerprints")
     distinct = store(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")), "distinct-fingerprints")
+    grid = PopcountGrid(max_distance, segments, overlapping=distinct.count() >= OVERLAP_FROM)
     return rows, with_root(distinct, "fingerprint", hamming_links(distinct, grid))
 
 
@@ -70,7 +73,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Null, empty and blank texts have the fingerprint zero and link like any other. Rows that share an id are grouped
     each by its own text. A null id never names a group, unless the group has no other. Other columns are ignored.
     """
-    rows, distinct = _grouped(docs, shingle_words, PopcountGrid(max_distance, segments))
+    rows, distinct = _grouped(docs, shingle_words, max_distance, segments)
     distinct = store(distinct, "fingerprint-groups")
     labels = salted_join(distinct, _leaders(distinct), ["root"]).select("fingerprint", "leader")
     return salted_join(rows, labels, ["fingerprint"]).selectExpr(
@@ -84,7 +87,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 32
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`simhash_groups`, that with the smallest id, with all its columns."""
-    _, distinct = _grouped(docs, shingle_words, PopcountGrid(max_distance, segments))
+    _, distinct = _grouped(docs, shingle_words, max_distance, segments)
     key = unused_name(docs, "identity")
     leaders = _leaders(distinct).select(F.col("leader").alias(key))
     return docs.withColumn(key, _identity()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
