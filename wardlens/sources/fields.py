@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import computed_once
@@ -62,11 +62,11 @@ def set_aside(rejects: DataFrame, strict: bool, quarantine: str | None) -> None:
     With ``strict``, one of them then stops the job. That happens now and not when the records are used, because a
     job should fail before it writes results.
     """
-    spark = rejects.sparkSession
-    path = VersionedFolder(spark, quarantine or scratch_folder(spark, "quarantine")).replace(rejects.write.parquet)
-    stored = spark.read.schema(rejects.schema).parquet(path)
-    if count := stored.count():
+    spark, written = rejects.sparkSession, Observation()
+    counted = rejects.observe(written, F.count("*").alias("lines"))
+    path = VersionedFolder(spark, quarantine or scratch_folder(spark, "quarantine")).replace(counted.write.parquet)
+    if count := written.get["lines"]:
         log.warning("Set aside %d malformed lines in %s", count, path)
         if strict:
-            culprit = stored.first().asDict()
+            culprit = spark.read.schema(rejects.schema).parquet(path).first().asDict()
             raise MalformedRecordError(", ".join(f"{name}={value!r}" for name, value in culprit.items()))
