@@ -32,7 +32,7 @@ class PopcountGrid:
     """The embedding with ``segments`` axes, and the grids that find points within ``radius`` of each other.
 
     For a radius of up to 4, ``overlapping`` grids each take two thirds of the axes. They find the same links. A point
-    is then listed in more than twice as many cells, but meets others there by chance some twenty times less often.
+    is then listed in more than twice as many cells, but meets others there by chance some sixty times less often.
     """
 
     radius: int

@@ -15,7 +15,7 @@ from wardlens.operators.joins import salted_join
 
 SHINGLE_SEED = 42
 # From this many fingerprints on, chance meetings in cells cost more than overlapping grids do.
-OVERLAP_FROM = 400_000_000
+OVERLAP_FROM = 100_000_000
 # Row v holds the eight bits of the byte v, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 BYTE_PLACES = 256 * np.arange(8, dtype=np.uint16)
