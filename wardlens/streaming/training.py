@@ -9,7 +9,7 @@ from wardlens.models.descent import descend, step_sizes
 from wardlens.models.reduction import fit_reduction, fit_scaling
 from wardlens.models.risk import RiskModel
 from wardlens.models.saved import SavedModel
-from wardlens.models.svm import fit_svm
+from wardlens.models.svm import assess, fit_svm
 from wardlens.models.validation import compare_models, with_split
 from wardlens.operators.vectors import PatientFeatures
 from wardlens.plans.history import FeatureHistory, history_rows
@@ -62,8 +62,8 @@ class ModelUpdates(StreamJob):
     learned from again whenever more of their records follow. The first version is a full fit, made as soon as both
     classes and enough features are there. It fixes the features, deviations and components for all versions, so the
     first batch should be a back-fill of history. Later versions continue gradient descent from the previous weights,
-    with steps scaled by the batch's share of all examples seen, so that a handful of patients cannot undo what many
-    taught. Patients of the test split are never trained on.
+    and move towards its outcome by the batch's share of all examples seen, so that a few patients cannot undo what
+    many taught. Patients of the test split are never trained on.
     """
 
     def __init__(
@@ -151,7 +151,8 @@ class ModelUpdates(StreamJob):
         drift = fit_scaling(vectors).means - current.means
         trust = report.train_patients / (report.train_patients + self.updates.trusted_patients)
         examples = replace(current, means=current.means + trust * drift).project(vectors)
-        steps = [share * step for step in schedule]
-        before, *_, after = descend(examples, current.weights, steps, self.settings.regularization)
-        report.objective_before, report.objective = before.objective, after.objective
-        return replace(current, means=current.means + share * drift, weights=after.weights)
+        before, *_, after = descend(examples, current.weights, schedule, self.settings.regularization)
+        weights = current.weights + share * (after.weights - current.weights)
+        report.objective_before = before.objective
+        report.objective, _ = assess(examples, weights, self.settings.regularization)
+        return replace(current, means=current.means + share * drift, weights=weights)
