@@ -1,19 +1,22 @@
 """Shuffling very many tiny fixed-width entries, packed into one row for each sender and destination.
 
 A row of its own would cost such an entry several times its size. Shards of a corpus send entries to hash buckets,
-and each bucket sends notes back to the shards whose entries it has decided on.
+and each bucket sends notes back to the shards whose entries it has decided on. A parcel holds the first bytes of all
+its entries, then the second bytes and so on, which lets the shuffle's compression drop the high bytes of numbers.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlens.llm.arrays import binary_array, rebatch, run_heads, text_bytes
+from wardlens.llm.arrays import binary_array, borders_of, rebatch, run_heads, text_bytes
 from wardlens.llm.execution import map_groups
+from wardlens.runtime import shuffle_width
 
-PARCEL_SCHEMA = "bucket bigint, shard bigint, entries binary"
+PARCEL_SCHEMA = "bucket int, shard bigint, entries binary"
 NOTE_SCHEMA = "shard bigint, entries binary"
 SIFT_BYTES = 16 << 20
 
@@ -25,25 +28,44 @@ def entries_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return np.asarray(np.rec.fromarrays(columns, layout))
 
 
+def _byte_places(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """For each byte of an entry, where all entries keep it in parcels of ``counts`` entries."""
+    first, stride = np.repeat(borders_of(counts)[:-1], counts), np.repeat(counts, counts)
+    places = first * (width - 1) + np.arange(len(first))
+    for _ in range(width):
+        yield places
+        places += stride
+
+
 def unpack(parcels: pa.Array, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The entries of all parcels, and how many each holds."""
     data, borders = text_bytes(parcels)
-    return data.view(layout), np.diff(borders) // layout.itemsize
+    counts = np.diff(borders) // layout.itemsize
+    by_entry = np.stack([data[places] for places in _byte_places(counts, layout.itemsize)], axis=1)
+    return by_entry.ravel().view(layout), counts
+
+
+def _parcels(entries: np.ndarray, counts: np.ndarray) -> pa.Array:
+    data, by_entry = np.empty(entries.nbytes, np.uint8), entries.view(np.uint8).reshape(-1, entries.itemsize)
+    for places, values in zip(_byte_places(counts, entries.itemsize), by_entry.T):
+        data[places] = values
+    return binary_array(data, borders_of(counts) * entries.itemsize)
 
 
 def _pack(destinations: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     firsts = np.flatnonzero(run_heads(narrow[order]))
-    borders = np.append(firsts, len(order)) * entries.itemsize
-    return destinations[order[firsts]].astype(np.int64), binary_array(entries.take(order).view(np.uint8), borders)
+    counts = np.diff(firsts, append=len(order))
+    return destinations[order[firsts]].astype(np.int64), _parcels(entries.take(order), counts)
 
 
 def post(shard: int, buckets: np.ndarray, entries: np.ndarray, own_notes: np.ndarray) -> Iterator[dict]:
-    """A shard's parcels. What it has decided by itself comes back to it through a negative bucket of its own."""
+    """A shard's parcels. What it has decided by itself comes back to it through a negative bucket."""
     addresses, parcels = _pack(buckets, entries)
     yield {"bucket": addresses, "shard": np.full(len(addresses), shard), "entries": parcels}
-    yield {"bucket": [~shard], "shard": [shard], "entries": [own_notes.tobytes()]}
+    own_bucket = ~(zlib.crc32(shard.to_bytes(8, "little")) >> 1)
+    yield {"bucket": [own_bucket], "shard": [shard], "entries": _parcels(own_notes, np.array([len(own_notes)]))}
 
 
 def answer(parcels: DataFrame, layout: np.dtype, sift: Sift) -> DataFrame:
@@ -64,4 +86,5 @@ def answer(parcels: DataFrame, layout: np.dtype, sift: Sift) -> DataFrame:
             yield dict(zip(("shard", "entries"), _pack(senders[decided], notes)))
             held, senders = held.take(kept), senders[kept]
 
-    return map_groups(parcels, ["bucket"], settle, NOTE_SCHEMA)
+    dealt = parcels.repartitionById(shuffle_width(parcels.sparkSession), "bucket")
+    return map_groups(dealt, ["bucket"], settle, NOTE_SCHEMA)

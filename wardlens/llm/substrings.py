@@ -4,8 +4,8 @@
 2. Recompression gives each window an anchor of high-level symbols. Anchors meet in hash buckets, and those that occur
    more than once reveal the stretches in which a window can repeat. Equal windows have equal anchors, so none
    is missed.
-3. Only the windows of those stretches are verified, by a 128-bit digest of their words, against the smallest
-   document id that has the same.
+3. Only the windows of those stretches are verified, by a digest of their words, against the smallest document id
+   that has the same. Over 100 TB, the chance that any two different windows are confused is about one in 10 ** 10.
 4. Each shard removes the words under its repeated windows.
 
 A shard sends each anchor and each window once, however often it has it, so a hot passage loads no bucket with more
@@ -33,12 +33,13 @@ from wardlens.runtime import scratch_folder, shuffle_width
 SHARDS_PER_BUCKET = 4
 LONGEST_STRETCH = 255
 
-# A place is the number, within its shard, of a window's first word. An anchor's bucket holds the rest of its name.
+# A place is the number, within its shard, of a window's first word. Of a name or a digest, 32 bits choose the bucket
+# and only the others travel.
 ANCHOR = np.dtype([("name", "<u4"), ("place", "<u4"), ("windows", "u1")])
 STRETCH = np.dtype([("place", "<u4"), ("windows", "u1")])
-WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("place", "<u4")])
+WINDOW = np.dtype([("high", "<u8"), ("low", "<u4"), ("doc_id", "<i8"), ("place", "<u4")])
 # The window at `place` is repeated if `like` is the same place, or the place of a window that is.
-VERDICT = np.dtype([("place", "<u4"), ("like", "<u4")])
+RULING = np.dtype([("place", "<u4"), ("like", "<u4")])
 
 RESULT_SCHEMA = (
     "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text binary"
@@ -123,20 +124,20 @@ def _post_windows(shard: _Shard, stretches: np.ndarray, window: int, buckets: in
     entries = entries_of(WINDOW, digests[::2], digests[1::2], doc_ids, places)
     earliest = _earliest_equal(entries)
     sent = earliest == np.arange(len(entries))
-    verdicts = entries_of(VERDICT, places, np.where(doc_ids[earliest] < doc_ids, places, places[earliest]))
-    return parcels.post(shard.number, entries["high"][sent] % buckets, entries[sent], verdicts[~sent])
+    rulings = entries_of(RULING, places, np.where(doc_ids[earliest] < doc_ids, places, places[earliest]))
+    return parcels.post(shard.number, (digests[1::2][sent] >> 32) % buckets, entries[sent], rulings[~sent])
 
 
 def _sift_windows(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     repeated = entries["doc_id"][_earliest_equal(entries)] < entries["doc_id"]
     places = entries["place"][repeated]
-    return np.flatnonzero(~repeated), np.flatnonzero(repeated), entries_of(VERDICT, places, places)
+    return np.flatnonzero(~repeated), np.flatnonzero(repeated), entries_of(RULING, places, places)
 
 
-def _remove(shard: _Shard, verdicts: np.ndarray, window: int) -> Iterator[dict]:
+def _remove(shard: _Shard, rulings: np.ndarray, window: int) -> Iterator[dict]:
     borders, repeated = shard.words.borders, np.zeros(len(shard.words.values), bool)
-    repeated[verdicts["place"][verdicts["place"] == verdicts["like"]]] = True
-    places = verdicts["place"][repeated[verdicts["like"]]].astype(np.int64)
+    repeated[rulings["place"][rulings["place"] == rulings["like"]]] = True
+    places = rulings["place"][repeated[rulings["like"]]].astype(np.int64)
     removed = arrays.covered_by(places, places + window, len(repeated))
     yield {
         "doc_id": shard.doc_ids,
@@ -177,15 +178,16 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     write = partial(_write_shards, folder=folder, shard_bytes=shard_bytes)
     shards = store(map_batches(texts, write, "shard bigint"), "shard-list")
-    buckets = max(shuffle_width(spark), shards.count() // SHARDS_PER_BUCKET)
+    tasks = shuffle_width(spark)
+    buckets = tasks * max(1, shards.count() // (tasks * SHARDS_PER_BUCKET))
 
     def recompress(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in each_row(batches):
             yield from _post_anchors(_Shard(folder, row["shard"]), window, min(anchor_words, window), buckets)
 
-    posted_anchors = map_batches(shards.repartition(shuffle_width(spark)), recompress, PARCEL_SCHEMA)
+    posted_anchors = map_batches(shards.repartition(tasks), recompress, PARCEL_SCHEMA)
     stretches = parcels.answer(posted_anchors, ANCHOR, _sift_anchors)
     verify = partial(_post_windows, window=window, buckets=buckets)
-    verdicts = parcels.answer(_per_shard(stretches, folder, STRETCH, verify, PARCEL_SCHEMA), WINDOW, _sift_windows)
-    result = _per_shard(verdicts, folder, VERDICT, partial(_remove, window=window), RESULT_SCHEMA)
+    rulings = parcels.answer(_per_shard(stretches, folder, STRETCH, verify, PARCEL_SCHEMA), WINDOW, _sift_windows)
+    result = _per_shard(rulings, folder, RULING, partial(_remove, window=window), RESULT_SCHEMA)
     return result.withColumn("text", F.col("text").cast("string"))
