@@ -123,7 +123,7 @@ def without_repeats(docs: Docs, window: int) -> list[tuple]:
 
 
 def contamination(docs: Docs, benchmark: Docs, window: int = 13) -> list[tuple]:
-    """Id, words, hit words, items and verdict of each row."""
+    """Id, words, hit words, items and whether it is contaminated, for each row."""
     holders = {}
     for item_id, text in benchmark:
         words = ALPHANUMERIC.findall(lower_ascii(text))

@@ -44,8 +44,8 @@ def test_the_query_equals_a_table_of_all_windows(spark, sample_dir):
     docs = table_rows(sample_dir, "documents", "doc_id", "text")
     items = table_rows(sample_dir, "benchmark", "item_id", "text")
     rows = [
-        (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), verdict)
-        for doc_id, n_words, n_hit, found, verdict in contamination(docs, items)
+        (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), flag)
+        for doc_id, n_words, n_hit, found, flag in contamination(docs, items)
     ]
     result = queries.benchmark_contamination(spark, sample_dir)
     assert bag(result) == bag(rows) and any(row[-1] for row in rows)

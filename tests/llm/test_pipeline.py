@@ -39,8 +39,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, monk
     labels, kept = table_rows(sample_dir, "labels", "doc_id", "quality"), {row.doc_id for row in good}
     assert sum((doc_id in kept) == quality for doc_id, quality in labels) >= 0.98 * len(labels)
     assert {row.doc_id for row in distinct} == {leader for _, _, leader in simhash_rows(texts(good))}
-    verdicts = contamination(texts(distinct), table_rows(sample_dir, "benchmark", "item_id", "text"))
-    assert {row.doc_id for row in clean} == {doc_id for doc_id, *_, contaminated in verdicts if not contaminated}
+    findings = contamination(texts(distinct), table_rows(sample_dir, "benchmark", "item_id", "text"))
+    assert {row.doc_id for row in clean} == {doc_id for doc_id, *_, contaminated in findings if not contaminated}
 
     before, after = (bag((row.doc_id, len(row.text), *row[2:]) for row in rows) for rows in (clean, hidden))
     assert before == after

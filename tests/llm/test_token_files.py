@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.plain import ODD_DOCS, bag, docs_frame, ids_crc, prose, table_rows, token_ids
 from wardlens.llm import queries, rans
@@ -42,6 +43,21 @@ def test_odd_rows_survive_many_files_blocks_and_splits(cluster_like, tmp_path):
     assert [row.start for row in rows] == np.cumsum([0, *(row.n_tokens for row in rows[:-1])]).tolist()
 
 
+def test_a_task_that_dies_after_writing_a_file_leaves_no_trace(spark, tmp_path):
+    class DiesOnFirstAttempt(TokenizerFile):
+        def encode(self, texts, end_id=None):
+            if TaskContext.get().attemptNumber() == 0 and any(tmp_path.glob("*.rans")):
+                (tmp_path / ".died").touch()
+                raise InterruptedError
+            return super().encode(texts, end_id)
+
+    docs = [(doc_id, prose(doc_id, 200)) for doc_id in range(30)]
+    manifest = write_tokens(docs_frame(spark, docs), DiesOnFirstAttempt.load(BYTES), str(tmp_path), 2, file_tokens=2000)
+    assert (tmp_path / ".died").exists() and manifest.count() == len(list(tmp_path.glob("*.rans")))
+    rows = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, row.ids) for row in rows] == [(key, [*token_ids(BYTES, text), 2]) for key, text in docs]
+
+
 def test_an_empty_table_has_no_files(spark, tmp_path):
     assert write_tokens(docs_frame(spark, []), TokenizerFile.load(BYTES), str(tmp_path), 2).collect() == []
     assert read_tokens(spark, str(tmp_path)).collect() == []
