@@ -99,12 +99,13 @@ class Lookup:
         return salted_join(records, self.rows, keys, how)
 
     def restrict(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A semi join. If the first key has few values, they also become a filter that skips Parquet row groups."""
+        """A semi join. The first key's values, or their range if they are many, also skip Parquet row groups."""
         leading, *others = keys
         values = self.rows.select(leading)
         head = (values.distinct() if others else values).take(PUSHDOWN_KEYS + 1)
         if len(head) > PUSHDOWN_KEYS:
-            return self.join(records, keys, "left_semi")
+            lowest, highest = values.agg(F.min(leading), F.max(leading)).first()
+            return self.join(records.where(F.col(leading).between(lowest, highest)), keys, "left_semi")
         nearby = records.where(is_one_of(leading, [value for (value,) in head]))
         return self.join(nearby, keys, "left_semi") if others else nearby
 

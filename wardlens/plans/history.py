@@ -184,9 +184,9 @@ class FeatureHistory(History):
         """The merged summaries with each patient's ``label`` and ``index_ts``."""
         patients, positive = self.merged(summaries), "has_outcome"
         if self.episodes:
-            alerted = self.episodes.alerts.read().selectExpr("patient_id", "true AS hypotensive").distinct()
-            patients = patients.join(alerted, "patient_id", "left")
-            positive = "has_outcome OR has_precursor AND hypotensive"
+            at_risk = Lookup.store(summaries.where("has_precursor").select("patient_id").distinct())
+            alerted = self.episodes.alerts.read(at_risk).selectExpr("patient_id", "true AS hypotensive").distinct()
+            patients, positive = patients.join(alerted, "patient_id", "left"), "has_outcome OR hypotensive"
         labelled = patients.withColumn("label", F.expr(f"IF({positive}, 1, 0)"))
         return Lookup.store(with_index_time(labelled, self.rules.lead_hours))
 

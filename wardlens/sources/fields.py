@@ -44,16 +44,14 @@ def accepted(converted: DataFrame) -> DataFrame:
 def store_converted(converted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse once, into the shared folder, and return the good records and the rejected rows as stored there.
 
-    Only a rejected row keeps its line and where that came from. Each kind has its own files, and so have the rejects.
+    Only a rejected row keeps its line and where that came from, so the stored table is narrow.
     """
     spark, origin = converted.sparkSession, [name for name in converted.columns if name not in RECORD_COLUMNS]
-    rejected = F.col("reason").isNotNull()
-    kept = (F.when(rejected, F.col(name)).alias(name) for name in origin)
-    narrow = converted.select(*RECORD_COLUMNS, *kept, rejected.alias("rejected"))
+    narrow = converted.selectExpr(*RECORD_COLUMNS, *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in origin))
     folder = scratch_folder(spark, "parsed")
-    narrow.write.partitionBy("rejected", "kind").parquet(folder)
+    narrow.write.parquet(folder)
     stored = spark.read.schema(narrow.schema).parquet(folder)
-    return stored.where("NOT rejected").select(*RECORD_COLUMNS), stored.where("rejected").select("kind", *origin)
+    return accepted(stored), stored.where("reason IS NOT NULL").select("kind", *origin)
 
 
 def set_aside(rejects: DataFrame, strict: bool, quarantine: str | None) -> None:
