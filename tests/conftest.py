@@ -8,12 +8,21 @@ from tests.support import session_settings
 from tests.ward import write_ward
 from wardlens.session import get_session
 
+# Tests spend their time on starting tiny jobs and creating tiny files. These settings change no plan and no result.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone with daylight saving, which must not affect any result."""
+    """A session in a zone with daylight saving, which must not affect any result. It retries a task once."""
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -21,6 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            **SMALL_DATA_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A study compiles more than the default 100 classes, and a streaming job compiles the same ones for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column takes longer than building the larger expressions themselves.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark drops the checkpoints of this run once their DataFrames are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
