@@ -9,14 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import named
 from wardlens.llm.components import connected_components
 from wardlens.llm.cosines import ROUNDING_MARGIN, as_matrix, close_pairs
 from wardlens.llm.execution import map_groups, store
 from wardlens.llm.projection_passes import passes_needed, projection_links
 from wardlens.operators.joins import salted_join
+from wardlens.runtime import shuffle_width
 
 # NaN sorts above infinity, so it fails the first test too.
 USABLE = "coalesce(forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0), false)"
+DIGEST = "named_struct('high', xxhash64(1, vector), 'low', xxhash64(2, vector))"
+TILE = ["root", "low", "high"]
 
 
 def _dot(left: str, right: str) -> str:
@@ -66,13 +70,13 @@ def _count_links(members: DataFrame, threshold: float, block: int) -> DataFrame:
         F.expr(f"ceil(count_if(core) / {block}) AS core_blocks"),
         F.expr("sum(copies) FILTER (WHERE core) AS core_copies"),
     )
-    shaped = salted_join(marked, shapes, ["root"])
+    shaped = salted_join(marked, store(shapes, "group-shapes"), ["root"])
     own = "if(core, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks)) AS block"
     partners = "explode(sequence(0L, outer_blocks + if(core, 0, core_blocks) - 1)) AS partner"
     tiles = shaped.where("outer_blocks > 0").selectExpr("root", "node", "vector", "copies", own, partners)
     tiles = tiles.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    count = partial(_count_in_tile, threshold=threshold)
-    compared = map_groups(tiles, ["root", "low", "high"], count, "node bigint, links bigint")
+    tiles = tiles.repartition(shuffle_width(members.sparkSession), *TILE)
+    compared = map_groups(tiles, TILE, partial(_count_in_tile, threshold=threshold), "node bigint, links bigint")
     implied = shaped.where("core").selectExpr("node", "core_copies - copies AS links")
     return compared.union(implied).groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -82,9 +86,9 @@ def embedding_groups(
 ) -> DataFrame:
     """One row per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors link at a cosine of at least ``threshold``, and no pair below it ever does. Equal vectors merge first.
-    Sorted passes with a ``window`` of neighbours then find the groups; their number grows with the table, to hold the
-    ``miss_rate`` of a lone pair right at the threshold. Within a group, all links are counted exactly.
+    Vectors link at a cosine of at least ``threshold``, and no pair below it ever does. Equal vectors merge first,
+    by a 128-bit digest. Sorted passes with a ``window`` of neighbours then find the groups; their number grows with the
+    table, to hold the ``miss_rate`` of a lone pair right at the threshold. Within a group, links are counted exactly.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Every row counts as a vector, so repeated rows link with each other. A null id never
@@ -93,7 +97,10 @@ def embedding_groups(
     if not (0 < threshold < 1 and 0 < miss_rate < 1 and window > 0):
         raise ValueError("threshold and miss rate must lie between 0 and 1, and the window must be positive")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    merged = rows.where(USABLE).groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    rows = rows.withColumn("digest", F.expr(f"IF({USABLE}, {DIGEST}, NULL)"))
+    keyed = store(rows.drop("vector"), "vector-digests")
+    merges = named(vector="first(vector)", first_id="min(vec_id)", copies="count(*)")
+    merged = rows.where("digest IS NOT NULL").groupBy("digest").agg(*merges)
     distinct = store(merged.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
     passes = passes_needed(distinct.count(), window, threshold, miss_rate)
@@ -101,11 +108,11 @@ def embedding_groups(
     roots = stars.union(stars.selectExpr("root AS node", "root").distinct())
     members = store(distinct.join(roots, "node"), "group-members")
 
-    names = members.groupBy("root").agg(F.min("first_id").alias("name"))
-    named = salted_join(members.select("node", "root"), names, ["root"])
-    outcome = distinct.join(named.join(_count_links(members, threshold, window), "node"), "node", "left").selectExpr(
-        "vector", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(name, first_id) AS component_id"
+    names = store(members.groupBy("root").agg(F.min("first_id").alias("name")), "group-names")
+    grouped = salted_join(members.select("node", "root"), names, ["root"])
+    outcome = distinct.join(grouped.join(_count_links(members, threshold, window), "node"), "node", "left").selectExpr(
+        "digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(name, first_id) AS component_id"
     )
-    linked = salted_join(rows.where(USABLE), outcome, ["vector"]).select("vec_id", "n_links", "component_id")
-    lone = rows.where(f"NOT {USABLE}").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    linked = salted_join(keyed, outcome, ["digest"]).select("vec_id", "n_links", "component_id")
+    lone = keyed.where("digest IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.union(lone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
