@@ -1,10 +1,12 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.llm.plain import ODD_DOCS, bag, docs_frame, groups_of, prose, simhash_rows, table_rows
+from tests.support import plan_of
 from wardlens.llm import components, queries
 from wardlens.llm.components import connected_components, spanning_links
 from wardlens.llm.hamming_join import PopcountGrid, hamming_links
@@ -30,10 +32,11 @@ def test_odd_rows_are_grouped_by_their_texts(cluster_like):
     assert bag(result) == bag(simhash_rows(docs))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
-    kept = drop_near_duplicates(docs_frame(spark, ODD_DOCS + NEAR_COPIES, ["identity"]))
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(cluster_like):
+    kept = drop_near_duplicates(docs_frame(cluster_like, ODD_DOCS + NEAR_COPIES, ["identity"]))
     leaders = [ODD_DOCS[row] for row in (0, 3, 4, 5, 7, 8, 10)] + [NEAR_COPIES[3]]
     assert bag(kept) == bag((*row, "junk") for row in leaders)
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?identity_", plan_of(kept))) == 2
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -89,5 +89,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the :func:`simhash_groups`, that with the smallest id, with all its columns."""
     _, distinct = _grouped(docs, shingle_words, max_distance, segments)
     key = unused_name(docs, "identity")
-    leaders = _leaders(distinct).select(F.col("leader").alias(key))
-    return docs.withColumn(key, _identity()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    # With a plain text as the key, merging repeated rows and the join share one shuffle of the documents.
+    leaders = _leaders(distinct).select(F.col("leader").cast("string").alias(key))
+    unique = docs.withColumn(key, _identity().cast("string")).dropDuplicates([key])
+    return unique.join(leaders, key, "left_semi").drop(key)
