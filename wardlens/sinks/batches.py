@@ -51,9 +51,9 @@ class AppendTable:
             self._publish(batch_id, batch_id, rows)
             self._merge_if_due(batch_id)
 
-    def read(self, wanted: Lookup | None = None) -> DataFrame:
-        """All rows, or those that match a row of ``wanted`` in the keys that it has."""
-        rows = self._scan(self.folder.live())
+    def read(self, wanted: Lookup | None = None, versions: Sequence[Version] = ()) -> DataFrame:
+        """The rows of all or some live ``versions``; with ``wanted``, those that match it in the keys that it has."""
+        rows = self._scan(versions or self.folder.live())
         if wanted is None:
             return rows
         return wanted.restrict(rows, [key for key in self.keys if key in wanted.rows.columns])
@@ -110,8 +110,21 @@ class KeyedTable:
         self.changes.append(batch_id, union_all(changes).selectExpr("*", f"{batch_id}L AS batch_id"))
 
     def read(self, wanted: Lookup | None = None) -> DataFrame:
-        """The current rows, or those that match ``wanted``, each with the ``batch_id`` that last wrote it."""
-        return self._newest(self.changes.read(wanted)).where("NOT removed").drop("removed")
+        """The current rows, or those that match ``wanted``, each with the ``batch_id`` that last wrote it.
+
+        Merged batches hold each key once. So only the changes since the largest merge are ranked, and while those
+        are few, the bulk of the table is not shuffled.
+        """
+        base, *later = self.changes.folder.live()
+        if base.first == base.last:
+            current = self._newest(self.changes.read(wanted))
+        else:
+            current = self.changes.read(wanted, [base])
+            if later:
+                recent = self.changes.read(wanted, later)
+                same_key = [current[key].eqNullSafe(recent[key]) for key in self.changes.keys]
+                current = union_all([current.join(recent, same_key, "left_anti"), self._newest(recent)])
+        return current.where("NOT removed").drop("removed")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         # Within one batch, a row outranks the removal of its key.
