@@ -61,6 +61,14 @@ def test_odd_rows_short_items_and_the_threshold(spark, items, shard_bytes):
     assert bag(found) == bag(contamination(ODD_DOCS + LEAKS, items))
 
 
+def test_a_benchmark_of_several_blocks_is_searched_whole(spark):
+    items = [(item_id, prose(item_id, 60)) for item_id in range(100, 8100)]
+    docs = [(1, " ".join(text for _, text in items[::400])), (2, items[-1][1]), (3, prose(3, 60))]
+    rows = find_contamination(docs_frame(spark, docs), benchmark_frame(spark, items)).collect()
+    found = ((row.doc_id, row.n_words, row.n_hit, tuple(row["items"]), row.contaminated) for row in rows)
+    assert bag(found) == bag(contamination(docs, items))
+
+
 def test_clean_rows_stay_unchanged(spark):
     kept = drop_contaminated(docs_frame(spark, ODD_DOCS + LEAKS, ["findings"]), benchmark_frame(spark, BENCHMARK))
     assert bag(kept) == bag((*row, "junk") for row in ODD_DOCS + LEAKS if row[0] not in (4, 30, 31, 35))

@@ -60,13 +60,14 @@ def test_points_within_the_radius_share_a_cell(radius, segments, overlapping):
     assert np.bitwise_count(points[0] ^ points[1]).tolist() == manhattan
 
 
-def test_crowded_cells_are_tiled_without_losing_a_link(cluster_like):
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_crowded_cells_are_tiled_without_losing_a_link(cluster_like, overlapping):
     draw = random.Random(0)
     centres = [draw.getrandbits(64) for _ in range(3)]
     unsigned = {flipped(draw, centre, draw.randrange(3, 9), 26) for centre in centres for _ in range(150)}
     values = np.array(sorted(unsigned), np.uint64).view(np.int64).tolist()
     fingerprints = small_frame(cluster_like, [(value,) for value in values], "fingerprint bigint")
-    links = hamming_links(fingerprints, PopcountGrid(4), block=16).collect()
+    links = hamming_links(fingerprints, PopcountGrid(4, overlapping=overlapping), block=16).collect()
     pairs = [(one, other) for one, other in combinations(values, 2) if ((one ^ other) % 2**64).bit_count() <= 4]
     assert len(pairs) > 20
     assert groups_of(values, links) == groups_of(values, pairs)

@@ -61,6 +61,14 @@ def test_small_splits_find_all_records_and_no_quoted_one(spark, tmp_path, gzip_l
     assert all(record.payload == (html[record.page_id] if record.refers_to is None else None) for record in records)
 
 
+def test_a_payload_that_most_pages_share_is_written_by_many_tasks(cluster_like, tmp_path):
+    html = "IF(id % 10 = 0, string(id), 'the same page') AS html"
+    pages = cluster_like.range(20_000, numPartitions=16).selectExpr("id AS page_id", "'about:blank' AS url", html)
+    assert max(archive.n_records for archive in write_warc(pages, str(tmp_path)).collect()) < 20_000 / 3
+    kinds = read_warc(cluster_like, str(tmp_path)).groupBy("record_type", "refers_to").count()
+    assert bag(kinds) == bag([("response", None, 2001), ("revisit", 19_999, 17_999)])
+
+
 def test_an_archive_stored_inside_an_archive_is_one_record(spark, tmp_path):
     inner = encode_record({"WARC-Type": "resource"}, b"inner", 6) * 40
     outer = [encode_record({"WARC-Type": "resource"}, block, 0) for block in (b"first", inner, b"last")]
