@@ -18,6 +18,9 @@ import numpy as np
 
 from wardlens.llm.arrays import run_heads, scramble
 
+# Anchors do not depend on context, so even the longest text can be parsed in overlapping stretches of bounded size.
+WINDOWS_AT_ONCE = 1 << 15
+
 
 class Level(NamedTuple):
     """The symbols after some steps and the word borders between them; and for the ``windows`` that still have a core,
@@ -84,12 +87,7 @@ def _phrases(level: Level, words: int) -> tuple[np.ndarray, np.ndarray]:
     return names, ends
 
 
-def anchors(words: np.ndarray, starts: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
-    """One name for each window of ``window`` hashed ``words`` from ``starts``. Equal windows get equal names.
-
-    The name comes from the highest level at which the window's core still spans ``anchor_words`` words. Among the
-    shortest rows of core symbols that span so many, it is the smallest, so neighbouring windows mostly share it.
-    """
+def _anchors(words: np.ndarray, starts: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
     chosen = np.empty(len(starts), np.uint64)
     waiting = np.ones(len(starts), bool)
     for level in reversed(list(levels(words, starts, window, anchor_words))):
@@ -104,3 +102,17 @@ def anchors(words: np.ndarray, starts: np.ndarray, window: int, anchor_words: in
             windows, first, end = windows[fits], first[fits] + 1, end[fits]
             chosen[windows] = np.minimum(chosen[windows], names[first])
     return chosen
+
+
+def anchors(words: np.ndarray, starts: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
+    """One name for each window of ``window`` hashed ``words`` from rising ``starts``. Equal windows get equal names.
+
+    The name comes from the highest level at which the window's core still spans ``anchor_words`` words. Among the
+    shortest rows of core symbols that span so many, it is the smallest, so neighbouring windows mostly share it.
+    """
+    names = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), WINDOWS_AT_ONCE):
+        some = starts[first : first + WINDOWS_AT_ONCE]
+        stretch = words[some[0] : some[-1] + window]
+        names[first : first + len(some)] = _anchors(stretch, some - some[0], window, anchor_words)
+    return names
