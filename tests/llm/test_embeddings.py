@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.plain import bag, groups_of, smallest_id, table_rows
@@ -6,6 +7,7 @@ from wardlens.llm import queries
 from wardlens.llm.cosines import close_pairs
 from wardlens.llm.embeddings import embedding_groups
 from wardlens.llm.projection_passes import passes_needed
+from wardlens.llm.vector_codes import Codes, encode_vectors, possible_pairs
 from wardlens.runtime import small_frame
 
 
@@ -49,6 +51,29 @@ def test_narrow_windows_find_borderline_pairs_chains_and_all_links_of_large_grou
     assert bag(embedding_groups(frame(spark, rows), window=64)) == bag(expected(rows))
 
 
+def test_pairs_too_close_to_the_threshold_for_codes_are_decided_by_their_vectors(spark):
+    draw = np.random.default_rng(1)
+    vectors = list(draw.standard_normal((300, 48)))
+    vectors += [turned(draw, vector, 0.95 + (-1) ** row * 1e-10) for row, vector in enumerate(vectors)]
+    rows = list(enumerate(np.array(vectors).tolist()))
+    assert sum(links for _, links, _, _ in expected(rows)) == 300
+    assert bag(embedding_groups(frame(spark, rows, "double"), window=128)) == bag(expected(rows))
+
+
+@pytest.mark.parametrize("length", [2, 64, 1536])
+@pytest.mark.parametrize("threshold", [0.5, 0.95, 0.99999])
+@pytest.mark.parametrize("leading_scale", [1, 300])
+def test_codes_neither_rule_out_a_link_nor_vouch_for_a_false_one(length, threshold, leading_scale):
+    draw = np.random.default_rng(length)
+    left = draw.standard_normal((300, length)) * np.append(leading_scale, np.ones(length - 1))
+    angles = np.arccos(threshold) + draw.choice([-1, 1], len(left)) * 10 ** draw.uniform(-8, -0.5, len(left))
+    right = np.array([turned(draw, vector, cosine) for vector, cosine in zip(left, np.cos(angles))])
+    codes = (Codes.of(pa.record_batch(encode_vectors(rows))) for rows in (left, right))
+    ones, others, certain = possible_pairs(*codes, threshold)
+    linked = set(zip(*close_pairs(left, right, threshold)))
+    assert linked and set(zip(ones[certain], others[certain])) <= linked <= set(zip(ones, others))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [

@@ -14,17 +14,22 @@ LINK_SCHEMA = "node bigint, root bigint"
 LINKS_AT_ONCE = 1 << 19
 
 
-def _stars(left: np.ndarray, right: np.ndarray) -> dict:
-    """Links from each node to the smallest node that the given links connect it with."""
-    nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = np.split(places, 2)
-    parent = np.arange(len(nodes))
+def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the smallest that the given links connect it with."""
+    parent = np.arange(size)
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while (parent != (grandparent := parent[parent])).any():
             parent = grandparent
         apart = parent[left] != parent[right]
         left, right = parent[left[apart]], parent[right[apart]]
+    return parent
+
+
+def _stars(left: np.ndarray, right: np.ndarray) -> dict:
+    """Links from each node to the smallest node that the given links connect it with."""
+    nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
+    parent = smallest_connected(len(nodes), *np.split(places, 2))
     moved = parent != np.arange(len(nodes))
     return {"node": nodes[moved], "root": nodes[parent[moved]]}
 

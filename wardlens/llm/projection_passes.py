@@ -3,10 +3,13 @@
 Each pass gives every vector a key of 64 concatenated sign bits, and sorts all vectors by it. Close vectors share long
 prefixes, so they tend to stand near each other; each is compared with a window of its successors. Windows are defined
 on the global order and ignore partition borders, and no task holds more than a few of them.
+
+The passes carry codes of one byte per component, which prove most pairs close or far. A vector itself travels only
+to the windows in which its code leaves a doubt that matters, and is compared there in double precision.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import list_array
-from wardlens.llm.components import LINK_SCHEMA, spanning_links
+from wardlens.llm.components import LINK_SCHEMA, smallest_connected, spanning_links
 from wardlens.llm.cosines import as_matrix, close_pairs
 from wardlens.llm.execution import map_batches, map_groups, store
+from wardlens.llm.vector_codes import Codes, encode_vectors, possible_pairs
 from wardlens.operators.ordering import with_rank
 from wardlens.records import union_all
 from wardlens.runtime import shuffle_width
@@ -25,7 +29,8 @@ from wardlens.runtime import shuffle_width
 KEY_BITS = 64
 WINDOWS_PER_CHUNK = 8
 PASSES_PER_JOB = 3
-KEYS_SCHEMA = "node bigint, first_id bigint, length int, keys array<bigint>"
+KEYS_SCHEMA = "node bigint, first_id bigint, length int, keys array<bigint>, code binary, slack float"
+SCREENED_SCHEMA = "node bigint, root bigint, chunk bigint, place bigint, doubtful boolean"
 
 
 def passes_needed(vectors: int, window: int, threshold: float, miss_rate: float) -> int:
@@ -50,38 +55,67 @@ def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Ite
                 "first_id": batch["first_id"],
                 "length": np.full(len(batch), length),
                 "keys": list_array(keys.ravel(), passes * np.arange(len(batch) + 1)),
+                **encode_vectors(rows),
             }
 
 
-def _window_pairs(batches: Iterator[pa.RecordBatch], window: int, threshold: float) -> Iterator[tuple]:
-    chunk = pa.concat_batches(list(batches)).sort_by("place")
-    rows, nodes = as_matrix(chunk["vector"]), chunk["node"].to_numpy()
-    for first in range(0, min(len(rows), WINDOWS_PER_CHUNK * window), window):
-        ones, others = close_pairs(rows[first : first + window], rows[first : first + 2 * window], threshold)
+def _neighbours(rows: np.ndarray | Codes, size: int, window: int, compare: Callable) -> Iterator[tuple]:
+    """What ``compare`` finds between each of a chunk's own rows and its ``window`` of successors."""
+    for first in range(0, min(size, WINDOWS_PER_CHUNK * window), window):
+        ones, others, *marks = compare(rows[first : first + window], rows[first : first + 2 * window])
         inside = (ones < others) & (others <= ones + window)
-        yield nodes[first + ones[inside]], nodes[first + others[inside]]
+        yield first + ones[inside], first + others[inside], *(mark[inside] for mark in marks)
 
 
-def projection_links(vectors: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """Verified links among distinct vectors with ``node`` and ``first_id``, thinned to what keeps them connected.
+def _screen_codes(batches: Iterator[pa.RecordBatch], window: int, threshold: float) -> Iterator[dict]:
+    """A chunk's certain links, one per node; and as ``doubtful`` the nodes of pairs that could connect any more."""
+    chunk = pa.concat_batches(list(batches)).sort_by("place")
+    found = _neighbours(Codes.of(chunk), len(chunk), window, partial(possible_pairs, threshold=threshold))
+    ones, others, certain = map(np.concatenate, zip(*found))
+    roots = smallest_connected(len(chunk), ones[certain], others[certain])
+    apart, doubtful = roots[ones] != roots[others], np.zeros(len(chunk), bool)
+    doubtful[ones[apart]] = doubtful[others[apart]] = True
+    listed = np.flatnonzero(doubtful | (roots != np.arange(len(chunk))))
+    columns = {name: chunk[name].take(listed) for name in ("node", "chunk", "place")}
+    yield {**columns, "root": chunk["node"].take(roots[listed]), "doubtful": doubtful[listed]}
 
-    Only keys are sorted. The vectors then go to chunks of the orders, a few passes at a time to bound the shuffle.
-    """
+
+def _verify_vectors(batches: Iterator[pa.RecordBatch], window: int, threshold: float) -> Iterator[dict]:
+    chunk = pa.concat_batches(list(batches)).sort_by("place")
+    found = _neighbours(as_matrix(chunk["vector"]), len(chunk), window, partial(close_pairs, threshold=threshold))
+    nodes = chunk["node"].to_numpy()
+    return spanning_links((nodes[ones], nodes[others]) for ones, others in found)
+
+
+def _placed_codes(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each node's code, and its ``places`` in the orders of all passes laid end to end. Only keys are sorted."""
     sort_keys = partial(_sort_keys, passes=passes, seed=seed)
-    hashed = map_batches(vectors.select("node", "first_id", "vector"), sort_keys, KEYS_SCHEMA)
-    keyed = store(hashed, "sort-keys").selectExpr("node", "first_id", "length", "posexplode(keys) AS (pass, key)")
+    hashed = store(map_batches(vectors.select("node", "first_id", "vector"), sort_keys, KEYS_SCHEMA), "sort-keys")
+    keyed = hashed.selectExpr("node", "first_id", "length", "posexplode(keys) AS (pass, key)")
     ranked = with_rank(keyed, ["pass", "length", "key", "first_id"])
     places = ranked.groupBy("node").agg(F.expr("array_sort(collect_list(rank - 1)) AS places"))
-    placed = store(vectors.select("node", "vector").join(places, "node"), "placed-vectors")
+    return store(hashed.select("node", "length", "code", "slack").join(places, "node"), "placed-codes")
+
+
+def projection_links(vectors: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
+    """Verified links among distinct vectors with ``node`` and ``first_id``, thinned to what keeps them connected.
+
+    The codes go to chunks of the orders, a few passes at a time to bound the shuffle. Doubts are passed on as nodes,
+    not as pairs, so even a crowd right at the threshold moves each vector only about once per pass.
+    """
+
+    def per_chunk(listed: DataFrame, work: Callable, schema: str) -> DataFrame:
+        dealt = listed.repartition(shuffle_width(vectors.sparkSession), "chunk", "length")
+        return map_groups(dealt, ["chunk", "length"], lambda batches: work(batches, window, threshold), schema)
 
-    rows = WINDOWS_PER_CHUNK * window
+    placed, rows = _placed_codes(vectors, passes, seed), WINDOWS_PER_CHUNK * window
     chunks = f"array_distinct(array(place div {rows}, greatest(place - {window}, 0) div {rows}))"
-    compare = partial(_window_pairs, window=window, threshold=threshold)
-    found = []
+    jobs = []
     for first in range(0, passes, PASSES_PER_JOB):
-        listed = placed.selectExpr("node", "vector", f"explode(slice(places, {first + 1}, {PASSES_PER_JOB})) AS place")
-        dealt = listed.selectExpr("*", "size(vector) AS length", f"explode({chunks}) AS chunk")
-        dealt = dealt.repartition(shuffle_width(vectors.sparkSession), "chunk", "length")
-        links = map_groups(dealt, ["chunk", "length"], lambda batches: spanning_links(compare(batches)), LINK_SCHEMA)
-        found.append(store(links, "pass-links"))
-    return union_all(found)
+        listed = placed.selectExpr("* EXCEPT (places)", f"explode(slice(places, {first + 1}, {PASSES_PER_JOB})) place")
+        chunked = listed.selectExpr("*", f"explode({chunks}) AS chunk")
+        jobs.append(store(per_chunk(chunked, _screen_codes, SCREENED_SCHEMA), "pass-links"))
+    screened = union_all(jobs)
+    doubts = store(screened.where("doubtful").select("node", "chunk", "place"), "doubts")
+    doubted = doubts.join(vectors.selectExpr("node", "vector", "size(vector) AS length"), "node")
+    return screened.select("node", "root").union(per_chunk(doubted, _verify_vectors, LINK_SCHEMA))
