@@ -1,13 +1,15 @@
 import base64
 import gzip
 import hashlib
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.plain import bag, prose, table_rows
 from wardlens.llm import queries
-from wardlens.llm.warc_format import encode_record
-from wardlens.llm.warc_reader import read_warc
+from wardlens.llm.warc_format import Split, encode_record
+from wardlens.llm.warc_reader import read_warc, resolve_revisits
 from wardlens.llm.warc_writer import write_warc
 from wardlens.runtime import small_frame
 
@@ -108,6 +110,58 @@ def test_damage_is_an_error(spark, tmp_path, content, message):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_without_strictness_damage_is_listed_and_all_proven_records_are_read(spark, tmp_path):
+    # Corrupted on purpose: a wrong digest in the middle, a cut at the end, and a file that is no archive.
+    altered = encode_record({"WARC-Payload-Digest": "sha1:" + "A" * 32}, b"changed", None)
+    whole, size = QUOTED.encode(), len(QUOTED)
+    (tmp_path / "cut.warc").write_bytes(whole + altered + whole + whole[:-6])
+    (tmp_path / "junk.warc").write_bytes(b"no archive")
+    records = read_warc(spark, str(tmp_path), split_bytes=150, strict=False).select("offset", "record_type")
+    sound, damaged = (0, size + len(altered)), (0, size, 2 * size + len(altered))
+    assert bag(records) == bag([*((at, "response") for at in sound), *((at, "damaged") for at in damaged)])
+
+
+def test_the_habits_of_other_crawlers_and_servers_are_understood(spark, tmp_path):
+    def record(kind, digest, message, **fields):
+        stated = {"WARC-Type": kind, "WARC-Payload-Digest": digest, "Content-Type": "application/http", **fields}
+        return encode_record(stated, b"HTTP/1.1 200 OK" + message, 6)
+
+    # Made-up responses that all carry the payload "hello".
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    chunked, chunks = b"\r\nTransfer-Encoding: Chunked\r\n\r\n", b"2;note\r\nhe\r\n3\r\nllo\r\n0\r\n\r\n"
+    records = [
+        record("response", f"sha1:{digest}", b"\nServer: old\n\nhello"),
+        record("response", f"sha1:{digest}", chunked + chunks),
+        record("response", f"sha1:{hashlib.sha1(chunks).hexdigest()}", chunked + chunks),
+        record("response", f"sha1:{digest}", chunked + b"hello"),
+        record("response", "sha1:" + "A" * 32, b"\r\n\r\nhello", **{"WARC-Truncated": "length", "Page-ID": "x"}),
+        record("revisit", f"sha1:{hashlib.sha1(b'hello').hexdigest()}", b"\r\nContent-Length: 5, 5\r\n\r\n"),
+        record("revisit", f"sha256:{hashlib.sha256(b'hello').hexdigest()}", b"\r\nContent-Length: 5\r\n\r\n"),
+    ]
+    (tmp_path / "foreign.warc.gz").write_bytes(b"".join(records))
+    read = resolve_revisits(read_warc(spark, str(tmp_path)))
+    assert bag(read.select("record_type", "payload_bytes", "payload_digest", "payload")) == bag(
+        [*[("response", 5, digest, b"hello")] * 5, ("revisit", None, digest, b"hello"), ("revisit", 5, None, None)]
+    )
+
+
+def test_resolved_revisits_give_back_every_page(spark, tmp_path):
+    write_warc(pages_frame(spark, PAGES), str(tmp_path))
+    pages = resolve_revisits(read_warc(spark, str(tmp_path))).select("page_id", "payload")
+    assert bag(pages) == bag((page_id, (html or "").encode()) for page_id, _, html in PAGES)
+
+
+def test_a_payload_full_of_magic_bytes_is_scanned_in_linear_time():
+    def bytes_scanned(magics):
+        record = encode_record({}, b"WARC/1." * magics, None)
+        split = Split(pa.BufferReader(record), 0, len(record))
+        with patch.object(split, "_read", wraps=split._read) as read:
+            assert list(split.candidates()) == [(0, len(record))]
+        return sum(call.args[1] for call in read.call_args_list)
+
+    assert bytes_scanned(4 * 2000) < 5 * bytes_scanned(2000)
+
+
 def test_an_empty_table_has_no_records(spark, tmp_path):
     assert write_warc(pages_frame(spark, []), str(tmp_path)).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []

@@ -11,6 +11,9 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
 CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+# Some web servers end their lines without a carriage return, and archives keep what they sent.
+HTTP_BLANK_LINE = re.compile(rb"\n\r?\n")
+CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 MAX_HEADER_BYTES = 1 << 24
 READ_BYTES = 1 << 12
 
@@ -21,11 +24,26 @@ def head(first_line: str, fields: Mapping[str, object]) -> bytes:
     return "\r\n".join(lines).encode() + BLANK_LINE
 
 
-def split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields of a WARC record or HTTP message by lower-case name, and what follows them."""
-    lines, _, rest = message.partition(BLANK_LINE)
-    fields = (line.partition(":") for line in lines.decode(errors="replace").split("\r\n")[1:])
-    return {name.lower(): value.strip() for name, _, value in fields}, rest
+def _fields(lines: bytes) -> dict[str, str]:
+    fields = (line.partition(":") for line in lines.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in fields}
+
+
+def split_http(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of an HTTP message by lower-case name, and its body as it was sent."""
+    lines, *body = HTTP_BLANK_LINE.split(message, maxsplit=1)
+    return _fields(lines), b"".join(body)
+
+
+def join_chunks(body: bytes) -> bytes:
+    """The content of a chunked HTTP body. One that is not framed up to its last chunk stays as it is."""
+    chunks, place = [], 0
+    while size_line := CHUNK_SIZE.match(body, place):
+        if not (size := int(size_line[1], 16)):
+            return b"".join(chunks)
+        place = size_line.end() + size
+        chunks.append(body[size_line.end() : place])
+    return body
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
@@ -47,7 +65,8 @@ class Split:
     def candidates(self) -> Iterator[tuple[int, int]]:
         """Each offset here at which something reads as a whole record, with the offset of its successor.
 
-        That includes records quoted in a payload, which nothing in their own bytes gives away.
+        That includes records quoted in a payload, which nothing in their own bytes gives away. A plain record must
+        follow a blank line, so headers never overlap and a payload full of magic bytes is still scanned only once.
         """
         for found in re.finditer(re.escape(GZIP_MAGIC if self.gzipped else PLAIN_MAGIC), self.data):
             offset = self.start + found.start()
@@ -57,7 +76,8 @@ class Split:
     def record(self, offset: int, successor: int) -> tuple[dict[str, str], bytes]:
         """The fields and the block of one record."""
         stored = self._read(offset, successor - offset)
-        fields, rest = split_head(zlib.decompress(stored, GZIP_FRAMING) if self.gzipped else stored)
+        lines, _, rest = (zlib.decompress(stored, GZIP_FRAMING) if self.gzipped else stored).partition(BLANK_LINE)
+        fields = _fields(lines)
         if int(fields.get("content-length", -1)) != len(rest) - len(BLANK_LINE):
             raise ValueError(f"the gzip member at byte {offset} does not hold exactly one record")
         return fields, rest[: -len(BLANK_LINE)]
@@ -71,6 +91,8 @@ class Split:
         return self._end_of_member(offset) if self.gzipped else self._end_of_record(offset)
 
     def _end_of_record(self, offset: int) -> int | None:
+        if offset and self._read(max(0, offset - len(BLANK_LINE)), len(BLANK_LINE)) != BLANK_LINE:
+            return None
         wanted = READ_BYTES
         while BLANK_LINE not in (front := self._read(offset, wanted)):
             if len(front) < wanted or wanted >= MAX_HEADER_BYTES:

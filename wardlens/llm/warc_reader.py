@@ -7,15 +7,19 @@ pointer jumping finds them in a number of rounds logarithmic in a file's splits.
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.llm.execution import each_row, map_batches, store
 from wardlens.llm.files import open_file
-from wardlens.llm.warc_format import Split, split_head
+from wardlens.llm.warc_format import Split, join_chunks, split_http
+from wardlens.operators.joins import salted_join
+from wardlens.records import union_all
 from wardlens.runtime import shuffle_width
 
 SPLIT_SCHEMA = (
@@ -25,6 +29,7 @@ RECORD_SCHEMA = (
     "file string, offset bigint, record_id string, record_type string, url string, page_id bigint, refers_to bigint, "
     "payload_bytes bigint, payload_digest string, payload binary"
 )
+DAMAGED = "damaged"
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -58,58 +63,91 @@ def _reachable(files: DataFrame, splits: DataFrame, longest_chain: int) -> DataF
     return reached
 
 
-def _require_whole_chains(files: DataFrame, reached: DataFrame) -> None:
+def _breaks(files: DataFrame, reached: DataFrame) -> DataFrame:
+    """The ``file`` and last ``offset`` of each chain that stops before the end of its file."""
     ends = reached.groupBy("file").agg(F.max("offset").alias("offset"))
-    if broken := ends.join(files, "file").where("offset != length").first():
-        raise ValueError(f"{broken['file']} is damaged: no record starts at byte {broken['offset']}")
+    return ends.join(files, "file").where("offset != length").select("file", "offset")
+
+
+def _bigint(text: str) -> int | None:
+    return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
+def _sha1(content: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(content).digest()).decode()
+
+
+def _declared_sha1(fields: dict[str, str]) -> str | None:
+    """The payload digest that a record states, if it is a SHA-1 in base 32 or 16."""
+    stated = re.fullmatch(r"SHA-?1:(?:([A-Z2-7]{32})|([0-9A-F]{40}))", fields.get("warc-payload-digest", "").upper())
+    return stated and (stated[1] or base64.b32encode(bytes.fromhex(stated[2])).decode())
 
 
 def _describe(fields: dict[str, str], block: bytes, keep_payloads: bool) -> dict:
     """A record's columns. A revisit has no payload; it tells the size and digest of the one that it stands for."""
-    http, payload = split_head(block) if fields.get("content-type", "").startswith("application/http") else ({}, block)
-    method, _, declared = fields.get("warc-payload-digest", "").partition(":")
+    http, body = split_http(block) if fields.get("content-type", "").startswith("application/http") else ({}, block)
+    declared = _declared_sha1(fields)
     if fields.get("warc-type") == "revisit":
-        payload, size, digest = None, http.get("content-length"), declared or None
+        payload, size, digest = None, _bigint(http.get("content-length", "")), declared
     else:
-        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if method.lower() == "sha1" and len(declared) == len(digest) and declared.upper() != digest:
+        payload = join_chunks(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+        size, digest = len(payload), _sha1(payload)
+        whole = "warc-truncated" not in fields and "warc-segment-number" not in fields
+        # Crawlers differ in whether their digest covers the framing of chunks.
+        if whole and declared not in (None, digest) and declared != _sha1(body):
             raise ValueError(f"the payload of {fields.get('warc-record-id')} does not match its digest")
-    numbers = {"page_id": fields.get("page-id"), "refers_to": fields.get("refers-to-page-id"), "payload_bytes": size}
     return {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
         "url": fields.get("warc-target-uri"),
-        **{name: None if value is None else int(value) for name, value in numbers.items()},
+        "page_id": _bigint(fields.get("page-id", "")),
+        "refers_to": _bigint(fields.get("refers-to-page-id", "")),
+        "payload_bytes": size,
         "payload_digest": digest,
         "payload": payload if keep_payloads else None,
     }
 
 
-def _parse(entered: DataFrame, keep_payloads: bool) -> DataFrame:
-    """The records of each split, along the chain from its proven ``entry``."""
+def _chain(row: dict, keep_payloads: bool, strict: bool) -> Iterator[dict]:
+    """The records of one split, along the chain from its proven ``entry``."""
+    successors = {candidate["offset"]: candidate["successor"] for candidate in row["candidates"]}
+    with open_file(row["file"]) as file:
+        split, offset = Split(file, row["start"], row["end"]), row["entry"]
+        while offset in successors:
+            try:
+                described = _describe(*split.record(offset, successors[offset]), keep_payloads)
+            except ValueError as error:
+                if strict:
+                    raise ValueError(f"{row['file']} is damaged: {error}") from error
+                described = {"record_type": DAMAGED}
+            yield {"file": row["file"], "offset": offset, **described}
+            offset = successors[offset]
+
+
+def _parse(entered: DataFrame, keep_payloads: bool, strict: bool) -> DataFrame:
+    names = StructType.fromDDL(RECORD_SCHEMA).names
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in each_row(batches):
-            successors = {candidate["offset"]: candidate["successor"] for candidate in row["candidates"]}
-            offset, records = row["entry"], []
-            with open_file(row["file"]) as file:
-                split = Split(file, row["start"], row["end"])
-                while offset < row["end"]:
-                    described = _describe(*split.record(offset, successors[offset]), keep_payloads)
-                    records.append({"file": row["file"], "offset": offset, **described})
-                    offset = successors[offset]
-            yield {name: [record[name] for record in records] for name in records[0]}
+            records = list(_chain(row, keep_payloads, strict))
+            yield {name: [record.get(name) for record in records] for name in names}
 
     return map_batches(entered, parse, RECORD_SCHEMA)
 
 
-def read_warc(spark: SparkSession, path: str, keep_payloads: bool = True, split_bytes: int = 8 << 20) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, keep_payloads: bool = True, split_bytes: int = 8 << 20, strict: bool = True
+) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files at ``path``, whoever wrote them.
 
     The columns are ``file``, ``offset``, ``record_id``, ``record_type``, ``url``, ``page_id``, ``refers_to``,
-    ``payload_bytes``, ``payload_digest`` (SHA-1 in base 32) and ``payload``, which is null unless kept. A file is
-    read by as many tasks as it has splits. A chain that does not end at the end of its file is an error, and so is
-    a payload that does not match its digest. Empty files and an empty folder have no records.
+    ``payload_bytes``, ``payload_digest`` (SHA-1 in base 32) and ``payload``, which is null unless kept. Chunked
+    bodies are joined, and a field that is missing or unreadable is null. A file is read by as many tasks as it has
+    splits. Empty files and an empty folder have no records.
+
+    A chain that does not end at the end of its file is an error, and so is a payload that does not match its digest.
+    Without ``strict``, each is a row of the type ``damaged`` instead; nothing after a break in a chain can be proven,
+    so that row stands for the rest of its file.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     files = store(listed.selectExpr("path AS file", "length").where("length > 0"), "warc-files")
@@ -119,7 +157,21 @@ def read_warc(spark: SparkSession, path: str, keep_payloads: bool = True, split_
 
     longest_file = files.agg(F.max("length")).first()[0] or 0
     reached = _reachable(files, splits, -(-longest_file // split_bytes))
-    _require_whole_chains(files, reached)
+    breaks = _breaks(files, reached)
+    if strict and (broken := breaks.first()):
+        raise ValueError(f"{broken['file']} is damaged: no record starts at byte {broken['offset']}")
     entries = reached.selectExpr("file", f"offset - offset % {split_bytes} AS start", "offset AS entry")
     entered = splits.join(entries, ["file", "start"]).where("entry < end")
-    return _parse(entered.repartition(shuffle_width(spark)), keep_payloads)
+    records = _parse(entered.repartition(shuffle_width(spark)), keep_payloads, strict)
+    return records if strict else union_all([records, breaks.withColumn("record_type", F.lit(DAMAGED))])
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit among the rows of :func:`read_warc` the ``payload`` of a record with its digest.
+
+    It stays null if no record has that payload. The revisits of a very common payload are spread over all tasks.
+    """
+    records, is_revisit = store(records, "warc-records"), F.expr("record_type <=> 'revisit'")
+    payloads = records.where("payload IS NOT NULL").groupBy("payload_digest").agg(F.first("payload").alias("payload"))
+    resolved = salted_join(records.where(is_revisit).drop("payload"), payloads, ["payload_digest"], "left")
+    return records.where(~is_revisit).unionByName(resolved)
