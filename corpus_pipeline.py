@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept, and all but the last
 they came. Null texts count as empty, and an empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from wardlens.llm.decontamination import drop_contaminated
 from wardlens.llm.execution import store
 from wardlens.llm.pseudonyms import pseudonymised
 from wardlens.llm.simhash import drop_near_duplicates
+from wardlens.session import get_session
+from wardlens.sinks.versions import VersionedFolder, read_table, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, with each result published below ``work_dir``, so that a stopped job need not start again.
+
+    Stages are skipped up to the first that has no complete result there. Changed inputs need a new ``work_dir``.
+    """
+    docs, finished = queries.read_table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        folder = f"{work_dir}/{name}"
+        finished = finished and bool(VersionedFolder(spark, folder).published)
+        docs = read_table(spark, folder) if finished else write_table(stage(spark, docs, sf_dir), folder)
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("work_dir", help="the folder for each stage's result; finished stages are not repeated")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    spark = get_session(options.master)
+    resume(spark, options.data_dir, options.work_dir)
+    for name, _ in STAGES:
+        path = VersionedFolder(spark, f"{options.work_dir}/{name}").current()
+        print(f"{name}: {spark.read.parquet(path).count()} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()

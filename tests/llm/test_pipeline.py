@@ -1,6 +1,9 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.plain import ODD_DOCS, bag, contamination, docs_frame, simhash_rows, table_rows
 from tests.llm.test_packing import filled, pieces_of
+from tests.support import stop_before_publishing
 from wardlens.llm.execution import store
 from wardlens.runtime import small_frame
 
@@ -57,5 +60,20 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path, monkeypatch
     assert bag(row[:5] for row in results["packing"]) == bag(pieces_of(survivors, 4096))
 
 
+def test_a_stopped_run_goes_on_at_the_stage_that_it_did_not_finish(spark, tmp_path, monkeypatch, capsys):
+    def noting(name, stage):
+        return name, lambda *inputs: started.append(name) or stage(*inputs)
+
+    started, folders = [], [write_folder(spark, tmp_path, ODD_DOCS), str(tmp_path / "work")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(*stage) for stage in corpus_pipeline.STAGES])
+    with stop_before_publishing("decontamination", 0), pytest.raises(InterruptedError):
+        corpus_pipeline.main(folders)
+    corpus_pipeline.main(folders)
+    assert "pseudonyms: 6 rows" in capsys.readouterr().out
+    pieces = corpus_pipeline.resume(spark, *folders).collect()
+    assert bag(row[:5] for row in pieces) == bag(pieces_of([ODD_DOCS[row] for row in (0, 4, 5, 7, 8, 10)], 4096))
+    assert started == ["quality", "near_duplicates", "decontamination", "decontamination", "pseudonyms", "packing"]
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
