@@ -51,6 +51,14 @@ def test_narrow_windows_find_borderline_pairs_chains_and_all_links_of_large_grou
     assert bag(embedding_groups(frame(spark, rows), window=64)) == bag(expected(rows))
 
 
+def test_a_loose_group_of_many_blocks_has_all_its_links_counted(spark):
+    draw = np.random.default_rng(2)
+    centre = draw.standard_normal(8)
+    vectors = [turned(draw, centre, draw.uniform(0.95, 0.99)) for _ in range(5000)]
+    rows = list(enumerate(np.array(vectors + vectors[:50], np.float32).tolist()))
+    assert bag(embedding_groups(frame(spark, rows), window=200)) == bag(expected(rows))
+
+
 def test_pairs_too_close_to_the_threshold_for_codes_are_decided_by_their_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = list(draw.standard_normal((300, 48)))

@@ -13,16 +13,20 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers in ``left`` and ``right`` of all pairs whose cosine is at least ``threshold``.
+def are_close(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """For each row of ``left`` and each of ``right``, whether their cosine is at least ``threshold``.
 
     Close calls are computed again pair by pair, so a pair gets the same answer in whatever blocks it meets.
     """
     left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
     cosines = (left / left_norms[:, None]) @ (right / right_norms[:, None]).T
-    ones, others = np.divmod(np.flatnonzero(cosines >= threshold - ROUNDING_MARGIN), len(right))
-    linked = cosines[ones, others] >= threshold + ROUNDING_MARGIN
-    for pair in np.flatnonzero(~linked):
-        one, other = ones[pair], others[pair]
-        linked[pair] = (left[one] * right[other]).sum() / (left_norms[one] * right_norms[other]) >= threshold
-    return ones[linked], others[linked]
+    linked = cosines >= threshold + ROUNDING_MARGIN
+    for pair in np.flatnonzero(linked ^ (cosines >= threshold - ROUNDING_MARGIN)):
+        one, other = divmod(pair, len(right))
+        linked[one, other] = (left[one] * right[other]).sum() / (left_norms[one] * right_norms[other]) >= threshold
+    return linked
+
+
+def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers in ``left`` and ``right`` of all pairs that :func:`are_close`."""
+    return np.divmod(np.flatnonzero(are_close(left, right, threshold)), len(right))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
 from wardlens.llm.components import connected_components
-from wardlens.llm.cosines import ROUNDING_MARGIN, as_matrix, close_pairs
+from wardlens.llm.cosines import ROUNDING_MARGIN, are_close, as_matrix
 from wardlens.llm.execution import map_groups, store
 from wardlens.llm.projection_passes import passes_needed, projection_links
 from wardlens.operators.joins import salted_join
@@ -21,6 +21,10 @@ from wardlens.runtime import shuffle_width
 USABLE = "coalesce(forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0), false)"
 DIGEST = "named_struct('high', xxhash64(1, vector), 'low', xxhash64(2, vector))"
 TILE = ["root", "low", "high"]
+# A member is sent once to each block of its group. From this many blocks on they grow instead, up to a bound.
+BLOCKS_BEFORE_GROWTH = 16
+MAX_BLOCK_GROWTH = 8
+ROWS_AT_ONCE = 256
 
 
 def _dot(left: str, right: str) -> str:
@@ -49,15 +53,22 @@ def _count_in_tile(batches: Iterator[pa.RecordBatch], threshold: float) -> Itera
     tile = pa.concat_batches(list(batches))
     rows, block, copies = as_matrix(tile["vector"]), tile["block"].to_numpy(), tile["copies"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    ones, others = close_pairs(rows[left], rows[right], threshold)
-    ones, others = left[ones], right[others]
-    once = (block[ones] != block[others]) | (ones < others)
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, ones[once], copies[others[once]])
-    np.add.at(links, others[once], copies[ones[once]])
+    links, others = np.zeros(len(tile), np.int64), rows[right]
+    for first in range(0, len(left), ROWS_AT_ONCE):
+        strip = left[first : first + ROWS_AT_ONCE]
+        linked = are_close(rows[strip], others, threshold)
+        if tile["low"][0] == tile["high"][0]:
+            linked &= strip[:, None] < right
+        links[strip] += np.einsum("ij,j->i", linked, copies[right])
+        links[right] += np.einsum("ij,i->j", linked, copies[strip])
     yield {"node": tile["node"], "links": links}
 
 
+def _blocks_for(members: str, block: int) -> Column:
+    size = f"least(greatest({members} div {BLOCKS_BEFORE_GROWTH}, {block}), {MAX_BLOCK_GROWTH * block})"
+    return F.expr(f"ceil({members} / {size})")
+
+
 def _count_links(members: DataFrame, threshold: float, block: int) -> DataFrame:
     """The exact number of ``links`` of each ``node`` to other vectors of its group, also those beyond any window.
 
@@ -66,8 +77,8 @@ def _count_links(members: DataFrame, threshold: float, block: int) -> DataFrame:
     """
     marked = store(_with_core(members, threshold), "group-cores")
     shapes = marked.groupBy("root").agg(
-        F.expr(f"ceil(count_if(NOT core) / {block}) AS outer_blocks"),
-        F.expr(f"ceil(count_if(core) / {block}) AS core_blocks"),
+        _blocks_for("count_if(NOT core)", block).alias("outer_blocks"),
+        _blocks_for("count_if(core)", block).alias("core_blocks"),
         F.expr("sum(copies) FILTER (WHERE core) AS core_copies"),
     )
     shaped = salted_join(marked, store(shapes, "group-shapes"), ["root"])
