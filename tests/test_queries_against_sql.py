@@ -84,7 +84,6 @@ STATED = [
     (evaluation.area_under_roc, evaluation_sql.SHOCK_INDEX_AUC),
     (evaluation.roc_curve, evaluation_sql.SHOCK_INDEX_ROC),
     (evaluation.risk_deciles, evaluation_sql.SHOCK_INDEX_DECILES),
-    (evaluation.approx_reading_auc, evaluation_sql.READING_AUC),
     (reports.record_quality_report, reports_sql.RECORD_QUALITY),
     (reports.code_coverage_audit, reports_sql.CODE_COVERAGE),
     (reports.cohort_attrition, reports_sql.COHORT_ATTRITION),

@@ -1,11 +1,45 @@
 """Estimates, against the exact answers."""
 
-from tests.support import run_sql
+import pytest
+
+from tests.support import assert_same_table, in_order, rows_of, run_sql
+from wardlens.operators.evaluation import area_under_roc, binned_area_under_roc
 from wardlens.operators.sketches import PERCENTS
+from wardlens.queries.cohorts_sql import LABELS
+from wardlens.queries.evaluation import approx_reading_auc
+from wardlens.queries.evaluation_sql import READING_AUC
 from wardlens.queries.grouping_sql import ALL_READINGS
 from wardlens.queries.reports import approx_concept_quantiles, approx_patients_per_item
 
 
+def assert_close_areas(estimated, exact):
+    assert [row[:3] for row in estimated] == [row[:3] for row in exact]
+    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], abs=0.0025)
+
+
+def test_reading_areas_have_exact_counts_and_stay_within_their_bound(spark, data_dir):
+    exact = run_sql(READING_AUC, data_dir)
+    assert_close_areas(rows_of(approx_reading_auc(spark, data_dir)), in_order(zip(*exact.to_pydict().values())))
+    labelled = f"SELECT concept, label, value AS score FROM ({ALL_READINGS}) JOIN ({LABELS}) USING (subject_id)"
+    assert_same_table(area_under_roc(spark.createDataFrame(run_sql(labelled, data_dir)), ["concept"]).toArrow(), exact)
+
+
+def test_binned_areas_hold_for_continuous_scores_outliers_ties_and_rare_classes(spark):
+    cases = {
+        "continuous": ("noise + id % 2 / 4", "id % 2"),
+        "outliers": ("IF(id % 101 = 0, 1e300 * (noise - 0.5), 1 + 1e-9 * (noise + id % 2 / 4))", "id % 2"),
+        "one_common_value": ("IF(id % 3 = 0, 0.5, noise * (1 + id % 2))", "id % 2"),
+        "rare_and_narrow": ("noise", "noise BETWEEN 0.7 AND 0.7005"),
+        "one_class": ("noise", "1"),
+        "mostly_unusable": ("CASE WHEN id < 9 THEN noise WHEN id < 99 THEN double('nan') END", "id % 2"),
+    }
+    stacked = ", ".join(f"'{name}', double({score}), int({label})" for name, (score, label) in cases.items())
+    noise = spark.range(0, 60_000, 1, 7).selectExpr("id", "pmod(xxhash64(id), 1000000007) / 1000000007 AS noise")
+    scores = noise.selectExpr(f"stack({len(cases)}, {stacked}) AS (kind, score, label)")
+    assert_close_areas(rows_of(binned_area_under_roc(scores, ["kind"])), rows_of(area_under_roc(scores, ["kind"])))
+    assert binned_area_under_roc(scores.where("false"), ["kind"]).collect() == []
+
+
 def test_quantiles_are_observed_values_within_a_thousandth_of_their_rank(spark, data_dir):
     values = dict(list(run_sql(ALL_READINGS, data_dir).to_pandas().groupby("concept")["value"]))
     rows = approx_concept_quantiles(spark, data_dir).collect()

@@ -1,7 +1,7 @@
 """How well a score separates positives from negatives.
 
 The input is any table with a numeric ``score``, higher meaning positive, and a ``label`` of 0 or 1. All measures
-are exact: nothing is binned or sampled, equal scores are tallied before any sort, and no task sees all scores.
+but :func:`binned_area_under_roc` are exact. Equal scores are tallied before any sort, and no task sees all scores.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
+from wardlens.operators.joins import Lookup
 from wardlens.operators.ordering import sliced, with_rank, with_running_counts
+from wardlens.operators.sketches import QUANTILE_ACCURACY
 from wardlens.runtime import materialize, shuffle_width
 
 SCORES_PER_CHUNK = 10_000
+QUANTILE_BITS = 9
 
 
 def shock_index(observed: DataFrame) -> DataFrame:
@@ -37,9 +40,16 @@ def _usable(scores: DataFrame) -> DataFrame:
     return scores.where("score IS NOT NULL AND NOT isnan(score) AND label IN (0, 1)")
 
 
+def _count_labels(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*named(positives="count_if(label = 1)", negatives="count_if(label = 0)"))
+
+
 def _tally(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    counts = named(positives="count_if(label = 1)", negatives="count_if(label = 0)")
-    return _usable(scores).groupBy(*by, "score").agg(*counts)
+    return _count_labels(_usable(scores), *by, "score")
+
+
+def _tied(tallies: DataFrame) -> DataFrame:
+    return tallies.selectExpr("*", "positives / 2 * negatives AS wins")
 
 
 def _areas(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -80,7 +90,25 @@ def area_under_roc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``auc`` is the chance that a random positive outscores a random negative, a tie being worth half. Without both
     classes it is null.
     """
-    return _areas(_tally(scores, by).selectExpr("*", "positives / 2 * negatives AS wins"), by, "score")
+    return _areas(_tied(_tally(scores, by)), by, "score")
+
+
+def binned_area_under_roc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like :func:`area_under_roc` for groups with non-null keys, with exact counts and ``auc`` within 0.0025.
+
+    A first pass sketches 511 quantiles per group. A second counts the scores on each quantile and between each two,
+    so a task passes on at most 1,023 tallies per group, however many distinct scores there are. Only pairs between
+    the same two quantiles are misjudged, as ties, and under 0.5% of the larger class lies between any two.
+    """
+    usable, parts = _usable(scores), 2**QUANTILE_BITS
+    shares = ", ".join(f"{part / parts!r}D" for part in range(1, parts))
+    quantiles = usable.groupBy(*by).agg(*named(cuts=f"percentile_approx(score, array({shares}), {QUANTILE_ACCURACY})"))
+    searched = Lookup.store(quantiles).join(usable, by).withColumn("below", F.lit(0))
+    # A binary search for the number of quantiles below the score.
+    for step in (2**bit for bit in reversed(range(QUANTILE_BITS))):
+        searched = searched.withColumn("below", F.expr(f"below + IF(cuts[below + {step - 1}] < score, {step}, 0)"))
+    binned = searched.withColumn("bin", F.expr("2 * below + int(get(cuts, below) <=> score)"))
+    return _areas(materialize(_tied(_count_labels(binned, *by, "bin"))), by, "bin")
 
 
 def roc_curve(scores: DataFrame) -> DataFrame:

@@ -35,9 +35,8 @@ def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reading_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a single reading of each concept tells patients with shock from the others.
 
-    Instruments report few distinct values, so tallying them shrinks the data as much as binning would, in one pass
-    less and with no error.
+    Readings are counted in quantile bins, so none is sorted, and each area is within 0.0025 of the exact one.
     """
     grouped = grouped_records(spark, data_dir)
     readings = grouped.readings.selectExpr("patient_id", "concept", "value AS score")
-    return evaluation.area_under_roc(label_records(readings, positive_cohort(grouped, ORIGINAL)), ["concept"])
+    return evaluation.binned_area_under_roc(label_records(readings, positive_cohort(grouped, ORIGINAL)), ["concept"])
