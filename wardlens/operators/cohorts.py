@@ -31,8 +31,13 @@ def restrict_to_cohort(records: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def _precursor_episodes(grouped: Records, rules: StudyRules) -> DataFrame:
-    """The sustained episodes of patients with the precursor diagnosis. Nobody else's pressures are sorted."""
-    at_risk = patients_with_codes(grouped.diagnoses, [rules.precursor_code])
+    """The sustained episodes that decide a label: those of patients with the precursor diagnosis but not the outcome.
+
+    Nobody else's pressures are sorted.
+    """
+    coded = grouped.diagnoses.where(is_one_of("code", [rules.precursor_code, rules.outcome_code]))
+    outcomes = coded.groupBy("patient_id").agg(*named(settled=f"bool_or(code = {quoted(rules.outcome_code)})"))
+    at_risk = outcomes.where("NOT settled")
     pressures = restrict_to_cohort(pressure_readings(grouped.chart, rules), at_risk)
     return low_episodes(pressures, rules).where("sustained")
 
