@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.llm.plain import ODD_DOCS, bag, docs_frame, table_rows, token_ids
-from wardlens.llm import queries
+from wardlens.llm import queries, token_counts
 from wardlens.llm.token_counts import CountCache, count_tokens
 from wardlens.llm.tokenizer import TokenizerFile
 
@@ -39,5 +39,26 @@ def test_a_stored_count_is_used_once_and_only_for_its_tokenizer(spark, tmp_path)
     assert bag(count_tokens(docs, TokenizerFile.load(WORDS), str(tmp_path), F.lower)) == bag([(1, 9, 2, False)])
 
 
+def test_the_texts_of_a_stored_table_are_encoded_where_they_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(token_counts, "_count_by_join")
+    file, text = TokenizerFile.load(BYTES), "IF(id % 3 = 0, 'a common text', string(id div 100)) AS text"
+    spark.range(0, 150_000, 1, 2).selectExpr("id AS doc_id", text).write.parquet(f"{tmp_path}/docs")
+    counts = count_tokens(spark.read.parquet(f"{tmp_path}/docs"), file, f"{tmp_path}/cache").toArrow().sort_by("doc_id")
+    sizes = [len(token_ids(BYTES, str(number))) for number in range(1500)]
+    assert counts["n_tokens"].to_pylist() == [sizes[row // 100] if row % 3 else 3 for row in range(150_000)]
+    assert CountCache(spark, f"{tmp_path}/cache", file).read().count() == 1501
+
+
+def test_rows_that_move_between_the_scans_are_still_counted_once(spark, tmp_path, monkeypatch):
+    def with_odd_ids_moved(texts, misses, tokenizer):
+        return in_place(texts.withColumn("stretch", F.expr("stretch + int(doc_id % 2 <=> 1)")), misses, tokenizer)
+
+    file, in_place = TokenizerFile.load(BYTES), token_counts._count_in_place
+    monkeypatch.setattr(token_counts, "_count_in_place", with_odd_ids_moved)
+    counts = count_tokens(docs_frame(spark, ODD_DOCS), file, str(tmp_path))
+    assert bag(counts) == bag((*row, False) for row in expected(ODD_DOCS))
+    assert CountCache(spark, str(tmp_path), file).read().count() == len({text or "" for _, text in ODD_DOCS})
+
+
 def test_an_empty_table_has_no_counts(spark, tmp_path):
     assert count_tokens(docs_frame(spark, []), TokenizerFile.load(BYTES), str(tmp_path)).collect() == []

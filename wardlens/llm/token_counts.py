@@ -1,19 +1,29 @@
-"""Token counts through a cache, so that a text is encoded once per tokenizer however often it occurs or returns."""
+"""Token counts through a cache, so that a text is encoded once per tokenizer however often it occurs or returns.
 
-from collections.abc import Callable
+Only digests are shuffled. Each distinct miss is assigned to the first stretch of input rows that has it, and is
+encoded there on a second scan.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.execution import store, text_function, utf8
+from wardlens.llm.arrays import rebatch
+from wardlens.llm.execution import BATCH_BYTES, map_batches, map_groups, store, utf8
+from wardlens.llm.files import new_folder, open_file, publish_file
 from wardlens.llm.tokenizer import TokenizerFile
 from wardlens.operators.joins import salted_join
-from wardlens.runtime import small_frame
+from wardlens.runtime import scratch_folder, small_frame
 from wardlens.sinks.files import list_names
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint"
+DIGEST_BYTES = 32
+# Numbers each stretch of at most 65,536 consecutive rows of an input partition.
+STRETCH = "shiftright(monotonically_increasing_id(), 16)"
 
 
 class CountCache:
@@ -33,6 +43,55 @@ class CountCache:
         counts.write.mode("append").parquet(self.path)
 
 
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[dict]:
+    for batch in rebatch(batches, "content", BATCH_BYTES):
+        yield {"digest": batch["digest"], "n_tokens": np.diff(tokenizer.encode(batch["content"])[1])}
+
+
+def _write_assignment(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict]:
+    misses = pa.concat_batches(list(batches))
+    with publish_file(f"{folder}/{misses['stretch'][0].as_py()}") as stream:
+        stream.write(b"".join(misses["digest"].to_pylist()))
+    yield {"stretch": misses["stretch"][:1]}
+
+
+def _read_assignment(folder: str, stretch: int) -> set[bytes]:
+    try:
+        with open_file(f"{folder}/{stretch}") as file:
+            digests = file.read()
+    except FileNotFoundError:
+        return set()
+    return {digests[start : start + DIGEST_BYTES] for start in range(0, len(digests), DIGEST_BYTES)}
+
+
+def _assigned_rows(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The first row with each digest that is assigned to the row's stretch."""
+    waiting = lru_cache(maxsize=1)(partial(_read_assignment, folder))
+    for batch in batches:
+        chosen = np.zeros(len(batch), bool)
+        for row, (stretch, digest) in enumerate(zip(batch["stretch"].to_pylist(), batch["digest"].to_pylist())):
+            chosen[row] = digest in waiting(stretch)
+            waiting(stretch).discard(digest)
+        yield batch.filter(chosen)
+
+
+def _count_in_place(texts: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """The counts of those misses that a new scan of ``texts`` finds in their assigned ``stretch``."""
+    folder = new_folder(texts.sparkSession, scratch_folder(texts.sparkSession, "assignments"))
+    store(map_groups(misses, ["stretch"], partial(_write_assignment, folder=folder), "stretch bigint"), "stretches")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return _encode(_assigned_rows(rebatch(batches, "content", BATCH_BYTES), folder), tokenizer)
+
+    return map_batches(texts.select("stretch", "digest", "content"), count, CACHE_SCHEMA)
+
+
+def _count_by_join(texts: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """The counts of all misses, wherever their texts are. Copies merge before the shuffle."""
+    unknown = texts.groupBy("digest").agg(F.first("content").alias("content")).join(misses, "digest", "left_semi")
+    return map_batches(unknown, partial(_encode, tokenizer=tokenizer), CACHE_SCHEMA)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str, normalise: Callable[[Column], Column] = lambda text: text
 ) -> DataFrame:
@@ -47,17 +106,19 @@ def count_tokens(
     cache = CountCache(spark, cache_dir, tokenizer)
     content = normalise(utf8("text").cast("string")).cast("binary")
     texts = docs.select("doc_id", F.length(utf8("text")).cast("long").alias("n_bytes"), content.alias("content"))
-    texts = texts.withColumn("digest", F.unhex(F.sha2("content", 256)))
+    texts = texts.withColumns({"digest": F.unhex(F.sha2("content", 8 * DIGEST_BYTES)), "stretch": F.expr(STRETCH)})
     keyed = store(texts.drop("content"), "digests")
 
-    misses = store(keyed.select("digest").distinct().join(cache.read(), "digest", "left_anti"), "misses")
+    distinct = keyed.groupBy("digest").agg(F.min("stretch").alias("stretch"))
+    misses = store(distinct.join(cache.read(), "digest", "left_anti"), "misses")
     if not misses.isEmpty():
-        # Copies merge before the shuffle. If the misses are few, Spark filters the scan by them first.
-        unknown = texts.groupBy("digest").agg(F.first("content").alias("content")).join(misses, "digest", "left_semi")
-        count = text_function(spark, lambda batch: pa.array(np.diff(tokenizer.encode(batch)[1])), "bigint")
-        cache.append(unknown.select("digest", count("content").alias("n_tokens")))
+        cache.append(_count_in_place(texts, misses, tokenizer))
+        # Rows that arrive in another order on the second scan, as they may after a shuffle, miss their stretch.
+        moved = store(misses.select("digest").join(cache.read(), "digest", "left_anti"), "moved-misses")
+        if not moved.isEmpty():
+            cache.append(_count_by_join(texts, moved, tokenizer))
 
     counts = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    counts = counts.join(misses.withColumn("missed", F.lit(True)), "digest", "left")
+    counts = counts.join(misses.selectExpr("digest", "true AS missed"), "digest", "left")
     counted = salted_join(keyed, counts, ["digest"])
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", "missed IS NULL AS cached")
