@@ -107,6 +107,22 @@ def _card(match: Column, cipher: Feistel) -> Column:
     return bind(_digits(match), replace)
 
 
+def _card_even_if_mistyped(match: Column, cipher: Feistel) -> Column:
+    """As :func:`_card`, but a number with a wrong Luhn digit gets a pseudonym whose Luhn digit is wrong by as much."""
+
+    def body(number: Column) -> Column:
+        return F.left(number, F.length(number) - 1)
+
+    def replace(due: Column) -> Column:
+        def mistyped(new: Column) -> Column:
+            last = F.pmod(_number(new, -1, 1) + _number(match, -1, 1) - due.cast("long"), 10)
+            return F.concat(body(new), last.cast("string"))
+
+        return bind(_card(F.concat(body(match), due), cipher), mistyped)
+
+    return bind(_luhn_digit(_digits(body(match))), replace)
+
+
 def _iban_check(country: Column, account: Column) -> Column:
     """The two check digits of an international bank account number, by ISO 7064 mod 97-10."""
 
@@ -235,3 +251,7 @@ FORMATS = (
     Format("ip_address", _alone(rf"{OCTET}(?:\.{OCTET}){{3}}"), _ip_address),
     Format("date", _alone(rf"{YEAR}-\d\d-\d\d", rf"\d\d/\d\d/{YEAR}", rf"\d\d\.\d\d\.{YEAR}"), _date),
 )
+# For corpora in which a card number with a typing error gives away too much. Valid values get the same pseudonyms.
+CAUTIOUS_FORMATS = tuple(
+    kind._replace(replace=_card_even_if_mistyped) if kind.name == "card" else kind for kind in FORMATS
+)
