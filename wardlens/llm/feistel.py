@@ -7,11 +7,14 @@ network is one-to-one whatever its round function, so different values never get
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+# A walk takes at most the square of this many steps. It misses a set of one number in 50 with a chance of 1e-20.
+WALK_STRIDE = 48
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,8 +47,34 @@ class Feistel:
         )
         return bind(halves, lambda done: done["high"] * columns + done["low"])
 
-    def permute_text(self, text: Column, tweak: Column) -> Column:
-        """Permute the texts that have digits, small letters, capitals and any other characters where ``text`` has."""
+    def permute_among(
+        self, number: Column, rows: Column, columns: Column, tweak: Column, belongs: Callable[[Column], Column]
+    ) -> Column:
+        """Permute just the numbers of the rectangle for which ``belongs`` holds, as it must for ``number``.
+
+        This is cycle walking (Black and Rogaway, 2002): :meth:`permute_number` is repeated until it gives one of them.
+        """
+
+        def state(at: Column, arrived: Column) -> Column:
+            return F.struct(at.alias("at"), arrived.alias("arrived"))
+
+        def step(walk: Column) -> Column:
+            return bind(self.permute_number(walk["at"], rows, columns, tweak), lambda at: state(at, belongs(at)))
+
+        def repeated(move: Callable[[Column], Column]) -> Callable[[Column], Column]:
+            def unless_arrived(walk: Column, _: Column) -> Column:
+                return F.when(walk["arrived"], walk).otherwise(move(walk))
+
+            return lambda start: F.aggregate(F.sequence(F.lit(1), F.lit(WALK_STRIDE)), start, unless_arrived)
+
+        # An expression cannot leave a loop early, but with one loop inside another a short walk skips most turns.
+        return repeated(repeated(step))(state(number, F.lit(False)))["at"]
+
+    def permute_text(self, text: Column, tweak: Column, letters: int = 26) -> Column:
+        """Permute the texts that have digits, small letters, capitals and any other characters where ``text`` has.
+
+        Only the first ``letters`` of the alphabet count as letters, so that six keep a text hexadecimal.
+        """
 
         def turn_character(character: Column, noise: Column) -> Column:
             def within(first: str, size: int) -> Column:
@@ -53,8 +82,8 @@ class Feistel:
 
             return (
                 F.when(character.between("0", "9"), within("0", 10))
-                .when(character.between("a", "z"), within("a", 26))
-                .when(character.between("A", "Z"), within("A", 26))
+                .when(character.between("a", ascii_lowercase[letters - 1]), within("a", letters))
+                .when(character.between("A", ascii_uppercase[letters - 1]), within("A", letters))
                 .otherwise(character)
             )
 

@@ -1,17 +1,13 @@
 """The kinds of personal data: how each is written, when it is valid, and how it is permuted among valid values."""
 
 from collections.abc import Callable
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlens.llm.feistel import Feistel, bind, characters
-
-# Dates from 1900 to 2099 are permuted among these 73,049 days, which make a rectangle of 17 by 4,297.
-FIRST_DAY = date(1900, 1, 1)
-DAY_ROWS, DAY_COLUMNS = 17, 4297
+from wardlens.llm.pii_dates import STARTING_WITH_DIGIT, STARTING_WITH_MONTH, date_pseudonym
 
 
 class Format(NamedTuple):
@@ -190,18 +186,17 @@ def _ip_address(match: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(parts) <= 255, F.array_join(moved.cast("array<string>"), "."))
 
 
-def _date(match: Column, cipher: Feistel) -> Column:
-    """Valid if the calendar has it. A day gets the same pseudonym in every layout; with slashes the month leads."""
-    month_first = F.regexp_replace(match, "(..)/(..)/(....)", "$3-$1-$2")
-    day = F.regexp_replace(month_first, "(..)[.](..)[.](....)", "$3-$2-$1").try_cast("date")
-    layout = F.when(match.contains("/"), "$2/$3/$1").when(match.contains("."), "$3.$2.$1").otherwise("$0")
+def _ipv6_address(match: Column, cipher: Feistel) -> Column:
+    """Valid with eight groups, or with fewer and one ``::``. The first group, which tells its kind, stays."""
+    lead, rest = F.substring(match, 1, 4), F.substr(match, F.lit(5))
+    groups, gaps = F.regexp_count(match, F.lit("[^:]+")), F.regexp_count(match, F.lit("::"))
+    valid = ((groups == 8) & (gaps == 0)) | ((groups < 8) & (gaps == 1))
+    return F.when(valid, F.concat(lead, cipher.permute_text(rest, F.concat(F.lit("ipv6 "), lead), letters=6)))
 
-    def replace(rank: Column) -> Column:
-        moved = cipher.permute_number(rank, F.lit(DAY_ROWS), F.lit(DAY_COLUMNS), F.lit("date"))
-        new_day = F.date_add(F.lit(FIRST_DAY), moved.cast("int")).cast("string")
-        return F.when(rank.isNotNull(), F.regexp_replace(new_day, F.lit("(....)-(..)-(..)"), layout))
 
-    return bind(F.datediff(day, F.lit(FIRST_DAY)).cast("long"), replace)
+def _hardware_address(match: Column, cipher: Feistel) -> Column:
+    """Any six bytes are valid."""
+    return cipher.permute_text(match, F.lit("hardware"), letters=6)
 
 
 def _email(match: Column, cipher: Feistel) -> Column:
@@ -223,14 +218,15 @@ def _credential(match: Column, cipher: Feistel) -> Column:
 
 def _alone(*patterns: str) -> str:
     """Numbers that are not part of a word or of a longer number. A ``T`` and a time may follow."""
-    return rf"(?=[0-9+(])(?<![0-9][-./])(?:{'|'.join(patterns)})(?!(?!T\d\d:)[0-9A-Za-z]|[-./]\d)"
+    return rf"(?=[0-9+(])(?<![0-9][-./])(?:{'|'.join(patterns)}){NUMBER_END}"
 
 
 SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
 KEY_PREFIX = "A[KS]IA"
 WORD_END = "(?![0-9A-Za-z])"
+NUMBER_END = r"(?!(?!T\d\d:)[0-9A-Za-z]|[-./]\d)"
 OCTET = r"(?:0|[1-9]\d{0,2})"
-YEAR = r"(?:19|20)\d\d"
+HEX = "[0-9A-Fa-f]"
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,16}[A-Za-z]{2,24}+"
 CREDENTIAL = f"{SECRET_LABEL}[A-Za-z0-9_+/-]{{8,}}+|{KEY_PREFIX}[0-9A-Z]{{16}}{WORD_END}"
@@ -238,6 +234,11 @@ IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?
 # Shorter numbers must start like a payment card, or a tenth of all millisecond timestamps would count.
 CARD = _alone(r"\d{15,19}", r"[3-6]\d{12,13}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")
 AMERICAN_PHONE = _alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"\+1 ?\d{10}")
+# Only global, local and link addresses count, or scoped names in source code would.
+IPV6_LEAD = f"(?i:[23]{HEX}{{3}}|f[cd]{HEX}{{2}}|fe80)"
+IPV6 = rf"(?=[23Ff])(?<!\b{HEX}{{1,4}}:){IPV6_LEAD}(?:::?{HEX}{{1,4}}+){{1,7}}+(?!:*\w|\.\d)"
+HARDWARE_ADDRESS = rf"(?={HEX}{{2}}[:-])(?<!\b{HEX}{{2}}[:-]){HEX}{{2}}(?:[:-]{HEX}{{2}}){{5}}(?![:-]?\w)"
+DATE = f"{_alone(*STARTING_WITH_DIGIT)}|{STARTING_WITH_MONTH}{NUMBER_END}"
 
 # Where two formats match at the same place, the earlier one applies.
 FORMATS = (
@@ -249,7 +250,9 @@ FORMATS = (
     Format("american_phone", AMERICAN_PHONE, _american_phone),
     Format("international_phone", _alone(r"\+[2-9](?:[ -]?\d){7,14}"), _international_phone),
     Format("ip_address", _alone(rf"{OCTET}(?:\.{OCTET}){{3}}"), _ip_address),
-    Format("date", _alone(rf"{YEAR}-\d\d-\d\d", rf"\d\d/\d\d/{YEAR}", rf"\d\d\.\d\d\.{YEAR}"), _date),
+    Format("ipv6_address", IPV6, _ipv6_address),
+    Format("hardware_address", HARDWARE_ADDRESS, _hardware_address),
+    Format("date", DATE, date_pseudonym),
 )
 # For corpora in which a card number with a typing error gives away too much. Valid values get the same pseudonyms.
 CAUTIOUS_FORMATS = tuple(

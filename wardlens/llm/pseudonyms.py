@@ -43,7 +43,7 @@ def _rewritten(text: Column, cipher: Feistel, formats: Sequence[Format]) -> Colu
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace every valid value of ``formats`` in ``text``, and add their number as ``n_pseudonyms``.
 
-    Card and bank account numbers, social security and phone numbers, IP addresses and dates become other valid
+    Card and bank account numbers, social security and phone numbers, network addresses and dates become other valid
     values, written the same way. Email addresses and credentials keep the class of each character. A text keeps its
     length, and a match that fails validation stays as it is. As in any random permutation, about one value per
     domain is its own pseudonym.
