@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from wardlens.llm.components import with_root
 from wardlens.llm.execution import store, text_function, unused_name, utf8
 from wardlens.llm.hamming_join import PopcountGrid, hamming_links
+from wardlens.llm.places import NO_PLACE, decision_at, have_own_places, place_of
 from wardlens.operators.joins import salted_join
 
 SHINGLE_SEED = 42
@@ -42,19 +43,21 @@ def fingerprint_of(spark: SparkSession, text: Column, shingle_words: int) -> Col
     return text_function(spark, work, "bigint")(text)
 
 
-def _identity() -> Column:
-    """Tells rows apart by id and text, and orders them by id with nulls last."""
-    doc_id = F.col("doc_id")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+def _identity(*further: Column) -> Column:
+    """Tells rows apart by id, text and any ``further`` fields, and orders them by id with nulls last."""
+    doc_id, text_hash = F.col("doc_id"), F.xxhash64("text")
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"), *further)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> tuple[DataFrame, DataFrame]:
+def _grouped(
+    docs: DataFrame, identity: Column, shingle_words: int, max_distance: int, segments: int
+) -> tuple[DataFrame, DataFrame]:
     """Each row's ``identity`` and ``fingerprint``; and per fingerprint, its ``first`` row and its group's ``root``.
 
     Copies share a fingerprint and merge before the first shuffle, so the join sees each fingerprint once.
     """
     bits = fingerprint_of(docs.sparkSession, utf8("text"), shingle_words)
-    rows = store(docs.select(_identity().alias("identity"), bits.alias("fingerprint")), "fingerprints")
+    rows = store(docs.select(identity.alias("identity"), bits.alias("fingerprint")), "fingerprints")
     distinct = store(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")), "distinct-fingerprints")
     grid = PopcountGrid(max_distance, segments, overlapping=distinct.count() >= OVERLAP_FROM)
     return rows, with_root(distinct, "fingerprint", hamming_links(distinct, grid))
@@ -73,7 +76,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Null, empty and blank texts have the fingerprint zero and link like any other. Rows that share an id are grouped
     each by its own text. A null id never names a group, unless the group has no other. Other columns are ignored.
     """
-    rows, distinct = _grouped(docs, shingle_words, max_distance, segments)
+    rows, distinct = _grouped(docs, _identity(), shingle_words, max_distance, segments)
     distinct = store(distinct, "fingerprint-groups")
     labels = salted_join(distinct, _leaders(distinct), ["root"]).select("fingerprint", "leader")
     return salted_join(rows, labels, ["fingerprint"]).selectExpr(
@@ -84,12 +87,20 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 32
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 32, in_place: bool = False
 ) -> DataFrame:
-    """Keep exactly one row of each of the :func:`simhash_groups`, that with the smallest id, with all its columns."""
-    _, distinct = _grouped(docs, shingle_words, max_distance, segments)
+    """Keep exactly one row of each of the :func:`simhash_groups`, that with the smallest id, with all its columns.
+
+    The documents are shuffled once. If they are a Parquet table, at most filtered and projected, pass ``in_place``:
+    they are then picked where they are read, and no text is shuffled. Rows from elsewhere still take the shuffle.
+    """
+    place = place_of(docs) if in_place else F.expr(NO_PLACE)
+    rows, distinct = _grouped(docs, _identity(place.alias("place")), shingle_words, max_distance, segments)
+    leaders, placed = _leaders(distinct), rows.select("identity.place")
+    if in_place and have_own_places(placed):
+        return docs.where(decision_at(place, placed, leaders.selectExpr("leader.place", "1L AS decision")).isNotNull())
     key = unused_name(docs, "identity")
     # With a plain text as the key, merging repeated rows and the join share one shuffle of the documents.
-    leaders = _leaders(distinct).select(F.col("leader").cast("string").alias(key))
+    wanted = leaders.select(F.col("leader").dropFields("place").cast("string").alias(key))
     unique = docs.withColumn(key, _identity().cast("string")).dropDuplicates([key])
-    return unique.join(leaders, key, "left_semi").drop(key)
+    return unique.join(wanted, key, "left_semi").drop(key)
