@@ -6,7 +6,7 @@ import pytest
 from tests.llm.plain import ODD_DOCS, bag, docs_frame, ids_crc, table_rows, token_ids
 from wardlens.llm import queries
 from wardlens.llm.packing import assemble_sequences, pack_documents
-from wardlens.llm.packing_plan import plan_packing, round_up
+from wardlens.llm.packing_plan import plan_packing, round_up, tightest_plan
 from wardlens.llm.tokenizer import TokenizerFile
 
 WORDS = "word_bpe_49k.json"
@@ -85,3 +85,12 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_needs_two_ninths_
     histogram = {51: 6 * billion, 27: 6 * billion, 26: 6 * billion, 23: 12 * billion}
     assert sequences_in(plan_packing(histogram, 100, 5, 0.2)) == 9 * billion
     assert sequences_in(plan_packing(histogram, 100, 5, 1.0)) == 11 * billion
+
+
+def test_the_border_between_large_and_small_pieces_follows_the_lengths():
+    interlocking = {51: 600, 27: 600, 26: 600, 23: 1200}
+    assert sequences_in(tightest_plan(interlocking, 100, 5, [0.4, 0.2])) == 900
+    draw = random.Random(0)
+    mostly_short = Counter(int(draw.lognormvariate(6.7, 1)) % 4096 + 1 for _ in range(100_000))
+    low, high = (sequences_in(plan_packing(mostly_short, 4096, 384, share)) for share in (0.25, 0.4))
+    assert sequences_in(tightest_plan(mostly_short, 4096, 384, [0.25, 0.4])) == high < low

@@ -1,7 +1,7 @@
 """Packing documents into training sequences of fixed capacity, cutting only those that are longer than one."""
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import borders_of, list_array, owners_of, rebatch, struct_array
 from wardlens.llm.execution import BATCH_BYTES, map_batches, ship_library, store, utf8, with_fields
-from wardlens.llm.packing_plan import Placement, plan_packing
+from wardlens.llm.packing_plan import Placement, tightest_plan
 from wardlens.llm.tokenizer import TokenizerFile
 from wardlens.operators.ordering import with_rank
 from wardlens.runtime import collect_bounded
@@ -73,23 +73,23 @@ def pack_documents(
     capacity: int,
     end_id: int,
     groups: int = 384,
-    small_share: float = 0.25,
+    small_shares: Sequence[float] = (1 / 4, 1 / 3, 2 / 5),
     keep_ids: bool = False,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
 
     The whole corpus is packed at once, from the histogram of piece lengths, which has at most ``capacity`` rows; see
-    :func:`plan_packing` for ``groups`` and ``small_share``. Sequences are numbered from 0 and filled without gaps.
+    :func:`tightest_plan` for ``groups`` and ``small_shares``. Sequences are numbered from 0 and filled without gaps.
     With ``keep_ids`` the pieces carry their ``ids``, for :func:`assemble_sequences`.
 
     A null or empty text is one piece that holds only ``end_id``. Every input row is packed, so a repeated row is
     packed twice and a null id is passed on. Other columns are ignored, and an empty table gives an empty one.
     """
-    if capacity < 1 or groups < 1:
-        raise ValueError("capacity and groups must be positive")
+    if capacity < 1 or groups < 1 or not small_shares:
+        raise ValueError("capacity and groups must be positive, and at least one small share is needed")
     pieces = store(cut_pieces(docs, tokenizer, capacity, end_id, keep_ids), "pieces")
     histogram = dict(collect_bounded(pieces.groupBy("length").count(), capacity, "piece lengths"))
-    return _seat(pieces, plan_packing(histogram, capacity, groups, small_share))
+    return _seat(pieces, tightest_plan(histogram, capacity, groups, small_shares))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ pieces there are.
 
 from bisect import bisect_left, insort
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -157,3 +157,15 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, groups: int, small
     for length, count in sorted([*ungrouped, *(run for group in by_size.values() for run in group)], reverse=True):
         packing.best_fit(length, count)
     return sorted(packing.placements)
+
+
+def tightest_plan(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_shares: Sequence[float]
+) -> list[Placement]:
+    """Of the plans for each of ``small_shares``, the first that needs the fewest sequences.
+
+    A low share lets the configurations combine more pieces. A high one rounds fewer, and so leaves fewer gaps that
+    are too narrow for any small piece. Which matters more depends on the lengths.
+    """
+    plans = (plan_packing(histogram, capacity, groups, share) for share in small_shares)
+    return min(plans, key=lambda plan: max((entry.first_sequence + entry.sequences for entry in plan), default=0))
