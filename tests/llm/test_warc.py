@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.plain import bag, prose, table_rows
 from wardlens.llm import queries
+from wardlens.llm.execution import store
 from wardlens.llm.warc_format import Split, encode_record
 from wardlens.llm.warc_reader import read_warc, resolve_revisits
 from wardlens.llm.warc_writer import write_warc
@@ -63,6 +64,13 @@ def test_small_splits_find_all_records_and_no_quoted_one(spark, tmp_path, gzip_l
     assert all(record.payload == (html[record.page_id] if record.refers_to is None else None) for record in records)
 
 
+@pytest.mark.parametrize("min_bytes", [0, 6, 10**9])
+def test_a_parquet_table_is_archived_as_it_is_read(cluster_like, tmp_path, min_bytes):
+    table = store(pages_frame(cluster_like, PAGES).selectExpr("*", "3 AS place").coalesce(1), "pages")
+    assert write_warc(table, str(tmp_path), min_bytes, in_place=True).count() == 1
+    assert bag(read_warc(cluster_like, str(tmp_path)).select(*COLUMNS)) == bag(expected(PAGES, min_bytes))
+
+
 def test_a_payload_that_most_pages_share_is_written_by_many_tasks(cluster_like, tmp_path):
     html = "IF(id % 10 = 0, string(id), 'the same page') AS html"
     pages = cluster_like.range(20_000, numPartitions=16).selectExpr("id AS page_id", "'about:blank' AS url", html)

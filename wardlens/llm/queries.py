@@ -86,7 +86,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages with each distinct payload stored once, and report every record as read back."""
     folder = output or scratch_folder(spark, "warc")
-    write_warc(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    write_warc(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0, in_place=True)
     records = read_warc(spark, folder, keep_payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

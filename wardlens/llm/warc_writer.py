@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.arrays import rebatch
 from wardlens.llm.execution import BATCH_BYTES, map_batches, store, utf8
 from wardlens.llm.files import new_folder, publish_file
+from wardlens.llm.places import NO_PLACE, decision_at, have_own_places, place_of
 from wardlens.llm.warc_format import encode_record, head
 from wardlens.operators.joins import salted_join
 
@@ -47,21 +48,29 @@ def _record(page: dict, date: str, gzip_level: int | None) -> bytes:
     return encode_record(fields, http + page["payload"], gzip_level)
 
 
-def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``refers_to`` where a page with a larger id has the same payload, and empty the payload there."""
-    content = pages.select(F.col("page_id").cast("long"), utf8("url").alias("url"), utf8("html").alias("payload"))
-    content = content.withColumns({"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")})
+def _with_response(digested: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add ``refers_to`` where a page with a larger id has the same digest."""
     groups = (
-        content.where(F.col("size") >= min_revisit_bytes)
+        digested.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.max("page_id").alias("response"), F.count("*").alias("record_count"))
     )
     repeated = store(groups.where("record_count > 1"), "repeated-payloads")
-    return (
-        salted_join(content, repeated, ["digest"], "left")
-        .withColumn("refers_to", F.nullif("response", "page_id"))
-        .selectExpr("page_id", "url", "digest", "size", "refers_to", "if(refers_to IS NULL, payload, X'') AS payload")
-    )
+    return salted_join(digested, repeated, ["digest"], "left").withColumn("refers_to", F.nullif("response", "page_id"))
+
+
+def _with_revisits(pages: DataFrame, min_revisit_bytes: int, in_place: bool) -> DataFrame:
+    """The pages with ``digest``, ``size`` and ``refers_to``, in an order that a retried task sees again."""
+    place = (place_of(pages) if in_place else F.expr(NO_PLACE)).alias("place")
+    fields = (F.col("page_id").cast("long"), utf8("url").alias("url"), utf8("html").alias("payload"), place)
+    content = pages.select(*fields).withColumns({"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")})
+    if in_place:
+        digested = store(content.drop("url", "payload"), "payload-digests")
+        if have_own_places(digested):
+            revisits = _with_response(digested, min_revisit_bytes).where("refers_to IS NOT NULL")
+            decisions = revisits.selectExpr("place", "refers_to AS decision")
+            return content.withColumn("refers_to", decision_at(F.col("place"), digested, decisions))
+    return _with_response(content, min_revisit_bytes).sortWithinPartitions("digest", "page_id", "url")
 
 
 def write_warc(
@@ -71,6 +80,7 @@ def write_warc(
     gzip_level: int | None = 6,
     file_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder, and list the archives.
 
@@ -78,6 +88,9 @@ def write_warc(
     others are revisits of it. Records are gzip members unless ``gzip_level`` is None. A task starts a new archive
     after ``file_bytes``, and a retried task writes the same archives again.
 
+    The pages are shuffled once if their repeated digests are too many to broadcast. If they are a Parquet table, at
+    most filtered and projected, pass ``in_place``: they are then archived as they are read, and only digests move.
+
     Null html is an empty payload, and a null or empty url is ``about:blank``. A null id counts as the smallest.
     Repeated rows give repeated records. Other columns are ignored, and an empty table gives no archive.
     """
@@ -98,5 +111,7 @@ def write_warc(
                         break
             yield {"file": [name], "n_records": [count], "n_bytes": [size]}
 
-    in_order = _with_revisits(pages, min_revisit_bytes).sortWithinPartitions("digest", "page_id", "url")
+    in_order = _with_revisits(pages, min_revisit_bytes, in_place).selectExpr(
+        "page_id", "url", "digest", "size", "refers_to", "if(refers_to IS NULL, payload, X'') AS payload"
+    )
     return store(map_batches(in_order, write, ARCHIVES_SCHEMA), "archives")
