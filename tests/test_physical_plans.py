@@ -69,6 +69,11 @@ def test_readings_are_sorted_within_time_blocks_only(plan):
     assert "patient_id" not in shuffle_keys(plan(episodes.hypotension_episodes))
 
 
+def test_flags_take_one_shuffle_after_the_runs_of_each_day_are_known(plan):
+    by_patient, by_day, by_time = shuffle_keys(plan(episodes.sustained_low_episode))
+    assert (by_patient, by_day) == ("patient_id", "patient_id, day") and by_time.startswith("patient_id, ts")
+
+
 def test_older_readings_are_dropped_before_the_shuffle_for_last_values(plan):
     assert re.search("WindowGroupLimit .*Partial", plan(features.last_values_at_index))
 

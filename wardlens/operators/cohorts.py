@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.codes import is_one_of, quoted
 from wardlens.functions.columns import named
 from wardlens.operators.concepts import pressure_readings
-from wardlens.operators.episodes import low_episodes, pressure_runs
+from wardlens.operators.episodes import deciding_runs, flag_sustained
 from wardlens.operators.joins import Lookup
 from wardlens.records import Records, union_all
 from wardlens.rules import StudyRules
@@ -30,8 +30,8 @@ def restrict_to_cohort(records: DataFrame, cohort: DataFrame) -> DataFrame:
     return Lookup.store(cohort.select("patient_id")).join(records, how="left_semi")
 
 
-def _precursor_episodes(grouped: Records, rules: StudyRules) -> DataFrame:
-    """The sustained episodes that decide a label: those of patients with the precursor diagnosis but not the outcome.
+def _positive_by_hypotension(grouped: Records, rules: StudyRules) -> DataFrame:
+    """The patients with a sustained episode who have the precursor diagnosis but not the outcome.
 
     Nobody else's pressures are sorted.
     """
@@ -39,7 +39,7 @@ def _precursor_episodes(grouped: Records, rules: StudyRules) -> DataFrame:
     outcomes = coded.groupBy("patient_id").agg(*named(settled=f"bool_or(code = {quoted(rules.outcome_code)})"))
     at_risk = outcomes.where("NOT settled")
     pressures = restrict_to_cohort(pressure_readings(grouped.chart, rules), at_risk)
-    return low_episodes(pressures, rules).where("sustained")
+    return flag_sustained(pressures, rules).where("flagged")
 
 
 def is_low_pressure(rules: StudyRules) -> str:
@@ -73,7 +73,7 @@ def build_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
         ),
     ]
     if rules.hypotension_is_outcome:
-        evidence.append(_precursor_episodes(grouped, rules).selectExpr("patient_id", "true AS hypotensive"))
+        evidence.append(_positive_by_hypotension(grouped, rules).selectExpr("patient_id", "true AS hypotensive"))
     summaries = named(
         label="IF(bool_or(coded) OR bool_or(hypotensive), 1, 0)",
         reason="CASE WHEN bool_or(coded) THEN 'shock_code' WHEN bool_or(hypotensive) THEN 'hypotension' END",
@@ -93,7 +93,7 @@ def positive_cohort(grouped: Records, rules: StudyRules) -> DataFrame:
     """The patients with label 1. Readings are only read if hypotension counts as the outcome."""
     grounds = [grouped.diagnoses.where(is_one_of("code", [rules.outcome_code]))]
     if rules.hypotension_is_outcome:
-        grounds.append(_precursor_episodes(grouped, rules))
+        grounds.append(_positive_by_hypotension(grouped, rules))
     return union_all(rows.select("patient_id") for rows in grounds).distinct()
 
 
@@ -115,7 +115,7 @@ def sweep_episode_rule(
     Per ``threshold`` and ``min_minutes`` it counts the flagged patients, those of them with the precursor
     diagnosis, and the positives that result once patients with the outcome diagnosis are added.
     """
-    spells = pressure_runs(pressures, thresholds).where("start_ts IS NOT NULL")
+    spells = deciding_runs(pressures, thresholds, min(minutes)).where("start_ts IS NOT NULL")
     coded = diagnoses.where(is_one_of("code", [rules.outcome_code, rules.precursor_code]))
     longest = {
         f"longest_{level}": f"max(end_ts - start_ts) FILTER (WHERE threshold = {level})" for level in thresholds

@@ -53,11 +53,11 @@ def _merge_runs(pieces: DataFrame, order: str) -> DataFrame:
     )
 
 
-def pressure_runs(pressures: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """The runs of every patient under each ``threshold``. Those with a ``start_ts`` are episodes.
+def _daily_runs(pressures: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The runs within each patient-day under each ``threshold``.
 
-    Every patient has at least one run. Readings at one time that lie on the same side of every threshold are merged
-    before the first shuffle, and copied per threshold only after they have been brought together by day.
+    Readings at one time that lie on the same side of every threshold are merged before the first shuffle, and copied
+    per threshold only after they have been brought together by day.
     """
     levels = [f"{float(threshold)!r}D" for threshold in sorted(set(thresholds))]
     band = " + ".join(f"sign(value - {level})" for level in levels)
@@ -82,10 +82,28 @@ def pressure_runs(pressures: DataFrame, thresholds: Sequence[float]) -> DataFram
     )
     daily = _merge_runs(pieces, order="ts, lowest")
     # A run with a closing reading on both sides is final and keeps its day; the others share the null day.
-    regrouped = daily.withColumns(
+    return daily.withColumns(
         {"found_on": F.col("day"), "day": F.expr("IF(run > 0 AND recovered_ts IS NOT NULL, day, NULL)")}
     )
-    return _merge_runs(regrouped, order="found_on, run").select("threshold", *EPISODE_COLUMNS)
+
+
+def _across_midnights(daily: DataFrame) -> DataFrame:
+    return _merge_runs(daily, order="found_on, run").select("threshold", *EPISODE_COLUMNS)
+
+
+def pressure_runs(pressures: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The runs of every patient under each ``threshold``, at least one. Those with a ``start_ts`` are episodes."""
+    return _across_midnights(_daily_runs(pressures, thresholds))
+
+
+def deciding_runs(pressures: DataFrame, thresholds: Sequence[float], minutes: int) -> DataFrame:
+    """At least one of each patient's :func:`pressure_runs`, and among them all that last longer than ``minutes``.
+
+    Shorter runs inside a day go before they are shuffled again. A day has room for few longer ones, so the rest are
+    partitioned by patient, and a summary per patient needs no further shuffle.
+    """
+    daily = _daily_runs(pressures, thresholds).where(F.col("day").isNull() | lasts_longer_than(minutes))
+    return _across_midnights(daily.repartition("patient_id"))
 
 
 def lasts_longer_than(minutes: int | str) -> Column:
@@ -101,7 +119,7 @@ def low_episodes(pressures: DataFrame, rules: StudyRules) -> DataFrame:
 
 def flag_sustained(pressures: DataFrame, rules: StudyRules) -> DataFrame:
     """One row per patient with a pressure; ``flagged`` tells whether any of their episodes is sustained."""
-    runs = pressure_runs(pressures, [rules.low_pressure])
+    runs = deciding_runs(pressures, [rules.low_pressure], rules.sustained_minutes)
     return runs.groupBy("patient_id").agg(F.bool_or(lasts_longer_than(rules.sustained_minutes)).alias("flagged"))
 
 
