@@ -1,17 +1,19 @@
 """A batch must cost what it changes: it may not open the readings that it cannot affect."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from tests.support import at, make_records, rows_of
+from tests.support import at, make_records, plan_of, rows_of
 from wardlens.models.risk import RiskModel
 from wardlens.models.saved import SavedModel
 from wardlens.plans.feature_store import FeatureStore
-from wardlens.plans.history import history_rows
+from wardlens.plans.history import FeatureHistory, history_rows
 from wardlens.plans.study import features_of
 from wardlens.rules import CORRECTED, ORIGINAL
+from wardlens.sinks.batches import MERGE_EVERY
 from wardlens.streaming.scores import RiskScores
 
 TOUCHED = range(600)
@@ -67,3 +69,38 @@ def test_scoring_many_patients_opens_no_unrelated_readings(spark, tmp_path):
         spoil_first_batch(tmp_path)
     expected = [(patient, at(NOW + 1), *((2, 2075) if patient % 2 else (1, 75))) for patient in TOUCHED]
     assert rows_of(job.read().where("patient_id < 1000")) == expected
+
+
+def test_a_batch_within_one_folder_is_written_by_several_tasks(cluster_like, tmp_path):
+    chart = pressures(range(5), *((24 * day, 120) for day in range(64)))
+    records = make_records(cluster_like, chart, diagnoses=[(patient, "4280") for patient in range(50)])
+    FeatureHistory(cluster_like, str(tmp_path), ORIGINAL).append(0, history_rows(records, ORIGINAL))
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("records/*/period=*")}
+    assert files.pop("period=__HIVE_DEFAULT_PARTITION__") > 1 and max(files.values()) > 1
+
+
+def test_summaries_add_up_readings_without_sorting_them(spark, tmp_path):
+    history = FeatureHistory(spark, str(tmp_path), ORIGINAL)
+    records = make_records(spark, pressures([1], (0, 120), (1, 80), (1, 80), (50, 70)), diagnoses=[(2, "4280")])
+    with patch.object(history.summaries, "append", wraps=history.summaries.append) as append:
+        history.append(0, history_rows(records, ORIGINAL))
+    collecting = [step for step in plan_of(append.call_args.args[1]).splitlines() if "collect_set" in step]
+    assert collecting and not any("sum(" in step for step in collecting)
+    summaries = history.summaries.read().selectExpr("patient_id", "record_count", "size(days)", "first_low_ts")
+    assert rows_of(summaries) == [(1, 4, 2, at(1)), (2, 1, 0, None)]
+
+
+def test_episodes_are_followed_only_while_they_decide_a_label(spark, tmp_path):
+    batches = [
+        {"chart": pressures(range(5), (0, 80), (0.4, 80)), "diagnoses": [(0, "99592"), (3, "99592"), (3, "78552")]},
+        {"chart": pressures(range(5), (0.8, 80)), "diagnoses": [(0, "99592"), (1, "99592")]},
+        {"diagnoses": [(2, "99592")]},
+        {"chart": pressures([1], (0.2, 120))},
+    ]
+    positives = [[3], [0, 1, 3], [0, 1, 2, 3], [0, 2, 3]]
+    for batch_id, (records, expected) in enumerate(zip(batches, positives), MERGE_EVERY - 2):
+        history = FeatureHistory(spark, str(tmp_path), CORRECTED)
+        history.append(batch_id, history_rows(make_records(spark, **records), CORRECTED))
+        cohort = history.cohort(history.summaries.read()).rows
+        assert rows_of(cohort.where("label = 1"), "patient_id") == [(patient,) for patient in expected]
+    assert rows_of(history.episodes.pressures.records.read().groupBy("patient_id").count()) == [(0, 3), (1, 4), (2, 3)]

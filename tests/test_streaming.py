@@ -18,10 +18,10 @@ from wardlens.models.validation import with_split
 from wardlens.operators.episodes import episode_alerts
 from wardlens.plans.history import history_rows
 from wardlens.rules import CORRECTED, DEFAULT_SETTINGS, ORIGINAL
-from wardlens.runtime import small_frame
+from wardlens.runtime import shared_folder, small_frame
 from wardlens.sinks.batches import MERGE_EVERY
 from wardlens.sources.tables import CHART_EVENTS, DIAGNOSES, LAB_EVENTS, RECORD_TABLES
-from wardlens.streaming.feeds import BATCH_BYTES, replay_table, watch_lines, watch_table
+from wardlens.streaming.feeds import BATCH_BYTES, deliver_tables, replay_table, watch_lines, watch_table
 from wardlens.streaming.ingest import ExtractIngest
 from wardlens.streaming.job import STATE_SETTINGS
 from wardlens.streaming.pressure import HypotensionAlerts, LabsAfterLowPressure
@@ -223,3 +223,16 @@ def test_a_replay_delivers_every_row_once_in_bounded_batches(spark, tmp_path, fi
     writer = writer.foreachBatch(lambda batch, _: batches.append([row.row_id for row in batch.collect()]))
     writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert len(batches) == expected and sorted(row for batch in batches for row in batch) == list(range(100))
+
+
+def test_deliveries_bring_every_row_once_without_copying_the_table(spark, tmp_path):
+    times = [None, at(0), at(1), at(1), at(3, seconds=-1), at(9)]
+    rows = [(n, n % 2, "4280", time) for n, time in enumerate(times)] * 2
+    small_frame(spark, rows, DIAGNOSES.schema).write.parquet(DIAGNOSES.path(str(tmp_path)))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier_files, batches = set(shared.glob("deliveries-*/**/*.parquet")), []
+    for (feed,) in deliver_tables(spark, [DIAGNOSES], str(tmp_path), [at(1), at(3), at(4)]):
+        writer = feed.writeStream.trigger(availableNow=True).foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert batches == [[rows[n] for n in sorted(places * 2)] for places in ([0, 1], [2, 3, 4], [], [5])]
+    assert set(shared.glob("deliveries-*/**/*.parquet")) == earlier_files

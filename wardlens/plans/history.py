@@ -6,6 +6,7 @@ and days that its own patients' windows or episodes reach into.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,15 @@ from wardlens.operators.episodes import episode_alerts
 from wardlens.operators.features import aggregate_features, readings_until_index
 from wardlens.operators.joins import Lookup
 from wardlens.operators.vectors import PatientFeatures
-from wardlens.records import Records
+from wardlens.records import Records, union_all
 from wardlens.rules import StudyRules
 from wardlens.runtime import collect_bounded, materialize
 from wardlens.sinks.batches import AppendTable, KeyedTable
 
 DAYS_PER_FOLDER = 32
+# A batch often fills only a few folders, so several tasks write each. Rows without a time are divided by patient.
+PORTIONS_PER_FOLDER = 8
+PORTION = f"pmod(coalesce(day DIV {DAYS_PER_FOLDER // PORTIONS_PER_FOLDER}, hash(patient_id)), {PORTIONS_PER_FOLDER})"
 # The number of folders follows the calendar and the logarithm of the number of batches, but not the rows.
 FOLDER_LIMIT = 1_000_000
 
@@ -49,19 +53,37 @@ class History:
             "last_batch": ("max", "batch_id"),
             **measures,
         }
-        self.records = AppendTable(spark, f"{root}/records", ["day", "patient_id"], period=f"day DIV {DAYS_PER_FOLDER}")
+        self.sets = {name: of for name, (how, of) in self.measures.items() if how == "collect_set"}
+        period = f"day DIV {DAYS_PER_FOLDER}"
+        self.records = AppendTable(spark, f"{root}/records", ["day"], period=period, portion=PORTION)
         self.summaries = AppendTable(spark, f"{root}/summaries", ["patient_id"], self.merged)
+        self._touched: dict[int, DataFrame] = {}
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch and its summaries, as far as they are not stored yet."""
         self.records.append(batch_id, rows.withColumn("day", time_block("ts", 24)))
-        stored = self.records.newest_rows().selectExpr("*", f"{batch_id}L AS batch_id")
-        measured = named(**{name: f"{function}({of})" for name, (function, of) in self.measures.items()})
-        self.summaries.append(batch_id, stored.groupBy("patient_id").agg(*measured))
+        self._summarize(batch_id, self._totals(batch_id, self.records.newest_rows()))
+
+    def _totals(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """All measures but the sets, per patient. A single set among them would make Spark sort the whole batch."""
+        totals = {name: f"{how}({of})" for name, (how, of) in self.measures.items() if name not in self.sets}
+        return rows.selectExpr("*", f"{batch_id}L AS batch_id").groupBy("patient_id").agg(*named(**totals))
+
+    def _summarize(self, batch_id: int, totals: DataFrame) -> None:
+        """Store the newest batch's ``totals`` together with the sets, which need only its distinct values."""
+        # Spark would optimize a plain DISTINCT below collect_set away, and sort all rows after all.
+        values = named(**{f"{name}_value": of for name, of in self.sets.items()})
+        by_value = self.records.newest_rows().groupBy("patient_id", *values)
+        members = by_value.agg(*named(**{name: f"max({of})" for name, of in self.sets.items()}))
+        sets = members.groupBy("patient_id").agg(*named(**{name: f"collect_set({name})" for name in self.sets}))
+        self.summaries.append(batch_id, totals.join(sets, "patient_id", "left").select("patient_id", *self.measures))
 
     def touched(self) -> DataFrame:
         """All summaries of the patients in the newest batch."""
-        return materialize(self.summaries.touched())
+        newest = self.summaries.last_batch
+        if newest not in self._touched:
+            self._touched = {newest: materialize(self.summaries.touched())}
+        return self._touched[newest]
 
     def merged(self, summaries: DataFrame) -> DataFrame:
         """One summary per patient."""
@@ -148,7 +170,8 @@ class FeatureHistory(History):
     """A history of :func:`history_rows` from which labels, index times and features follow as in a batch study.
 
     Diagnosis counts and lab means come from the summaries alone. Readings are needed for the observation window, and
-    for the lab results of a patient who has some after an index time that ends them.
+    for the lab results of a patient who has some after an index time that ends them. Episodes are followed only while
+    they decide a label: from a patient's precursor diagnosis until their outcome diagnosis.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: StudyRules, **measures: tuple[str, str]) -> None:
@@ -164,6 +187,8 @@ class FeatureHistory(History):
             measures[f"count_{place}"] = ("sum", f"IF(concept = {quoted(name)} AND {counts}, 1, NULL)")
             if name in self.lab_names:
                 measures[f"total_{place}"] = ("sum", f"IF(concept = {quoted(name)}, value, NULL)")
+        if self.episodes:
+            measures["precursor_batch"] = ("min", f"IF({is_precursor}, batch_id, NULL)")
         super().__init__(
             spark,
             root,
@@ -178,11 +203,23 @@ class FeatureHistory(History):
     def append(self, batch_id: int, rows: DataFrame) -> None:
         super().append(batch_id, rows)
         if self.episodes:
-            self.episodes.append(batch_id, pressure_readings(self.records.newest_rows(), self.rules))
+            self.episodes.append(batch_id, pressure_readings(self._deciding_rows(batch_id), self.rules))
+
+    def _deciding_rows(self, batch_id: int) -> DataFrame:
+        """The new rows of patients whose label hangs on episodes, and all rows of those for whom it only now does."""
+        summaries = self.touched()
+        at_risk = self.merged(summaries).where("has_precursor AND NOT has_outcome")
+        is_behind = f"precursor_batch <=> {batch_id} AND first_batch < {batch_id} AS behind"
+        patients = Lookup.store(at_risk.selectExpr("patient_id", "record_count", is_behind))
+        new = patients.join(self.records.newest_rows()).where("NOT behind")
+        if len(self.records.folder.published) == 1:
+            return new
+        spans = patients.rows.where("behind").select("*", *named(first_day="bigint(NULL)", last_day="bigint(NULL)"))
+        return union_all([new, patients.join(self.read_days(summaries, spans)).where("behind")])
 
     def cohort(self, summaries: DataFrame) -> Lookup:
-        """The merged summaries with each patient's ``label`` and ``index_ts``."""
-        patients, positive = self.merged(summaries), "has_outcome"
+        """The merged summaries, without their sets, and each patient's ``label`` and ``index_ts``."""
+        patients, positive = self.merged(summaries).drop(*self.sets), "has_outcome"
         if self.episodes:
             at_risk = Lookup.store(summaries.where("has_precursor").select("patient_id").distinct())
             alerted = self.episodes.alerts.read(at_risk).selectExpr("patient_id", "true AS hypotensive").distinct()
@@ -195,8 +232,12 @@ class FeatureHistory(History):
         labs_cut = "coalesce(last_lab_ts > index_ts, false)" if self.rules.labs_end_at_index else "false"
         opening = f"index_ts - INTERVAL {self.rules.lookback_hours} HOURS"
         days = {"first_day": time_block(f"IF({labs_cut}, NULL, {opening})", 24), "last_day": time_block("index_ts", 24)}
-        nearby = self.read_days(summaries, cohort.rows.where("index_ts IS NOT NULL").withColumns(days))
-        reread = readings_until_index(nearby, cohort).where(f"IF(kind = 'chart', ts >= {opening}, {labs_cut})")
+        timed = cohort.rows.where("index_ts IS NOT NULL")
+        times = timed.select("patient_id", "record_count", "index_ts", "last_lab_ts")
+        # These few columns can be broadcast long after the whole summaries have become too large for it.
+        indexed = replace(cohort, rows=times) if cohort.small else Lookup.store(times)
+        nearby = self.read_days(summaries, indexed.rows.withColumns(days))
+        reread = readings_until_index(nearby, indexed).where(f"IF(kind = 'chart', ts >= {opening}, {labs_cut})")
 
         def summed(place: int, name: str) -> str:
             mean = f"IF({labs_cut}, NULL, total_{place} / count_{place})"

@@ -18,7 +18,9 @@ class AppendTable:
     A batch writes only its own rows. Every ``merge_every`` batches are merged into one folder of sorted files,
     every ``merge_every`` of those again, and so on; the number of folders to read and the number of times a row is
     rewritten both grow with the logarithm of the number of batches. ``condense`` may shrink rows as they merge.
-    With ``period``, each folder is partitioned by the value of that SQL expression.
+
+    With ``period``, each folder is partitioned by the value of that SQL expression, and the expression ``portion``
+    divides a period among tasks. Such files are always sorted, so their key ranges stand in for the Bloom filter.
     """
 
     def __init__(
@@ -29,6 +31,7 @@ class AppendTable:
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         merge_every: int = MERGE_EVERY,
         period: str | None = None,
+        portion: str = "0",
     ) -> None:
         if merge_every < 2:
             raise ValueError("a merge takes at least two batches")
@@ -37,6 +40,7 @@ class AppendTable:
         self._condense = condense
         self._merge_every = merge_every
         self._period = period
+        self._portion = portion
         self._schema = None
 
     @property
@@ -75,10 +79,11 @@ class AppendTable:
     def _publish(self, first: int, last: int, rows: DataFrame) -> None:
         writer = rows.write
         if self._period:
-            dated = rows.withColumn("period", F.expr(self._period)).hint("rebalance", "period")
-            writer = dated.sortWithinPartitions("period", *self.keys).write.partitionBy("period")
-        writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
-        if self.keys:
+            dated = rows.withColumns({"period": F.expr(self._period), "portion": F.expr(self._portion)})
+            dealt = dated.hint("rebalance", "period", "portion").drop("portion")
+            writer = dealt.sortWithinPartitions("period", *self.keys).write.partitionBy("period")
+        elif self.keys:
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
             writer = writer.option(f"parquet.bloom.filter.enabled#{self.keys[0]}", True)
         self.folder.publish(first, last, writer.parquet)
 

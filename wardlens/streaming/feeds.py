@@ -5,10 +5,12 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wardlens.functions.times import interval_number
 from wardlens.runtime import run_concurrently, scratch_folder
+from wardlens.sinks.files import write_text
 from wardlens.sources.tables import SourceTable
 
 BATCH_BYTES = 32 * 2**30
@@ -61,15 +63,21 @@ def replay_tables(spark: SparkSession, tables: Sequence[SourceTable], data_dir:
 def deliver_tables(
     spark: SparkSession, tables: Sequence[SourceTable], data_dir: str, cutoffs: Sequence[datetime]
 ) -> Iterator[list[DataFrame]]:
-    """Land the tables' rows in deliveries, cut at the rising ``cutoffs`` of the time at which they were stored.
+    """Feed the tables' rows in deliveries, cut at the rising ``cutoffs`` of the time at which they were stored.
 
     The feeds are yielded after each delivery. A job that catches up with them each time gets that delivery as one
     batch, so its batches depend on the rows alone and not on their files. Rows without such a time come first.
+
+    The tables are not copied. A notice announces each delivery, and a feed joins the stream of notices with its table.
     """
-    landing = scratch_folder(spark, "deliveries")
+    notices = scratch_folder(spark, "deliveries")
+
+    def feed(table: SourceTable, due: DataFrame) -> DataFrame:
+        stored = spark.read.schema(table.schema).parquet(table.path(data_dir))
+        numbered = stored.withColumn("delivery", interval_number("storetime", cutoffs))
+        return numbered.join(F.broadcast(due), "delivery").drop("delivery").selectExpr(*table.columns)
+
     for number in range(len(cutoffs) + 1):
-        for table in tables:
-            stored = spark.read.schema(table.schema).parquet(table.path(data_dir))
-            delivered = stored.where(interval_number("storetime", cutoffs) == number)
-            delivered.write.mode("append").parquet(table.path(landing))
-        yield [watch_table(spark, table, table.path(landing), batch_bytes=None) for table in tables]
+        write_text(spark, f"{notices}/{number}.txt", str(number))
+        due = spark.readStream.text(notices).selectExpr("int(value) AS delivery")
+        yield [feed(table, due) for table in tables]

@@ -19,10 +19,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Stored readings take a few bytes each, so a split of the usual size would give one task ten million of them.
+SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open, for as long as it takes a query to copy them."""
+    """Supply the settings that the session leaves open, while a query copies them or a batch runs."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -60,10 +63,14 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``, or else process what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(*feeds).writeStream.outputMode("update").foreachBatch(self.apply_batch)
-        with _defaults(self.spark, STATE_SETTINGS):
+        writer = self.prepare(*feeds).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        with _defaults(self.spark, STATE_SETTINGS | SCAN_SETTINGS):
             return writer.option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with _defaults(self.spark, SCAN_SETTINGS):
+            self.apply_batch(batch, batch_id)
+
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the stored result."""
         self.start(*feeds).awaitTermination()
