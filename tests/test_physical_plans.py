@@ -1,12 +1,17 @@
 """Properties of the plans that decide whether a query scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from tests.support import plan_of, session_settings
-from wardlens.operators import joins
+from tests.support import at, make_records, plan_of, session_settings
+from wardlens.operators import joins, trailing
+from wardlens.operators.cohorts import store_cohort
+from wardlens.operators.concepts import group_records
+from wardlens.operators.features import features_at_every_moment
 from wardlens.queries import cohorts, episodes, evaluation, features, grouping, loading
+from wardlens.rules import ORIGINAL
 from wardlens.sources.exports import lines_of_texts
 from wardlens.sources.extracts import ExtractPaths, load_extracts
 from wardlens.sources.tables import EXPORT_FILES
@@ -69,6 +74,16 @@ def test_readings_are_sorted_within_time_blocks_only(plan):
     assert "patient_id" not in shuffle_keys(plan(episodes.hypotension_episodes))
 
 
+@pytest.mark.parametrize("patients", [200, 800])
+def test_a_task_sorts_no_more_moments_as_the_patients_multiply(spark, monkeypatch, patients):
+    monkeypatch.setattr(trailing, "CELLS_PER_TASK", 5_000, raising=False)
+    chart = [(patient, "211", at(hour), 80) for patient in range(patients) for hour in range(5)]
+    grouped = group_records(make_records(spark, chart), ORIGINAL)
+    moments = features_at_every_moment(grouped, store_cohort(grouped, ORIGINAL), ORIGINAL).rows
+    sizes = Counter(row.task for row in moments.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert sizes.total() == len(chart) and max(sizes.values()) <= 250
+
+
 def test_flags_take_one_shuffle_after_the_runs_of_each_day_are_known(plan):
     by_patient, by_day, by_time = shuffle_keys(plan(episodes.sustained_low_episode))
     assert (by_patient, by_day) == ("patient_id", "patient_id, day") and by_time.startswith("patient_id, ts")

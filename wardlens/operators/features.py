@@ -125,9 +125,10 @@ def features_at_every_moment(
 
     windowed, cumulative = sums(rules.chart_concepts), sums(rules.lab_concepts)
     instants = materialize(grouped.readings.groupBy("patient_id", "ts").agg(*named(**windowed, **cumulative)))
-    so_far = running_sums(instants, ["patient_id"], list(cumulative), rules.lookback_hours)
+    count = instants.count()
+    so_far = running_sums(instants, ["patient_id"], list(cumulative), rules.lookback_hours, count)
     moments = trailing_aggregates(
-        spread_over_blocks(so_far, rules.lookback_hours), ["patient_id"], dict.fromkeys(windowed, "sum")
+        spread_over_blocks(so_far, rules.lookback_hours), ["patient_id"], dict.fromkeys(windowed, "sum"), 2 * count
     )
     counts = diagnosis_counts(_counted_diagnoses(grouped.diagnoses, rules)).groupBy("patient_id")
     coded = counts.agg(*named(coded="map_from_entries(collect_list(struct(feature, value)))"))

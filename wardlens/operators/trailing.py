@@ -6,6 +6,7 @@ and two running aggregates give those parts in linear time. Nothing is subtracte
 sums after it has left the window.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,19 @@ from wardlens.rules import StudyRules
 # How the two parts of a window combine, for each aggregate. Either part can be null.
 COMBINED = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
+# Rows times columns that one task sorts, which is 32 MB of numbers.
+CELLS_PER_TASK = 4_000_000
+
+
+def _deal_blocks(blocks: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Bring each block together, in as many tasks as that number of ``rows`` calls for.
+
+    Spark sizes tasks by compressed bytes, up to a fixed number of tasks. Sparse sums compress to a small part of the
+    room that they take in a sort, so a task's memory would grow with the data.
+    """
+    needed = math.ceil(rows * len(blocks.columns) / CELLS_PER_TASK)
+    return blocks.repartition(max(needed, blocks.sparkSession.sparkContext.defaultParallelism), *keys, "block")
+
 
 def spread_over_blocks(points: DataFrame, hours: int, carry: bool = True) -> DataFrame:
     """Place each point in its time ``block`` at its ``position``, and a ``carried`` copy in the next block.
@@ -37,8 +51,11 @@ def spread_over_blocks(points: DataFrame, hours: int, carry: bool = True) -> Dat
     )
 
 
-def trailing_aggregates(blocks: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """Replace each column named in ``aggregates`` by its ``sum``, ``min`` or ``max`` over the point's window."""
+def trailing_aggregates(blocks: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], rows: int) -> DataFrame:
+    """Replace each column named in ``aggregates`` by its ``sum``, ``min`` or ``max`` over the point's window.
+
+    ``rows`` is an upper bound on the rows of ``blocks``, which decides nothing but the number of tasks.
+    """
     by_position = f"PARTITION BY {', '.join(keys)}, block ORDER BY position"
     totals = {
         column: F.expr(
@@ -49,16 +66,20 @@ def trailing_aggregates(blocks: DataFrame, keys: Sequence[str], aggregates: Mapp
         )
         for column, function in aggregates.items()
     }
-    return blocks.withColumns(totals).where("NOT carried").drop("block", "position", "carried")
+    dealt = _deal_blocks(blocks, keys, rows)
+    return dealt.withColumns(totals).where("NOT carried").drop("block", "position", "carried")
 
 
-def running_sums(points: DataFrame, keys: Sequence[str], columns: Sequence[str], block_hours: int) -> DataFrame:
+def running_sums(
+    points: DataFrame, keys: Sequence[str], columns: Sequence[str], block_hours: int, rows: int
+) -> DataFrame:
     """Replace ``columns`` by their sums over all points of a key up to each ``ts``, which the key has only once.
 
-    Points are summed within time blocks, and only one subtotal per block meets the key's others.
+    Points are summed within time blocks, and only one subtotal per block meets the key's others. The number of
+    ``rows`` in ``points`` decides nothing but the number of tasks.
     """
     by_key = ", ".join(keys)
-    blocks = points.withColumn("block", time_block("ts", block_hours))
+    blocks = _deal_blocks(points.withColumn("block", time_block("ts", block_hours)), keys, rows)
     before = f"OVER (PARTITION BY {by_key} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     within = f"OVER (PARTITION BY {by_key}, block ORDER BY ts ROWS UNBOUNDED PRECEDING)"
     subtotals = blocks.groupBy(*keys, "block").agg(F.count("*"), *named(**{name: f"sum({name})" for name in columns}))
@@ -70,9 +91,8 @@ def running_sums(points: DataFrame, keys: Sequence[str], columns: Sequence[str],
 def rolling_means(readings: DataFrame, hours: int) -> DataFrame:
     """The number and mean of a patient's readings of a concept in the ``hours`` up to each time it was measured."""
     instants = readings.groupBy("patient_id", "concept", "ts").agg(*named(readings="count(*)", total="sum(value)"))
-    sums = trailing_aggregates(
-        spread_over_blocks(instants, hours), ["patient_id", "concept"], {"readings": "sum", "total": "sum"}
-    )
+    blocks, rows = spread_over_blocks(instants, hours), 2 * readings.count()
+    sums = trailing_aggregates(blocks, ["patient_id", "concept"], {"readings": "sum", "total": "sum"}, rows)
     return sums.selectExpr("patient_id", "concept", "ts", "readings", "total / readings AS value")
 
 
@@ -95,7 +115,7 @@ def labs_after_lows(blocks: DataFrame) -> DataFrame:
     instants = blocks.groupBy("patient_id", "block", "position", "carried", "ts").agg(
         *named(results="count(concept)", lowest_sbp="min(lowest_sbp)", last_low_ts="max(last_low_ts)")
     )
-    windows = trailing_aggregates(instants, ["patient_id"], {"lowest_sbp": "min", "last_low_ts": "max"})
+    windows = trailing_aggregates(instants, ["patient_id"], {"lowest_sbp": "min", "last_low_ts": "max"}, blocks.count())
     matches = Lookup.store(windows.where("results > 0 AND last_low_ts IS NOT NULL"))
     results = blocks.where("concept IS NOT NULL").select("row_id", "patient_id", "concept", "ts", "value")
     return matches.join(results, ["patient_id", "ts"]).select(*results.columns, "lowest_sbp", "last_low_ts")
