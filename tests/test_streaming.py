@@ -185,6 +185,22 @@ def test_risk_scores_keep_old_lab_results_but_not_old_chart_readings_across_a_me
     assert rows_of(job.read()) == [(1, at(31), 3, 1009), (2, at(0), 1, 4)]
 
 
+def test_risk_scores_store_only_the_readings_that_a_window_can_still_reach(spark, tmp_path, model_dir):
+    hospital = Hospital(spark, tmp_path, partial(RiskScores, model_dir=model_dir), *RECORD_TABLES)
+    assert hospital.deliver(diagnoses=[(1, 1, "4280")]) == []
+    stay = [(hour, 1, "211", at(hour), hour) for hour in range(96)]
+    assert hospital.deliver(stay, [(1, 1, "51006", at(0), 20)]) == [(1, at(95), 3, 1028)]
+    stored = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "job/records"))
+    assert rows_of(stored, "ts") == [(at(hour),) for hour in range(65, 96)]
+    late = {"chart": [(96, 1, "211", at(65), 400), (97, 1, "211", at(64), 9)], "labs": [(2, 1, "51006", at(-900), 40)]}
+    assert hospital.deliver_with_a_stop("summaries", 2, **late) == [(1, at(95), 3, 1039)]
+
+    saved = SavedModel.load(spark, model_dir)
+    replace(saved, rules=replace(saved.rules, lookback_hours=31)).save(spark, model_dir)
+    with pytest.raises(ValueError, match="shorter look-back"):
+        hospital.job()
+
+
 def test_model_updates_wait_for_both_classes_and_continue_after_a_stop(spark, tmp_path):
     def admissions(patients, coded=True):
         """Odd patients have shock, and a faster pulse and breathing."""

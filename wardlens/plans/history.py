@@ -17,13 +17,14 @@ from wardlens.functions.times import time_block
 from wardlens.operators.cohorts import is_low_pressure, with_index_time
 from wardlens.operators.concepts import group_records, pressure_readings
 from wardlens.operators.episodes import episode_alerts
-from wardlens.operators.features import aggregate_features, readings_until_index
+from wardlens.operators.features import aggregate_features, observation_window, readings_until_index
 from wardlens.operators.joins import Lookup
 from wardlens.operators.vectors import PatientFeatures
 from wardlens.records import Records, union_all
 from wardlens.rules import StudyRules
 from wardlens.runtime import collect_bounded, materialize
 from wardlens.sinks.batches import AppendTable, KeyedTable
+from wardlens.sinks.files import list_names, write_text
 
 DAYS_PER_FOLDER = 32
 # A batch often fills only a few folders, so several tasks write each. Rows without a time are divided by patient.
@@ -31,6 +32,7 @@ PORTIONS_PER_FOLDER = 8
 PORTION = f"pmod(coalesce(day DIV {DAYS_PER_FOLDER // PORTIONS_PER_FOLDER}, hash(patient_id)), {PORTIONS_PER_FOLDER})"
 # The number of folders follows the calendar and the logarithm of the number of batches, but not the rows.
 FOLDER_LIMIT = 1_000_000
+LOOKBACKS = "lookback_hours"
 
 
 def history_rows(entries: Records, rules: StudyRules) -> DataFrame:
@@ -61,9 +63,12 @@ class History:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch and its summaries, as far as they are not stored yet."""
-        self.records.append(batch_id, rows.withColumn("day", time_block("ts", 24)))
+        self._store(batch_id, rows)
         self._summarize(batch_id, self._totals(batch_id, self.records.newest_rows()))
 
+    def _store(self, batch_id: int, rows: DataFrame) -> None:
+        self.records.append(batch_id, rows.withColumn("day", time_block("ts", 24)))
+
     def _totals(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """All measures but the sets, per patient. A single set among them would make Spark sort the whole batch."""
         totals = {name: f"{how}({of})" for name, (how, of) in self.measures.items() if name not in self.sets}
@@ -247,3 +252,34 @@ class FeatureHistory(History):
         values = ", ".join(summed(place, name) for place, name in enumerate(self.summed_names))
         known = cohort.rows.selectExpr("patient_id", f"inline(array({values}))").where("value IS NOT NULL")
         return aggregate_features([reread, known], cohort, self.rules, ["patient_id"], carry)
+
+
+class LatestHistory(FeatureHistory):
+    """A history for features as of each patient's latest reading. It follows no episodes, since it serves no labels.
+
+    That time never moves back, so a chart reading that lies before the look-back of its own batch can enter no window,
+    whatever arrives later. Such readings, like lab results and diagnoses, count in the summaries but are not stored.
+    The history can therefore not be resumed with a longer look-back.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: StudyRules) -> None:
+        super().__init__(spark, root, replace(rules, hypotension_is_outcome=False))
+        self._lookbacks = f"{root}/{LOOKBACKS}"
+        if any(int(hours) < rules.lookback_hours for hours in list_names(spark, self._lookbacks)):
+            raise ValueError(f"{root} was filled for a shorter look-back, so replay the feeds into a new folder")
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        hours = self.rules.lookback_hours
+        if str(hours) not in list_names(self.spark, self._lookbacks):
+            write_text(self.spark, f"{self._lookbacks}/{hours}", "")
+        totals = materialize(self._totals(batch_id, rows))
+        timed = totals.where("last_ts IS NOT NULL")
+        latest = Lookup.store(timed.selectExpr("patient_id", "record_count", "last_ts AS index_ts"))
+        self._store(batch_id, observation_window(rows.where("kind = 'chart'"), latest, hours).select(*rows.columns))
+        self._summarize(batch_id, totals)
+
+    def latest_features(self) -> PatientFeatures:
+        """The features of the newest batch's patients who have a reading, with the latest time as ``index_ts``."""
+        touched = self.touched()
+        measured = self.merged(touched).drop(*self.sets).where("last_ts IS NOT NULL")
+        return self.features(touched, Lookup.store(measured.selectExpr("*", "last_ts AS index_ts")), ["index_ts"])

@@ -1,12 +1,9 @@
 """A current risk score for every patient, from a saved model and the live feeds."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models.saved import SavedModel
-from wardlens.operators.joins import Lookup
-from wardlens.plans.history import FeatureHistory, history_rows
+from wardlens.plans.history import LatestHistory, history_rows
 from wardlens.records import Records
 from wardlens.streaming.job import UpsertJob
 
@@ -14,7 +11,8 @@ from wardlens.streaming.job import UpsertJob
 class RiskScores(UpsertJob):
     """Scores each patient as of their latest reading, with the model that ``model_dir`` holds when the job is made.
 
-    Diagnoses and lab results count through running sums, so a batch rereads only its patients' last look-back.
+    Diagnoses and lab results count through running sums, so a batch stores and rereads only the chart readings of
+    its patients' last look-back.
     """
 
     keys = ("patient_id",)
@@ -23,17 +21,13 @@ class RiskScores(UpsertJob):
         saved = SavedModel.load(spark, model_dir)
         super().__init__(spark, root, saved.rules)
         self.model = saved.model
-        # Scores need no labels, so no episodes are tracked.
-        self.history = FeatureHistory(spark, root, replace(saved.rules, hypotension_is_outcome=False))
+        self.history = LatestHistory(spark, root, saved.rules)
 
     def prepare(self, chart: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
         return history_rows(Records(chart, labs, diagnoses), self.rules)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch_id, batch)
-        touched = self.history.touched()
-        at_latest = self.history.merged(touched).where("last_ts IS NOT NULL").selectExpr("*", "last_ts AS index_ts")
-        patients = self.history.features(touched, Lookup.store(at_latest), ["index_ts"])
-        scores = self.model.score_by_name(patients.counted("features_present"))
+        scores = self.model.score_by_name(self.history.latest_features().counted("features_present"))
         current = scores.selectExpr("patient_id", "index_ts AS as_of_ts", "features_present", "score")
         self.result.upsert(batch_id, current)
