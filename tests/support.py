@@ -60,6 +60,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a frame, and count the rows that all the shuffles of its plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def make_records(
     spark: SparkSession, chart: Iterable[tuple] = (), labs: Iterable[tuple] = (), diagnoses: Iterable[tuple] = ()
 ) -> Records:

Shuffle each entry once in record_quality_report

Symptom: record_quality_report wrote and read 200 MB of shuffle for 0.07 GB of input.
Evidence: Entries were grouped by patient, item, time and number, then again without the number. Few repeat, so both shuffles moved 4.6 million chart rows (88 and 83 MB), each with five or six counters.
Fix: The counters come from a counting scan, and repeats and conflicts from one grouping with the set of numbers, combined before the shuffle. Patients with over 50,000 entries in a day get a distinct count instead, so no set grows with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 402 s, shuffle 2.25 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.64 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 2161 -> 1414 s, shuffle 13.42 -> 5.42 GB, spill 3.33 -> 0.00 GB, read 2.25 -> 3.83 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 426 -> 386 s, shuffle 2.19 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.65 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 872 -> 302 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.codes import group_name, text_array
 from wardlens.functions.columns import named
 from wardlens.functions.text import is_finite
+from wardlens.operators.census import take_census
 from wardlens.operators.concepts import is_reading
 from wardlens.operators.joins import Lookup
 from wardlens.records import Records, union_all
@@ -15,6 +16,9 @@ from wardlens.rules import CodeGroup
 
 STAGES = ("recorded", "mapped", "indexed", "observed")
 
+# A set cannot spill to disk. One with this many numbers takes about 3 MB.
+LARGEST_SET = 50_000
+
 
 def cohort_attrition(entries: Records, cohort: DataFrame, observed: DataFrame) -> DataFrame:
     """How many patients, and how many positives, reach each stage of the study, and how many each stage loses.
@@ -53,8 +57,10 @@ def record_quality(entries: DataFrame, late_hours: int = 24) -> DataFrame:
     """One row that counts the incomplete, late, repeated and conflicting chart or lab entries.
 
     ``repeats`` are complete entries that equal another in patient, item, time and number. ``conflicts`` are the
-    combinations of patient, item and time that have more than one number. Incomplete entries lose their keys before
-    the first shuffle, so they collapse to a single row per task.
+    combinations of patient, item and time that have more than one number.
+
+    Only these two need entries to meet. Each combination is shuffled once, with the set of its numbers, so copies
+    collapse before the shuffle. Patients whose sets could grow large get a distinct count, which takes two shuffles.
     """
     flagged = entries.withColumns(
         {
@@ -63,22 +69,20 @@ def record_quality(entries: DataFrame, late_hours: int = 24) -> DataFrame:
             "no_number": ~is_finite("value").eqNullSafe(True),
             "late": F.expr(f"stored_at > ts + INTERVAL {late_hours} HOURS"),
         }
-    )
+    ).withColumn("complete", F.expr("NOT (no_item OR no_time OR no_number)"))
     flags = ("no_item", "no_time", "no_number", "late")
-    keys = {key: f"IF(no_item OR no_time OR no_number, NULL, {key})" for key in ("patient_id", "code", "ts", "value")}
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("entries", *flags)}
-    return (
-        flagged.select(*named(**keys), *flags)
-        .groupBy(*keys)
-        .agg(*named(entries="count(*)", **{flag: f"count_if({flag})" for flag in flags}))
-        .groupBy("patient_id", "code", "ts")
-        .agg(*named(**totals, numbers="count(value)"))
-        .agg(
-            *named(
-                **totals,
-                repeats="coalesce(sum(entries - numbers) FILTER (WHERE numbers > 0), 0)",
-                conflicts="count_if(numbers > 1)",
-            )
+    counts, crowded = take_census(flagged, ["patient_id"], hours=24, limit=LARGEST_SET, flags=[*flags, "complete"])
+    # Spark sorts by these keys to gather the sets, and entries in the order of item and time compress well.
+    complete, keys = flagged.where("complete"), ("code", "ts", "patient_id")
+    combinations = [
+        complete.where(~crowded).groupBy(*keys).agg(*named(numbers="size(collect_set(value))")),
+        complete.where(crowded).groupBy(*keys).agg(*named(numbers="count(DISTINCT value)")),
+    ]
+    return union_all(combinations).agg(
+        *named(
+            **{name: f"{counts[name]}L" for name in ("entries", *flags)},
+            repeats=f"{counts['complete']}L - coalesce(sum(numbers), 0)",
+            conflicts="count_if(numbers > 1)",
         )
     )
 
