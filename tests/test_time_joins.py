@@ -7,13 +7,14 @@ from statistics import fmean
 
 import pytest
 
-from tests.support import assert_same_table, at, in_order, plan_of, rows_of, session_settings
-from wardlens.operators import joins
+from tests.support import assert_same_table, at, in_order, plan_of, rows_of, session_settings, shuffled_rows
+from wardlens.operators import joins, trailing
 from wardlens.operators.joins import Lookup, as_of_join, period_join, salted_join
 from wardlens.operators.trailing import rolling_means
 from wardlens.runtime import small_frame
 
 READINGS = "patient_id bigint, ts timestamp_ntz, value double"
+GROUPED_READINGS = "patient_id bigint, concept string, ts timestamp_ntz, value double"
 PERIODS = "patient_id bigint, since timestamp_ntz, until timestamp_ntz"
 
 
@@ -64,6 +65,49 @@ def test_rolling_means_equal_a_loop_and_forget_an_outlier(cluster_like, readings
         assert (row.readings, row.value) == (len(window), pytest.approx(fmean(window)))
 
 
+@pytest.mark.parametrize("limit", [1_000, 30, 0], ids=["none crowded", "one crowded", "all crowded"])
+def test_rolling_means_of_odd_rows_equal_a_loop_across_spans(cluster_like, readings, monkeypatch, limit):
+    monkeypatch.setattr(trailing, "LARGEST_SPAN", limit, raising=False)
+    # Made-up rows: one series has no patient and one no concept; a reading is repeated, and some have no number.
+    rows = [(patient or None, None if patient == 1 else "HR", ts, value) for patient, ts, value in readings]
+    rows += [rows[0]] * 40 + [(*row[:3], None) for row in rows[:9]]
+    expected = []
+    for *series, until in {row[:3] for row in rows}:
+        window = [value or 0 for *key, ts, value in rows if key == series and until - timedelta(hours=6) <= ts <= until]
+        expected.append((*series, until, len(window), fmean(window)))
+    frame = small_frame(cluster_like, [*rows, (2, "HR", None, 1e9)], GROUPED_READINGS)
+    means = rows_of(rolling_means(frame, 6))
+    assert [row for row in means if row[2]] == in_order(expected)
+    assert [row[-1] for row in means if not row[2]] == [1e9]
+
+
+def test_no_readings_have_no_rolling_means(spark):
+    assert rolling_means(small_frame(spark, [], GROUPED_READINGS), 30).collect() == []
+
+
+def heart_rates(spark, count, seconds_apart):
+    time = f"TIMESTAMP_NTZ '2101-01-01' + make_dt_interval(0, 0, 0, {seconds_apart} * id) AS ts"
+    return spark.range(count, numPartitions=4).selectExpr("1L AS patient_id", "'HR' AS concept", time, "80D AS value")
+
+
+def test_rolling_means_shuffle_most_readings_once(cluster_like):
+    assert shuffled_rows(rolling_means(heart_rates(cluster_like, 10_000, 3_600), 30)) < 12_000
+
+
+def test_rolling_means_combine_a_burst_before_the_shuffle(cluster_like):
+    means = rolling_means(heart_rates(cluster_like, 50_000, 0), 30)
+    assert shuffled_rows(means) < 10
+    assert rows_of(means) == [(1, "HR", at(), 50_000, 80)]
+
+
+@pytest.mark.parametrize("seconds_apart", [15, 360], ids=["dense", "long"])
+def test_rolling_means_spread_a_single_stay_over_tasks(cluster_like, monkeypatch, seconds_apart):
+    monkeypatch.setattr(trailing, "CELLS_PER_TASK", 50_000)
+    means = rolling_means(heart_rates(cluster_like, 60_000, seconds_apart), 30)
+    loads = Counter(means.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    assert loads.total() == 60_000 and max(loads.values()) < 60_000 / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(cluster_like, how):
     records = cluster_like.range(90_000).selectExpr("IF(id % 3 = 2, nullif(id % 500, 5), id % 3) AS patient_id", "id")

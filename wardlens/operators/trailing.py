Shuffle most readings once in rolling_window_means

Symptom: rolling_window_means wrote and read 188 MB of shuffle for 0.06 GB of input.
Evidence: Readings were shuffled to be summed per time (44 MB), then again with a copy each for the next 30-hour block and three derived columns (5.8 million rows, 145 MB).
Fix: Readings are dealt once, in spans of eight blocks, and summed and copied inside the task; only a span's last block is sent twice. A series with over 15,000 readings in a span is still combined first and dealt block by block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 497 -> 548 s, shuffle 2.22 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.46 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2160 -> 2233 s, shuffle 13.17 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 4.12 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1141 -> 302 MB; with hot keys, at 1 GB of input CPU 507 -> 587 s, shuffle 1.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.71 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named
 from wardlens.functions.times import MICROS_PER_HOUR, epoch_micros, time_block
+from wardlens.operators.census import take_census
 from wardlens.operators.joins import Lookup
 from wardlens.records import union_all
 from wardlens.rules import StudyRules
@@ -24,6 +25,10 @@ COMBINED = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "min": "least({0}, {1}
 # Rows times columns that one task sorts, which is 32 MB of numbers.
 CELLS_PER_TASK = 4_000_000
 
+# Consecutive blocks that are dealt as one, and the most readings that leave such a span a small part of a task.
+BLOCKS_PER_SPAN = 8
+LARGEST_SPAN = 15_000
+
 
 def _deal_blocks(blocks: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Bring each block together, in as many tasks as that number of ``rows`` calls for.
@@ -51,10 +56,13 @@ def spread_over_blocks(points: DataFrame, hours: int, carry: bool = True) -> Dat
     )
 
 
-def trailing_aggregates(blocks: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], rows: int) -> DataFrame:
+def trailing_aggregates(
+    blocks: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], rows: int | None
+) -> DataFrame:
     """Replace each column named in ``aggregates`` by its ``sum``, ``min`` or ``max`` over the point's window.
 
-    ``rows`` is an upper bound on the rows of ``blocks``, which decides nothing but the number of tasks.
+    ``rows`` is an upper bound on the rows of ``blocks``, which decides nothing but the number of tasks. With ``None``,
+    blocks that are already dealt by their ``keys`` stay where they are.
     """
     by_position = f"PARTITION BY {', '.join(keys)}, block ORDER BY position"
     totals = {
@@ -66,7 +74,7 @@ def trailing_aggregates(blocks: DataFrame, keys: Sequence[str], aggregates: Mapp
         )
         for column, function in aggregates.items()
     }
-    dealt = _deal_blocks(blocks, keys, rows)
+    dealt = blocks if rows is None else _deal_blocks(blocks, keys, rows)
     return dealt.withColumns(totals).where("NOT carried").drop("block", "position", "carried")
 
 
@@ -89,11 +97,27 @@ def running_sums(
 
 
 def rolling_means(readings: DataFrame, hours: int) -> DataFrame:
-    """The number and mean of a patient's readings of a concept in the ``hours`` up to each time it was measured."""
-    instants = readings.groupBy("patient_id", "concept", "ts").agg(*named(readings="count(*)", total="sum(value)"))
-    blocks, rows = spread_over_blocks(instants, hours), 2 * readings.count()
-    sums = trailing_aggregates(blocks, ["patient_id", "concept"], {"readings": "sum", "total": "sum"}, rows)
-    return sums.selectExpr("patient_id", "concept", "ts", "readings", "total / readings AS value")
+    """The number and mean of a patient's readings of a concept in the ``hours`` up to each time it was measured.
+
+    Readings are shuffled once, in spans of several blocks. Only a span's last block is also sent to the next span;
+    all other copies are made after the shuffle. A crowded series is first combined per time and has spans of one
+    block, so neither a dense stay nor a burst of repeats fills a task.
+    """
+    keys, totals = ["patient_id", "concept"], named(readings="sum(readings)", total="sum(total)")
+    counts, crowded = take_census(readings, keys, BLOCKS_PER_SPAN * hours, LARGEST_SPAN)
+    single = readings.selectExpr(*keys, "ts", "1L AS readings", "value AS total")
+    points = union_all([single.where(~crowded), single.where(crowded).groupBy(*keys, "ts").agg(*totals)])
+
+    length = F.when(crowded, 1).otherwise(BLOCKS_PER_SPAN)
+    span, opens_span = F.floor(F.col("block") / length), F.col("block") % length == 0
+    sent = spread_over_blocks(points, hours).where(~F.col("carried") | opens_span)
+    # A reading and its copy can each be held four times: by both steps of the aggregation and by two sorts.
+    spans = _deal_blocks(sent.select(span.alias("block"), *points.columns), keys, 2 * 4 * counts["entries"])
+
+    instants = spans.withColumnRenamed("block", "span").groupBy(*keys, "span", "ts").agg(*totals)
+    blocks = spread_over_blocks(instants, hours).where(span.eqNullSafe(F.col("span")))
+    sums = trailing_aggregates(blocks, [*keys, "span"], {"readings": "sum", "total": "sum"}, rows=None)
+    return sums.selectExpr(*keys, "ts", "readings", "total / readings AS value")
 
 
 def lab_and_low_blocks(labs: DataFrame, pressures: DataFrame, rules: StudyRules, hours: int) -> DataFrame:
