@@ -20,7 +20,7 @@ def generated(spark, count, patient, minute, value):
 
 @pytest.mark.parametrize("limit", [100, 5, 0], ids=["none crowded", "one crowded", "all crowded"])
 def test_odd_entries_are_counted_alike_however_crowded_their_patients_are(cluster_like, monkeypatch, limit):
-    monkeypatch.setattr(audits, "LARGEST_SET", limit, raising=False)
+    monkeypatch.setattr(audits, "LARGEST_DAY", limit, raising=False)
     # Made-up entries: three numbers at one time, both zeros, no patient, a padded item and every kind of gap.
     entries = [
         *((1, "211", at(), value, at()) for value in (80, 80, 81, 82, 82)),
@@ -32,6 +32,8 @@ def test_odd_entries_are_counted_alike_however_crowded_their_patients_are(cluste
         *[(3, None, None, None, at())] * 2,
     ]
     assert rows_of(record_quality(small_frame(cluster_like, entries, ENTRIES))) == [(19, 5, 2, 5, 4, 4, 2)]
+    among_many = [*entries, *((patient, "211", at(), 80, at()) for patient in range(1_000, 2_000))]
+    assert rows_of(record_quality(small_frame(cluster_like, among_many, ENTRIES))) == [(1_019, 5, 2, 5, 4, 4, 2)]
 
 
 def test_no_entries_give_a_row_of_zeros(spark):
@@ -43,6 +45,13 @@ def test_an_entry_is_shuffled_once(cluster_like):
     assert shuffled_rows(report) < 10_100
 
 
+def test_the_tasks_multiply_with_the_entries(cluster_like, monkeypatch):
+    monkeypatch.setattr(audits, "ENTRIES_PER_TASK", 100, raising=False)
+    tasks = 3 * cluster_like.sparkContext.defaultParallelism
+    report = record_quality(generated(cluster_like, 100 * tasks, patient="id", minute="id", value="id % 7"))
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan_of(report)) == [str(tasks)]
+
+
 def test_copies_collapse_before_the_shuffle(cluster_like):
     report = record_quality(generated(cluster_like, 10_000, patient="id % 2", minute="0", value="id % 7"))
     assert shuffled_rows(report) < 100

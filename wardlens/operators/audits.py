Count distinct numbers without sets in record_quality_report

Symptom: Gathering a set of numbers per patient, item and time took the executors of record_quality_report from 991 MB to 1183 and 1213 MB.
Evidence: The set aggregate sorts every entry before and after the shuffle. Its chart scan stage alone took 7 to 9 s of JVM CPU.
Fix: Entries are dealt once by patient and time, into as many tasks as their number calls for, and get a plain distinct count. Patients with a day that could crowd a task are still combined first; the counting scan now reports block sizes, so that limit can follow the table's size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 402 s, shuffle 2.25 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.64 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 2161 -> 1414 s, shuffle 13.42 -> 5.42 GB, spill 3.33 -> 0.00 GB, read 2.25 -> 3.83 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 426 -> 386 s, shuffle 2.19 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.65 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 872 -> 302 MB.

@@ -1,5 +1,6 @@
 """Checks on the records and on the study's design, to run before trusting its results."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,13 @@ from wardlens.operators.concepts import is_reading
 from wardlens.operators.joins import Lookup
 from wardlens.records import Records, union_all
 from wardlens.rules import CodeGroup
+from wardlens.runtime import shuffle_width
 
 STAGES = ("recorded", "mapped", "indexed", "observed")
 
-# A set cannot spill to disk. One with this many numbers takes about 3 MB.
-LARGEST_SET = 50_000
+# The entries that one task compares, and the most of one patient and day that may reach a task uncombined.
+ENTRIES_PER_TASK = 150_000
+LARGEST_DAY = 50_000
 
 
 def cohort_attrition(entries: Records, cohort: DataFrame, observed: DataFrame) -> DataFrame:
@@ -59,8 +62,8 @@ def record_quality(entries: DataFrame, late_hours: int = 24) -> DataFrame:
     ``repeats`` are complete entries that equal another in patient, item, time and number. ``conflicts`` are the
     combinations of patient, item and time that have more than one number.
 
-    Only these two need entries to meet. Each combination is shuffled once, with the set of its numbers, so copies
-    collapse before the shuffle. Patients whose sets could grow large get a distinct count, which takes two shuffles.
+    Only these two need entries to meet, and one shuffle by patient and time serves both. Patients with a day that
+    could crowd a task take two shuffles instead, which combine copies first and spread entries by their number.
     """
     flagged = entries.withColumns(
         {
@@ -71,17 +74,18 @@ def record_quality(entries: DataFrame, late_hours: int = 24) -> DataFrame:
         }
     ).withColumn("complete", F.expr("NOT (no_item OR no_time OR no_number)"))
     flags = ("no_item", "no_time", "no_number", "late")
-    counts, crowded = take_census(flagged, ["patient_id"], hours=24, limit=LARGEST_SET, flags=[*flags, "complete"])
-    # Spark sorts by these keys to gather the sets, and entries in the order of item and time compress well.
-    complete, keys = flagged.where("complete"), ("code", "ts", "patient_id")
-    combinations = [
-        complete.where(~crowded).groupBy(*keys).agg(*named(numbers="size(collect_set(value))")),
-        complete.where(crowded).groupBy(*keys).agg(*named(numbers="count(DISTINCT value)")),
-    ]
-    return union_all(combinations).agg(
+    census = take_census(flagged, ["patient_id"], hours=24, flags=[*flags, "complete"])
+    spark, complete, size = entries.sparkSession, flagged.where("complete"), census.counts["complete"]
+    crowded = census.crowded(min(LARGEST_DAY, size / shuffle_width(spark)))
+    tasks = max(math.ceil(size / ENTRIES_PER_TASK), spark.sparkContext.defaultParallelism)
+    combinations = union_all(
+        part.groupBy("patient_id", "code", "ts").agg(*named(numbers="count(DISTINCT value)"))
+        for part in (complete.where(~crowded).repartition(tasks, "patient_id", "ts"), complete.where(crowded))
+    )
+    return combinations.agg(
         *named(
-            **{name: f"{counts[name]}L" for name in ("entries", *flags)},
-            repeats=f"{counts['complete']}L - coalesce(sum(numbers), 0)",
+            **{name: f"{census.counts[name]}L" for name in ("entries", *flags)},
+            repeats=f"{size}L - coalesce(sum(numbers), 0)",
             conflicts="count_if(numbers > 1)",
         )
     )

@@ -1,9 +1,9 @@
 """One pass that counts rows and finds the keys with crowded stretches of time, so that only those pay for skew."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wardlens.functions.codes import is_one_of
 from wardlens.functions.columns import named
@@ -12,17 +12,27 @@ from wardlens.functions.times import time_block
 KEY_BUCKETS = 1024
 
 
-def take_census(
-    rows: DataFrame, keys: Sequence[str], hours: int, limit: int, flags: Sequence[str] = ()
-) -> tuple[dict[str, int], Column]:
-    """The number of ``entries`` and of those with each of the ``flags``, and a test for the rows of crowded keys.
+class Census(NamedTuple):
+    """The ``counts`` of rows, and per value of the expression ``bucket``, the rows in its keys' ``fullest`` block.
 
-    A key is crowded if it has more than ``limit`` rows in some block of ``hours``. Such keys are remembered by hash
-    bucket, so the test stays small however many there are, and also holds for the keys that share their buckets.
+    Keys are remembered only by their hash bucket, so a census stays small however many there are.
     """
+
+    counts: Mapping[str, int]
+    bucket: str
+    fullest: Mapping[int, int]
+
+    def crowded(self, limit: float) -> Column:
+        """Whether a row's key, or another in its bucket, has more than ``limit`` rows in some block."""
+        return is_one_of(self.bucket, sorted(bucket for bucket, rows in self.fullest.items() if rows > limit))
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], hours: int, flags: Sequence[str] = ()) -> Census:
+    """Count all ``entries``, those with each of the ``flags``, and those of each key in each block of ``hours``."""
     bucket = f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS})"
     counts = {"entries": "count(*)", **{flag: f"count_if({flag})" for flag in flags}}
-    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    totals = named(**{name: f"sum({name})" for name in counts}, fullest="max(entries)")
     blocks = rows.groupBy(*keys, time_block("ts", hours)).agg(*named(**counts))
-    found = blocks.agg(*named(**totals, crowded=f"collect_set({bucket}) FILTER (WHERE entries > {limit})")).first()
-    return {name: found[name] for name in counts}, is_one_of(bucket, sorted(found.crowded))
+    buckets = blocks.groupBy(*named(bucket=bucket)).agg(*totals).collect()
+    fullest = {row.bucket: row.fullest for row in buckets}
+    return Census({name: sum(row[name] for row in buckets) for name in counts}, bucket, fullest)

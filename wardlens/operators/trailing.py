@@ -104,7 +104,8 @@ def rolling_means(readings: DataFrame, hours: int) -> DataFrame:
     block, so neither a dense stay nor a burst of repeats fills a task.
     """
     keys, totals = ["patient_id", "concept"], named(readings="sum(readings)", total="sum(total)")
-    counts, crowded = take_census(readings, keys, BLOCKS_PER_SPAN * hours, LARGEST_SPAN)
+    census = take_census(readings, keys, BLOCKS_PER_SPAN * hours)
+    crowded = census.crowded(LARGEST_SPAN)
     single = readings.selectExpr(*keys, "ts", "1L AS readings", "value AS total")
     points = union_all([single.where(~crowded), single.where(crowded).groupBy(*keys, "ts").agg(*totals)])
 
@@ -112,7 +113,7 @@ def rolling_means(readings: DataFrame, hours: int) -> DataFrame:
     span, opens_span = F.floor(F.col("block") / length), F.col("block") % length == 0
     sent = spread_over_blocks(points, hours).where(~F.col("carried") | opens_span)
     # A reading and its copy can each be held four times: by both steps of the aggregation and by two sorts.
-    spans = _deal_blocks(sent.select(span.alias("block"), *points.columns), keys, 2 * 4 * counts["entries"])
+    spans = _deal_blocks(sent.select(span.alias("block"), *points.columns), keys, 2 * 4 * census.counts["entries"])
 
     instants = spans.withColumnRenamed("block", "span").groupBy(*keys, "span", "ts").agg(*totals)
     blocks = spread_over_blocks(instants, hours).where(span.eqNullSafe(F.col("span")))
